@@ -1,0 +1,51 @@
+"""Intersections of the lists of given pairs of users.
+
+A list is never gathered. It stays a set of ``(user_id, item, ...)`` rows, called entries, in which
+no user has an item twice. For each pair the shorter list is walked and its items are looked up in
+the longer one, so a user with a huge list costs a pair no more than the other user's list does.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kithstars.operators.joins import hot_keys, lookup, tiled_join
+
+
+def hot_users(pairs: DataFrame, *columns: str) -> list[int]:
+    """``hot_keys`` for the users who are in very many ``pairs``, in any of the given columns."""
+    return hot_keys(pairs.select(F.explode(F.array(*columns)).alias("user_id")), "user_id")
+
+
+def with_list_sizes(pairs: DataFrame, sizes: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """Add ``size_a`` and ``size_b`` from ``(user, size)`` rows; null for a user without one.
+
+    ``hot`` is a result of ``hot_users``.
+    """
+    for user, size in (("user_b", "size_b"), ("user_a", "size_a")):
+        pairs = lookup(pairs, sizes.toDF(user, size), user, "left", hot=hot)
+    return pairs
+
+
+def intersect_lists(
+    sized_pairs: DataFrame, entries: DataFrame, item: str = "friend_id", how: str = "inner"
+) -> DataFrame:
+    """One row for each pair of ``with_list_sizes`` and each ``item`` in both of its lists.
+
+    Further columns of the entries come back twice, as ``<name>_in_shorter`` and
+    ``<name>_in_longer``. Of two equally long lists, that of ``user_a`` counts as the longer.
+    With ``how="left"``, items that only the shorter list holds stay too.
+    """
+    details = [name for name in entries.columns if name not in ("user_id", item)]
+
+    def side(role: str) -> DataFrame:
+        names = {name: f"{name}_in_{role}" for name in details}
+        return entries.withColumnsRenamed({"user_id": role, **names})
+
+    walks = sized_pairs.where("size_a > 0 AND size_b > 0").withColumn(
+        "shorter", F.expr("IF(size_a < size_b, user_a, user_b)")
+    )
+    walked = tiled_join(walks, side("shorter"), "shorter")
+    probes = walked.withColumn("longer", F.expr("IF(shorter = user_a, user_b, user_a)"))
+    return probes.join(side("longer"), ["longer", item], how).drop("shorter", "longer")
