@@ -14,10 +14,11 @@ def canonical_pair(one: Column | str, other: Column | str) -> list[Column]:
     return [F.least(one, other).alias("user_a"), F.greatest(one, other).alias("user_b")]
 
 
-def both_ways(one: str, other: str) -> Column:
-    """A generator of two rows: two columns as they are, and with their values swapped."""
-    swapped = F.struct(F.col(other).alias(one), F.col(one).alias(other))
-    return F.inline(F.array(F.struct(one, other), swapped))
+def both_ways(one: str | list[str], other: str | list[str]) -> Column:
+    """A generator of two rows: two columns, or lists of columns, as they are and swapped."""
+    one, other = ([one], [other]) if isinstance(one, str) else (one, other)
+    swapped = [F.col(source).alias(name) for source, name in zip(other + one, one + other)]
+    return F.inline(F.array(F.struct(*one, *other), F.struct(*swapped)))
 
 
 def split_items(text: Column | str) -> Column:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstars.functions.lists import PAIR
+from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.graph.friendships import FriendGraph
-from kithstars.graph.requests import sized_asked_pairs, valid_requests
-from kithstars.operators.intersection import intersect_lists
+from kithstars.graph.requests import asked_pairs, often_asked, valid_requests
 from kithstars.operators.joins import lookup, tiled_join
-from kithstars.operators.relational import union_all
+from kithstars.operators.relational import restrict_to, union_all
 from kithstars.sources.scratch import ScratchTable, materialize
 
 
@@ -17,14 +16,18 @@ def connection_degrees(requests: DataFrame, graph: FriendGraph) -> DataFrame:
 
     Only pairs that a shorter chain has not settled go on to the next length.
     """
-    pairs = materialize(sized_asked_pairs(requests, graph).where("size_a > 0 AND size_b > 0"))
-    friends = pairs.join(graph.friendships, PAIR, "left_semi")
-    strangers = pairs.join(graph.friendships, PAIR, "left_anti")
-    near = materialize(
-        union_all(_chains(friends, 1), _chains(intersect_lists(strangers, graph.neighbours), 2))
+    hot = [*graph.hot, *often_asked(requests)]
+    pairs = asked_pairs(requests)
+    marked = materialize(
+        pairs.join(restrict_to(graph.friendships, pairs).withColumn("hops", F.lit(1)), PAIR, "left")
     )
-    far = _chains(_three_step_chains(pairs.join(near, PAIR, "left_anti"), graph), 3)
-    return lookup(valid_requests(requests), union_all(near, far), PAIR, "left").select(
+    strangers = materialize(graph.lists.common_counts(marked.where("hops IS NULL").drop("hops"), hot))
+    routes = union_all(
+        marked.where("hops = 1").selectExpr("*", "1L AS n_paths"),
+        strangers.selectExpr(*PAIR, "2 AS hops", "mutual_count AS n_paths"),
+        _three_step_chains(strangers.where("mutual_count = 0"), graph, hot),
+    )
+    return lookup(valid_requests(requests), routes.where("n_paths > 0"), PAIR, "left").select(
         "request_id", "hops", F.zeroifnull("n_paths").alias("n_paths")
     )
 
@@ -79,24 +82,16 @@ def estimate_reach(graph: FriendGraph, hops: int = 3, sketch_bits: int = 9) -> D
     return graph.for_all_users(estimates)
 
 
-def _chains(chains: DataFrame, hops: int) -> DataFrame:
-    return chains.groupBy(*PAIR).agg(F.lit(hops).alias("hops"), F.count("*").alias("n_paths"))
-
-
-def _three_step_chains(sized_pairs: DataFrame, graph: FriendGraph) -> DataFrame:
-    """One row for each pair and chain of three friendships between its users.
+def _three_step_chains(sized_pairs: DataFrame, graph: FriendGraph, hot: list[int]) -> DataFrame:
+    """The number of chains of three friendships between the two users of each pair.
 
     The user with fewer friends takes one step, and the list reached is intersected with the other
     user's. A chain through a hub thus costs the other user's list and not the hub's.
     """
     starts = sized_pairs.selectExpr(
-        "user_a AS asked_a",
-        "user_b AS asked_b",
         "IF(size_a < size_b, user_a, user_b) AS start",
-        "IF(size_a < size_b, user_b, user_a) AS user_b",
-        "greatest(size_a, size_b) AS size_b",
+        "IF(size_a < size_b, user_b, user_a) AS user_a",
     )
-    steps = tiled_join(starts, graph.neighbours.toDF("start", "user_a"), "start").drop("start")
-    sized = lookup(steps, graph.degrees.toDF("user_a", "size_a"), "user_a", hot=graph.hot)
-    chains = intersect_lists(materialize(sized), graph.neighbours)
-    return chains.select("asked_a", "asked_b").toDF(*PAIR)
+    steps = materialize(tiled_join(graph.neighbours.toDF("start", "user_b"), starts, "start"))
+    chains = graph.lists.common_counts(steps, hot).groupBy(*canonical_pair("start", "user_a"))
+    return chains.agg(F.lit(3).alias("hops"), F.sum("mutual_count").alias("n_paths"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, canonical_pair
-from kithstars.graph.lists import list_entries, sorted_lists
+from kithstars.graph.lists import list_entries
+from kithstars.operators.intersection import gather_lists
 from kithstars.operators.joins import lookup, tiled_join
 from kithstars.operators.relational import newer_events, union_all
 from kithstars.sources.scratch import materialize
@@ -47,7 +48,7 @@ def current_links(state: DataFrame) -> DataFrame:
 
 def current_lists(state: DataFrame) -> DataFrame:
     """``(user_id, friends)`` for every user of the state, also those left without links."""
-    return sorted_lists(state.selectExpr("user_id", "IF(listed, friend_id, NULL) AS friend_id"))
+    return gather_lists(state.selectExpr("user_id", "IF(listed, friend_id, NULL) AS friend_id"))
 
 
 def mutual_count_changes(state: DataFrame, updates: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, both_ways
 from kithstars.graph.lists import list_entries, list_owners, reciprocal_pairs
-from kithstars.operators.intersection import with_list_sizes
+from kithstars.operators.intersection import PackedLists, with_both_users
 from kithstars.operators.joins import hot_keys
 from kithstars.operators.messages import EdgeBlocks
 from kithstars.sources.scratch import ScratchTable
@@ -39,10 +39,20 @@ class FriendGraph:
         """``hot_keys`` for the users with very many friends."""
         return hot_keys(self.neighbours, "user_id")
 
+    @cached_property
+    def lists(self) -> PackedLists:
+        """Everyone's friends, ready to be intersected."""
+        return PackedLists(self.neighbours)
+
+    @cached_property
+    def counted_friendships(self) -> DataFrame:
+        """The ``sized_friendships`` with ``mutual_count``, the friends of both users."""
+        return self.lists.common_counts(self.friendships, self.hot)
+
     @cached_property
     def sized_friendships(self) -> DataFrame:
         """The friendships with ``size_a`` and ``size_b``, the two users' numbers of friends."""
-        return with_list_sizes(self.friendships, self.degrees, self.hot)
+        return with_both_users(self.friendships, self.degrees.toDF("user_id", "size"), self.hot)
 
     @cached_property
     def closed_degrees(self) -> DataFrame:

@@ -15,6 +15,7 @@ from kithstars.functions.lists import (
     ordered_list,
     split_items,
 )
+from kithstars.operators.intersection import PackedLists
 
 
 def as_friend_lists(records: DataFrame) -> DataFrame:
@@ -62,17 +63,21 @@ def positioned_entries(records: DataFrame) -> DataFrame:
     return numbered.groupBy("user_id", "friend_id").agg(F.min("position").alias("position"))
 
 
-def merged_lists(records: DataFrame) -> DataFrame:
-    """``(user_id, friends, n_lines)``: each user's one clean list, and the lines it came from."""
-    lists = positioned_entries(records).groupBy("user_id")
-    n_lines = records.groupBy("user_id").agg(F.count("*").alias("n_lines"))
-    merged = lists.agg(ordered_list("friend_id", "position").alias("friends"))
-    return merged.join(n_lines, "user_id")
+def ordered_lists(records: DataFrame) -> PackedLists:
+    """Each user's one clean list, in the order that ``positioned_entries`` describes."""
+
+    def to_arrays(short_records: DataFrame) -> DataFrame:
+        ids = split_items(join_items(F.sort_array(F.collect_set("list_text"))))
+        return short_records.groupBy("user_id").agg(F.array_distinct(ids).alias("friends"))
 
+    n_ids = F.expr("octet_length(list_text) - octet_length(replace(list_text, ',')) + 1")
+    return PackedLists(records, n_ids, positioned_entries, to_arrays)
 
-def sorted_lists(entries: DataFrame) -> DataFrame:
-    """``(user_id, friends)`` with ascending lists, from distinct entries."""
-    return entries.groupBy("user_id").agg(ordered_list("friend_id").alias("friends"))
+
+def merged_lists(records: DataFrame) -> DataFrame:
+    """``(user_id, friends, n_lines)``: the ``ordered_lists``, and the lines each came from."""
+    n_lines = records.groupBy("user_id").agg(F.count("*").alias("n_lines"))
+    return ordered_lists(records).gathered().join(n_lines, "user_id")
 
 
 def pair_edges(entries: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.graph.friendships import FriendGraph
-from kithstars.graph.triangles import edge_support, find_triangles
 from kithstars.operators import cooccurrence
 from kithstars.operators.joins import lookup
 from kithstars.operators.ranking import top_k, top_per_group
@@ -91,11 +90,8 @@ def top_pair_witnesses(links: DataFrame, k: int = 10) -> DataFrame:
 def friend_suggestions(graph: FriendGraph, k: int = 10) -> DataFrame:
     """Each user's ``k`` non-friends with the most shared friends, ties to the smaller id."""
     friends = graph.neighbours.toDF("item", "partner")
-    # One place more, because every user is their own best match.
-    counts = cooccurrence.leading_partners(_members(graph.neighbours), k + 1, excluded=friends)
-    best = top_per_group(
-        counts.where("item != partner"), ["item"], [F.desc("shared"), "partner"], k
-    )
+    counts = cooccurrence.leading_peers(_members(graph.neighbours), k, excluded=friends)
+    best = top_per_group(counts, ["item"], [F.desc("shared"), "partner"], k)
     return best.select("item", "partner", "shared", "place").toDF(
         "user_id", "suggested_id", "mutual_count", "place"
     )
@@ -104,7 +100,7 @@ def friend_suggestions(graph: FriendGraph, k: int = 10) -> DataFrame:
 def mutual_count_distribution(graph: FriendGraph) -> DataFrame:
     """For each number of shared friends: the pairs that have it, and the friends among them."""
     pairs = cooccurrence.shared_count_histogram(_members(graph.neighbours))
-    friends = edge_support(find_triangles(graph)).groupBy("support").count()
+    friends = graph.counted_friendships.groupBy("mutual_count").count()
     return (
         pairs.toDF("mutual_count", "n_pairs")
         .join(friends.toDF("mutual_count", "n_friend_pairs"), "mutual_count", "left")

@@ -6,8 +6,7 @@ Each pair is answered once, however often and in whichever order it is asked.
 from pyspark.sql import DataFrame
 
 from kithstars.functions.lists import PAIR, canonical_pair
-from kithstars.graph.friendships import FriendGraph
-from kithstars.operators.intersection import hot_users, with_list_sizes
+from kithstars.operators.intersection import hot_users
 from kithstars.operators.joins import lookup
 
 
@@ -28,7 +27,6 @@ def of_asked_users(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return lookup(rows, asked, "user_id", "left_semi")
 
 
-def sized_asked_pairs(requests: DataFrame, graph: FriendGraph) -> DataFrame:
-    """``asked_pairs`` with each user's number of friends; null for a user without any."""
-    hot = hot_users(requests, "user_1", "user_2")
-    return with_list_sizes(asked_pairs(requests), graph.degrees, hot)
+def often_asked(requests: DataFrame) -> list[int]:
+    """``hot_users`` for the requests."""
+    return hot_users(requests, "user_1", "user_2")

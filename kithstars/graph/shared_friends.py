@@ -2,18 +2,23 @@
 
 Two users have an answer only if they differ and each lists the other. The answer,
 ``mutual_friends``, holds every id in both lists. It follows the order of the longer list, or of
-``user_a``'s if both are equally long; for entries without a ``position`` it ascends.
+``user_a``'s if both are equally long.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, canonical_pair, join_items, list_size, ordered_list
-from kithstars.graph.lists import positioned_entries, reciprocal_pairs
-from kithstars.graph.requests import asked_pairs, of_asked_users, valid_requests
-from kithstars.operators.intersection import hot_users, intersect_lists, with_list_sizes
+from kithstars.graph.lists import (
+    as_friend_lists,
+    list_entries,
+    ordered_lists,
+    positioned_entries,
+    reciprocal_pairs,
+)
+from kithstars.graph.requests import asked_pairs, of_asked_users, often_asked, valid_requests
+from kithstars.operators.intersection import PackedLists, with_both_users
 from kithstars.operators.joins import hot_keys, lookup
-from kithstars.operators.relational import union_all
 from kithstars.sources.scratch import materialize
 
 
@@ -43,31 +48,25 @@ def shared_by_two(records: DataFrame, user_1: str, user_2: str) -> DataFrame:
 
 def shared_by_all_pairs(records: DataFrame) -> DataFrame:
     """The answer for every pair of users who list each other."""
-    links, pairs = _links_and_sized_pairs(records)
-    return _gather(pairs, intersect_lists(pairs, links))
+    return _answers(ordered_lists(records), _entries(records))
 
 
-def aligned_lists(records: DataFrame) -> DataFrame:
-    """Line up the two lists of every pair of users who list each other.
-
-    There is one row for each pair and id of its shorter list, with both list sizes and whether
-    the id is ``in_both``. Whole lists side by side would be quadratic in the longest list.
-    """
-    links, pairs = _links_and_sized_pairs(records)
-    return intersect_lists(pairs, links, how="left").select(
-        *PAIR, "size_a", "size_b", "friend_id", F.isnotnull("position_in_longer").alias("in_both")
-    )
+def compare_lists(records: DataFrame) -> DataFrame:
+    """For every pair of users who list each other, the sizes of both lists and of their overlap."""
+    entries = _entries(records)
+    hot = hot_keys(entries, "user_id")
+    return ordered_lists(records).common_counts(reciprocal_pairs(entries), hot)
 
 
 def answer_requests(requests: DataFrame, links: DataFrame) -> DataFrame:
     """``(request_id, user_a, user_b, mutual_friends)`` for the requests that have an answer.
 
-    ``links`` holds distinct ``(user_id, friend_id)`` rows.
+    ``links`` holds distinct ``(user_id, friend_id)`` rows. They have no order, so answers ascend.
     """
-    answers = _answers(requests, materialize(of_asked_users(links, requests)))
-    return lookup(valid_requests(requests), answers, PAIR).select(
-        "request_id", *PAIR, "mutual_friends"
-    )
+    relevant = materialize(of_asked_users(links, requests))
+    answers = _answers(PackedLists(relevant), relevant, asked_pairs(requests))
+    answered = lookup(valid_requests(requests), answers, PAIR)
+    return answered.select("request_id", *PAIR, "mutual_friends")
 
 
 def explain_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -76,17 +75,23 @@ def explain_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     The status is the first that applies of ``invalid``, ``unknown_user``, ``not_friends`` and
     ``friends``. Only the last comes with a list.
     """
-    entries = materialize(positioned_entries(of_asked_users(records, requests)))
-    asked = requests.select("*", *canonical_pair("user_1", "user_2"))
-    answered = lookup(asked, _answers(requests, _links(entries)), PAIR, "left")
-    known = with_list_sizes(answered, _sizes(entries), hot_users(requests, "user_1", "user_2"))
+    relevant = materialize(of_asked_users(records, requests))
+    owners = relevant.selectExpr("user_id", "true AS known").distinct()
+    asked = requests.select("request_id", *canonical_pair("user_1", "user_2"))
+    answered = lookup(
+        with_both_users(asked, owners, often_asked(requests)),
+        _answers(ordered_lists(relevant), _entries(relevant), asked_pairs(requests)),
+        PAIR,
+        "left",
+        hot=hot_keys(asked, *PAIR),
+    )
     status = F.expr("""
         CASE WHEN user_a <=> user_b THEN 'invalid'
-             WHEN size_a IS NULL OR size_b IS NULL THEN 'unknown_user'
+             WHEN known_a IS NULL OR known_b IS NULL THEN 'unknown_user'
              WHEN mutual_friends IS NULL THEN 'not_friends'
              ELSE 'friends' END
     """)
-    return known.select("request_id", status.alias("status"), "mutual_friends")
+    return answered.select("request_id", status.alias("status"), "mutual_friends")
 
 
 def as_text(answers: DataFrame) -> DataFrame:
@@ -95,28 +100,13 @@ def as_text(answers: DataFrame) -> DataFrame:
     return counted.withColumn("mutual_friends", join_items("mutual_friends"))
 
 
-def _links(entries: DataFrame) -> DataFrame:
-    return entries.where("friend_id IS NOT NULL")
-
-
-def _sizes(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("user_id").agg(F.count("friend_id"))
-
-
-def _links_and_sized_pairs(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    links = materialize(_links(positioned_entries(records)))
-    hot = hot_keys(links, "user_id")
-    return links, with_list_sizes(reciprocal_pairs(links), _sizes(links), hot)
-
-
-def _answers(requests: DataFrame, links: DataFrame) -> DataFrame:
-    friends = reciprocal_pairs(links).join(asked_pairs(requests), PAIR, "left_semi")
-    sized = with_list_sizes(friends, _sizes(links), hot_keys(links, "user_id"))
-    return _gather(friends, intersect_lists(sized, links))
+def _entries(records: DataFrame) -> DataFrame:
+    return list_entries(as_friend_lists(records))
 
 
-def _gather(pairs: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each pair's shared ids as a list, which is empty for a pair without any."""
-    position = "position_in_longer" if "position_in_longer" in shared.columns else None
-    rows = union_all(shared, pairs.select(*PAIR))
-    return rows.groupBy(*PAIR).agg(ordered_list("friend_id", position).alias("mutual_friends"))
+def _answers(lists: PackedLists, entries: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """The answers for the pairs that list each other in ``entries``: all, or those ``asked``."""
+    pairs = reciprocal_pairs(entries)
+    if asked is not None:
+        pairs = pairs.join(asked, PAIR, "left_semi")
+    return lists.common_lists(pairs, hot_keys(entries, "user_id")).select(*PAIR, "mutual_friends")

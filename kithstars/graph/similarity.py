@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.functions.numbers import hash_bucket, jaccard
 from kithstars.graph.friendships import FriendGraph
-from kithstars.graph.requests import sized_asked_pairs, valid_requests
-from kithstars.operators.intersection import intersect_lists
+from kithstars.graph.requests import asked_pairs, often_asked, valid_requests
+from kithstars.operators.intersection import SIZES, hot_users
 from kithstars.operators.joins import lookup, tiled_join
-from kithstars.operators.relational import union_all
 from kithstars.sources.scratch import materialize
 
 # A list longer than this is ranked in several slices rather than in one task.
@@ -19,26 +18,19 @@ SLICE_FRIENDS = 100_000
 ROUNDING_SLACK = 1e-6
 
 
-def pair_measures(sized_pairs: DataFrame, graph: FriendGraph) -> DataFrame:
-    """Add ``mutual_count`` and ``adamic_adar`` to distinct sized pairs. Missing sizes become 0."""
-    shared = intersect_lists(sized_pairs, graph.neighbours)
-    weighed = lookup(shared, graph.degrees.toDF("friend_id", "degree"), "friend_id", hot=graph.hot)
-    return (
-        union_all(sized_pairs, weighed)
-        .groupBy(*sized_pairs.columns)
-        .agg(F.count("degree").alias("mutual_count"), F.expr("sum(1 / ln(degree)) AS adamic_adar"))
-        .fillna(0, ["size_a", "size_b", "adamic_adar"])
-    )
-
-
 def score_requests(requests: DataFrame, graph: FriendGraph) -> DataFrame:
     """The usual mutual-friend measures for every valid request, friends or not."""
-    measures = pair_measures(sized_asked_pairs(requests, graph), graph)
-    return lookup(valid_requests(requests), measures, PAIR, "left").select(
+    shared = materialize(graph.lists.common_entries(asked_pairs(requests), often_asked(requests)))
+    measures = (
+        lookup(shared, graph.degrees.toDF("friend_id", "degree"), "friend_id", "left")
+        .groupBy(*PAIR, *SIZES)
+        .agg(F.count("degree").alias("mutual_count"), F.expr("sum(1 / ln(degree)) AS weight"))
+    )
+    return lookup(valid_requests(requests), measures, PAIR).select(
         "request_id",
         "mutual_count",
         friend_jaccard().alias("jaccard"),
-        "adamic_adar",
+        F.zeroifnull("weight").alias("adamic_adar"),
         F.expr("size_a * size_b AS degree_product"),
     )
 
@@ -67,20 +59,15 @@ def similar_lists(
         rare.selectExpr("friend_id", "user_id AS user_b", "size AS size_b"),
         "friend_id",
     )
-    candidates = (
+    candidates = materialize(
         met.where("size_a < size_b OR (size_a = size_b AND user_a < user_b)")
         .where(F.expr("size_a / size_b") >= least_similarity)
-        .drop("friend_id")
+        .select(*canonical_pair(*PAIR))
         .distinct()
     )
-    return (
-        intersect_lists(materialize(candidates), graph.neighbours)
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("mutual_count"))
-        .withColumn("jaccard", friend_jaccard())
-        .where(F.col("jaccard") >= least_similarity)
-        .select(*canonical_pair(*PAIR), "mutual_count", "jaccard")
-    )
+    counted = materialize(graph.lists.common_counts(candidates, hot_users(candidates, *PAIR)))
+    scored = counted.withColumn("jaccard", friend_jaccard()).drop(*SIZES)
+    return scored.where(F.col("jaccard") >= least_similarity)
 
 
 def _rarest_first(graph: FriendGraph, least_friends: int) -> DataFrame:

@@ -46,10 +46,9 @@ def edge_support(triangles: DataFrame) -> DataFrame:
 
 def tie_strength(graph: FriendGraph) -> DataFrame:
     """For each friendship, the share of the users around it who are friends of both ends."""
-    supported = graph.sized_friendships.join(edge_support(find_triangles(graph)), PAIR, "left")
-    return supported.selectExpr(
+    return graph.counted_friendships.selectExpr(
         *PAIR,
-        "zeroifnull(support) AS mutual_count",
+        "mutual_count",
         "size_a + size_b - 2 - mutual_count AS n_around",
         "try_divide(mutual_count, n_around) AS overlap",
     )
@@ -57,16 +56,17 @@ def tie_strength(graph: FriendGraph) -> DataFrame:
 
 def clustering_coefficients(graph: FriendGraph) -> DataFrame:
     """Each user's triangles, and the share of their pairs of friends that these close."""
-    corners = find_triangles(graph).select(
-        F.explode(F.array(*CORNERS)).alias("user_id"), F.lit(True).alias("corner")
+    ends = graph.counted_friendships.select(
+        F.explode(F.array(*PAIR)).alias("user_id"), "mutual_count"
     )
-    return (
-        union_all(graph.users, graph.neighbours, corners)
-        .groupBy("user_id")
-        .agg(F.count("friend_id").alias("n_friends"), F.count("corner").alias("n_triangles"))
-        .withColumn(
-            "coefficient", ratio_or_zero(F.col("n_triangles"), pairs_among(F.col("n_friends")))
-        )
+    # A triangle lies on two friendships of each of its corners.
+    n_triangles = F.expr("zeroifnull(sum(mutual_count)) div 2")
+    n_friends = F.count("mutual_count")
+    per_user = union_all(graph.users, ends).groupBy("user_id")
+    return per_user.agg(
+        n_friends.alias("n_friends"),
+        n_triangles.alias("n_triangles"),
+        ratio_or_zero(n_triangles, pairs_among(n_friends)).alias("coefficient"),
     )
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.functions.numbers import hash_bucket
 from kithstars.graph.friendships import FriendGraph
-from kithstars.graph.similarity import friend_jaccard, pair_measures
-from kithstars.operators.intersection import hot_users, with_list_sizes
+from kithstars.graph.similarity import friend_jaccard
+from kithstars.operators.intersection import hot_users
 from kithstars.operators.relational import union_tagged
 from kithstars.sources.scratch import ScratchTable, materialize
 
@@ -34,9 +34,8 @@ def score_strangers(graph: FriendGraph, pairs: DataFrame, penalty: float = 0.01)
         graph.friendships, PAIR, "left_anti"
     )
     everyone = strangers.unionByName(graph.friendships.withColumn("role", F.lit("friends")))
-    sized = with_list_sizes(everyone, graph.degrees, [*graph.hot, *hot_users(pairs, *PAIR)])
     measured = ScratchTable(
-        pair_measures(materialize(sized), graph),
+        graph.lists.common_counts(materialize(everyone), [*graph.hot, *hot_users(pairs, *PAIR)]),
         learnable=F.expr("bool_or(role = 'friends') AND bool_or(role = 'rewired')"),
     )
 
@@ -74,7 +73,6 @@ def _with_features(measured: DataFrame) -> DataFrame:
     )
     features = F.array(
         F.log1p("mutual_count"),
-        F.log1p("adamic_adar"),
         F.sqrt(friend_jaccard()),
         F.expr("IF(mutual_count > 0, 1D, 0D)"),
     )

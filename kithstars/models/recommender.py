@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstars.operators.cooccurrence import leading_partners
+from kithstars.operators.cooccurrence import leading_peers
 from kithstars.operators.joins import each_below, lookup
 from kithstars.operators.ranking import number_rows, top_per_group
 from kithstars.operators.relational import union_all
@@ -15,7 +15,7 @@ RUN_LENGTH = 1_024
 
 
 def recommend(
-    reviews: DataFrame, k: int = 10, neighbours: int = 20, damping: float = 10
+    reviews: DataFrame, k: int = 10, neighbours: int = 10, damping: float = 10
 ) -> DataFrame:
     """``(user_id, place, business_id)``: ``k`` businesses that each user has not reviewed.
 
@@ -25,7 +25,7 @@ def recommend(
     the list, so it is short only if the user has reviewed nearly everything.
     """
     members = audience_members(reviews)
-    counts = leading_partners(with_audience_size(members), neighbours + 1).where("item != partner")
+    counts = leading_peers(with_audience_size(members), neighbours)
     nearest = top_per_group(counts, ["item"], [F.desc("shared"), "partner"], neighbours)
     weight = F.col("shared") / (F.col("item_size") + damping)
     model = materialize(nearest.select("item", "partner", weight.alias("weight")))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithstars.functions.lists import both_ways
 from kithstars.functions.numbers import pairs_among
 from kithstars.operators.hubs import HubSplit, as_partners, meet_in_hubs, shared_hubs, split_hubs
 from kithstars.operators.joins import lookup, tiled_join
@@ -100,9 +101,8 @@ def shared_count_histogram(members: DataFrame) -> DataFrame:
 
 def leading_partners(
     members: DataFrame,
+    partners: DataFrame,
     k: int,
-    *,
-    partners: DataFrame | None = None,
     preference: Sequence[str] = ("partner",),
     excluded: DataFrame | None = None,
 ) -> DataFrame:
@@ -113,9 +113,8 @@ def leading_partners(
 
     Args:
         members: ``(group, item)`` rows. Further ``item_*`` columns describe the item and are kept.
+        partners: ``(group, partner)`` rows, likewise.
         k: the number of partners wanted for each item.
-        partners: ``(group, partner)`` rows, likewise. By default the items are their own
-            partners, and each is also paired with itself.
         preference: ascending partner columns that leave no ties.
         excluded: distinct ``(item, partner)`` rows that are not to be returned.
     """
@@ -124,6 +123,31 @@ def leading_partners(
     return _count_shared(split, hub_pairs, excluded)
 
 
+def leading_peers(
+    members: DataFrame,
+    k: int,
+    preference: Sequence[str] = ("partner",),
+    excluded: DataFrame | None = None,
+) -> DataFrame:
+    """``leading_partners`` where the partners of an item are the other items.
+
+    Counts are then symmetric, so each pair is counted once and mirrored afterwards. Further
+    ``item_*`` columns come back as ``partner_*`` too. ``excluded`` must hold both directions.
+    """
+    split, hub_pairs = split_hubs(members), None
+    if split.has_hubs:
+        # One place more, because an item may be on its own shortlist.
+        hub_pairs = _mirrored(_hub_shortlists(split, k + 1, preference, excluded))
+    return _mirrored(_count_shared(split, hub_pairs, excluded).where("item < partner"))
+
+
+def _mirrored(pairs: DataFrame) -> DataFrame:
+    """Each row as it is, and with the item's columns and the partner's swapped."""
+    of_item = pairs.select(*[name for name in pairs.columns if name.startswith("item")])
+    sides = of_item.columns, as_partners(of_item).columns
+    return pairs.select(both_ways(*sides), *pairs.drop(*sides[0], *sides[1]).columns)
+
+
 def _hub_shortlists(
     split: HubSplit, k: int, preference: Sequence[str], excluded: DataFrame | None
 ) -> DataFrame:

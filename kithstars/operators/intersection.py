@@ -1,16 +1,24 @@
-"""Intersections of the lists of given pairs of users.
+"""Intersections of the lists of given ``(user_a, user_b)`` pairs.
 
-A list is never gathered. It stays a set of ``(user_id, item, ...)`` rows, called entries, in which
-no user has an item twice. For each pair the shorter list is walked and its items are looked up in
-the longer one, so a user with a huge list costs a pair no more than the other user's list does.
+*Entries* are lists in row form: ``(user_id, item, ...)`` rows in which no user has an item twice.
+They can hold a list of any length, but cost a shuffled row for every item compared. ``PackedLists``
+therefore keeps short lists as arrays, and uses entries only for the long ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithstars.functions.lists import PAIR, common_items, list_size, ordered_list
 from kithstars.operators.joins import hot_keys, lookup, tiled_join
+from kithstars.operators.relational import union_all
+from kithstars.sources.scratch import ScratchTable, materialize
+
+# A list of up to this many ids is packed into one array.
+MAX_PACKED_IDS = 2_048
+
+SIZES = ["size_a", "size_b"]
 
 
 def hot_users(pairs: DataFrame, *columns: str) -> list[int]:
@@ -18,26 +26,26 @@ def hot_users(pairs: DataFrame, *columns: str) -> list[int]:
     return hot_keys(pairs.select(F.explode(F.array(*columns)).alias("user_id")), "user_id")
 
 
-def with_list_sizes(pairs: DataFrame, sizes: DataFrame, hot: Sequence[int]) -> DataFrame:
-    """Add ``size_a`` and ``size_b`` from ``(user, size)`` rows; null for a user without one.
+def with_both_users(pairs: DataFrame, per_user: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """Look up ``(user_id, x)`` rows for both users, as ``x_a`` and ``x_b``; null without a row.
 
     ``hot`` is a result of ``hot_users``.
     """
-    for user, size in (("user_b", "size_b"), ("user_a", "size_a")):
-        pairs = lookup(pairs, sizes.toDF(user, size), user, "left", hot=hot)
+    name = per_user.columns[1]
+    for side in "ab":
+        user = f"user_{side}"
+        pairs = lookup(pairs, per_user.toDF(user, f"{name}_{side}"), user, "left", hot=hot)
     return pairs
 
 
-def intersect_lists(
-    sized_pairs: DataFrame, entries: DataFrame, item: str = "friend_id", how: str = "inner"
-) -> DataFrame:
-    """One row for each pair of ``with_list_sizes`` and each ``item`` in both of its lists.
+def intersect_entries(sized_pairs: DataFrame, entries: DataFrame, item: str) -> DataFrame:
+    """One row for each pair, which has ``size_a`` and ``size_b``, and each item in both its lists.
 
-    Further columns of the entries come back twice, as ``<name>_in_shorter`` and
-    ``<name>_in_longer``. Of two equally long lists, that of ``user_a`` counts as the longer.
-    With ``how="left"``, items that only the shorter list holds stay too.
+    The shorter list is walked and its items are looked up in the longer one, so a huge list costs
+    a pair no more than the other list does. Further columns of the entries come back twice, as
+    ``<name>_in_shorter`` and ``<name>_in_longer``; on a tie, ``user_a``'s list is the longer.
     """
-    details = [name for name in entries.columns if name not in ("user_id", item)]
+    details = entries.drop("user_id", item).columns
 
     def side(role: str) -> DataFrame:
         names = {name: f"{name}_in_{role}" for name in details}
@@ -48,4 +56,103 @@ def intersect_lists(
     )
     walked = tiled_join(walks, side("shorter"), "shorter")
     probes = walked.withColumn("longer", F.expr("IF(shorter = user_a, user_b, user_a)"))
-    return probes.join(side("longer"), ["longer", item], how).drop("shorter", "longer")
+    return probes.join(side("longer"), ["longer", item]).drop("shorter", "longer")
+
+
+def gather_lists(entries: DataFrame) -> DataFrame:
+    """``(user_id, friends)`` from entries, in the order of their ``position`` or else ascending."""
+    position = "position" if "position" in entries.columns else None
+    return entries.groupBy("user_id").agg(ordered_list("friend_id", position).alias("friends"))
+
+
+class PackedLists:
+    """Friend lists, with the short ones as arrays and the long ones spread over rows.
+
+    The ``common_*`` methods take distinct pairs, which may have further columns, and the result of
+    ``hot_users`` for them. They add ``size_a`` and ``size_b``, 0 for a user without a list.
+
+    Args:
+        rows: the lists in any form that has a ``user_id``.
+        n_ids: an upper bound of the ids in one of those rows.
+        to_entries: turns rows into ``(user_id, friend_id)`` entries, with an optional ``position``.
+        to_arrays: turns the rows of short lists into one ``(user_id, friends)`` row for each user.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        n_ids: Column | int = 1,
+        to_entries: Callable[[DataFrame], DataFrame] = lambda entries: entries,
+        to_arrays: Callable[[DataFrame], DataFrame] = gather_lists,
+    ):
+        lengths = rows.groupBy("user_id").agg((F.sum(F.lit(n_ids)) > MAX_PACKED_IDS).alias("long"))
+        long_users = ScratchTable(lengths.where("long"), n=F.count("*"))
+        self._long_users = long_users.rows
+        if long_users.metrics["n"]:
+            long_rows = lookup(rows, long_users.rows, "user_id", "left_semi")
+            short_rows = lookup(rows, long_users.rows, "user_id", "left_anti")
+            self._long_entries = materialize(to_entries(long_rows))
+            self._arrays = materialize(to_arrays(short_rows))
+        else:
+            self._long_entries, self._arrays = None, to_arrays(rows)
+
+    def gathered(self) -> DataFrame:
+        """``(user_id, friends)`` for all lists, for an output that has one row for each user."""
+        if self._long_entries is None:
+            return self._arrays
+        return union_all(self._arrays, gather_lists(self._long_entries))
+
+    def common_lists(self, pairs: DataFrame, hot: Sequence[int]) -> DataFrame:
+        """Every pair with ``mutual_friends``, in the order of the longer list or ``user_a``'s."""
+        ordered = self._long_entries is not None and "position" in self._long_entries.columns
+        from_rows = ordered_list("friend_id", "position_in_longer" if ordered else None)
+        from_arrays = common_items("friends_a", "friends_b")
+        return self._intersect(pairs, hot, "mutual_friends", from_arrays, from_rows)
+
+    def common_counts(self, pairs: DataFrame, hot: Sequence[int]) -> DataFrame:
+        """Every pair with its ``mutual_count``."""
+        from_arrays = list_size(common_items("friends_a", "friends_b"))
+        return self._intersect(pairs, hot, "mutual_count", from_arrays, F.count("friend_id"))
+
+    def common_entries(self, pairs: DataFrame, hot: Sequence[int]) -> DataFrame:
+        """A row for each pair and shared ``friend_id``. A pair without any has a null one."""
+        from_arrays = F.explode_outer(common_items("friends_a", "friends_b"))
+        return self._intersect(pairs, hot, "friend_id", from_arrays, None)
+
+    def _intersect(
+        self,
+        pairs: DataFrame,
+        hot: Sequence[int],
+        name: str,
+        from_arrays: Column,
+        from_rows: Column | None,
+    ) -> DataFrame:
+        """Compute ``name`` from two arrays, or as an aggregate of rows where a list is long."""
+
+        def by_arrays(short_pairs: DataFrame) -> DataFrame:
+            sizes = [list_size(f"friends_{side}").alias(f"size_{side}") for side in "ab"]
+            side_by_side = with_both_users(short_pairs, self._arrays, hot)
+            return side_by_side.select(*pairs.columns, *sizes, from_arrays.alias(name))
+
+        if self._long_entries is None:
+            return by_arrays(pairs)
+        marked = with_both_users(pairs, self._long_users, hot)
+        has_long_list = F.expr("(long_a OR long_b) IS TRUE")
+        by_rows = self._walk(marked.where(has_long_list).select(*pairs.columns), hot)
+        if from_rows is not None:
+            by_rows = by_rows.groupBy(*pairs.columns, *SIZES).agg(from_rows.alias(name))
+        packed = by_arrays(marked.where(~has_long_list).select(*pairs.columns))
+        return packed.union(by_rows.select(*packed.columns))
+
+    def _walk(self, pairs: DataFrame, hot: Sequence[int]) -> DataFrame:
+        """The shared entries of the pairs, and one row with a null ``friend_id`` for each pair."""
+        long_entries = self._long_entries.where("friend_id IS NOT NULL")
+        unpacked = self._arrays.selectExpr("user_id", "posexplode(friends) AS (position, friend_id)")
+        sizes = self._arrays.select("user_id", list_size("friends").alias("size")).union(
+            long_entries.groupBy("user_id").count()
+        )
+        sized = materialize(with_both_users(pairs, sizes, hot).fillna(0, SIZES))
+        involved = sized.select(F.explode(F.array(*PAIR)).alias("user_id")).distinct()
+        short_entries = lookup(unpacked, involved, "user_id", "left_semi", hot=[])
+        entries = materialize(long_entries.union(short_entries.select(*long_entries.columns)))
+        return union_all(sized, intersect_entries(sized, entries, "friend_id"))

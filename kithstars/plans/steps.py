@@ -162,14 +162,13 @@ UNION ALL SELECT user_a, user_b, 0 FROM ({EXPLODE_EDGES_SQL})"""
 
 
 def pair_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two lists of every pair of friends, lined up along the shorter one."""
-    return shared_friends.aligned_lists(_records(spark, data_dir))
+    """Both lists of every pair of friends on one row, as their sizes and their overlap."""
+    return shared_friends.compare_lists(_records(spark, data_dir))
 
 
-PAIR_LISTS_SQL = f"""WITH {sql.TEXT_PAIRS}
-SELECT user_a, user_b, size_a, size_b, s.friend_id, l.friend_id IS NOT NULL AS in_both
-FROM text_pairs JOIN text_links s ON s.user_id = shorter
-LEFT JOIN text_links l ON l.user_id = longer AND l.friend_id = s.friend_id"""
+PAIR_LISTS_SQL = f"""WITH {sql.TEXT_ANSWERS}
+SELECT user_a, user_b, size_a, size_b, mutual_count
+FROM text_pairs JOIN text_answers USING (user_a, user_b)"""
 
 
 def enrich_left(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.numbers import jaccard
-from kithstars.operators.cooccurrence import as_members, leading_partners, top_pairs
+from kithstars.operators.cooccurrence import as_members, leading_peers, top_pairs
 from kithstars.operators.joins import lookup
 from kithstars.operators.ranking import top_k_with_place, top_per_group
 from kithstars.sources.scratch import materialize
@@ -17,9 +17,9 @@ def audience_members(reviews: DataFrame) -> DataFrame:
 
 
 def with_audience_size(members: DataFrame) -> DataFrame:
-    """Add ``item_size``, the audience of each row's business."""
+    """Add ``item_size``, the audience of each row's business, and store the rows."""
     sizes = members.groupBy("item").agg(F.count("*").alias("item_size"))
-    return lookup(members, sizes, "item", "left")
+    return materialize(lookup(members, sizes, "item"))
 
 
 def top_co_reviewed(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
@@ -42,11 +42,11 @@ def top_co_reviewed(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> D
 
 def most_similar(reviews: DataFrame, k: int = 10) -> DataFrame:
     """Each business's ``k`` others with the most similar audience, ties to the smaller id."""
-    # At equal overlap the smaller audience is the more similar. The extra place is the business's.
-    counts = leading_partners(
-        with_audience_size(audience_members(reviews)), k + 1, preference=["partner_size", "partner"]
+    # At equal overlap the smaller audience is the more similar.
+    counts = leading_peers(
+        with_audience_size(audience_members(reviews)), k, preference=["partner_size", "partner"]
     )
-    scored = counts.where("item != partner").select(
+    scored = counts.select(
         "item",
         "partner",
         "shared",

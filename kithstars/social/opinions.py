@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kithstars.functions.lists import PAIR
 from kithstars.graph.friendships import FriendGraph
 from kithstars.operators.cooccurrence import as_members, leading_partners
-from kithstars.operators.intersection import intersect_lists, with_list_sizes
+from kithstars.operators.intersection import intersect_entries, with_both_users
 from kithstars.operators.joins import tiled_join
 from kithstars.operators.ranking import top_per_group
 from kithstars.ratings.users import rating_cells
@@ -33,9 +33,10 @@ def member_opinions(accounts: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def shared_opinions(graph: FriendGraph, opinions: DataFrame) -> DataFrame:
-    """``intersect_lists`` over the businesses of which both of two friends have an opinion."""
-    sized = with_list_sizes(graph.friendships, opinions.groupBy("user_id").count(), graph.hot)
-    return intersect_lists(sized, opinions, "business_id")
+    """``intersect_entries`` over the businesses of which both of two friends have an opinion."""
+    sizes = opinions.groupBy("user_id").agg(F.count("*").alias("size"))
+    sized = with_both_users(graph.friendships, sizes, graph.hot)
+    return intersect_entries(sized, opinions, "business_id")
 
 
 def rating_agreement(graph: FriendGraph, opinions: DataFrame) -> DataFrame:
@@ -52,8 +53,8 @@ def liked_by_friends(
     likes = opinions.where(F.col("opinion") >= least_opinion)
     counts = leading_partners(
         as_members(graph.neighbours, group="friend_id", item="user_id"),
+        likes.select("user_id", "business_id").toDF("group", "partner"),
         k,
-        partners=likes.select("user_id", "business_id").toDF("group", "partner"),
         excluded=opinions.select("user_id", "business_id").toDF("item", "partner"),
     )
     best = top_per_group(counts, ["item"], [F.desc("shared"), "partner"], k)

@@ -51,7 +51,7 @@ class ScratchTable:
         if metrics:
             rows = rows.observe(observation, *[c.alias(name) for name, c in metrics.items()])
         self.path = self._folder.path
-        rows.write.parquet(self.path)
+        _write(rows, self.path)
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.path)
         self.metrics = observation.get if metrics else {}
 
@@ -85,7 +85,7 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
     spark = reader or rows.sparkSession
     folder = ScratchFolder(spark, "stage")
     try:
-        rows.write.parquet(folder.path)
+        _write(rows, folder.path)
         yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.discard()
@@ -117,6 +117,11 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(_single_machine_folder().name).as_uri()
 
 
+def _write(rows: DataFrame, path: str) -> None:
+    # These tables are mostly ids and are read a few times, so dictionaries do not pay off.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+
+
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     folder = tempfile.TemporaryDirectory(prefix="kithstars-", ignore_cleanup_errors=True)
