@@ -13,6 +13,7 @@ from kithstars.operators.components import connected_components
 from kithstars.operators.cooccurrence import pairs_within
 from kithstars.operators.joins import hot_keys, lookup
 from kithstars.operators.relational import union_all
+from kithstars.operators.sizing import is_small
 from kithstars.sources.scratch import ScratchTable, materialize
 
 CORNERS = ["first", "second", "third"]
@@ -73,27 +74,39 @@ def clustering_coefficients(graph: FriendGraph) -> DataFrame:
 def truss(graph: FriendGraph, least_support: int = 3) -> DataFrame:
     """The largest set of friendships in which each lies on ``least_support`` of its triangles.
 
-    Triangles are found once. Each pass then drops those with a weak side, until none is left to
-    drop. ``group_id`` is the smallest user that the set connects a friendship to.
+    Triangles are found and counted once. Each pass then subtracts those that have just got a weak
+    side, until no more friendships turn weak. ``group_id`` is the smallest user that the set
+    connects a friendship to.
     """
     if least_support < 1:
         raise ValueError("least_support must be at least 1")
     is_weak = F.col("support") < least_support
+    progress = {"n_weak": F.count_if(is_weak), "n_subtracted": F.count_if("subtracted")}
     triangles = ScratchTable(find_triangles(graph))
     hot = hot_keys(_sides(triangles.rows), *PAIR)
-    edges = ScratchTable(edge_support(triangles.rows), n_weak=F.count_if(is_weak))
-    while n_weak := edges.metrics["n_weak"]:
-        weak, standing = edges.rows.where(is_weak).select(*PAIR), triangles.rows
-        for side in SIDES:
-            standing = lookup(
-                standing, weak.toDF(*side), side, "left_anti", hot=hot, max_rows=n_weak
-            )
-        triangles = triangles.replace(standing)
-        edges = edges.replace(edge_support(triangles.rows), n_weak=F.count_if(is_weak))
+    counted = edge_support(triangles.rows).withColumn("subtracted", F.lit(False))
+    edges = ScratchTable(counted, **progress)
+    while (n_weak := edges.metrics["n_weak"]) > edges.metrics["n_subtracted"]:
+        marked = _mark_sides(triangles.rows, edges.rows.where(is_weak), hot, n_weak)
+        losses = edge_support(marked.where("NOT subtracted")).toDF(*PAIR, "loss")
+        updated = (
+            edges.rows.withColumn("subtracted", is_weak)
+            .join(losses, PAIR, "left")
+            .selectExpr(*PAIR, "support - zeroifnull(loss) AS support", "subtracted")
+        )
+        if is_small(edges.rows, n_weak):
+            edges = edges.replace(updated, **progress)
+        else:
+            # Forgetting what has fallen lets the next passes broadcast the weak friendships.
+            standing = ScratchTable(marked.where("subtracted IS NULL").select(*CORNERS))
+            edges = edges.replace(updated.where("NOT subtracted"), **progress)
+            triangles.discard()
+            triangles = standing
     triangles.discard()
 
-    groups = connected_components(graph.users, edges.rows).select("user_id", "component_id")
-    return lookup(edges.rows, groups.toDF("user_a", "group_id"), "user_a", hot=graph.hot)
+    kept = materialize(edges.rows.where(~is_weak).drop("subtracted"))
+    groups = connected_components(graph.users, kept).select("user_id", "component_id")
+    return lookup(kept, groups.toDF("user_a", "group_id"), "user_a", hot=graph.hot)
 
 
 def estimate_triangles(graph: FriendGraph, sample_size: int = 400_000) -> DataFrame:
@@ -118,6 +131,15 @@ def estimate_triangles(graph: FriendGraph, sample_size: int = 400_000) -> DataFr
     ).withColumn("triangle_estimate", F.expr("CAST(round(closed_share * n_wedges / 3) AS BIGINT)"))
 
 
+def _mark_sides(triangles: DataFrame, weak: DataFrame, hot: list[int], n_weak: int) -> DataFrame:
+    """Add ``subtracted``: null without a weak side, else whether an earlier pass subtracted it."""
+    marks = ["_".join(side) for side in SIDES]
+    for side, mark in zip(SIDES, marks):
+        of_side = weak.select(*PAIR, "subtracted").toDF(*side, mark)
+        triangles = lookup(triangles, of_side, side, "left", hot=hot, max_rows=n_weak)
+    return triangles.select(*CORNERS, F.greatest(*marks).alias("subtracted"))
+
+
 def _sides(triangles: DataFrame) -> DataFrame:
     ends = [corner for side in SIDES for corner in side]
     return triangles.select(F.stack(F.lit(len(SIDES)), *ends)).toDF(*PAIR)

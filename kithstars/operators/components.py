@@ -1,10 +1,10 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, both_ways, canonical_pair
-from kithstars.operators.intersection import hot_users
+from kithstars.operators.intersection import hot_users, with_both_users
 from kithstars.operators.joins import lookup
 from kithstars.sources.scratch import ScratchTable, materialize
 
@@ -12,9 +12,10 @@ from kithstars.sources.scratch import ScratchTable, materialize
 def connected_components(users: DataFrame, edges: DataFrame) -> DataFrame:
     """``(user_id, component_id, component_size)``, where the id is the component's smallest user.
 
-    In each step every vertex takes the name that hashes lowest among itself and its neighbours,
-    and equal names merge. The graph shrinks by a constant factor in expectation, so the steps
-    grow with the logarithm of a component's size, whatever its diameter.
+    In each step every vertex picks its neighbour with the lowest hash. It then takes the name of
+    its pick or of its pick's pick, whichever hashes lower, and equal names merge. A star collapses
+    at once and a chain by a constant factor, so the steps grow with the logarithm of a component's
+    size, whatever its diameter.
 
     Args:
         users: the distinct ``user_id`` values, including both ends of every edge.
@@ -24,9 +25,10 @@ def connected_components(users: DataFrame, edges: DataFrame) -> DataFrame:
     remaining = None
     while remaining is None or remaining.metrics["n"]:
         current = edges.select(*PAIR) if remaining is None else remaining.rows
-        steps.append(ScratchTable(_new_names(current, seed=len(steps)), n=F.count("*")))
+        hot = hot_users(current, *PAIR)
+        steps.append(ScratchTable(_new_names(current, hot, seed=len(steps)), n=F.count("*")))
         store = ScratchTable if remaining is None else remaining.replace
-        remaining = store(_contract(current, steps[-1].rows), n=F.count("*"))
+        remaining = store(_contract(current, steps[-1].rows, hot), n=F.count("*"))
 
     labelled = materialize(
         users.join(final_names(steps), "user_id", "left").select(
@@ -54,18 +56,20 @@ def final_names(steps: list[ScratchTable]) -> DataFrame:
     return final
 
 
-def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+def _new_names(edges: DataFrame, hot: list[int], seed: int) -> DataFrame:
     """``(user_id, name)`` for both ends of every edge."""
-    lots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in PAIR]
-    ends = edges.select(both_ways(*PAIR))
-    return ends.groupBy(F.col("user_a").alias("user_id")).agg(
-        F.min(F.least(*lots))["name"].alias("name")
+    lot = F.struct(F.xxhash64(F.lit(seed), "user_b").alias("lot"), F.col("user_b").alias("name"))
+    picks = edges.select(both_ways(*PAIR)).groupBy("user_a").agg(F.min(lot).alias("pick"))
+    onward = lookup(
+        picks.selectExpr("user_a AS user_id", "pick", "pick.name AS picked"),
+        picks.toDF("picked", "next_pick"),
+        "picked",
+        hot=hot,
     )
+    return onward.selectExpr("user_id", "least(pick, next_pick).name AS name")
 
 
-def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, names: DataFrame, hot: list[int]) -> DataFrame:
     """The distinct edges between different names."""
-    hot = hot_users(edges, *PAIR)
-    for end, name in zip(PAIR, ("name_a", "name_b")):
-        edges = lookup(edges, names.toDF(end, name), end, hot=hot)
-    return edges.where("name_a != name_b").select(*canonical_pair("name_a", "name_b")).distinct()
+    between = with_both_users(edges, names, hot).where("name_a != name_b")
+    return between.select(*canonical_pair("name_a", "name_b")).distinct()

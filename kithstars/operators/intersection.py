@@ -62,7 +62,9 @@ def intersect_entries(sized_pairs: DataFrame, entries: DataFrame, item: str) ->
 def gather_lists(entries: DataFrame) -> DataFrame:
     """``(user_id, friends)`` from entries, in the order of their ``position`` or else ascending."""
     position = "position" if "position" in entries.columns else None
-    return entries.groupBy("user_id").agg(ordered_list("friend_id", position).alias("friends"))
+    # Gathering shrinks nothing, so doing part of it before the shuffle would only add a sort.
+    lists = entries.repartition("user_id").groupBy("user_id")
+    return lists.agg(ordered_list("friend_id", position).alias("friends"))
 
 
 class PackedLists:

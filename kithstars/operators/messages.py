@@ -29,7 +29,9 @@ class EdgeBlocks:
     def __init__(self, edges: DataFrame, degrees: DataFrame, hubs: Sequence):
         self._blocks = materialize(
             lookup(edges, degrees, "user_id", hot=hubs)
-            .groupBy("user_id", hash_bucket(_n_blocks(), "friend_id").alias("block"))
+            .select("user_id", hash_bucket(_n_blocks(), "friend_id").alias("block"), "friend_id")
+            .repartition("user_id", "block")
+            .groupBy("user_id", "block")
             .agg(F.collect_list("friend_id").alias("receivers"))
         )
 
