@@ -10,6 +10,7 @@ from kithstars.graph.lists import list_entries, list_owners, reciprocal_pairs
 from kithstars.operators.intersection import PackedLists, with_both_users
 from kithstars.operators.joins import hot_keys
 from kithstars.operators.messages import EdgeBlocks
+from kithstars.operators.sizing import with_true_size
 from kithstars.sources.scratch import ScratchTable
 
 
@@ -23,7 +24,6 @@ class FriendGraph:
         friendships: ``(user_a, user_b)``, each friendship once.
         n_friendships: their number.
         neighbours: ``(user_id, friend_id)``, each friendship from both sides.
-        degrees: ``(user_id, degree)`` for users with a friend.
     """
 
     def __init__(self, friend_lists: DataFrame):
@@ -32,7 +32,11 @@ class FriendGraph:
         self.friendships = stored.rows
         self.n_friendships = stored.metrics["n"]
         self.neighbours = self.friendships.select(both_ways(*PAIR)).toDF("user_id", "friend_id")
-        self.degrees = self.neighbours.groupBy("user_id").agg(F.count("*").alias("degree"))
+
+    @cached_property
+    def degrees(self) -> DataFrame:
+        """``(user_id, degree)`` for the users who have a friend."""
+        return with_true_size(self.neighbours.groupBy("user_id").agg(F.count("*").alias("degree")))
 
     @cached_property
     def hot(self) -> list[int]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.operators.intersection import hot_users
 from kithstars.operators.joins import lookup
+from kithstars.operators.sizing import with_true_size
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def asked_pairs(requests: DataFrame) -> DataFrame:
 def of_asked_users(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows whose ``user_id`` some request names."""
     asked = requests.selectExpr("explode(array(user_1, user_2)) AS user_id").distinct()
-    return lookup(rows, asked, "user_id", "left_semi")
+    return lookup(rows, with_true_size(asked), "user_id", "left_semi")
 
 
 def often_asked(requests: DataFrame) -> list[int]:

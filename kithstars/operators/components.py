@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kithstars.functions.lists import PAIR, both_ways, canonical_pair
 from kithstars.operators.intersection import hot_users, with_both_users
 from kithstars.operators.joins import lookup
+from kithstars.operators.sizing import with_true_size
 from kithstars.sources.scratch import ScratchTable, materialize
 
 
@@ -40,7 +41,7 @@ def connected_components(users: DataFrame, edges: DataFrame) -> DataFrame:
     components = labelled.groupBy("name").agg(
         F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return lookup(labelled, components, "name").drop("name")
+    return lookup(labelled, with_true_size(components), "name").drop("name")
 
 
 def final_names(steps: list[ScratchTable]) -> DataFrame:

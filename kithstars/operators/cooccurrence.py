@@ -21,6 +21,7 @@ from kithstars.operators.hubs import HubSplit, as_partners, meet_in_hubs, shared
 from kithstars.operators.joins import lookup, tiled_join
 from kithstars.operators.ranking import top_k, top_per_group
 from kithstars.operators.relational import union_all
+from kithstars.operators.sizing import with_true_size
 from kithstars.sources.scratch import ScratchTable, materialize
 
 # The number of most frequent items whose pairs set the first bar of a top-k search.
@@ -51,9 +52,11 @@ def top_pairs(members: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
     A ``tolerance`` raises the bar by that share: the counts stay exact, but a pair may be missed
     that beats the last one returned by no more than that.
     """
-    frequencies = members.groupBy("item").count()
-    frequent = top_k(frequencies, "count", ["item"], SEED_ITEMS + 1).collect()
-    seeds = members.where(F.col("item").isin([row["item"] for row in frequent[:SEED_ITEMS]]))
+    frequencies = with_true_size(members.groupBy("item").count())
+    frequent = ScratchTable(
+        top_k(frequencies, "count", ["item"], SEED_ITEMS), n=F.count("*"), rarest=F.min("count")
+    )
+    seeds = with_true_size(lookup(members, frequent.rows, "item", "left_semi", max_rows=SEED_ITEMS))
     meetings = tiled_join(seeds, as_partners(seeds), "group", large=[]).where("item < partner")
     counts = meetings.groupBy("item", "partner").agg(F.count("*").alias("shared"))
     best = ScratchTable(
@@ -62,7 +65,7 @@ def top_pairs(members: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
 
     has_bar = 0 < k == best.metrics["found"]
     bar = math.ceil(best.metrics["last"] * (1 + tolerance)) if has_bar else 1
-    if len(frequent) <= SEED_ITEMS or frequent[-1]["count"] < bar:
+    if frequent.metrics["n"] < SEED_ITEMS or frequent.metrics["rarest"] < bar:
         return best.rows
     contenders = materialize(frequencies.where(F.col("count") >= bar).select("item"))
     split = split_hubs(materialize(lookup(members, contenders, "item", "left_semi")))

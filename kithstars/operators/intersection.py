@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kithstars.functions.lists import PAIR, common_items, list_size, ordered_list
 from kithstars.operators.joins import hot_keys, lookup, tiled_join
 from kithstars.operators.relational import union_all
+from kithstars.operators.sizing import is_small, spread
 from kithstars.sources.scratch import ScratchTable, materialize
 
 # A list of up to this many ids is packed into one array.
@@ -133,6 +134,8 @@ class PackedLists:
 
         def by_arrays(short_pairs: DataFrame) -> DataFrame:
             sizes = [list_size(f"friends_{side}").alias(f"size_{side}") for side in "ab"]
+            if is_small(self._arrays):
+                short_pairs = spread(short_pairs)
             side_by_side = with_both_users(short_pairs, self._arrays, hot)
             return side_by_side.select(*pairs.columns, *sizes, from_arrays.alias(name))
 
@@ -149,12 +152,12 @@ class PackedLists:
     def _walk(self, pairs: DataFrame, hot: Sequence[int]) -> DataFrame:
         """The shared entries of the pairs, and one row with a null ``friend_id`` for each pair."""
         long_entries = self._long_entries.where("friend_id IS NOT NULL")
-        unpacked = self._arrays.selectExpr("user_id", "posexplode(friends) AS (position, friend_id)")
+        each_id = F.posexplode("friends").alias("position", "friend_id")
         sizes = self._arrays.select("user_id", list_size("friends").alias("size")).union(
             long_entries.groupBy("user_id").count()
         )
         sized = materialize(with_both_users(pairs, sizes, hot).fillna(0, SIZES))
         involved = sized.select(F.explode(F.array(*PAIR)).alias("user_id")).distinct()
-        short_entries = lookup(unpacked, involved, "user_id", "left_semi", hot=[])
+        short_entries = self._arrays.join(involved, "user_id", "semi").select("user_id", each_id)
         entries = materialize(long_entries.union(short_entries.select(*long_entries.columns)))
         return union_all(sized, intersect_entries(sized, entries, "friend_id"))

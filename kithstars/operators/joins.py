@@ -1,7 +1,7 @@
 """Equi-joins that spread the rows of a hot key over many tasks.
 
 Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and
-it judges by the bytes going in, not by the rows coming out. ``lookup`` and ``tiled_join`` depend
+it goes by the bytes going in, not by the rows coming out. ``lookup`` and ``tiled_join`` depend
 on neither. Both return exactly what a plain join returns.
 """
 
@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.numbers import hash_bucket
-from kithstars.operators.sizing import is_small, shuffle_width
+from kithstars.operators.sizing import is_small, shuffle_width, spread
 
-# A key is hot from about this many rows, as judged from a sample of this share of the table.
+# A key is hot from about this many rows, as estimated from a sample of this share of the table.
 HOT_KEY_ROWS = 100_000
 HOT_KEY_SAMPLE = 0.01
 
@@ -100,8 +100,7 @@ def tiled_join(
     """
     spark = left.sparkSession
     if is_small(right):
-        spread = left.repartition(spark.sparkContext.defaultParallelism, *left.columns)
-        return spread.join(F.broadcast(right), key)
+        return spread(left).join(F.broadcast(right), key)
 
     large = large_keys(left, right, key) if large is None else large
     tile = [key]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithstars.operators.joins import lookup
+from kithstars.operators.sizing import with_true_size
 from kithstars.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -62,7 +63,8 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def rank_all(rows: DataFrame, score: str, ties: Order) -> DataFrame:
-    """Rank by descending non-null ``score``: ``place`` is unique, ``shared_place`` equal in ties."""
+    """Rank by descending non-null ``score``. Ties differ in ``place``, not in ``shared_place``."""
     numbered = number_rows(rows, [F.desc(score), *ties])
     firsts = numbered.groupBy(score).agg(F.min("place").alias("shared_place"))
-    return lookup(numbered, firsts, score).select(*numbered.columns, "shared_place")
+    ranked = lookup(numbered, with_true_size(firsts), score)
+    return ranked.select(*numbered.columns, "shared_place")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithstars.sources.scratch import materialize
+
 # Allowed for each row of ids and numbers when a table is sized by a row count.
 BYTES_PER_ROW = 64
 
@@ -18,6 +20,19 @@ def is_small(table: DataFrame, max_rows: int | None = None) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def with_true_size(table: DataFrame) -> DataFrame:
+    """Store a table whose estimate fails the size check, so that its real bytes decide instead.
+
+    This pays for the result of a filter or an aggregate that is joined to a far larger table.
+    """
+    return table if is_small(table) else materialize(table)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores, ahead of a broadcast join that does much work for each."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks for a step that adaptive execution must not shrink."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from kithstars.functions.text import state_and_zip
 from kithstars.operators.joins import lookup
 from kithstars.operators.ranking import top_per_group
 from kithstars.operators.relational import union_all
+from kithstars.operators.sizing import with_true_size
 from kithstars.operators.substrings import join_containing
 from kithstars.ratings.scores import average_ratings, ratings_of
 
@@ -31,15 +32,15 @@ def businesses_in(businesses: DataFrame, area: str) -> DataFrame:
 
 def reviews_in(reviews: DataFrame, businesses: DataFrame, area: str = DEFAULT_AREA) -> DataFrame:
     """The reviews of one area. Repeated reviews stay, and repeated businesses add none."""
-    inside = lookup(reviews, businesses_in(businesses, area), "business_id", "left_semi")
-    return inside.select(*reviews.columns)
+    inside = with_true_size(businesses_in(businesses, area))
+    return lookup(reviews, inside, "business_id", "left_semi").select(*reviews.columns)
 
 
 def compare_inside_and_outside(
     reviews: DataFrame, businesses: DataFrame, area: str = DEFAULT_AREA
 ) -> DataFrame:
     """How each user who rated in an area rates there and everywhere else."""
-    marks = businesses_in(businesses, area).withColumn("inside", F.lit(True))
+    marks = with_true_size(businesses_in(businesses, area)).withColumn("inside", F.lit(True))
     ratings = ratings_of(reviews).where("user_id IS NOT NULL")
     return (
         lookup(ratings, marks, "business_id", "left")
@@ -65,7 +66,7 @@ def area_members(areas: DataFrame, businesses: DataFrame) -> DataFrame:
 
 def summarize_areas(areas: DataFrame, businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every area's businesses, ratings, distinct reviewers and mean stars."""
-    members = area_members(areas, businesses).drop("full_address")
+    members = with_true_size(area_members(areas, businesses).drop("full_address"))
     rated = lookup(ratings_of(reviews), members, "business_id").drop("business_id")
     per_user = (
         union_all(rated, members, areas.select("area_id"))
@@ -122,7 +123,7 @@ def summarize_postal_codes(reviews: DataFrame, businesses: DataFrame) -> DataFra
         )
     )
     return totals.selectExpr(
-        "CASE WHEN state IS NULL THEN 'total' WHEN zip IS NULL THEN 'state' ELSE 'zip' END AS grain",
+        "IF(state IS NULL, 'total', IF(zip IS NULL, 'state', 'zip')) AS grain",
         "coalesce(state, 'all') AS state_code",
         "coalesce(zip, 'all') AS zip_code",
         "n_businesses",

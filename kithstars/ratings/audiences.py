@@ -7,6 +7,7 @@ from kithstars.functions.numbers import jaccard
 from kithstars.operators.cooccurrence import as_members, leading_peers, top_pairs
 from kithstars.operators.joins import lookup
 from kithstars.operators.ranking import top_k_with_place, top_per_group
+from kithstars.operators.sizing import with_true_size
 from kithstars.sources.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def audience_members(reviews: DataFrame) -> DataFrame:
 def with_audience_size(members: DataFrame) -> DataFrame:
     """Add ``item_size``, the audience of each row's business, and store the rows."""
     sizes = members.groupBy("item").agg(F.count("*").alias("item_size"))
-    return materialize(lookup(members, sizes, "item"))
+    return materialize(lookup(members, with_true_size(sizes), "item"))
 
 
 def top_co_reviewed(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:

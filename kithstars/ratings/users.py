@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.operators.joins import hot_keys, lookup
+from kithstars.operators.sizing import with_true_size
 from kithstars.ratings.scores import ratings_of
 
 
@@ -27,7 +28,8 @@ def user_profiles(reviews: DataFrame) -> DataFrame:
     totals = ratings.groupBy("business_id").agg(
         F.count("*").alias("all_n"), F.sum("stars").alias("all_stars")
     )
-    cells = lookup(rating_cells(reviews), totals, "business_id", hot=hot_keys(ratings, "business_id"))
+    hot = hot_keys(ratings, "business_id")
+    cells = lookup(rating_cells(reviews), with_true_size(totals), "business_id", hot=hot)
     compared = cells.selectExpr(
         "*",
         "try_divide(all_stars - sum_stars, all_n - n) AS peer_stars",

@@ -1,6 +1,8 @@
 """The Parquet tables of a data folder, each stored as ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kithstars.sources.scratch import scratch_path
 
@@ -34,6 +36,12 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark knows to be empty, and so can drop from a plan."""
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder."""
     return read_table(spark, table_path(data_dir, name), name)

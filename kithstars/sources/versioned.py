@@ -15,11 +15,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithstars.operators.relational import one_row_per_key
 from kithstars.sources.paths import locate, matching
+from kithstars.sources.tables import no_rows
 
 # After this many deltas, the next change writes all rows again so that reads stay cheap.
 MAX_DELTAS = 16
@@ -41,8 +41,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._spark = spark
         self._path = path
-        self._schema = StructType.fromDDL(schema)
-        self._delta_schema = f"{schema}, deleted BOOLEAN, version BIGINT"
+        self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
         self._keys = list(keys)
         self._written: list[Version] = []
 
@@ -64,7 +64,7 @@ class VersionedTable:
         """Commit ``rows`` as the whole table. See ``upsert`` for ``version``."""
         number = self._number(version)
         previous = self._chain(number - 1)
-        self._write(rows.select(*self._schema.names), number, is_full=True)
+        self._write(rows.select(*self._columns), number, is_full=True)
         if previous:
             self._remove_own_versions(before=previous[0].number)
 
@@ -77,7 +77,7 @@ class VersionedTable:
         number = self._number(version)
         chain = self._chain(number - 1)
         deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
-        delta = changes.selectExpr(*self._schema.names, deleted, f"{number}L AS version")
+        delta = changes.selectExpr(*self._columns, deleted, f"{number}L AS version")
         if not chain:
             self.replace(delta.where("NOT deleted"), number)
         elif len(chain) > MAX_DELTAS:
@@ -106,21 +106,20 @@ class VersionedTable:
 
     def _resolve(self, chain: list[Version]) -> DataFrame:
         if not chain:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(1).select(*nulls).limit(0)
+            return no_rows(self._spark, self._schema)
         full, *deltas = chain
         rows = self._spark.read.schema(self._schema).parquet(full.path)
         if not deltas:
             return rows
-        reader = self._spark.read.schema(self._delta_schema)
+        reader = self._spark.read.schema(f"{self._schema}, deleted BOOLEAN, version BIGINT")
         changes = reader.parquet(*[delta.path for delta in deltas])
         if len(deltas) > 1:
             changes = one_row_per_key(changes, self._keys, by=["version"])
         return self._apply(rows, changes)
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self._keys, "left_anti").select(*self._schema.names)
-        return untouched.union(changes.where("NOT deleted").select(*self._schema.names))
+        untouched = rows.join(changes, self._keys, "left_anti").select(*self._columns)
+        return untouched.union(changes.where("NOT deleted").select(*self._columns))
 
     def _write(self, rows: DataFrame, number: int, is_full: bool) -> None:
         path = f"{self._path}/{number:010d}-{'full' if is_full else 'delta'}"

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from kithstars.sources.paths import matching
 from kithstars.sources.scratch import scratch_scope, staged
-from kithstars.sources.tables import SCHEMAS
+from kithstars.sources.tables import SCHEMAS, no_rows
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,8 @@ def append_batch(rows: DataFrame, output: str, number: int) -> None:
 
 def read_appended(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """All rows that ``append_batch`` has added to a folder."""
+    if not matching(spark, output):
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(output).drop("batch")
 
 

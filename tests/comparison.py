@@ -22,6 +22,13 @@ def rows_of(table):
     return list(zip(*[column.to_pylist() for column in arrow.columns]))
 
 
+def physical_plan(result):
+    """The text of a DataFrame's physical plan, with nothing cut short."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(
+        result._jdf.queryExecution(), "formatted"
+    )
+
+
 def assert_same_rows(actual, expected):
     """Both hold the same rows equally often, in any order, with floats equal to nine digits."""
     actual = sorted(actual if isinstance(actual, list) else rows_of(actual), key=_sort_key)

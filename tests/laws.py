@@ -59,7 +59,7 @@ def bias_adjusted_ratings(rows, data_dir):
 
 def modularity_communities(rows, data_dir):
     graph, community = _graph(data_dir), {user: name for user, name, _ in rows}
-    inside = {u: {v for v in friends if community[v] == community[u]} for u, friends in graph.items()}
+    inside = {u: {v for v in graph[u] if community[v] == community[u]} for u in graph}
     assert_same_rows(rows, brute_force.with_sizes(brute_force.components(inside)))
     if any(graph.values()):
         sequential = brute_force.modularity(graph, brute_force.louvain(graph))
@@ -150,7 +150,8 @@ def recommend_businesses(rows, data_dir):
         if user is not None and business is not None:
             reviewed[user].add(business)
     audience = Counter(business for seen in reviewed.values() for business in seen)
-    posts = _ask(data_dir, "SELECT user_id, business_id FROM review_events WHERE event_kind = 'post'")
+    statement = "SELECT user_id, business_id FROM review_events WHERE event_kind = 'post'"
+    posts = _ask(data_dir, statement)
     posted = set(posts)
 
     lengths = {user: min(10, len(audience) - len(seen)) for user, seen in reviewed.items()}

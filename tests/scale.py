@@ -1,5 +1,9 @@
 """Thresholds low enough to send tiny inputs down the paths meant for huge, skewed ones."""
 
+from contextlib import contextmanager
+
+import pytest
+
 LOW_THRESHOLDS = {
     "kithstars.operators.joins.HOT_KEY_ROWS": 12,
     "kithstars.operators.joins.HOT_KEY_SAMPLE": 1.0,
@@ -11,4 +15,18 @@ LOW_THRESHOLDS = {
     "kithstars.operators.messages.BLOCK_EDGES": 5,
     "kithstars.operators.substrings.MAX_INLINE_NEEDLES": 2,
     "kithstars.graph.similarity.SLICE_FRIENDS": 8,
+    "kithstars.models.recommender.RUN_LENGTH": 7,
 }
+
+
+@contextmanager
+def as_if_huge(spark):
+    """Apply the low thresholds, and let nothing pass the size check for a broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            for name, value in LOW_THRESHOLDS.items():
+                patch.setattr(name, value)
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
