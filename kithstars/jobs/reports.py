@@ -88,7 +88,8 @@ def top_rated_businesses(
     details = text.read_businesses(spark, businesses, on_error)
     best = scores.best_rated(scores.average_ratings(text.read_reviews(spark, reviews, on_error)), k)
     with staged(best.select("business_id", "avg_stars")) as best_scores:
-        result = materialize(with_details(best_scores, details)).orderBy("business_id").limit(k)
+        enriched = _checked(with_details(best_scores, details), on_error, details)
+    result = enriched.orderBy("business_id").limit(k)
     target.write_tsv(result)
     return result
 
@@ -107,7 +108,8 @@ def enrich_scores(
     """
     target = Output(spark, output, [score_file, businesses])
     highest = scores.highest_scores(text.read_scores(spark, score_file, on_error))
-    result = materialize(with_details(highest, text.read_businesses(spark, businesses, on_error)))
+    details = text.read_businesses(spark, businesses, on_error)
+    result = _checked(with_details(highest, details), on_error, details)
     target.write_tsv(result.orderBy("business_id"))
     return result
 
@@ -127,8 +129,8 @@ def ratings_in_area(
     """
     target = Output(spark, output, [businesses, reviews])
     known = text.read_businesses(spark, businesses, on_error)
-    inside = reviews_in(text.read_reviews(spark, reviews, on_error).drop("review_id"), known, area)
-    result = materialize(inside.select("user_id", "stars"))
+    rated = text.read_reviews(spark, reviews, on_error).drop("review_id")
+    result = _checked(reviews_in(rated, known, area).select("user_id", "stars"), on_error, rated)
     target.write_tsv(sort_by_key(result, result.columns))
     return result
 
@@ -177,5 +179,16 @@ def export_ratings(
     )
 
 
+def _checked(joined: DataFrame, on_error: OnError, probed: DataFrame) -> DataFrame:
+    """Store the result of a join, making sure that the ``probed`` records had their check.
+
+    Spark does not read a join side at all once it finds the other side empty.
+    """
+    result = materialize(joined)
+    if on_error == "fail" and result.isEmpty():
+        probed.count()
+    return result
+
+
 def _pair_key() -> Column:
     return format_record(ITEM_SEPARATOR, *PAIR)

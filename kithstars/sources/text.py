@@ -98,24 +98,22 @@ def parse_scores(lines: DataFrame) -> DataFrame:
 
 def adjacency_records(lines: DataFrame, on_error: OnError = "drop") -> DataFrame:
     """``(user_id, list_text)`` for each line that names a user."""
-    return _well_formed(parse_adjacency(lines), on_error).select("user_id", "list_text")
+    return _records(parse_adjacency(lines), on_error, "user_id", "list_text")
 
 
 def review_records(lines: DataFrame, on_error: OnError = "fail") -> DataFrame:
     """``(review_id, user_id, business_id, stars)`` for each line, repeats included."""
-    records = _well_formed(parse_reviews(lines), on_error)
-    return records.select("review_id", "user_id", "business_id", "stars")
+    return _records(parse_reviews(lines), on_error, "review_id", "user_id", "business_id", "stars")
 
 
 def business_records(lines: DataFrame, on_error: OnError = "fail") -> DataFrame:
     """``(business_id, full_address, categories)`` for each line, repeats included."""
-    records = _well_formed(parse_businesses(lines), on_error)
-    return records.select("business_id", "full_address", "categories")
+    return _records(parse_businesses(lines), on_error, "business_id", "full_address", "categories")
 
 
 def score_records(lines: DataFrame, on_error: OnError = "fail") -> DataFrame:
     """``(business_id, score)`` for each line, repeats included."""
-    return _well_formed(parse_scores(lines), on_error).select("business_id", "score")
+    return _records(parse_scores(lines), on_error, "business_id", "score")
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
@@ -123,14 +121,15 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("fault"))
 
 
-def _well_formed(parsed: DataFrame, on_error: OnError) -> DataFrame:
+def _records(parsed: DataFrame, on_error: OnError, *fields: str) -> DataFrame:
     if on_error not in get_args(OnError):
         raise ValueError(f"on_error must be one of {get_args(OnError)}, not {on_error!r}")
     if on_error == "drop":
-        return parsed.where(F.isnull("fault"))
-    # In a filter, the check runs even if the query never reads the faulty field.
-    complaint = F.format_string("malformed line (%s): %s", "fault", "line_text")
-    return parsed.where(F.isnull(F.assert_true(F.isnull("fault"), complaint)))
+        return parsed.where(F.isnull("fault")).select(*fields)
+    # The fields come out of the check, so neither a later filter nor pruning can get around it.
+    complaint = F.raise_error(F.format_string("malformed line (%s): %s", "fault", "line_text"))
+    checked = F.when(F.isnull("fault"), F.struct(*fields)).otherwise(complaint)
+    return parsed.select(F.inline(F.array(checked)))
 
 
 def _split(lines: DataFrame, separator: str) -> DataFrame:
