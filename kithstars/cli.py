@@ -18,7 +18,7 @@ from kithstars.sources.scratch import scratch_scope
 from kithstars.sources.sinks import Output
 from kithstars.sources.text import OnError
 from kithstars.streaming import friends, ratings
-from kithstars.streaming.batches import StreamOptions
+from kithstars.streaming.batches import StreamOptions, run_to_end
 
 # The kinds of versioned table that merges and streams keep.
 STORES = {
@@ -58,6 +58,7 @@ COMMANDS = (
     reports.average_rating,
     reports.business_ranking,
     reports.export_ratings,
+    loads.check_text,
     loads.load_adjacency,
     loads.load_reviews,
     loads.load_businesses,
@@ -110,6 +111,8 @@ ARGUMENTS = {
     "user_1": {"help": "id of one user"},
     "user_2": {"help": "id of the other user"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
+    "line_format": {"choices": list(loads.PARSERS), "help": "what the files should hold"},
+    "files": {"help": "text files to check"},
     "kind": {"choices": list(STORES), "help": "what the store holds"},
     "k": {"type": positive_integer, "help": "length of the ranking"},
     "max_files": {"type": positive_integer, "help": "the most files to write"},
@@ -145,10 +148,7 @@ def run(spark: SparkSession, parsed: argparse.Namespace) -> None:
     with scratch_scope(spark):
         started = job(spark, **arguments)
         if isinstance(started, StreamingQuery):
-            try:
-                started.awaitTermination()
-            finally:
-                started.stop()
+            run_to_end(started)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -53,10 +53,9 @@ def pagerank(friend_lists: DataFrame, iterations: int = 20, damping: float = 0.8
     for _ in range(iterations):
         shares = ranks.rows.selectExpr("user_id", "degree", "try_divide(pagerank, degree) AS share")
         inflow = F.zeroifnull(F.sum("share")) + ranks.metrics["unlinked"]
-        updated = (
-            union_all(ranks.rows.drop("pagerank"), blocks.send(shares))
-            .groupBy("user_id")
-            .agg(F.max("degree").alias("degree"), (1 - damping + damping * inflow).alias("pagerank"))
+        received = union_all(ranks.rows.drop("pagerank"), blocks.send(shares)).groupBy("user_id")
+        updated = received.agg(
+            F.max("degree").alias("degree"), (1 - damping + damping * inflow).alias("pagerank")
         )
         ranks = ranks.replace(updated, unlinked=unlinked_share)
     return ranks.rows.drop("degree")

@@ -144,5 +144,6 @@ def _sweep(
 def _with_names(edges: DataFrame, names: DataFrame, ends: list[str], hot: list[int]) -> DataFrame:
     """Add the community of each end as ``<end>_name``."""
     for end in ends:
-        edges = lookup(edges, names.select("user_id", "name").toDF(end, f"{end}_name"), end, hot=hot)
+        of_end = names.select("user_id", "name").toDF(end, f"{end}_name")
+        edges = lookup(edges, of_end, end, hot=hot)
     return edges

@@ -21,7 +21,8 @@ def connection_degrees(requests: DataFrame, graph: FriendGraph) -> DataFrame:
     marked = materialize(
         pairs.join(restrict_to(graph.friendships, pairs).withColumn("hops", F.lit(1)), PAIR, "left")
     )
-    strangers = materialize(graph.lists.common_counts(marked.where("hops IS NULL").drop("hops"), hot))
+    unsettled = marked.where("hops IS NULL").drop("hops")
+    strangers = materialize(graph.lists.common_counts(unsettled, hot))
     routes = union_all(
         marked.where("hops = 1").selectExpr("*", "1L AS n_paths"),
         strangers.selectExpr(*PAIR, "2 AS hops", "mutual_count AS n_paths"),

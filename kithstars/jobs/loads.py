@@ -21,7 +21,7 @@ PARSERS = {
 
 
 class MalformedInput(ValueError):
-    """A load was told to fail on malformed lines, and found one."""
+    """Text that had to be well-formed has a malformed line."""
 
 
 def find_malformed(inputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,6 +36,17 @@ def find_malformed(inputs: Mapping[str, DataFrame]) -> DataFrame:
     return union_tagged(faults)
 
 
+def check_text(spark: SparkSession, line_format: str, files: str, output: str) -> None:
+    """Check text files before a run, and fail if any line is malformed.
+
+    Writes ``file<TAB>reason<TAB>line`` for each such line.
+    """
+    target = Output(spark, output, [files])
+    lines = text.read_lines(spark, files).select("line_text", "_metadata.file_path")
+    target.write_tsv(find_malformed({line_format: lines}), "file_path", "reason", "line_text")
+    _fail_if_listed(spark, files, output)
+
+
 def load_adjacency(spark: SparkSession, adjacency: str, table: str) -> DataFrame:
     """Load adjacency text into a table with one clean friend list for each user."""
     target = Output(spark, table, [adjacency])
@@ -66,7 +77,7 @@ def _load(
     table: str,
     quarantine: str,
     on_error: OnError,
-    kind: str,
+    line_format: str,
     to_records: Callable[[DataFrame, OnError], DataFrame],
 ) -> DataFrame:
     """Quarantine first: a load that then fails names every bad line and keeps the old table."""
@@ -74,8 +85,13 @@ def _load(
     rejects = Output(spark, quarantine, [source, table])
     lines = text.read_lines(spark, source)
     records = to_records(lines, on_error)
-    rejects.write_tsv(find_malformed({kind: lines}), "line_text")
-    if on_error == "fail" and not text.read_lines(spark, quarantine).isEmpty():
-        raise MalformedInput(f"{source} has malformed lines; they are listed in {quarantine}")
+    rejects.write_tsv(find_malformed({line_format: lines}), "line_text")
+    if on_error == "fail":
+        _fail_if_listed(spark, source, quarantine)
     target.write_table(records)
     return spark.read.schema(records.schema).parquet(table)
+
+
+def _fail_if_listed(spark: SparkSession, source: str, listing: str) -> None:
+    if not text.read_lines(spark, listing).isEmpty():
+        raise MalformedInput(f"{source} has malformed lines; they are listed in {listing}")

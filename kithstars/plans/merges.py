@@ -13,8 +13,8 @@ def merge_business_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business table after the export is upserted into it, and what became of each row."""
     store = scratch_path(spark, "store")
     merges.store_businesses(spark, table_path(data_dir, "businesses"), store)
-    export = as_text_files(spark, data_dir, "business_lines")
-    return merges.merge_business_export(spark, export, store, on_error="drop")
+    with as_text_files(spark, data_dir, "business_lines") as export:
+        return merges.merge_business_export(spark, export, store, on_error="drop")
 
 
 MERGE_BUSINESS_EXPORT_SQL = f"""WITH {sql.BUSINESS_RECORDS},
@@ -32,8 +32,8 @@ def append_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews of the text delivery that are appended because their id is not stored yet."""
     table = scratch_path(spark, "store")
     load(spark, data_dir, "reviews").write.parquet(table)
-    delivery = as_text_files(spark, data_dir, "review_lines")
-    return merges.append_new_reviews(spark, delivery, table, on_error="drop")
+    with as_text_files(spark, data_dir, "review_lines") as delivery:
+        return merges.append_new_reviews(spark, delivery, table, on_error="drop")
 
 
 APPEND_NEW_REVIEWS_SQL = f"""WITH {sql.REVIEW_RECORDS}

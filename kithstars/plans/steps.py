@@ -25,7 +25,7 @@ from kithstars.sources.tables import as_text_files, load, table_path
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the review text files, empty and malformed ones included."""
-    return text.read_lines(spark, as_text_files(spark, data_dir, "review_lines"))
+    return text.read_lines(spark, as_text_files(spark, data_dir, "review_lines").path)
 
 
 READ_LINES_SQL = "SELECT line_text FROM review_lines"
@@ -33,7 +33,7 @@ READ_LINES_SQL = "SELECT line_text FROM review_lines"
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trimmed key and the number of every well-formed line of the score files."""
-    return text.read_scores(spark, as_text_files(spark, data_dir, "score_lines"), "drop")
+    return text.read_scores(spark, as_text_files(spark, data_dir, "score_lines").path, "drop")
 
 
 READ_SCORES_SQL = f"WITH {sql.SCORE_RECORDS} SELECT * FROM score_records"
@@ -51,7 +51,7 @@ WRITE_TSV_SQL = f"WITH {sql.SCORE_RECORDS} SELECT * FROM scores"
 
 def overwrite_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the earlier period's score folder holds once today's means have replaced it."""
-    published = as_text_files(spark, data_dir, "score_lines")
+    published = as_text_files(spark, data_dir, "score_lines").path
     reports.average_rating(spark, table_path(data_dir, "reviews"), published)
     return text.read_scores(spark, published, "drop")
 

@@ -16,8 +16,8 @@ def mutual_friends(
     spark: SparkSession, data_dir: str, user_1: str = "0", user_2: str = "4"
 ) -> DataFrame:
     """The friends that two given friends share."""
-    adjacency = as_text_files(spark, data_dir, "adjacency_lines")
-    return reports.mutual_friends(spark, adjacency, _output(spark), user_1, user_2)
+    with as_text_files(spark, data_dir, "adjacency_lines") as adjacency:
+        return reports.mutual_friends(spark, adjacency, _output(spark), user_1, user_2)
 
 
 MUTUAL_FRIENDS_SQL = f"""WITH {sql.TEXT_ANSWERS}
@@ -26,8 +26,8 @@ SELECT user_a, user_b, mutual_friends FROM text_answers WHERE user_a = '0' AND u
 
 def mutual_friends_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared friends of every two users who list each other."""
-    adjacency = as_text_files(spark, data_dir, "adjacency_lines")
-    return reports.mutual_friends_all_pairs(spark, adjacency, _output(spark))
+    with as_text_files(spark, data_dir, "adjacency_lines") as adjacency:
+        return reports.mutual_friends_all_pairs(spark, adjacency, _output(spark))
 
 
 MUTUAL_FRIENDS_ALL_PAIRS_SQL = f"WITH {sql.TEXT_ANSWERS} SELECT * FROM text_answers"
@@ -53,8 +53,8 @@ LEFT JOIN text_answers ON user_a = least(user_1, user_2) AND user_b = greatest(u
 
 def top_mutual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten user pairs, friends or not, that share the most friend lists."""
-    adjacency = as_text_files(spark, data_dir, "adjacency_lines")
-    return reports.top_mutual_pairs(spark, adjacency, _output(spark))
+    with as_text_files(spark, data_dir, "adjacency_lines") as adjacency:
+        return reports.top_mutual_pairs(spark, adjacency, _output(spark))
 
 
 TOP_MUTUAL_PAIRS_SQL = f"""WITH {sql.TEXT_LINKS}
@@ -64,9 +64,12 @@ ORDER BY mutual_count DESC, user_a, user_b LIMIT 10"""
 
 def top_rated_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten businesses with the best mean rating, with address and categories."""
-    reviews = as_text_files(spark, data_dir, "review_lines")
-    businesses = as_text_files(spark, data_dir, "business_lines")
-    return reports.top_rated_businesses(spark, reviews, businesses, _output(spark), on_error="drop")
+    with (
+        as_text_files(spark, data_dir, "review_lines") as reviews,
+        as_text_files(spark, data_dir, "business_lines") as businesses,
+    ):
+        output = _output(spark)
+        return reports.top_rated_businesses(spark, reviews, businesses, output, on_error="drop")
 
 
 TOP_RATED_BUSINESSES_SQL = f"""WITH {sql.REVIEW_RECORDS}, {sql.BUSINESS_RECORDS}
@@ -78,9 +81,11 @@ LEFT JOIN {sql.greatest_details("business_records")} USING (business_id)"""
 
 def ratings_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and stars of every review of a business in Palo Alto."""
-    businesses = as_text_files(spark, data_dir, "business_lines")
-    reviews = as_text_files(spark, data_dir, "review_lines")
-    return reports.ratings_in_area(spark, businesses, reviews, _output(spark), on_error="drop")
+    with (
+        as_text_files(spark, data_dir, "business_lines") as businesses,
+        as_text_files(spark, data_dir, "review_lines") as reviews,
+    ):
+        return reports.ratings_in_area(spark, businesses, reviews, _output(spark), on_error="drop")
 
 
 RATINGS_IN_AREA_SQL = f"""WITH {sql.REVIEW_RECORDS}, {sql.BUSINESS_RECORDS}
@@ -90,9 +95,11 @@ SELECT user_id, stars FROM review_records WHERE business_id IN (
 
 def enrich_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """An earlier score file with each business's address and categories attached."""
-    scores = as_text_files(spark, data_dir, "score_lines")
-    businesses = as_text_files(spark, data_dir, "business_lines")
-    return reports.enrich_scores(spark, scores, businesses, _output(spark), on_error="drop")
+    with (
+        as_text_files(spark, data_dir, "score_lines") as scores,
+        as_text_files(spark, data_dir, "business_lines") as businesses,
+    ):
+        return reports.enrich_scores(spark, scores, businesses, _output(spark), on_error="drop")
 
 
 ENRICH_SCORES_SQL = f"""WITH {sql.SCORE_RECORDS}, {sql.BUSINESS_RECORDS}
@@ -102,8 +109,8 @@ FROM scores LEFT JOIN {sql.greatest_details("business_records")} USING (business
 
 def read_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacency text loaded into one clean friend list for each user."""
-    adjacency = as_text_files(spark, data_dir, "adjacency_lines")
-    return lists.as_text(loads.load_adjacency(spark, adjacency, _output(spark)))
+    with as_text_files(spark, data_dir, "adjacency_lines") as adjacency:
+        return lists.as_text(loads.load_adjacency(spark, adjacency, _output(spark)))
 
 
 READ_ADJACENCY_SQL = f"""WITH {sql.TEXT_LINKS}
@@ -115,9 +122,9 @@ LEFT JOIN text_links USING (user_id) GROUP BY ALL"""
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review text loaded into a typed table, with malformed lines set aside."""
-    reviews = as_text_files(spark, data_dir, "review_lines")
     quarantine = scratch_path(spark, "quarantine")
-    return loads.load_reviews(spark, reviews, _output(spark), quarantine, on_error="drop")
+    with as_text_files(spark, data_dir, "review_lines") as reviews:
+        return loads.load_reviews(spark, reviews, _output(spark), quarantine, on_error="drop")
 
 
 READ_REVIEWS_SQL = f"WITH {sql.REVIEW_RECORDS} SELECT * FROM review_records"
@@ -125,9 +132,9 @@ READ_REVIEWS_SQL = f"WITH {sql.REVIEW_RECORDS} SELECT * FROM review_records"
 
 def read_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business text loaded into a typed table, with malformed lines set aside."""
-    businesses = as_text_files(spark, data_dir, "business_lines")
     quarantine = scratch_path(spark, "quarantine")
-    return loads.load_businesses(spark, businesses, _output(spark), quarantine, on_error="drop")
+    with as_text_files(spark, data_dir, "business_lines") as businesses:
+        return loads.load_businesses(spark, businesses, _output(spark), quarantine, on_error="drop")
 
 
 READ_BUSINESSES_SQL = f"WITH {sql.BUSINESS_RECORDS} SELECT * FROM business_records"
@@ -163,8 +170,8 @@ MALFORMED_LINES_SQL = f"""SELECT * FROM (
 
 def write_symmetric_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph with every one-way link returned, written back as adjacency text."""
-    adjacency = as_text_files(spark, data_dir, "adjacency_lines")
-    return reports.symmetric_adjacency(spark, adjacency, _output(spark))
+    with as_text_files(spark, data_dir, "adjacency_lines") as adjacency:
+        return reports.symmetric_adjacency(spark, adjacency, _output(spark))
 
 
 WRITE_SYMMETRIC_ADJACENCY_SQL = f"""WITH {sql.TEXT_LINKS},

@@ -26,13 +26,22 @@ _open_scope: ContextVar[ScratchFolder | None] = ContextVar("open_scope", default
 
 
 class ScratchFolder:
-    """A new folder in the open scope, or directly in the shared folder if none is open."""
+    """A new folder in the open scope, or directly in the shared folder if none is open.
+
+    As a context manager it gives its path, and is removed when the block ends.
+    """
 
     def __init__(self, spark: SparkSession, label: str):
         scope = _open_scope.get()
         self._spark = spark
         self.path = f"{scope.path if scope else shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *exception: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Remove the folder and what was written to it."""
         file_system, location = locate(self._spark, self.path)
@@ -83,12 +92,9 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
     The stored rows are read in the session ``reader``, by default their own.
     """
     spark = reader or rows.sparkSession
-    folder = ScratchFolder(spark, "stage")
-    try:
-        _write(rows, folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
-    finally:
-        folder.discard()
+    with ScratchFolder(spark, "stage") as path:
+        _write(rows, path)
+        yield spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -112,7 +118,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return Path(_single_machine_folder().name).as_uri()
 

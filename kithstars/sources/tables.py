@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithstars.sources.scratch import scratch_path
+from kithstars.sources.scratch import ScratchFolder
 
 LINES = "line_id BIGINT, line_text STRING"
 REVIEW = "review_id STRING, user_id STRING, business_id STRING, stars DOUBLE"
@@ -52,8 +52,8 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
     return [load(spark, data_dir, name) for name in names]
 
 
-def as_text_files(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Unpack a table of archived lines into text files, unchanged, and return their folder."""
-    path = scratch_path(spark, name)
-    load(spark, data_dir, name).select("line_text").write.text(path)
-    return path
+def as_text_files(spark: SparkSession, data_dir: str, name: str) -> ScratchFolder:
+    """Unpack a table of archived lines into a new folder of text files, unchanged."""
+    folder = ScratchFolder(spark, name)
+    load(spark, data_dir, name).select("line_text").write.text(folder.path)
+    return folder

@@ -124,6 +124,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame, number: int, is_full: bool) -> None:
         path = f"{self._path}/{number:010d}-{'full' if is_full else 'delta'}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        for key in self._keys:
+            writer = writer.option(f"parquet.enable.dictionary#{key}", "false")
         writer.mode("overwrite").parquet(path)
         self._written.append(Version(number, is_full, path))
 

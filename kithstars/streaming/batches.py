@@ -63,6 +63,14 @@ def for_each_batch(
     return writer.option("checkpointLocation", options.checkpoint).start()
 
 
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a stream and raise its error, if any. An interrupted wait stops the stream."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def append_batch(rows: DataFrame, output: str, number: int) -> None:
     """Add the rows of one micro-batch to a Parquet folder that is partitioned by ``batch``."""
     rows.write.mode("overwrite").parquet(f"{output}/batch={number}")

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kithstars.sources.scratch import scratch_path
+from kithstars.sources.scratch import scratch_path, scratch_scope
 from kithstars.sources.tables import LINES, SCHEMAS, load
-from kithstars.streaming.batches import StreamOptions
+from kithstars.streaming.batches import StreamOptions, run_to_end
 
 
 def replay(
@@ -24,16 +24,13 @@ def replay(
     """
     files_per_batch = spark.sparkContext.defaultParallelism
     rows = load(spark, data_dir, name).repartition(n_batches * files_per_batch)
-    work, output = scratch_path(spark, "replay"), scratch_path(spark, "output")
-    inbox = f"{work}/inbox"
-    if SCHEMAS[name] == LINES:
-        rows.select("line_text").write.text(inbox)
-    else:
-        rows.write.parquet(inbox)
-    options = StreamOptions(f"{work}/checkpoint", files_per_batch)
-    query = start(spark, inbox, *fixed_tables, output, options)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    output = scratch_path(spark, "output")
+    with scratch_scope(spark):
+        inbox = scratch_path(spark, "inbox")
+        if SCHEMAS[name] == LINES:
+            rows.select("line_text").write.text(inbox)
+        else:
+            rows.write.parquet(inbox)
+        options = StreamOptions(scratch_path(spark, "checkpoint"), files_per_batch)
+        run_to_end(start(spark, inbox, *fixed_tables, output, options))
     return output
