@@ -22,7 +22,7 @@ def connection_degrees(requests: DataFrame, graph: FriendGraph) -> DataFrame:
         pairs.join(restrict_to(graph.friendships, pairs).withColumn("hops", F.lit(1)), PAIR, "left")
     )
     unsettled = marked.where("hops IS NULL").drop("hops")
-    strangers = materialize(graph.lists.common_counts(unsettled, hot))
+    strangers = materialize(graph.lists.of_pairs(unsettled, hot).common_counts())
     routes = union_all(
         marked.where("hops = 1").selectExpr("*", "1L AS n_paths"),
         strangers.selectExpr(*PAIR, "2 AS hops", "mutual_count AS n_paths"),
@@ -94,5 +94,6 @@ def _three_step_chains(sized_pairs: DataFrame, graph: FriendGraph, hot: list[int
         "IF(size_a < size_b, user_b, user_a) AS user_a",
     )
     steps = materialize(tiled_join(graph.neighbours.toDF("start", "user_b"), starts, "start"))
-    chains = graph.lists.common_counts(steps, hot).groupBy(*canonical_pair("start", "user_a"))
+    counted = graph.lists.of_pairs(steps, hot).common_counts()
+    chains = counted.groupBy(*canonical_pair("start", "user_a"))
     return chains.agg(F.lit(3).alias("hops"), F.sum("mutual_count").alias("n_paths"))

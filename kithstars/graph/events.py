@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.graph.lists import list_entries
-from kithstars.operators.intersection import gather_lists
 from kithstars.operators.joins import lookup, tiled_join
+from kithstars.operators.packed_lists import gather_lists
 from kithstars.operators.relational import newer_events, union_all
 from kithstars.sources.scratch import materialize
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, both_ways
 from kithstars.graph.lists import list_entries, list_owners, reciprocal_pairs
-from kithstars.operators.intersection import PackedLists, with_both_users
 from kithstars.operators.joins import hot_keys
 from kithstars.operators.messages import EdgeBlocks
+from kithstars.operators.packed_lists import PackedLists
+from kithstars.operators.pairs import with_both_users
 from kithstars.operators.sizing import with_true_size
 from kithstars.sources.scratch import ScratchTable
 
@@ -46,12 +47,12 @@ class FriendGraph:
     @cached_property
     def lists(self) -> PackedLists:
         """Everyone's friends, ready to be intersected."""
-        return PackedLists(self.neighbours)
+        return PackedLists(self.neighbours, self.degrees)
 
     @cached_property
     def counted_friendships(self) -> DataFrame:
         """The ``sized_friendships`` with ``mutual_count``, the friends of both users."""
-        return self.lists.common_counts(self.friendships, self.hot)
+        return self.lists.of_friends().common_counts()
 
     @cached_property
     def sized_friendships(self) -> DataFrame:

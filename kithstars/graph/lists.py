@@ -15,7 +15,7 @@ from kithstars.functions.lists import (
     ordered_list,
     split_items,
 )
-from kithstars.operators.intersection import PackedLists
+from kithstars.operators.packed_lists import PackedLists
 
 
 def as_friend_lists(records: DataFrame) -> DataFrame:
@@ -71,7 +71,20 @@ def ordered_lists(records: DataFrame) -> PackedLists:
         return short_records.groupBy("user_id").agg(F.array_distinct(ids).alias("friends"))
 
     n_ids = F.expr("octet_length(list_text) - octet_length(replace(list_text, ',')) + 1")
-    return PackedLists(records, n_ids, positioned_entries, to_arrays)
+    lengths = records.groupBy("user_id").agg(F.sum(n_ids))
+    return PackedLists(records, lengths, positioned_entries, to_arrays)
+
+
+def ascending_lists(friend_lists: DataFrame) -> PackedLists:
+    """Each user's one clean list: the distinct non-null ids of all their rows, ascending."""
+
+    def to_arrays(short_rows: DataFrame) -> DataFrame:
+        ids = F.array_distinct(F.array_compact(F.flatten(F.collect_list("friends"))))
+        return short_rows.groupBy("user_id").agg(F.sort_array(ids).alias("friends"))
+
+    rows = friend_lists.where("user_id IS NOT NULL AND size(friends) > 0")
+    lengths = rows.groupBy("user_id").agg(F.sum(F.size("friends")))
+    return PackedLists(rows, lengths, distinct_links, to_arrays)
 
 
 def merged_lists(records: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ Each pair is answered once, however often and in whichever order it is asked.
 from pyspark.sql import DataFrame
 
 from kithstars.functions.lists import PAIR, canonical_pair
-from kithstars.operators.intersection import hot_users
 from kithstars.operators.joins import lookup
+from kithstars.operators.pairs import hot_users
 from kithstars.operators.sizing import with_true_size
 
 

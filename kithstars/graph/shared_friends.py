@@ -9,16 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, canonical_pair, join_items, list_size, ordered_list
-from kithstars.graph.lists import (
-    as_friend_lists,
-    list_entries,
-    ordered_lists,
-    positioned_entries,
-    reciprocal_pairs,
-)
+from kithstars.graph.lists import ascending_lists, ordered_lists, positioned_entries
 from kithstars.graph.requests import asked_pairs, of_asked_users, often_asked, valid_requests
-from kithstars.operators.intersection import PackedLists, with_both_users
 from kithstars.operators.joins import hot_keys, lookup
+from kithstars.operators.packed_lists import PackedLists
+from kithstars.operators.pairs import SIZES, with_both_users
 from kithstars.sources.scratch import materialize
 
 
@@ -48,24 +43,16 @@ def shared_by_two(records: DataFrame, user_1: str, user_2: str) -> DataFrame:
 
 def shared_by_all_pairs(records: DataFrame) -> DataFrame:
     """The answer for every pair of users who list each other."""
-    return _answers(ordered_lists(records), _entries(records))
+    return ordered_lists(records).of_friends().common_lists().drop(*SIZES)
 
 
-def compare_lists(records: DataFrame) -> DataFrame:
-    """For every pair of users who list each other, the sizes of both lists and of their overlap."""
-    entries = _entries(records)
-    hot = hot_keys(entries, "user_id")
-    return ordered_lists(records).common_counts(reciprocal_pairs(entries), hot)
-
-
-def answer_requests(requests: DataFrame, links: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, friend_lists: DataFrame) -> DataFrame:
     """``(request_id, user_a, user_b, mutual_friends)`` for the requests that have an answer.
 
-    ``links`` holds distinct ``(user_id, friend_id)`` rows. They have no order, so answers ascend.
+    Stored lists have no order, so these answers ascend.
     """
-    relevant = materialize(of_asked_users(links, requests))
-    answers = _answers(PackedLists(relevant), relevant, asked_pairs(requests))
-    answered = lookup(valid_requests(requests), answers, PAIR)
+    lists = ascending_lists(materialize(of_asked_users(friend_lists, requests)))
+    answered = lookup(valid_requests(requests), _answers(requests, lists), PAIR)
     return answered.select("request_id", *PAIR, "mutual_friends")
 
 
@@ -80,7 +67,7 @@ def explain_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     asked = requests.select("request_id", *canonical_pair("user_1", "user_2"))
     answered = lookup(
         with_both_users(asked, owners, often_asked(requests)),
-        _answers(ordered_lists(relevant), _entries(relevant), asked_pairs(requests)),
+        _answers(requests, ordered_lists(relevant)),
         PAIR,
         "left",
         hot=hot_keys(asked, *PAIR),
@@ -100,13 +87,6 @@ def as_text(answers: DataFrame) -> DataFrame:
     return counted.withColumn("mutual_friends", join_items("mutual_friends"))
 
 
-def _entries(records: DataFrame) -> DataFrame:
-    return list_entries(as_friend_lists(records))
-
-
-def _answers(lists: PackedLists, entries: DataFrame, asked: DataFrame | None = None) -> DataFrame:
-    """The answers for the pairs that list each other in ``entries``: all, or those ``asked``."""
-    pairs = reciprocal_pairs(entries)
-    if asked is not None:
-        pairs = pairs.join(asked, PAIR, "left_semi")
-    return lists.common_lists(pairs, hot_keys(entries, "user_id")).select(*PAIR, "mutual_friends")
+def _answers(requests: DataFrame, lists: PackedLists) -> DataFrame:
+    asked = lists.of_pairs(asked_pairs(requests), often_asked(requests))
+    return asked.reciprocal().common_lists().drop(*SIZES)

@@ -7,8 +7,8 @@ from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.functions.numbers import hash_bucket, jaccard
 from kithstars.graph.friendships import FriendGraph
 from kithstars.graph.requests import asked_pairs, often_asked, valid_requests
-from kithstars.operators.intersection import SIZES, hot_users
 from kithstars.operators.joins import lookup, tiled_join
+from kithstars.operators.pairs import SIZES, hot_users
 from kithstars.sources.scratch import materialize
 
 # A list longer than this is ranked in several slices rather than in one task.
@@ -20,7 +20,8 @@ ROUNDING_SLACK = 1e-6
 
 def score_requests(requests: DataFrame, graph: FriendGraph) -> DataFrame:
     """The usual mutual-friend measures for every valid request, friends or not."""
-    shared = materialize(graph.lists.common_entries(asked_pairs(requests), often_asked(requests)))
+    asked = graph.lists.of_pairs(asked_pairs(requests), often_asked(requests))
+    shared = materialize(asked.common_entries())
     measures = (
         lookup(shared, graph.degrees.toDF("friend_id", "degree"), "friend_id", "left")
         .groupBy(*PAIR, *SIZES)
@@ -65,7 +66,9 @@ def similar_lists(
         .select(*canonical_pair(*PAIR))
         .distinct()
     )
-    counted = materialize(graph.lists.common_counts(candidates, hot_users(candidates, *PAIR)))
+    lists = graph.lists.of_pairs(candidates, hot_users(candidates, *PAIR))
+    # Stored, or the filter would repeat the intersection for each use of the count.
+    counted = materialize(lists.common_counts())
     scored = counted.withColumn("jaccard", friend_jaccard()).drop(*SIZES)
     return scored.where(F.col("jaccard") >= least_similarity)
 

@@ -11,7 +11,7 @@ from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.functions.numbers import hash_bucket
 from kithstars.graph.friendships import FriendGraph
 from kithstars.graph.similarity import friend_jaccard
-from kithstars.operators.intersection import hot_users
+from kithstars.operators.pairs import hot_users
 from kithstars.operators.relational import union_tagged
 from kithstars.sources.scratch import ScratchTable, materialize
 
@@ -34,8 +34,9 @@ def score_strangers(graph: FriendGraph, pairs: DataFrame, penalty: float = 0.01)
         graph.friendships, PAIR, "left_anti"
     )
     everyone = strangers.unionByName(graph.friendships.withColumn("role", F.lit("friends")))
+    lists = graph.lists.of_pairs(materialize(everyone), [*graph.hot, *hot_users(pairs, *PAIR)])
     measured = ScratchTable(
-        graph.lists.common_counts(materialize(everyone), [*graph.hot, *hot_users(pairs, *PAIR)]),
+        lists.common_counts(),
         learnable=F.expr("bool_or(role = 'friends') AND bool_or(role = 'rewired')"),
     )
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, both_ways, canonical_pair
-from kithstars.operators.intersection import hot_users, with_both_users
 from kithstars.operators.joins import lookup
+from kithstars.operators.pairs import hot_users, with_both_users
 from kithstars.operators.sizing import with_true_size
 from kithstars.sources.scratch import ScratchTable, materialize
 
@@ -61,6 +61,7 @@ def _new_names(edges: DataFrame, hot: list[int], seed: int) -> DataFrame:
     """``(user_id, name)`` for both ends of every edge."""
     lot = F.struct(F.xxhash64(F.lit(seed), "user_b").alias("lot"), F.col("user_b").alias("name"))
     picks = edges.select(both_ways(*PAIR)).groupBy("user_a").agg(F.min(lot).alias("pick"))
+    picks = with_true_size(picks)
     onward = lookup(
         picks.selectExpr("user_a AS user_id", "pick", "pick.name AS picked"),
         picks.toDF("picked", "next_pick"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kithstars.functions import lists as list_functions
 from kithstars.functions import text as text_functions
 from kithstars.functions.numbers import finite_or_null, parse_number
-from kithstars.graph import lists, mutual_counts, shared_friends
+from kithstars.graph import lists, mutual_counts
 from kithstars.graph.requests import of_asked_users, valid_requests
 from kithstars.jobs import reports
 from kithstars.operators import ranking, relational
@@ -163,7 +163,7 @@ UNION ALL SELECT user_a, user_b, 0 FROM ({EXPLODE_EDGES_SQL})"""
 
 def pair_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both lists of every pair of friends on one row, as their sizes and their overlap."""
-    return shared_friends.compare_lists(_records(spark, data_dir))
+    return lists.ordered_lists(_records(spark, data_dir)).of_friends().common_counts()
 
 
 PAIR_LISTS_SQL = f"""WITH {sql.TEXT_ANSWERS}

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from kithstars.functions.lists import PAIR
 from kithstars.graph.friendships import FriendGraph
 from kithstars.operators.cooccurrence import as_members, leading_partners
-from kithstars.operators.intersection import intersect_entries, with_both_users
 from kithstars.operators.joins import tiled_join
+from kithstars.operators.pairs import intersect_entries, with_both_users
 from kithstars.operators.ranking import top_per_group
+from kithstars.operators.sizing import with_true_size
 from kithstars.ratings.users import rating_cells
 from kithstars.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ def member_opinions(accounts: DataFrame, reviews: DataFrame) -> DataFrame:
 def shared_opinions(graph: FriendGraph, opinions: DataFrame) -> DataFrame:
     """``intersect_entries`` over the businesses of which both of two friends have an opinion."""
     sizes = opinions.groupBy("user_id").agg(F.count("*").alias("size"))
-    sized = with_both_users(graph.friendships, sizes, graph.hot)
+    sized = with_both_users(graph.friendships, with_true_size(sizes), graph.hot)
     return intersect_entries(sized, opinions, "business_id")
 
 

@@ -73,10 +73,10 @@ def stream_requests(
 ) -> StreamingQuery:
     """Answer mutual-friend questions against a stored graph, appending to a Parquet folder."""
     protect_inputs(spark, output, [inbox, list_table])
-    links = materialize(distinct_links(read_table(spark, list_table, "friend_lists")))
+    friend_lists = read_table(spark, list_table, "friend_lists")
 
     def answer(requests: DataFrame, number: int) -> None:
-        answers = shared_friends.answer_requests(requests, links)
+        answers = shared_friends.answer_requests(requests, friend_lists)
         append_batch(shared_friends.as_text(answers), output, number)
 
     return for_each_batch(arriving_rows(spark, inbox, "pair_requests", options), answer, options)

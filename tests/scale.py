@@ -11,7 +11,7 @@ LOW_THRESHOLDS = {
     "kithstars.operators.hubs.HUB_MEETINGS": 200,
     "kithstars.operators.cooccurrence.SEED_ITEMS": 6,
     "kithstars.operators.cooccurrence.SPARE_PLACES": 4,
-    "kithstars.operators.intersection.MAX_PACKED_IDS": 9,
+    "kithstars.operators.packed_lists.MAX_PACKED_IDS": 9,
     "kithstars.operators.messages.BLOCK_EDGES": 5,
     "kithstars.operators.substrings.MAX_INLINE_NEEDLES": 2,
     "kithstars.graph.similarity.SLICE_FRIENDS": 8,
