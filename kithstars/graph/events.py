@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.graph.lists import list_entries
-from kithstars.operators.joins import lookup, tiled_join
+from kithstars.operators.joins import semi_join, tiled_join
 from kithstars.operators.packed_lists import gather_lists
 from kithstars.operators.relational import newer_events, union_all
 from kithstars.sources.scratch import materialize
@@ -58,10 +58,7 @@ def mutual_count_changes(state: DataFrame, updates: DataFrame) -> DataFrame:
     """
     compared = updates.selectExpr(*LINK, "previous_listed IS TRUE AS was", "listed AS now")
     flips = compared.where("was != now")
-    of_touched_users = lookup(
-        current_links(state), flips.select("user_id").distinct(), "user_id", "left_semi"
-    )
-    steady = of_touched_users.join(flips, LINK, "left_anti")
+    steady = semi_join(current_links(state), flips, "user_id").join(flips, LINK, "left_anti")
     others = materialize(union_all(flips, steady.selectExpr("*", "true AS was", "true AS now")))
     pairs = tiled_join(flips, others.toDF("user_id", "other", "other_was", "other_now"), "user_id")
     return (

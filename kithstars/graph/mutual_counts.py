@@ -1,8 +1,8 @@
 """How many friends do two users share?
 
-Functions that take ``links``, distinct ``(user_id, friend_id)`` rows, count the lists that hold
-both ids of a pair and do not mirror one-way links. They read ``links`` several times, so pass a
-stored table. Functions that take a ``FriendGraph`` count confirmed friends.
+Functions that take a ``FriendGraph`` count confirmed friends. The others count the lists that hold
+both ids of a pair, and do not mirror one-way links. ``links`` means distinct
+``(user_id, friend_id)`` rows; they are read several times, so pass a stored table.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,8 @@ from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.graph.friendships import FriendGraph
 from kithstars.operators import cooccurrence
 from kithstars.operators.joins import lookup
-from kithstars.operators.ranking import top_k, top_per_group
+from kithstars.operators.packed_lists import PackedLists
+from kithstars.operators.ranking import top_k
 from kithstars.operators.relational import union_all
 
 
@@ -42,12 +43,14 @@ def weighted_pairs(links: DataFrame) -> DataFrame:
     )
 
 
-def pair_counts(links: DataFrame) -> DataFrame:
-    """``(user_a, user_b, mutual_count)`` for every candidate pair.
+def pair_counts(lists: PackedLists, with_linked: bool = True) -> DataFrame:
+    """``(user_a, user_b, mutual_count)`` for each pair in a list and, by default, each linked pair.
 
     The result itself is quadratic in list size. Prefer ``top_pairs`` if the best pairs suffice.
     """
-    return weighted_pairs(links).groupBy(*PAIR).agg(F.sum("weight").alias("mutual_count"))
+    linked = linked_pairs(lists.entries()).select(*PAIR).toDF("item", "partner")
+    counts = cooccurrence.count_pairs(lists, linked if with_linked else None)
+    return counts.toDF(*PAIR, "mutual_count")
 
 
 def top_pairs(links: DataFrame, k: int = 10, tolerance: float = 0.0) -> DataFrame:
@@ -89,17 +92,13 @@ def top_pair_witnesses(links: DataFrame, k: int = 10) -> DataFrame:
 
 def friend_suggestions(graph: FriendGraph, k: int = 10) -> DataFrame:
     """Each user's ``k`` non-friends with the most shared friends, ties to the smaller id."""
-    friends = graph.neighbours.toDF("item", "partner")
-    counts = cooccurrence.leading_peers(_members(graph.neighbours), k, excluded=friends)
-    best = top_per_group(counts, ["item"], [F.desc("shared"), "partner"], k)
-    return best.select("item", "partner", "shared", "place").toDF(
-        "user_id", "suggested_id", "mutual_count", "place"
-    )
+    best = cooccurrence.top_partners(graph.lists, k, excluded=graph.lists.pieces())
+    return best.toDF("user_id", "suggested_id", "mutual_count", "place")
 
 
 def mutual_count_distribution(graph: FriendGraph) -> DataFrame:
     """For each number of shared friends: the pairs that have it, and the friends among them."""
-    pairs = cooccurrence.shared_count_histogram(_members(graph.neighbours))
+    pairs = cooccurrence.shared_count_histogram(graph.lists)
     friends = graph.counted_friendships.groupBy("mutual_count").count()
     return (
         pairs.toDF("mutual_count", "n_pairs")

@@ -6,9 +6,8 @@ Each pair is answered once, however often and in whichever order it is asked.
 from pyspark.sql import DataFrame
 
 from kithstars.functions.lists import PAIR, canonical_pair
-from kithstars.operators.joins import lookup
+from kithstars.operators.joins import semi_join
 from kithstars.operators.pairs import hot_users
-from kithstars.operators.sizing import with_true_size
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
@@ -24,8 +23,8 @@ def asked_pairs(requests: DataFrame) -> DataFrame:
 
 def of_asked_users(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows whose ``user_id`` some request names."""
-    asked = requests.selectExpr("explode(array(user_1, user_2)) AS user_id").distinct()
-    return lookup(rows, with_true_size(asked), "user_id", "left_semi")
+    asked = requests.selectExpr("explode(array(user_1, user_2)) AS user_id")
+    return semi_join(rows, asked, "user_id")
 
 
 def often_asked(requests: DataFrame) -> list[int]:

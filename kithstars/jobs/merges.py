@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR
 from kithstars.graph import events as links
-from kithstars.graph.mutual_counts import listed_pairs
+from kithstars.graph.mutual_counts import pair_counts
+from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.relational import restrict_to
 from kithstars.ratings import events as reviews
 from kithstars.ratings.businesses import DETAILS, business_details
@@ -127,8 +128,8 @@ def store_pair_counts(spark: SparkSession, list_table: str, store: str) -> None:
     state, counts = link_store(spark, f"{store}/links"), pair_count_store(spark, store)
     state.create(links.initial_links(read_table(spark, list_table, "friend_lists")))
     if counts.version < 0:
-        pairs = listed_pairs(links.current_links(state.read())).groupBy(*PAIR)
-        counts.create(pairs.agg(F.count("*").alias("mutual_count")))
+        lists = PackedLists.of_rows(links.current_links(state.read()), *links.LINK)
+        counts.create(pair_counts(lists, with_linked=False))
 
 
 def refresh_pair_counts(spark: SparkSession, event_table: str, store: str) -> DataFrame:

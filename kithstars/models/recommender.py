@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstars.operators.cooccurrence import leading_peers
+from kithstars.operators.cooccurrence import top_partners
 from kithstars.operators.joins import each_below, lookup
-from kithstars.operators.ranking import number_rows, top_per_group
+from kithstars.operators.packed_lists import PackedLists
+from kithstars.operators.ranking import top_per_group
 from kithstars.operators.relational import union_all
-from kithstars.ratings.audiences import audience_members, with_audience_size
+from kithstars.ratings.audiences import number_businesses
 from kithstars.sources.scratch import materialize
 
 # A user's stretch of the popularity ranking is generated in runs of this many places.
@@ -24,10 +25,10 @@ def recommend(
     a business adds up its weights from all they reviewed. Popular businesses break ties and fill
     the list, so it is short only if the user has reviewed nearly everything.
     """
-    members = audience_members(reviews)
-    counts = leading_peers(with_audience_size(members), neighbours)
-    nearest = top_per_group(counts, ["item"], [F.desc("shared"), "partner"], neighbours)
-    weight = F.col("shared") / (F.col("item_size") + damping)
+    popularity, members = number_businesses(reviews, F.desc("size"))
+    reviewed = PackedLists.of_rows(members, "group", "item")
+    nearest = top_partners(reviewed, neighbours).join(popularity, "item")
+    weight = F.col("shared") / (F.col("size") + damping)
     model = materialize(nearest.select("item", "partner", weight.alias("weight")))
 
     evidence = union_all(
@@ -36,22 +37,22 @@ def recommend(
         members.selectExpr("group", "item AS partner", "true AS reviewed"),
     )
     scores = evidence.groupBy("group", "partner").agg(
-        F.sum("weight").alias("score"),
-        F.min("popularity").alias("popularity"),
-        F.max("reviewed").alias("reviewed"),
+        F.sum("weight").alias("score"), F.max("reviewed").alias("reviewed")
     )
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "partner"]
+    order = [F.desc_nulls_last("score"), "partner"]
     best = top_per_group(scores.where("reviewed IS NULL"), ["group"], order, k)
-    return best.select("group", "place", "partner").toDF("user_id", "place", "business_id")
+    ids = popularity.selectExpr("item AS partner", "business_id")
+    named = lookup(materialize(best.select("group", "place", "partner")), ids, "partner")
+    return named.selectExpr("group AS user_id", "place", "business_id")
 
 
 def _popular_for_each_user(members: DataFrame, k: int) -> DataFrame:
-    """For each user, so many of the most popular businesses that ``k`` are new to them."""
-    ranking = number_rows(members.groupBy("item").count(), [F.desc("count"), "item"])
+    """For each user, so many of the first numbers that ``k`` are new to them.
+
+    Numbers past the last business rank last, and find no id in the end.
+    """
     depths = members.groupBy("group").agg((F.count("*") + k).alias("depth"))
     runs = depths.withColumn("run", each_below(F.ceil(F.col("depth") / RUN_LENGTH)))
     start = F.col("run") * RUN_LENGTH
-    places = F.explode(F.sequence(start + 1, F.least(start + RUN_LENGTH, "depth")))
-    wanted = runs.repartition("group", "run").select("group", places.alias("popularity"))
-    popular = ranking.selectExpr("place AS popularity", "item AS partner")
-    return lookup(wanted, popular, "popularity")
+    numbers = F.explode(F.sequence(start + 1, F.least(start + RUN_LENGTH, "depth")))
+    return runs.repartition("group", "run").select("group", numbers.alias("partner"))

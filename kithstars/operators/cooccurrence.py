@@ -1,27 +1,27 @@
 """Exact counts of the groups that two items share.
 
 Mutual friends are the lists that two users share, and common reviewers are the users that two
-businesses share. Every function takes ``members``: distinct, non-null ``(group, item)`` rows that
-are cheap to read more than once.
+businesses share. Groups come as ``PackedLists``, or as ``members``: distinct, non-null
+``(group, item)`` rows that are cheap to read more than once.
 
-Only ``pairs_within`` expands every group, for results that consist of all those pairs. The
-rankings and the histogram reach the same numbers without expanding the largest groups; see
-``kithstars.operators.hubs``.
+Only ``pairs_within`` and ``count_pairs`` expand every group, for results that consist of all those
+pairs. The rankings and the histogram reach the same numbers without expanding the largest groups
+(see ``hubs``). Items with few partners are counted without a row for each pair (see ``tallies``).
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstars.functions.lists import both_ways
 from kithstars.functions.numbers import pairs_among
 from kithstars.operators.hubs import HubSplit, as_partners, meet_in_hubs, shared_hubs, split_hubs
-from kithstars.operators.joins import lookup, tiled_join
+from kithstars.operators.joins import lookup, semi_join, tiled_join
+from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.ranking import top_k, top_per_group
 from kithstars.operators.relational import union_all
 from kithstars.operators.sizing import with_true_size
+from kithstars.operators.tallies import Crowded, tally
 from kithstars.sources.scratch import ScratchTable, materialize
 
 # The number of most frequent items whose pairs set the first bar of a top-k search.
@@ -44,6 +44,21 @@ def pairs_within(members: DataFrame) -> DataFrame:
     return tiled_join(members, as_partners(members), "group").where("item < partner")
 
 
+def count_pairs(lists: PackedLists, extra: DataFrame | None = None) -> DataFrame:
+    """``(item, partner, shared)`` for each two items that share a group, the smaller first.
+
+    The ``extra`` pairs, likewise ordered, are included even if they share none.
+    """
+    marked = None if extra is None else extra.select("item", F.array("partner"))
+    tallies = tally(lists, marked=marked, only_greater=True)
+    if (crowded := tallies.crowded) is None:
+        return tallies.all_counts()
+    rows = tiled_join(crowded.members, crowded.partners, "group").where("item < partner")
+    if crowded.marked is not None:
+        rows = union_all(rows, crowded.marked)
+    return tallies.all_counts().union(rows.groupBy("item", "partner").agg(F.count("group")))
+
+
 def top_pairs(members: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
     """The ``k`` pairs ``(item, partner, shared)`` in the most groups, ties to the smaller pair.
 
@@ -67,8 +82,8 @@ def top_pairs(members: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
     bar = math.ceil(best.metrics["last"] * (1 + tolerance)) if has_bar else 1
     if frequent.metrics["n"] < SEED_ITEMS or frequent.metrics["rarest"] < bar:
         return best.rows
-    contenders = materialize(frequencies.where(F.col("count") >= bar).select("item"))
-    split = split_hubs(materialize(lookup(members, contenders, "item", "left_semi")))
+    contenders = frequencies.where(F.col("count") >= bar)
+    split = split_hubs(materialize(semi_join(members, contenders, "item")))
     hub_pairs = None
     if split.has_hubs:
         # A later member of a class loses every tie to k others with the same partner.
@@ -78,95 +93,103 @@ def top_pairs(members: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
     return materialize(top_k(counts, "shared", ["item", "partner"], k))
 
 
-def shared_count_histogram(members: DataFrame) -> DataFrame:
+def shared_count_histogram(lists: PackedLists) -> DataFrame:
     """``(shared, n_pairs)``: how many pairs of items share each positive number of groups."""
-    split = split_hubs(members)
-    met = (
-        split.meetings.where("item < partner")
-        .groupBy("item", "partner")
-        .agg(F.count("*").alias("ordinary"), F.max(shared_hubs()).cast("long").alias("hubs"))
-        .groupBy("ordinary", "hubs")
-        .agg(F.count("*").alias("n"))
-    )
-    # The classes below count every pair by its hubs alone, so those that also met elsewhere move.
-    tallies = met.selectExpr("stack(2, ordinary + hubs, n, hubs, -n) AS (shared, n)")
-    if split.has_hubs:
-        classes = materialize(split.items.groupBy("item_hubs").agg(F.count("*").alias("item_n")))
-        within = F.when(F.expr("item_hubs = partner_hubs"), pairs_among(F.col("item_n")))
-        tallies = tallies.union(
-            meet_in_hubs(classes, as_partners(classes))
-            .where("item_hubs <= partner_hubs")
-            .select(shared_hubs(), within.otherwise(F.expr("item_n * partner_n")))
-        )
-    histogram = tallies.groupBy("shared").agg(F.sum("n").alias("n_pairs"))
+    tallies = tally(lists, only_greater=True)
+    # An inner explode would have Spark compute the counts once more, to filter out empty ones.
+    parts = tallies.ordinary.selectExpr("explode_outer(counts) AS shared", "1L AS n")
+    if tallies.crowded is not None:
+        parts = parts.union(_crowded_histogram(tallies.crowded))
+    histogram = parts.groupBy("shared").agg(F.sum("n").alias("n_pairs"))
     return histogram.where("shared > 0 AND n_pairs > 0")
 
 
-def leading_partners(
-    members: DataFrame,
-    partners: DataFrame,
+def top_partners(
+    lists: PackedLists,
     k: int,
-    preference: Sequence[str] = ("partner",),
+    members: DataFrame | None = None,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
-    """``(item, partner, shared)`` rows that are sure to include each item's best ``k`` partners.
-
-    This holds for any ranking in which more shared groups are better, and in which ``preference``
-    decides between equal counts. The counts are exact; the caller ranks and cuts.
+    """``(item, partner, shared, place)``: each item's ``k`` partners in the most groups.
 
     Args:
-        members: ``(group, item)`` rows. Further ``item_*`` columns describe the item and are kept.
-        partners: ``(group, partner)`` rows, likewise.
-        k: the number of partners wanted for each item.
-        preference: ascending partner columns that leave no ties.
-        excluded: distinct ``(item, partner)`` rows that are not to be returned.
+        lists: the partners in each group.
+        k: the number of partners wanted for each item. Ties go to the smaller partner.
+        members: the items in each group. By default the partners are the items too.
+        excluded: rows of an item and an array of partners that are not to be chosen for it.
     """
-    split = split_hubs(members, partners)
-    hub_pairs = _hub_shortlists(split, k, preference, excluded) if split.has_hubs else None
-    return _count_shared(split, hub_pairs, excluded)
+    tallies = tally(lists, members, excluded)
+    if tallies.crowded is None:
+        return tallies.best(k)
+    counts = _contenders(tallies.crowded, k, same_kind=members is None)
+    return tallies.best(k).union(top_per_group(counts, ["item"], [F.desc("shared"), "partner"], k))
 
 
-def leading_peers(
-    members: DataFrame,
-    k: int,
-    preference: Sequence[str] = ("partner",),
-    excluded: DataFrame | None = None,
-) -> DataFrame:
-    """``leading_partners`` where the partners of an item are the other items.
+def first_partners_by_count(lists: PackedLists, k: int) -> DataFrame:
+    """``(item, partner, shared)`` rows that include each item's best ``k`` other items.
 
-    Counts are then symmetric, so each pair is counted once and mirrored afterwards. Further
-    ``item_*`` columns come back as ``partner_*`` too. ``excluded`` must hold both directions.
+    This holds for every ranking in which a partner beats any greater one that shares no more groups
+    with the item. The counts are exact; the caller ranks and cuts.
     """
-    split, hub_pairs = split_hubs(members), None
-    if split.has_hubs:
-        # One place more, because an item may be on its own shortlist.
-        hub_pairs = _mirrored(_hub_shortlists(split, k + 1, preference, excluded))
-    return _mirrored(_count_shared(split, hub_pairs, excluded).where("item < partner"))
+    tallies = tally(lists)
+    if tallies.crowded is None:
+        return tallies.first_of_each_count(k)
+    counts = _contenders(tallies.crowded, k, same_kind=True)
+    first = top_per_group(counts, ["item", "shared"], ["partner"], k)
+    return tallies.first_of_each_count(k).union(first.drop("place"))
+
+
+def _crowded_histogram(crowded: Crowded) -> DataFrame:
+    """``(shared, n)`` rows that add up to the histogram of pairs with a crowded smaller item."""
+    split = split_hubs(crowded.members, crowded.partners)
+    met = (
+        split.meetings.where("item < partner")
+        .groupBy("item", "partner")
+        .agg(F.count("*").alias("ordinary"), F.max(shared_hubs()).cast("long").alias("hubs"))
+        .groupBy("ordinary", "hubs")
+        .agg(F.count("*").alias("n"))
+    )
+    # The classes below count every pair by its hubs alone, so those that also met elsewhere move.
+    moved = met.selectExpr("stack(2, ordinary + hubs, n, hubs, -n) AS (shared, n)")
+    if not split.has_hubs:
+        return moved
+    classes = materialize(split.items.groupBy("item_hubs").agg(F.count("*").alias("item_n")))
+    within = F.when(F.expr("item_hubs = partner_hubs"), pairs_among(F.col("item_n")))
+    return moved.union(
+        meet_in_hubs(classes, as_partners(classes))
+        .where("item_hubs <= partner_hubs")
+        .select(shared_hubs(), within.otherwise(F.expr("item_n * partner_n")))
+    )
 
 
-def _mirrored(pairs: DataFrame) -> DataFrame:
-    """Each row as it is, and with the item's columns and the partner's swapped."""
-    of_item = pairs.select(*[name for name in pairs.columns if name.startswith("item")])
-    sides = of_item.columns, as_partners(of_item).columns
-    return pairs.select(both_ways(*sides), *pairs.drop(*sides[0], *sides[1]).columns)
+def _contenders(crowded: Crowded, k: int, same_kind: bool) -> DataFrame:
+    """Exact counts for crowded items, leaving out only partners that ``k`` others must beat."""
+    split = split_hubs(crowded.members, crowded.partners)
+    if not split.has_hubs:
+        hub_pairs = None
+    else:
+        # Where partners are items too, an item may take a place on its own shortlist.
+        hub_pairs = _hub_shortlists(split, k + 1 if same_kind else k, crowded.marked)
+    counts = _count_shared(split, hub_pairs, crowded.marked)
+    return counts.where("item != partner") if same_kind else counts
 
 
-def _hub_shortlists(
-    split: HubSplit, k: int, preference: Sequence[str], excluded: DataFrame | None
-) -> DataFrame:
-    """For each item and number of shared hubs, at least the first ``k`` allowed partners."""
+def _hub_shortlists(split: HubSplit, k: int, excluded: DataFrame | None) -> DataFrame:
+    """For each item and number of shared hubs, at least the ``k`` smallest allowed partners."""
     depth = k if excluded is None else k + SPARE_PLACES
     leaders = materialize(
-        top_per_group(split.partners, ["partner_hubs"], preference, depth).drop("place")
+        top_per_group(split.partners, ["partner_hubs"], ["partner"], depth).drop("place")
     )
     offers = meet_in_hubs(split.items.select("item_hubs").distinct(), leaders)
-    shortlists = materialize(top_per_group(offers, ["item_hubs", shared_hubs()], preference, depth))
+    shortlists = materialize(
+        top_per_group(offers, ["item_hubs", shared_hubs()], ["partner"], depth)
+    )
     if excluded is None:
         return lookup(split.items, shortlists, "item_hubs").drop("place")
 
-    ruled_out = lookup(excluded, leaders.select("partner"), "partner", "left_semi")
+    ruled_out = semi_join(excluded, leaders, "partner").groupBy("item").count()
     needs = materialize(
-        split.items.join(ruled_out.groupBy("item").count(), "item", "left").select(
+        split.items.join(ruled_out, "item", "left").select(
             *split.items.columns, (F.zeroifnull("count") + k).alias("need")
         )
     )
@@ -180,14 +203,12 @@ def _count_shared(
     split: HubSplit, hub_pairs: DataFrame | None, excluded: DataFrame | None = None
 ) -> DataFrame:
     """Total the meetings and hubs of each pair. Exclusions ride along in the same shuffle."""
-    details = split.meetings.drop("item", "partner", "item_hubs", "partner_hubs").columns
     rows = split.meetings.withColumn("met", F.lit(True))
-    aggregates = [(F.count("met") + F.max(shared_hubs())).alias("shared")]
-    aggregates += [F.max(name).alias(name) for name in details]
+    shared = (F.count("met") + F.max(shared_hubs())).alias("shared")
     if hub_pairs is not None:
         rows = union_all(rows, hub_pairs)
     if excluded is None:
-        return rows.groupBy("item", "partner").agg(*aggregates)
+        return rows.groupBy("item", "partner").agg(shared)
     rows = union_all(rows, excluded.withColumn("veto", F.lit(True)))
-    counts = rows.groupBy("item", "partner").agg(*aggregates, F.max("veto").alias("veto"))
+    counts = rows.groupBy("item", "partner").agg(shared, F.max("veto").alias("veto"))
     return counts.where("veto IS NULL").drop("veto")

@@ -1,6 +1,6 @@
 """Counting through very large groups without pairing their members.
 
-The inputs are ``(group, item, ...)`` and ``(group, partner, ...)`` rows; an item meets a partner in
+The inputs are ``(group, item)`` and ``(group, partner)`` rows; an item meets a partner in
 every group that holds both. A group whose meetings would run into millions is a *hub*. Its rows
 are taken out of the join, and each item and partner gets a bit mask of the hubs it is in. The hubs
 that a pair shares are then the bits common to two masks, and members with equal masks are
@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.operators.joins import large_keys, lookup, tiled_join
+from kithstars.operators.packed_lists import MAX_PACKED_IDS
 from kithstars.sources.scratch import materialize
 
-HUB_MEETINGS = 4_000_000
+# More than a packed list can hold, so ``tally`` hands back all the items of a hub.
+HUB_MEETINGS = MAX_PACKED_IDS**2
 
 # The bits of a non-negative BIGINT. Large groups beyond this many are joined in tiles.
 MAX_HUBS = 63
@@ -82,11 +84,11 @@ def _mask(members: DataFrame, role: str, hubs: list) -> tuple[DataFrame, DataFra
     numbered = members.withColumn("hub", F.array_position(F.lit(hubs), F.col("group")) - 1)
     masks = materialize(
         numbered.where("hub >= 0")
-        .groupBy(*members.drop("group").columns)
+        .groupBy(role)
         .agg(F.expr("bit_or(shiftleft(1L, CAST(hub AS INT)))").alias(mask))
     )
     ordinary = members.where(~F.col("group").isin(hubs))
-    return lookup(ordinary, masks.select(role, mask), role, "left").fillna(0, [mask]), masks
+    return lookup(ordinary, masks, role, "left").fillna(0, [mask]), masks
 
 
 def _per_hub(rows: DataFrame, mask: str) -> DataFrame:

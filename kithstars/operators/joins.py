@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.numbers import hash_bucket
-from kithstars.operators.sizing import is_small, shuffle_width, spread
+from kithstars.operators.sizing import is_small, shuffle_width, spread, with_true_size
 
 # A key is hot from about this many rows, as estimated from a sample of this share of the table.
 HOT_KEY_ROWS = 100_000
@@ -76,6 +76,12 @@ def lookup(
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def semi_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``. The key may be hot on either side."""
+    keys = with_true_size(others.select(key).distinct())
+    return lookup(rows, keys, key, "left_semi").select(*rows.columns)
+
+
 def large_keys(left: DataFrame, right: DataFrame, key: str) -> list[LargeKey]:
     """The keys that would give a many-to-many join more than a tile of work, largest first."""
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))

@@ -41,6 +41,11 @@ class PackedLists:
         lengths: ``(user_id, n)`` rows with an upper bound of the ids in each list.
         to_entries: turns the rows of long lists into entries.
         to_arrays: turns the rows of short lists into one ``(user_id, friends)`` row for each user.
+
+    Attributes:
+        arrays: the short lists.
+        long_users: ``(user_id, length)`` for the others, or None if there are none.
+        long_entries: the entries of those, or None.
     """
 
     def __init__(
@@ -50,55 +55,71 @@ class PackedLists:
         to_entries: Callable[[DataFrame], DataFrame] = lambda entries: entries,
         to_arrays: Callable[[DataFrame], DataFrame] = gather_lists,
     ):
-        too_long = lengths.toDF("user_id", "length").where(F.col("length") > MAX_PACKED_IDS)
-        self._long_users = with_true_size(too_long)
-        if self._long_users.isEmpty():
-            self._long_entries, self._arrays = None, with_true_size(to_arrays(rows))
-        else:
-            long_rows = lookup(rows, self._long_users, "user_id", "left_semi")
-            short_rows = lookup(rows, self._long_users, "user_id", "left_anti")
-            self._long_entries = materialize(to_entries(long_rows))
-            self._arrays = materialize(to_arrays(short_rows))
+        lengths = lengths.toDF("user_id", "length")
+        too_long = with_true_size(lengths.where(F.col("length") > MAX_PACKED_IDS))
+        self.long_users = self.long_entries = None
+        if not too_long.isEmpty():
+            long_rows = lookup(rows, too_long, "user_id", "left_semi")
+            self.long_users, self.long_entries = too_long, materialize(to_entries(long_rows))
+            rows = lookup(rows, too_long, "user_id", "left_anti")
+        self.arrays = materialize(to_arrays(rows))
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, owner: str, item: str) -> PackedLists:
+        """The ``item`` values of each ``owner``, from stored, distinct rows."""
+        entries = rows.select(owner, item).toDF("user_id", "friend_id")
+        return cls(entries, entries.groupBy("user_id").count())
+
+    def pieces(self) -> DataFrame:
+        """``(user_id, friends)`` for all lists, with a long one spread over a row for each id."""
+        if self.long_entries is None:
+            return self.arrays
+        ids = self.long_entries.where("friend_id IS NOT NULL")
+        return self.arrays.union(ids.select("user_id", F.array("friend_id")))
+
+    def entries(self) -> DataFrame:
+        """``(user_id, friend_id)`` for every id of every list."""
+        return self.pieces().select("user_id", F.explode("friends").alias("friend_id"))
 
     def gathered(self) -> DataFrame:
         """``(user_id, friends)`` for all lists, for an output that has one row for each user."""
-        if self._long_entries is None:
-            return self._arrays
-        return union_all(self._arrays, gather_lists(self._long_entries))
+        if self.long_entries is None:
+            return self.arrays
+        return union_all(self.arrays, gather_lists(self.long_entries))
 
     def of_pairs(self, pairs: DataFrame, hot: Sequence[int]) -> ListPairs:
         """The two lists of each distinct row of ``pairs``; ``hot`` is their ``hot_users``."""
         columns, long = pairs.columns, None
-        if self._long_entries is not None:
-            marked = with_both_users(pairs, self._long_users, hot)
+        if self.long_entries is not None:
+            marked = with_both_users(pairs, self.long_users, hot)
             both_short = F.expr("length_a IS NULL AND length_b IS NULL")
             long = self._as_entries(marked.where(~both_short).select(*columns), hot)
             pairs = marked.where(both_short).select(*columns)
-        return ListPairs(with_both_users(self._spread(pairs), self._arrays, hot), long)
+        return ListPairs(with_both_users(self._spread(pairs), self.arrays, hot), long)
 
     def of_friends(self) -> ListPairs:
         """The two lists of every two users who list each other."""
-        listed = self._spread(self._arrays).selectExpr(
+        listed = self._spread(self.arrays).selectExpr(
             "user_id AS user_a", "explode(friends) AS user_b", "friends AS friends_a"
         )
-        others = self._arrays.toDF("user_b", "friends_b")
+        others = self.arrays.toDF("user_b", "friends_b")
         packed = lookup(listed.where("user_a < user_b"), others, "user_b")
         long = None
-        if self._long_entries is not None:
-            links = self._long_entries.where("user_id != friend_id")
+        if self.long_entries is not None:
+            links = self.long_entries.where("user_id != friend_id")
             pairs = links.select(*canonical_pair("user_id", "friend_id"))
             long = self._as_entries(pairs.distinct(), hot_users(pairs, *PAIR))
         return ListPairs(packed.select(*listed.columns, "friends_b"), long).reciprocal()
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Use all cores even if the arrays are broadcast, and so no shuffle spreads the work."""
-        return spread(rows) if is_small(self._arrays) else rows
+        return spread(rows) if is_small(self.arrays) else rows
 
     def _as_entries(self, pairs: DataFrame, hot: Sequence[int]) -> LongPairs:
         """Unpack the short lists that these pairs set beside a long one."""
-        long_entries = self._long_entries.where("friend_id IS NOT NULL")
+        long_entries = self.long_entries.where("friend_id IS NOT NULL")
         involved = with_true_size(pairs.selectExpr("explode(array(user_a, user_b))").distinct())
-        short_entries = self._arrays.join(involved.toDF("user_id"), "user_id", "left_semi").select(
+        short_entries = self.arrays.join(involved.toDF("user_id"), "user_id", "left_semi").select(
             "user_id", F.posexplode("friends").alias("position", "friend_id")
         )
         entries = materialize(long_entries.union(short_entries.select(*long_entries.columns)))

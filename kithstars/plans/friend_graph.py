@@ -86,7 +86,8 @@ SELECT user_id, friend_id, 'removed' FROM links ANTI JOIN text_links USING (user
 
 def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutual-friend count of every pair that shares a list or is linked."""
-    return mutual_counts.with_pair_score(mutual_counts.pair_counts(stored_links(spark, data_dir)))
+    packed = lists.ascending_lists(load(spark, data_dir, "friend_lists"))
+    return mutual_counts.with_pair_score(mutual_counts.pair_counts(packed))
 
 
 PAIR_COUNTS_SQL = f"WITH {sql.LINKS} SELECT * FROM {sql.candidate_pair_counts('links')}"

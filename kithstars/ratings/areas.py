@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.text import state_and_zip
-from kithstars.operators.joins import lookup
+from kithstars.operators.joins import lookup, semi_join
 from kithstars.operators.ranking import top_per_group
 from kithstars.operators.relational import union_all
 from kithstars.operators.sizing import with_true_size
@@ -32,8 +32,7 @@ def businesses_in(businesses: DataFrame, area: str) -> DataFrame:
 
 def reviews_in(reviews: DataFrame, businesses: DataFrame, area: str = DEFAULT_AREA) -> DataFrame:
     """The reviews of one area. Repeated reviews stay, and repeated businesses add none."""
-    inside = with_true_size(businesses_in(businesses, area))
-    return lookup(reviews, inside, "business_id", "left_semi").select(*reviews.columns)
+    return semi_join(reviews, businesses_in(businesses, area), "business_id")
 
 
 def compare_inside_and_outside(

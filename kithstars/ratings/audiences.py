@@ -1,12 +1,13 @@
 """Businesses that the same users review. A business's audience ignores stars and repeats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.numbers import jaccard
-from kithstars.operators.cooccurrence import as_members, leading_peers, top_pairs
+from kithstars.operators.cooccurrence import as_members, first_partners_by_count, top_pairs
 from kithstars.operators.joins import lookup
-from kithstars.operators.ranking import top_k_with_place, top_per_group
+from kithstars.operators.packed_lists import PackedLists
+from kithstars.operators.ranking import number_rows, top_k_with_place, top_per_group
 from kithstars.operators.sizing import with_true_size
 from kithstars.sources.scratch import materialize
 
@@ -17,10 +18,17 @@ def audience_members(reviews: DataFrame) -> DataFrame:
     return materialize(as_members(known, group="user_id", item="business_id").distinct())
 
 
-def with_audience_size(members: DataFrame) -> DataFrame:
-    """Add ``item_size``, the audience of each row's business, and store the rows."""
-    sizes = members.groupBy("item").agg(F.count("*").alias("item_size"))
-    return materialize(lookup(members, with_true_size(sizes), "item"))
+def number_businesses(reviews: DataFrame, order: Column) -> tuple[DataFrame, DataFrame]:
+    """Number the businesses by an ``order`` on their audience ``size``, and then by id.
+
+    Returns ``(business_id, size, item)`` rows, and the ``audience_members`` with those numbers as
+    items. Numbers are cheaper to count than ids, and a tie between them follows ``order``.
+    """
+    members = audience_members(reviews).toDF("group", "business_id")
+    sizes = members.groupBy("business_id").agg(F.count("*").alias("size"))
+    numbers = number_rows(sizes, [order, "business_id"]).withColumnRenamed("place", "item")
+    numbered = lookup(members, numbers.drop("size"), "business_id")
+    return numbers, materialize(numbered.select("group", "item"))
 
 
 def top_co_reviewed(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
@@ -44,16 +52,14 @@ def top_co_reviewed(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> D
 def most_similar(reviews: DataFrame, k: int = 10) -> DataFrame:
     """Each business's ``k`` others with the most similar audience, ties to the smaller id."""
     # At equal overlap the smaller audience is the more similar.
-    counts = leading_peers(
-        with_audience_size(audience_members(reviews)), k, preference=["partner_size", "partner"]
-    )
-    scored = counts.select(
-        "item",
-        "partner",
-        "shared",
-        jaccard(F.col("shared"), F.col("item_size"), F.col("partner_size")).alias("jaccard"),
-    )
-    best = top_per_group(scored, ["item"], [F.desc("jaccard"), "partner"], k)
-    return best.select("item", "partner", "place", "shared", "jaccard").toDF(
-        "business_id", "similar_id", "place", "n_shared", "jaccard"
+    numbers, members = number_businesses(reviews, F.asc("size"))
+    pairs = materialize(first_partners_by_count(PackedLists.of_rows(members, "group", "item"), k))
+    named = lookup(pairs, numbers.toDF("similar_id", "other_size", "partner"), "partner")
+    scored = named.join(numbers, "item").select(
+        "business_id",
+        "similar_id",
+        F.col("shared").alias("n_shared"),
+        jaccard(F.col("shared"), F.col("size"), F.col("other_size")).alias("jaccard"),
     )
+    best = top_per_group(scored, ["business_id"], [F.desc("jaccard"), "similar_id"], k)
+    return best.select("business_id", "similar_id", "place", "n_shared", "jaccard")

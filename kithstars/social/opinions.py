@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR
 from kithstars.graph.friendships import FriendGraph
-from kithstars.operators.cooccurrence import as_members, leading_partners
+from kithstars.operators.cooccurrence import as_members, top_partners
 from kithstars.operators.joins import tiled_join
+from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.pairs import intersect_entries, with_both_users
-from kithstars.operators.ranking import top_per_group
 from kithstars.operators.sizing import with_true_size
 from kithstars.ratings.users import rating_cells
 from kithstars.sources.scratch import materialize
@@ -52,13 +52,10 @@ def liked_by_friends(
 ) -> DataFrame:
     """Each member's ``k`` unrated businesses that the most friends like, ties to the smaller id."""
     likes = opinions.where(F.col("opinion") >= least_opinion)
-    counts = leading_partners(
-        as_members(graph.neighbours, group="friend_id", item="user_id"),
-        likes.select("user_id", "business_id").toDF("group", "partner"),
+    best = top_partners(
+        PackedLists.of_rows(likes, "user_id", "business_id"),
         k,
-        excluded=opinions.select("user_id", "business_id").toDF("item", "partner"),
-    )
-    best = top_per_group(counts, ["item"], [F.desc("shared"), "partner"], k)
-    return best.select("item", "partner", "shared", "place").toDF(
-        "member_id", "business_id", "n_friends", "place"
+        members=as_members(graph.neighbours, group="friend_id", item="user_id"),
+        excluded=opinions.select("user_id", F.array("business_id")),
     )
+    return best.toDF("member_id", "business_id", "n_friends", "place")

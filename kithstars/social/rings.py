@@ -105,6 +105,7 @@ def _with_effect(members: DataFrame, reviews: DataFrame) -> DataFrame:
         "n_pushing",
         "avg_stars - try_divide(sum_stars - ring_stars, n_reviews - ring_n) AS stars_moved",
     )
-    return lookup(members, effects, ["ring_id", *PUSH]).selectExpr(
-        "ring_id", "ring_size", *PUSH, "user_id AS member_id", "surprise", "n_pushing", "stars_moved"
+    listed = lookup(members, effects, ["ring_id", *PUSH]).withColumnRenamed("user_id", "member_id")
+    return listed.select(
+        "ring_id", "ring_size", *PUSH, "member_id", "surprise", "n_pushing", "stars_moved"
     )

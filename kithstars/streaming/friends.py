@@ -8,10 +8,9 @@ from kithstars.functions.lists import PAIR
 from kithstars.graph import mutual_counts, shared_friends
 from kithstars.graph.events import LINK, pair_status
 from kithstars.graph.lists import as_friend_lists, distinct_links
-from kithstars.operators.joins import lookup
+from kithstars.operators.joins import semi_join
 from kithstars.operators.ranking import top_k
 from kithstars.operators.relational import union_all
-from kithstars.operators.sizing import with_true_size
 from kithstars.sources.paths import protect_inputs
 from kithstars.sources.scratch import materialize
 from kithstars.sources.tables import read_table
@@ -58,7 +57,7 @@ def stream_top_pairs(
     def publish(records: DataFrame, number: int) -> None:
         seen.upsert(distinct_links(as_friend_lists(records)), number)
         links = seen.read()
-        affected = _sharing(links, _sharing(links, records, "user_id"), "friend_id")
+        affected = semi_join(links, semi_join(links, records, "user_id"), "friend_id")
         risen = mutual_counts.top_pairs(materialize(affected), k)
         contenders = union_all(risen, ranking.read(as_of=number - 1)).groupBy(*PAIR)
         best = top_k(contenders.agg(F.max("mutual_count").alias("n")), "n", PAIR, k)
@@ -90,8 +89,3 @@ def stream_friendships(
     status = pair_status(arriving_rows(spark, inbox, "friend_events", options))
     changes = status.withColumn("deleted", ~F.col("confirmed"))
     return for_each_batch(changes, friendship_table(spark, output).upsert, options, "update")
-
-
-def _sharing(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows whose value in ``column`` occurs in ``others`` too."""
-    return lookup(rows, with_true_size(others.select(column).distinct()), column, "left_semi")

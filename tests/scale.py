@@ -12,6 +12,8 @@ LOW_THRESHOLDS = {
     "kithstars.operators.cooccurrence.SEED_ITEMS": 6,
     "kithstars.operators.cooccurrence.SPARE_PLACES": 4,
     "kithstars.operators.packed_lists.MAX_PACKED_IDS": 9,
+    "kithstars.operators.tallies.MAX_MEETINGS": 40,
+    "kithstars.operators.tallies.MAX_MARKED": 12,
     "kithstars.operators.messages.BLOCK_EDGES": 5,
     "kithstars.operators.substrings.MAX_INLINE_NEEDLES": 2,
     "kithstars.graph.similarity.SLICE_FRIENDS": 8,

@@ -9,18 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithstars.operators import cooccurrence, hubs
-from kithstars.operators.ranking import top_per_group
+from kithstars.operators.packed_lists import PackedLists
+from kithstars.operators.tallies import tally
 from kithstars.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.inputs import frame
 
-ITEMS = [str(n) for n in range(60)]
+ITEMS = [str(n) for n in range(90)]
+MEMBERS = "group STRING, item STRING"
+PAIRS = "item STRING, partner STRING"
 
-# The sizes of random groups. Under the low thresholds, those above 14 are hubs.
+# The sizes of large random groups. Under the low thresholds, those above 14 are hubs.
 SHAPES = {
-    "one hub": [50],
-    "overlapping hubs": [60, 40, 25, 16, *[2, 3, 5, 8] * 6],
-    "more hubs than bits": [15] * (hubs.MAX_HUBS + 4) + [3] * 5,
+    "overlapping hubs": [50, 40, 25, 16, 12],
+    "more hubs than bits": [15] * (hubs.MAX_HUBS + 4),
 }
 
 GIANT = 200_000
@@ -28,14 +30,17 @@ GIANT = 200_000
 
 @pytest.fixture(params=SHAPES)
 def groups(request):
+    """Large groups over two thirds of the items, and small ones over all of them."""
     dice = random.Random(request.param)
-    return [sorted(dice.sample(ITEMS, size)) for size in SHAPES[request.param]]
+    large = [dice.sample(ITEMS[0::3] + ITEMS[1::3], size) for size in SHAPES[request.param]]
+    small = [dice.sample(ITEMS, size) for size in [1, 2, 3, 5, 8] * 10]
+    return [sorted(items) for items in large + small + small[:12]]
 
 
 @pytest.fixture
 def members(spark, huge, groups):
     rows = [(f"g{number}", item) for number, items in enumerate(groups) for item in items]
-    return frame(spark, rows, "group STRING, item STRING")
+    return frame(spark, rows, MEMBERS)
 
 
 @pytest.fixture
@@ -43,17 +48,37 @@ def counts(groups):
     return Counter(pair for items in groups for pair in combinations(items, 2))
 
 
+@pytest.fixture
+def some_pairs():
+    """Random pairs, and nearly all of those of one item."""
+    dice = random.Random(0)
+    return {tuple(dice.sample(ITEMS, 2)) for _ in range(300)} | {("3", n) for n in ITEMS[4:80]}
+
+
 @pytest.fixture(scope="module")
 def giants(spark):
-    """Everything in one group, and the even items in a second: 25 billion pairs."""
+    """Everything in one group, and the even items in a second: 25 billion meetings."""
     items = spark.range(GIANT).selectExpr("format_string('%06d', id) AS item", "id % 2 AS odd")
     groups = F.explode(F.expr("IF(odd = 1, array('all'), array('all', 'even'))"))
     return materialize(items.select(groups.alias("group"), "item"))
 
 
-def best_of(counts, k):
-    best = top_per_group(counts, ["item"], [F.desc("shared"), "partner"], k)
-    return best.select("item", "partner", "shared")
+def packed(members):
+    return PackedLists.of_rows(members, "group", "item")
+
+
+def test_only_items_within_the_bounds_are_gathered(spark, huge):
+    rows = [(f"g{n}", item) for n in range(41) for item in ("busy", f"calm{n}")]
+    rows += [("long", f"member{n}") for n in range(10)]
+    tallies = tally(packed(frame(spark, rows, MEMBERS)))
+    assert_same_rows(tallies.ordinary, [(f"calm{n}", ["busy"], [1], []) for n in range(41)])
+    assert_same_rows(tallies.crowded.members, [row for row in rows if "calm" not in row[1]])
+
+
+def test_count_pairs(spark, members, counts, some_pairs):
+    extra = [tuple(sorted(pair)) for pair in some_pairs]
+    counted = cooccurrence.count_pairs(packed(members), frame(spark, extra, PAIRS))
+    assert_same_rows(counted, [(*pair, counts[pair]) for pair in {*counts, *extra}])
 
 
 def test_top_pairs(members, counts):
@@ -62,27 +87,25 @@ def test_top_pairs(members, counts):
 
 
 def test_histogram(members, counts):
-    assert_same_rows(cooccurrence.shared_count_histogram(members), Counter(counts.values()).items())
+    histogram = cooccurrence.shared_count_histogram(packed(members))
+    assert_same_rows(histogram, Counter(counts.values()).items())
 
 
-def test_leading_peers_with_exclusions(spark, members, counts):
-    dice = random.Random(0)
-    vetoed = {tuple(dice.sample(ITEMS, 2)) for _ in range(80)} | {("5", n) for n in ITEMS[6:50]}
-    vetoed |= {(b, a) for a, b in vetoed}
-    excluded = frame(spark, vetoed, "item STRING, partner STRING")
+def test_top_partners_with_exclusions(spark, members, counts, some_pairs):
     expected = []
     for item in ITEMS:
-        allowed = [other for other in ITEMS if (item, other) not in vetoed]
+        allowed = [other for other in ITEMS if (item, other) not in some_pairs]
         ranked = sorted((-counts[min(item, other), max(item, other)], other) for other in allowed)
-        expected += [(item, other, -minus) for minus, other in ranked[:3] if minus]
-    assert_same_rows(best_of(cooccurrence.leading_peers(members, 3, excluded=excluded), 3), expected)
+        expected += [(item, other, -n, at) for at, (n, other) in enumerate(ranked[:3], 1) if n]
+    excluded = frame(spark, some_pairs, PAIRS).select("item", F.array("partner"))
+    assert_same_rows(cooccurrence.top_partners(packed(members), 3, excluded=excluded), expected)
 
 
 def test_the_best_pair_need_not_be_among_the_most_frequent_items(spark, huge):
     loners = [(f"{item}-{n}", item) for item in "abcdefgh" for n in range(9)]
     rows = loners + [("all", item) for item in "abcdefgh"]
     rows += [(f"both-{n}", item) for n in range(2) for item in "xy"]
-    best = cooccurrence.top_pairs(frame(spark, rows, "group STRING, item STRING"), 2)
+    best = cooccurrence.top_pairs(frame(spark, rows, MEMBERS), 2)
     assert_same_rows(best, [("x", "y", 2), ("a", "b", 1)])
 
 
@@ -94,10 +117,10 @@ def test_top_pairs_of_giant_groups(giants):
 def test_histogram_of_giant_groups(giants):
     twice = math.comb(GIANT // 2, 2)
     expected = [(1, math.comb(GIANT, 2) - twice), (2, twice)]
-    assert_same_rows(cooccurrence.shared_count_histogram(giants), expected)
+    assert_same_rows(cooccurrence.shared_count_histogram(packed(giants)), expected)
 
 
-def test_leading_peers_in_giant_groups(giants):
-    chosen = best_of(cooccurrence.leading_peers(giants, 1), 1).groupBy("partner", "shared").count()
+def test_top_partners_in_giant_groups(giants):
+    chosen = cooccurrence.top_partners(packed(giants), 1).groupBy("partner", "shared").count()
     expected = [("000000", 1, GIANT // 2), ("000000", 2, GIANT // 2 - 1), ("000002", 2, 1)]
     assert_same_rows(chosen, expected)

@@ -26,8 +26,8 @@ def test_decimal_numbers_are_parsed(spark):
 
 
 def test_anything_else_is_no_number(spark):
-    texts = ["", ".", "five", "4,5", "NaN", "-Infinity", "1e999", "4d", "0x1p2", "4\t", "4\x85", None]
-    check(spark, numbers.parse_number, dict.fromkeys(texts))
+    texts = ["", ".", "five", "4,5", "NaN", "-Infinity", "1e999", "4d", "0x1p2", "4\t", "4\x85"]
+    check(spark, numbers.parse_number, dict.fromkeys([*texts, None]))
 
 
 @settings(max_examples=10, deadline=None, database=None)

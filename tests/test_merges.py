@@ -18,10 +18,10 @@ def event(number, kind, *payload, at):
 
 
 def test_merging_an_export_again_changes_no_details(spark, tmp_path, store):
-    stored = [("kept", "a", None), ("same", "b", None), ("moved", "c", "List(x)"), (None, "d", None)]
+    stored = [("kept", "a", None), ("same", "b", None), ("moved", "c", "List()"), (None, "d", None)]
     table = parquet_file(tmp_path / "stored.parquet", "businesses", stored)
-    export = text_file(tmp_path / "export.txt", ["same::b::", "moved::a", "new::e::List()"])
-    merged = [("kept", "a", None), ("same", "b", None), ("moved", "a", None), ("new", "e", "List()")]
+    export = text_file(tmp_path / "export.txt", ["same::b::", "moved::a", "new::e::f"])
+    merged = [("kept", "a", None), ("same", "b", None), ("moved", "a", None), ("new", "e", "f")]
     for results in (["kept", "unchanged", "updated", "inserted"], ["kept", *["unchanged"] * 3]):
         merges.store_businesses(spark, table, store)
         report = merges.merge_business_export(spark, export, store)
@@ -43,7 +43,10 @@ def test_a_half_appended_delivery_is_completed_once(spark, tmp_path, store):
 def test_a_late_edit_does_not_bring_a_deleted_review_back(spark, tmp_path, store):
     stored = [("r1", "u", "b", 1.0), ("r2", "u", "b", 2.0)]
     merges.store_reviews(spark, parquet_file(tmp_path / "stored", "reviews", stored), store)
-    early = [event(1, "delete", "r1", "u", "b", None, at=5), event(2, "edit", "r2", "u", "b", 3, at=5)]
+    early = [
+        event(1, "delete", "r1", "u", "b", None, at=5),
+        event(2, "edit", "r2", "u", "b", 3, at=5),
+    ]
     late = [event(3, "edit", "r1", "u", "b", 4, at=4), event(4, "edit", "r2", "u", "c", 5, at=5)]
     merges.apply_review_events(spark, parquet_file(tmp_path / "0", "review_events", early), store)
     for name, events in (("1", late), ("2", early), ("3", late)):
@@ -53,7 +56,8 @@ def test_a_late_edit_does_not_bring_a_deleted_review_back(spark, tmp_path, store
 
 
 def test_friend_events_give_the_same_lists_when_applied_again(spark, tmp_path, store):
-    table = parquet_file(tmp_path / "stored", "friend_lists", [("1", ["2"]), ("2", ["1"]), ("3", None)])
+    stored = [("1", ["2"]), ("2", ["1"]), ("3", None)]
+    table = parquet_file(tmp_path / "stored", "friend_lists", stored)
     events = [
         event(1, "remove", "1", "2", at=2),
         event(2, "add", "1", "2", at=1),
@@ -69,7 +73,8 @@ def test_friend_events_give_the_same_lists_when_applied_again(spark, tmp_path, s
 
 def test_pair_counts_survive_a_stop_between_their_two_commits(spark, tmp_path, store, monkeypatch):
     stored = [("1", ["a", "b", "c"]), ("2", ["a", "b"])]
-    merges.store_pair_counts(spark, parquet_file(tmp_path / "stored", "friend_lists", stored), store)
+    table = parquet_file(tmp_path / "stored", "friend_lists", stored)
+    merges.store_pair_counts(spark, table, store)
     events = [event(1, "remove", "1", "b", at=1), event(2, "add", "1", "d", at=1)]
     delivery = parquet_file(tmp_path / "events", "friend_events", events)
     commit = VersionedTable.upsert

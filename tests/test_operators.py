@@ -67,8 +67,8 @@ def test_only_a_dimension_within_the_limit_is_broadcast(spark):
 @pytest.mark.parametrize("inline_needles", [0, 100])
 def test_substrings_match_literally_however_many_there_are(spark, monkeypatch, inline_needles):
     monkeypatch.setattr(substrings, "MAX_INLINE_NEEDLES", inline_needles)
-    texts = ["", "a.c", "abc abc", "ABC", "line\nbreak \U0001d4b6 and more", "long prefix one", None]
-    needles = ["", ".", "abc", "abc", "%", "e\nb", "\U0001d4b6 and mo", "long prefix two", None]
+    texts = ["", "a.c", "abc abc", "ABC", "line\nbreak \U0001d4b6 and more", "long prefix 1", None]
+    needles = ["", ".", "abc", "abc", "%", "e\nb", "\U0001d4b6 and mo", "long prefix 2", None]
     found = substrings.join_containing(
         frame(spark, [(text,) for text in texts], "text STRING"),
         "text",
@@ -102,5 +102,5 @@ def test_a_sort_spreads_a_run_of_equal_keys(spark, uncoalesced):
 
 def test_the_greatest_row_is_taken_whole_with_nulls_lowest(spark):
     rows = [("k", "a", "z"), ("k", "b", None), ("k", None, "zz"), ("j", None, "x"), ("j", "", None)]
-    collapsed = relational.one_row_per_key(frame(spark, rows, "k STRING, x STRING, y STRING"), ["k"])
-    assert_same_rows(collapsed, [("k", "b", None), ("j", "", None)])
+    table = frame(spark, rows, "key STRING, x STRING, y STRING")
+    assert_same_rows(relational.one_row_per_key(table, ["key"]), [("k", "b", None), ("j", "", None)])

@@ -62,6 +62,15 @@ def test_a_strict_load_names_the_bad_lines_and_keeps_the_old_table(spark, tmp_pa
     assert_same_rows(spark.read.parquet(table), expected)
 
 
+def test_a_check_names_the_file_and_fault_of_each_bad_line(spark, tmp_path):
+    good = text_file(tmp_path / "in" / "good.txt", [GOOD_REVIEW])
+    bad = text_file(tmp_path / "in" / "bad.txt", [GOOD_REVIEW, "r2::u1"])
+    loads.check_text(spark, "review_lines", good, str(tmp_path / "faults"))
+    with pytest.raises(loads.MalformedInput):
+        loads.check_text(spark, "review_lines", str(tmp_path / "in"), str(tmp_path / "faults"))
+    assert lines_of(tmp_path / "faults") == [f"file:{bad}\ttoo_few_fields\tr2::u1"]
+
+
 def test_the_quarantine_may_not_lie_in_the_table(spark, tmp_path):
     source = text_file(tmp_path / "in.txt", [GOOD_REVIEW])
     with pytest.raises(OutputOverlapsInput):
