@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from typing import get_args
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +21,15 @@ from kithstars.sources.text import OnError
 from kithstars.streaming import friends, ratings
 from kithstars.streaming.batches import StreamOptions, run_to_end
 
+# Errors about a job's input, for which the message says more than a stack trace.
+REFUSALS = (
+    OutputOverlapsInput,
+    loads.MalformedInput,
+    FileNotFoundError,
+    AnalysisException,
+    SparkRuntimeException,
+)
+
 # The kinds of versioned table that merges and streams keep.
 STORES = {
     "businesses": merges.business_store,
@@ -156,7 +166,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parsed = build_parser().parse_args(argv)
     try:
         run(start_session(f"kithstars {parsed.job.__name__}"), parsed)
-    except (OutputOverlapsInput, loads.MalformedInput, FileNotFoundError) as refusal:
+    except REFUSALS as refusal:
         print(f"kithstars: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -2,7 +2,7 @@
 
 *Entries* are lists in row form: distinct ``(user_id, friend_id)`` rows, with a ``position`` if the
 order matters. They can hold a list of any length, but cost a shuffled row for every id compared.
-Arrays are many times cheaper, but must fit in a task. So short lists are packed into arrays, and
+Arrays are much cheaper, but must fit in a task. So short lists are packed into arrays, and
 only the long ones stay entries.
 """
 

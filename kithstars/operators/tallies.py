@@ -1,10 +1,10 @@
 """Counting an ordinary item's partners inside one row.
 
 An item meets a partner in every group that holds both. Shuffling a row for each meeting is what
-makes such counts expensive. Most items have few meetings, though, and for them it is several times
-cheaper to gather the member arrays of their groups, sort them and measure the runs. The meetings of
-every item are totalled first, so what is gathered has a known bound. The other, *crowded* items are
-handed back, to be counted row by row.
+makes such counts expensive. Most items have few meetings, though, and for them it is cheaper to
+gather the member arrays of their groups, sort them and measure the runs. The meetings of every item
+are totalled first, so what is gathered has a known bound. The other, *crowded* items are handed
+back, to be counted row by row.
 """
 
 from dataclasses import dataclass

@@ -8,7 +8,6 @@ from kithstars.operators.cooccurrence import as_members, first_partners_by_count
 from kithstars.operators.joins import lookup
 from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.ranking import number_rows, top_k_with_place, top_per_group
-from kithstars.operators.sizing import with_true_size
 from kithstars.sources.scratch import materialize
 
 

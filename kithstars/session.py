@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash rather than sort a join side whose partitions have all been measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows of lists cost much more to process than their bytes suggest, so keep small tasks apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Iterative jobs repeat the same stages, and so can reuse the code compiled for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

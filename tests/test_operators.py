@@ -103,4 +103,5 @@ def test_a_sort_spreads_a_run_of_equal_keys(spark, uncoalesced):
 def test_the_greatest_row_is_taken_whole_with_nulls_lowest(spark):
     rows = [("k", "a", "z"), ("k", "b", None), ("k", None, "zz"), ("j", None, "x"), ("j", "", None)]
     table = frame(spark, rows, "key STRING, x STRING, y STRING")
-    assert_same_rows(relational.one_row_per_key(table, ["key"]), [("k", "b", None), ("j", "", None)])
+    expected = [("k", "b", None), ("j", "", None)]
+    assert_same_rows(relational.one_row_per_key(table, ["key"]), expected)

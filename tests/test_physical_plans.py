@@ -49,5 +49,10 @@ def test_a_line_is_split_and_its_number_parsed_once(plan_of):
 @pytest.mark.parametrize(
     "name", ["top_rated_per_area", "top_rated_per_category", "friend_suggestions"]
 )
-def test_rankings_within_groups_are_cut_before_the_shuffle(plan_of, name):
+def test_rankings_within_hot_groups_are_cut_before_the_shuffle(huge, plan_of, name):
     assert "row_number(), 10, Partial" in plan_of(name)
+
+
+def test_ordinary_users_get_their_suggestions_from_one_shuffle(plan_of):
+    plan = plan_of("friend_suggestions")
+    assert shuffles(plan) == 1 and "Window" not in plan and "Join" not in plan
