@@ -44,9 +44,14 @@ def list_entries(friend_lists: DataFrame) -> DataFrame:
     return owned.select("user_id", F.explode_outer("friends").alias("friend_id"))
 
 
+def all_links(friend_lists: DataFrame) -> DataFrame:
+    """The non-null ``list_entries``, repeats included. Listing oneself is a link too."""
+    return list_entries(friend_lists).where("friend_id IS NOT NULL")
+
+
 def distinct_links(friend_lists: DataFrame) -> DataFrame:
-    """The distinct non-null ``(user_id, friend_id)`` entries. Listing oneself is a link too."""
-    return list_entries(friend_lists).where("friend_id IS NOT NULL").distinct()
+    """``all_links`` without repeats."""
+    return all_links(friend_lists).distinct()
 
 
 def positioned_entries(records: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """How many friends do two users share?
 
 Functions that take a ``FriendGraph`` count confirmed friends. The others count the lists that hold
-both ids of a pair, and do not mirror one-way links. ``links`` means distinct
-``(user_id, friend_id)`` rows; they are read several times, so pass a stored table.
+both ids of a pair, and do not mirror one-way links. ``links`` means non-null
+``(user_id, friend_id)`` rows that are cheap to read several times. They must be distinct, except
+for the ``top_*`` functions.
 """
 
 from pyspark.sql import DataFrame
@@ -80,6 +81,7 @@ def top_pair_witnesses(links: DataFrame, k: int = 10) -> DataFrame:
     )
     return (
         lookup(contacts, ends, "end", max_rows=2 * k)
+        .distinct()
         .groupBy(*PAIR, "via_user", "mutual_count")
         .agg(
             F.expr("count_if(incoming) = 2 AS is_witness"),

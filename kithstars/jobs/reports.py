@@ -55,7 +55,7 @@ def top_mutual_pairs(spark: SparkSession, adjacency: str, output: str, *, k: int
     """
     target = Output(spark, output, [adjacency])
     friend_lists = lists.as_friend_lists(text.read_adjacency(spark, adjacency))
-    best = mutual_counts.top_candidate_pairs(materialize(lists.distinct_links(friend_lists)), k)
+    best = mutual_counts.top_candidate_pairs(lists.all_links(friend_lists), k)
     result = top_k(mutual_counts.with_pair_score(best), "pair_score", PAIR, k)
     target.write_tsv(result, _pair_key(), "pair_score")
     return result

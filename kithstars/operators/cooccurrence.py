@@ -64,6 +64,8 @@ def top_pairs(members: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
 
     The pairs among the most frequent items are counted first. The ``k``-th best count is a bar
     that no pair with a rarer item can reach, so only items at least that frequent are paired.
+    ``members`` may repeat here: repeats only overstate a frequency, and are removed after pruning.
+
     A ``tolerance`` raises the bar by that share: the counts stay exact, but a pair may be missed
     that beats the last one returned by no more than that.
     """
@@ -71,7 +73,8 @@ def top_pairs(members: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
     frequent = ScratchTable(
         top_k(frequencies, "count", ["item"], SEED_ITEMS), n=F.count("*"), rarest=F.min("count")
     )
-    seeds = with_true_size(lookup(members, frequent.rows, "item", "left_semi", max_rows=SEED_ITEMS))
+    of_frequent = lookup(members, frequent.rows, "item", "left_semi", max_rows=SEED_ITEMS)
+    seeds = materialize(of_frequent.distinct())
     meetings = tiled_join(seeds, as_partners(seeds), "group", large=[]).where("item < partner")
     counts = meetings.groupBy("item", "partner").agg(F.count("*").alias("shared"))
     best = ScratchTable(
@@ -83,7 +86,7 @@ def top_pairs(members: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
     if frequent.metrics["n"] < SEED_ITEMS or frequent.metrics["rarest"] < bar:
         return best.rows
     contenders = frequencies.where(F.col("count") >= bar)
-    split = split_hubs(materialize(semi_join(members, contenders, "item")))
+    split = split_hubs(materialize(semi_join(members, contenders, "item").distinct()))
     hub_pairs = None
     if split.has_hubs:
         # A later member of a class loses every tie to k others with the same partner.

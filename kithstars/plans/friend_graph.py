@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithstars.graph import distance, lists, mutual_counts, quality, similarity, triangles
 from kithstars.plans import common_sql as sql
-from kithstars.plans.inputs import friend_graph, stored_links
+from kithstars.plans.inputs import friend_graph
 from kithstars.sources.tables import load
 from kithstars.sources.text import adjacency_records
 
@@ -95,13 +95,14 @@ PAIR_COUNTS_SQL = f"WITH {sql.LINKS} SELECT * FROM {sql.candidate_pair_counts('l
 
 def approx_top_mutual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten pairs, with exact counts, that no other pair beats by more than a fifth."""
-    best = mutual_counts.top_pairs(stored_links(spark, data_dir), tolerance=0.2)
+    links = lists.all_links(load(spark, data_dir, "friend_lists"))
+    best = mutual_counts.top_pairs(links, tolerance=0.2)
     return best.withColumnRenamed("mutual_count", "mutual_estimate")
 
 
 def top_pair_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user behind the counts of the ten pairs that share the most lists."""
-    return mutual_counts.top_pair_witnesses(stored_links(spark, data_dir))
+    return mutual_counts.top_pair_witnesses(lists.all_links(load(spark, data_dir, "friend_lists")))
 
 
 TOP_PAIR_WITNESSES_SQL = f"""WITH {sql.LINKS}

@@ -11,19 +11,19 @@ from kithstars.operators.ranking import number_rows, top_k_with_place, top_per_g
 from kithstars.sources.scratch import materialize
 
 
-def audience_members(reviews: DataFrame) -> DataFrame:
-    """Who reviewed what, stored as distinct rows of a user ``group`` and a business ``item``."""
+def visits(reviews: DataFrame) -> DataFrame:
+    """Who reviewed what, as rows of a user ``group`` and a business ``item``, repeats included."""
     known = reviews.where("user_id IS NOT NULL AND business_id IS NOT NULL")
-    return materialize(as_members(known, group="user_id", item="business_id").distinct())
+    return as_members(known, group="user_id", item="business_id")
 
 
 def number_businesses(reviews: DataFrame, order: Column) -> tuple[DataFrame, DataFrame]:
     """Number the businesses by an ``order`` on their audience ``size``, and then by id.
 
-    Returns ``(business_id, size, item)`` rows, and the ``audience_members`` with those numbers as
+    Returns ``(business_id, size, item)`` rows, and the distinct ``visits`` with those numbers as
     items. Numbers are cheaper to count than ids, and a tie between them follows ``order``.
     """
-    members = audience_members(reviews).toDF("group", "business_id")
+    members = materialize(visits(reviews).distinct()).toDF("group", "business_id")
     sizes = members.groupBy("business_id").agg(F.count("*").alias("size"))
     numbers = number_rows(sizes, [order, "business_id"]).withColumnRenamed("place", "item")
     numbered = lookup(members, numbers.drop("size"), "business_id")
@@ -32,7 +32,7 @@ def number_businesses(reviews: DataFrame, order: Column) -> tuple[DataFrame, Dat
 
 def top_co_reviewed(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pairs of businesses that share the most users, with their greatest addresses."""
-    best = top_pairs(audience_members(reviews), k)
+    best = top_pairs(visits(reviews), k)
     wanted = best.select(F.explode(F.array("item", "partner")).alias("business_id"))
     addresses = (
         lookup(businesses, wanted, "business_id", "left_semi", max_rows=2 * k)

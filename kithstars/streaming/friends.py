@@ -22,10 +22,14 @@ from kithstars.streaming.batches import (
     arriving_lines,
     arriving_rows,
     for_each_batch,
+    read_appended,
 )
 
 USERS = "user_a STRING, user_b STRING"
 
+# The rows that stream_top_pairs keeps as its state.
+SEEN = "user_id STRING, friend_id STRING"
+
 # The rows that stream_requests appends.
 ANSWER = f"request_id BIGINT, {USERS}, mutual_friends STRING, mutual_count BIGINT"
 
@@ -51,12 +55,13 @@ def stream_top_pairs(
     the old one and the best pairs among those ids.
     """
     protect_inputs(spark, output, [inbox])
-    seen = VersionedTable(spark, f"{output}/links", "user_id STRING, friend_id STRING", LINK)
-    ranking = top_pairs_table(spark, output)
+    seen, ranking = f"{output}/links", top_pairs_table(spark, output)
 
     def publish(records: DataFrame, number: int) -> None:
-        seen.upsert(distinct_links(as_friend_lists(records)), number)
-        links = seen.read()
+        delivered = distinct_links(as_friend_lists(records))
+        earlier = semi_join(read_appended(spark, seen, SEEN, before=number), records, "user_id")
+        append_batch(delivered.join(earlier, LINK, "left_anti"), seen, number)
+        links = read_appended(spark, seen, SEEN)
         affected = semi_join(links, semi_join(links, records, "user_id"), "friend_id")
         risen = mutual_counts.top_pairs(materialize(affected), k)
         contenders = union_all(risen, ranking.read(as_of=number - 1)).groupBy(*PAIR)

@@ -109,6 +109,13 @@ def test_the_best_pair_need_not_be_among_the_most_frequent_items(spark, huge):
     assert_same_rows(best, [("x", "y", 2), ("a", "b", 1)])
 
 
+def test_repeated_rows_do_not_lift_a_pair(spark, huge):
+    rows = [("copied", item) for item in "abcdefgh"] * 20
+    rows += [(f"both-{n}", item) for n in range(2) for item in "xy"]
+    best = cooccurrence.top_pairs(frame(spark, rows, MEMBERS), 2)
+    assert_same_rows(best, [("x", "y", 2), ("a", "b", 1)])
+
+
 def test_top_pairs_of_giant_groups(giants):
     expected = [("000000", "000002", 2), ("000000", "000004", 2)]
     assert_same_rows(cooccurrence.top_pairs(giants, 2), expected)
