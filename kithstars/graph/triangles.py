@@ -11,7 +11,7 @@ from kithstars.functions.numbers import hash_bucket, pairs_among, ratio_or_zero
 from kithstars.graph.friendships import FriendGraph
 from kithstars.operators.components import connected_components
 from kithstars.operators.cooccurrence import pairs_within
-from kithstars.operators.joins import hot_keys, lookup
+from kithstars.operators.joins import hot_combinations, hot_keys, lookup
 from kithstars.operators.relational import union_all
 from kithstars.operators.sizing import is_small
 from kithstars.sources.scratch import ScratchTable, materialize
@@ -32,7 +32,9 @@ def find_triangles(graph: FriendGraph) -> DataFrame:
         "IF(size_a <= size_b, user_b, user_a) AS item",
     )
     wedges = pairs_within(materialize(upward))
-    closed = wedges.join(graph.friendships.toDF("item", "partner"), ["item", "partner"], "semi")
+    ends = ["item", "partner"]
+    between_hubs = hot_combinations(graph.friendships, dict.fromkeys(PAIR, graph.hot))
+    closed = lookup(wedges, graph.friendships.toDF(*ends), ends, "left_semi", hot=between_hubs)
     return closed.selectExpr(
         "least(group, item) AS first",
         "greatest(item, least(group, partner)) AS second",

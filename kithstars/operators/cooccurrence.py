@@ -85,14 +85,12 @@ def top_pairs(members: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
     bar = math.ceil(best.metrics["last"] * (1 + tolerance)) if has_bar else 1
     if frequent.metrics["n"] < SEED_ITEMS or frequent.metrics["rarest"] < bar:
         return best.rows
-    contenders = frequencies.where(F.col("count") >= bar)
-    split = split_hubs(materialize(semi_join(members, contenders, "item").distinct()))
-    hub_pairs = None
-    if split.has_hubs:
-        # A later member of a class loses every tie to k others with the same partner.
-        leaders = materialize(top_per_group(split.items, ["item_hubs"], ["item"], k + 1))
-        hub_pairs = meet_in_hubs(leaders.drop("place"), as_partners(leaders.drop("place")))
-    counts = _count_shared(split, hub_pairs).where("item < partner")
+    contenders = semi_join(members, frequencies.where(F.col("count") >= bar), "item")
+    lists = PackedLists.of_rows(materialize(contenders.distinct()), "group", "item")
+    tallies = tally(lists, only_greater=True)
+    counts = tallies.all_counts()
+    if tallies.crowded is not None:
+        counts = counts.union(_crowded_leading_pairs(tallies.crowded, k))
     return materialize(top_k(counts, "shared", ["item", "partner"], k))
 
 
@@ -124,7 +122,7 @@ def top_partners(
     tallies = tally(lists, members, excluded)
     if tallies.crowded is None:
         return tallies.best(k)
-    counts = _contenders(tallies.crowded, k, same_kind=members is None)
+    counts = _crowded_leading_partners(tallies.crowded, k, same_kind=members is None)
     return tallies.best(k).union(top_per_group(counts, ["item"], [F.desc("shared"), "partner"], k))
 
 
@@ -137,11 +135,22 @@ def first_partners_by_count(lists: PackedLists, k: int) -> DataFrame:
     tallies = tally(lists)
     if tallies.crowded is None:
         return tallies.first_of_each_count(k)
-    counts = _contenders(tallies.crowded, k, same_kind=True)
+    counts = _crowded_leading_partners(tallies.crowded, k, same_kind=True)
     first = top_per_group(counts, ["item", "shared"], ["partner"], k)
     return tallies.first_of_each_count(k).union(first.drop("place"))
 
 
+def _crowded_leading_pairs(crowded: Crowded, k: int) -> DataFrame:
+    """Exact counts for pairs with a crowded smaller item, less those ``k`` others must beat."""
+    split, hub_pairs = split_hubs(crowded.members, crowded.partners), None
+    if split.has_hubs:
+        # A later member of a class loses every tie to k others with the same partner.
+        first = top_per_group(split.items, ["item_hubs"], ["item"], k + 1)
+        leaders = materialize(first.drop("place"))
+        hub_pairs = meet_in_hubs(leaders, as_partners(leaders))
+    return _count_shared(split, hub_pairs).where("item < partner")
+
+
 def _crowded_histogram(crowded: Crowded) -> DataFrame:
     """``(shared, n)`` rows that add up to the histogram of pairs with a crowded smaller item."""
     split = split_hubs(crowded.members, crowded.partners)
@@ -165,12 +174,10 @@ def _crowded_histogram(crowded: Crowded) -> DataFrame:
     )
 
 
-def _contenders(crowded: Crowded, k: int, same_kind: bool) -> DataFrame:
+def _crowded_leading_partners(crowded: Crowded, k: int, same_kind: bool) -> DataFrame:
     """Exact counts for crowded items, leaving out only partners that ``k`` others must beat."""
-    split = split_hubs(crowded.members, crowded.partners)
-    if not split.has_hubs:
-        hub_pairs = None
-    else:
+    split, hub_pairs = split_hubs(crowded.members, crowded.partners), None
+    if split.has_hubs:
         # Where partners are items too, an item may take a place on its own shortlist.
         hub_pairs = _hub_shortlists(split, k + 1 if same_kind else k, crowded.marked)
     counts = _count_shared(split, hub_pairs, crowded.marked)

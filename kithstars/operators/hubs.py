@@ -46,15 +46,12 @@ class HubSplit:
         return self.items is not None
 
 
-def split_hubs(left: DataFrame, right: DataFrame | None = None) -> HubSplit:
-    """Set the hubs aside and join the other groups. Without ``right``, items meet each other."""
-    large = large_keys(left, as_partners(left) if right is None else right, "group")
+def split_hubs(left: DataFrame, right: DataFrame) -> HubSplit:
+    """Set the hubs aside, and join the items on the ``left`` to partners in the other groups."""
+    large = large_keys(left, right, "group")
     hubs = [g.value for g in large if g.left_rows * g.right_rows > HUB_MEETINGS][:MAX_HUBS]
     ordinary_left, items = _mask(left, "item", hubs)
-    if right is None:
-        ordinary_right, partners = as_partners(ordinary_left), as_partners(items) if hubs else None
-    else:
-        ordinary_right, partners = _mask(right, "partner", hubs)
+    ordinary_right, partners = _mask(right, "partner", hubs)
     tiled = [g for g in large if g.value not in hubs]
     meetings = tiled_join(ordinary_left, ordinary_right, "group", tiled)
     return HubSplit(meetings.drop("group"), items, partners)

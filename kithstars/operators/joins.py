@@ -6,7 +6,7 @@ on neither. Both return exactly what a plain join returns.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any, Literal, NamedTuple
 
 import pyarrow as pa
@@ -44,6 +44,18 @@ def hot_keys(table: DataFrame, *key: str) -> list[int]:
     return [row[0] for row in frequent.orderBy(F.desc("count")).limit(MAX_SPLIT_KEYS).collect()]
 
 
+def hot_combinations(dimension: DataFrame, hot: Mapping[str, Sequence[int]]) -> list[int]:
+    """``hot_keys`` for a key of several columns, from the ``hot_keys`` of each of its columns.
+
+    A combination can only be hot if all its parts are, so this needs no pass over the facts.
+    """
+    if not all(hot.values()):
+        return []
+    for column, hashes in hot.items():
+        dimension = dimension.where(F.xxhash64(column).isin(*hashes))
+    return [row[0] for row in dimension.select(F.xxhash64(*hot)).limit(MAX_SPLIT_KEYS).collect()]
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

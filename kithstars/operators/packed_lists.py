@@ -9,7 +9,7 @@ only the long ones stay entries.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,15 +124,17 @@ class PackedLists:
         )
         entries = materialize(long_entries.union(short_entries.select(*long_entries.columns)))
         sizes = entries.groupBy("user_id").agg(F.count("*").alias("size"))
-        return LongPairs(materialize(with_both_users(pairs, sizes, hot).fillna(0, SIZES)), entries)
+        sized = materialize(with_both_users(pairs, sizes, hot).fillna(0, SIZES))
+        return LongPairs(sized, entries, hot)
 
 
 @dataclass(frozen=True)
 class LongPairs:
-    """Pairs with at least one long list, with ``size_a`` and ``size_b``, and their entries."""
+    """The pairs with at least one long list, as the arguments of ``intersect_entries``."""
 
     pairs: DataFrame
     entries: DataFrame
+    hot: Sequence[int]
 
 
 @dataclass(frozen=True)
@@ -158,7 +160,7 @@ class ListPairs:
         pairs, links = self.long.pairs, self.long.entries.select("user_id", "friend_id")
         for direction in (PAIR, PAIR[::-1]):
             pairs = pairs.join(links.toDF(*direction), PAIR, "left_semi")
-        return ListPairs(self.packed.where(each_lists), LongPairs(pairs, self.long.entries))
+        return ListPairs(self.packed.where(each_lists), replace(self.long, pairs=pairs))
 
     def common_lists(self) -> DataFrame:
         """Every pair with ``mutual_friends``, in the order of the longer list or ``user_a``'s."""
@@ -188,7 +190,7 @@ class ListPairs:
         result = self.packed.select(*columns, *sizes, from_arrays.alias(name))
         if self.long is None:
             return result
-        shared = intersect_entries(self.long.pairs, self.long.entries, "friend_id")
+        shared = intersect_entries(self.long.pairs, self.long.entries, "friend_id", self.long.hot)
         rows = union_all(self.long.pairs, shared)
         if aggregate is not None:
             rows = rows.groupBy(*columns, *SIZES).agg(aggregate.alias(name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR
-from kithstars.operators.joins import hot_keys, lookup, tiled_join
+from kithstars.operators.joins import hot_combinations, hot_keys, lookup, tiled_join
 
 SIZES = ["size_a", "size_b"]
 
@@ -28,7 +28,9 @@ def with_both_users(pairs: DataFrame, per_user: DataFrame, hot: Sequence[int]) -
     return joined.select(*pairs.columns, *added)
 
 
-def intersect_entries(sized_pairs: DataFrame, entries: DataFrame, item: str) -> DataFrame:
+def intersect_entries(
+    sized_pairs: DataFrame, entries: DataFrame, item: str, hot: Sequence[int]
+) -> DataFrame:
     """One row for each pair and each item in both of its lists, however long these are.
 
     The shorter list is walked and its items are looked up in the longer one, so a huge list costs
@@ -39,6 +41,7 @@ def intersect_entries(sized_pairs: DataFrame, entries: DataFrame, item: str) ->
         entries: the lists as distinct ``(user_id, item)`` rows. Further columns come back twice,
             as ``<name>_in_shorter`` and ``<name>_in_longer``.
         item: the name of the item column.
+        hot: the ``hot_users`` of the pairs.
     """
     details = entries.drop("user_id", item).columns
 
@@ -51,5 +54,8 @@ def intersect_entries(sized_pairs: DataFrame, entries: DataFrame, item: str) ->
     )
     walked = tiled_join(walks, side("shorter"), "shorter")
     probes = walked.withColumn("longer", F.expr("IF(shorter = user_a, user_b, user_a)"))
-    # Both sides come straight from a shuffle, so adaptive execution can split a hot probe.
-    return probes.join(side("longer"), ["longer", item]).drop("shorter", "longer")
+    # Nearly every pair with a hub may look for the same popular item in the hub's list.
+    popular = hot_keys(entries, item) if hot else []
+    hot_probes = hot_combinations(entries, {"user_id": hot, item: popular})
+    found = lookup(probes, side("longer"), ["longer", item], hot=hot_probes)
+    return found.drop("shorter", "longer")

@@ -37,7 +37,7 @@ def shared_opinions(graph: FriendGraph, opinions: DataFrame) -> DataFrame:
     """``intersect_entries`` over the businesses of which both of two friends have an opinion."""
     sizes = opinions.groupBy("user_id").agg(F.count("*").alias("size"))
     sized = with_both_users(graph.friendships, with_true_size(sizes), graph.hot)
-    return intersect_entries(sized, opinions, "business_id")
+    return intersect_entries(sized, opinions, "business_id", graph.hot)
 
 
 def rating_agreement(graph: FriendGraph, opinions: DataFrame) -> DataFrame:

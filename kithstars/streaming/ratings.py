@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kithstars.jobs.merges import review_store
-from kithstars.operators.joins import lookup
+from kithstars.operators.joins import lookup, semi_join
 from kithstars.ratings import events
 from kithstars.ratings.areas import DEFAULT_AREA, businesses_in
 from kithstars.ratings.businesses import with_details
@@ -113,7 +113,7 @@ def stream_current_ratings(
         affected = updates.selectExpr("explode(array(business_id, previous_business_id))")
         touched = affected.toDF("business_id").dropna().distinct()
         live = ratings_of(events.current_reviews(state.read()))
-        averages = average_ratings(lookup(live, touched, "business_id", "left_semi"))
+        averages = average_ratings(semi_join(live, touched, "business_id"))
         revised = touched.join(averages, "business_id", "left")
         means.upsert(revised.withColumn("deleted", F.isnull("n_reviews")), number)
 

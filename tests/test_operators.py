@@ -41,6 +41,14 @@ def test_a_salted_lookup_equals_a_plain_join(spark, huge, how):
     assert_same_rows(salted, rows_of(facts.join(dimension, "key", how)))
 
 
+def test_hot_combinations_name_the_keys_that_a_pass_over_the_facts_would(spark, huge):
+    rows = [("hub", "star")] * 20 + [("hub", "rare"), ("loner", "star")]
+    facts = frame(spark, rows, "user STRING, item STRING")
+    parts = {column: joins.hot_keys(facts, column) for column in facts.columns}
+    [combination] = joins.hot_combinations(facts.distinct(), parts)
+    assert joins.hot_keys(facts, "user", "item") == [combination]
+
+
 def test_a_tiled_join_equals_a_plain_join(spark, huge):
     left, right = skewed_sides(spark)
     assert_same_rows(joins.tiled_join(left, right, "key"), rows_of(left.join(right, "key")))
