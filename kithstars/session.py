@@ -1,6 +1,7 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session that the command line runs in, and settings that hold for one step."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +29,19 @@ def start_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the jobs started in the block, then restore the session's own."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -10,11 +10,12 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from pathlib import Path
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -22,7 +23,10 @@ from kithstars.sources.paths import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+
 _open_scope: ContextVar[ScratchFolder | None] = ContextVar("open_scope", default=None)
+_made_in_call: ContextVar[list[ScratchFolder]] = ContextVar("made_in_call")
 
 
 class ScratchFolder:
@@ -34,7 +38,10 @@ class ScratchFolder:
     def __init__(self, spark: SparkSession, label: str):
         scope = _open_scope.get()
         self._spark = spark
-        self.path = f"{scope.path if scope else shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{scope.path if scope else shared_folder(spark)}/{self.name}"
+        self.discarded = False
+        _made_in_call.get([]).append(self)
 
     def __enter__(self) -> str:
         return self.path
@@ -46,6 +53,7 @@ class ScratchFolder:
         """Remove the folder and what was written to it."""
         file_system, location = locate(self._spark, self.path)
         file_system.delete(location, True)
+        self.discarded = True
 
 
 class ScratchTable:
@@ -60,13 +68,13 @@ class ScratchTable:
         if metrics:
             rows = rows.observe(observation, *[c.alias(name) for name, c in metrics.items()])
         self.path = self._folder.path
-        _write(rows, self.path)
+        self._store(rows)
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self.path)
         self.metrics = observation.get if metrics else {}
 
     def replace(self, rows: DataFrame, **metrics: Column) -> ScratchTable:
         """Write the next state of an iteration, then remove this one."""
-        successor = ScratchTable(rows, **metrics)
+        successor = type(self)(rows, **metrics)
         self.discard()
         return successor
 
@@ -74,12 +82,42 @@ class ScratchTable:
         """Remove the table. DataFrames that read it stop working."""
         self._folder.discard()
 
+    def _store(self, rows: DataFrame) -> None:
+        _write(rows, self.path)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for the steps that follow to read as often as they need."""
     return ScratchTable(rows).rows
 
 
+def tidy(analysis: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make an analysis remove the scratch folders it made, except those that its result reads.
+
+    If it fails, all of them go. What stays is handed on to the calling analysis, if there is one.
+    """
+
+    @wraps(analysis)
+    def tidied(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        made: list[ScratchFolder] = []
+        in_use: set[str] = set()
+        token = _made_in_call.set(made)
+        try:
+            result = analysis(*arguments, **options)
+            if made:
+                in_use = {part for file in result.inputFiles() for part in file.split("/")}
+            return result
+        finally:
+            _made_in_call.reset(token)
+            for folder in made:
+                if folder.name in in_use:
+                    _made_in_call.get([]).append(folder)
+                elif not folder.discarded:
+                    folder.discard()
+
+    return tidied
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
     return ScratchFolder(spark, label).path
