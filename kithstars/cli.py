@@ -34,6 +34,7 @@ REFUSALS = (
 STORES = {
     "businesses": merges.business_store,
     "reviews": merges.review_store,
+    "review-history": merges.history_store,
     "links": merges.link_store,
     "pair-counts": merges.pair_count_store,
     "top-rated": ratings.top_rated_table,
@@ -51,9 +52,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
 
 def export_store(spark: SparkSession, kind: str, store: str, output: str) -> None:
     """Write the current rows of a table that a merge or a stream keeps as plain Parquet."""
-    table = STORES[kind](spark, store)
-    if table.version < 0:
-        raise FileNotFoundError(f"{store} holds no committed table of {kind}")
+    table = STORES[kind](spark, store).existing()
     Output(spark, output, [store]).write_table(table.read())
 
 
@@ -77,6 +76,8 @@ COMMANDS = (
     merges.append_new_reviews,
     merges.store_reviews,
     merges.apply_review_events,
+    merges.store_review_history,
+    merges.extend_review_history,
     merges.store_friend_lists,
     merges.apply_friend_events,
     merges.store_pair_counts,

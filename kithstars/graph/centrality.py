@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from kithstars.graph.friendships import FriendGraph
 from kithstars.graph.lists import distinct_links, list_owners
-from kithstars.operators.joins import hot_keys, lookup
-from kithstars.operators.messages import BLOCK_EDGES, EdgeBlocks
+from kithstars.operators.hot_keys import HotKeys, hot_keys
+from kithstars.operators.joins import lookup
+from kithstars.operators.messages import BLOCK_EDGES, RETIRED_SHARE, EdgeBlocks
 from kithstars.operators.relational import union_all
-from kithstars.sources.scratch import ScratchTable, materialize
+from kithstars.sources.scratch import ScratchTable, materialize, tidy
 
 # The largest k such that k friends have a bound of at least k, from a sorted tally.
 H_INDEX = """
@@ -34,6 +35,7 @@ MERGED_TALLY = """
 """
 
 
+@tidy
 def pagerank(friend_lists: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(user_id, pagerank)`` over who lists whom, one-way links included. The mean is 1.
 
@@ -50,17 +52,19 @@ def pagerank(friend_lists: DataFrame, iterations: int = 20, damping: float = 0.8
     unlinked_share = F.expr("zeroifnull(avg(IF(degree = 0, pagerank, 0)))")
     ranks = ScratchTable(degrees.withColumn("pagerank", F.lit(1.0)), unlinked=unlinked_share)
     blocks = EdgeBlocks(links, ranks.rows.drop("pagerank"), hot_keys(links, "user_id"))
-    for _ in range(iterations):
-        shares = ranks.rows.selectExpr("user_id", "degree", "try_divide(pagerank, degree) AS share")
-        inflow = F.zeroifnull(F.sum("share")) + ranks.metrics["unlinked"]
-        received = union_all(ranks.rows.drop("pagerank"), blocks.send(shares)).groupBy("user_id")
-        updated = received.agg(
-            F.max("degree").alias("degree"), (1 - damping + damping * inflow).alias("pagerank")
-        )
-        ranks = ranks.replace(updated, unlinked=unlinked_share)
+    with blocks.held_in_place():
+        for _ in range(iterations):
+            shares = ranks.rows.withColumn("pagerank", F.try_divide("pagerank", "degree"))
+            inflow = F.zeroifnull(F.sum("pagerank")) + ranks.metrics["unlinked"]
+            received = union_all(ranks.rows.drop("pagerank"), blocks.send(shares))
+            updated = received.groupBy("user_id").agg(
+                F.max("degree").alias("degree"), (1 - damping + damping * inflow).alias("pagerank")
+            )
+            ranks = ranks.replace(updated, unlinked=unlinked_share)
     return ranks.rows.drop("degree")
 
 
+@tidy
 def core_numbers(graph: FriendGraph) -> DataFrame:
     """Each user's ``core_number``: the largest k of a set with them in which all have k friends.
 
@@ -69,23 +73,41 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
     and Miorandi, 2013). Users keep a tally of their friends' bounds, so a pass sends only the
     bounds that moved. A tally entry ``(bound, net_left)`` counts the friends who left that bound
     less those who arrived at it, so tallies grow with the distinct bounds and not with the friends.
+
+    No bound can fall below the lowest one that has just moved. Users at or below that are settled,
+    and later passes neither read nor rewrite them.
     """
     moved = F.col("bound") < F.col("previous")
-    progress = {"n_moved": F.count_if(moved), "n_told": F.sum(F.when(moved, F.col("degree")))}
+    progress = {
+        "n_moved": F.count_if(moved),
+        "n_told": F.sum(F.when(moved, F.col("degree"))),
+        "lowest_moved": F.min(F.when(moved, F.col("bound"))),
+        "retiring_bound": F.approx_percentile("bound", RETIRED_SHARE, accuracy=100),
+    }
 
     blocks = EdgeBlocks(graph.neighbours, graph.degrees, graph.hot)
     arrivals = blocks.send(graph.degrees.selectExpr("*", "degree AS bound", "-1L AS net_left"))
     start = graph.degrees.selectExpr("*", "degree AS bound", "array() AS tally")
     state = ScratchTable(_lower_bounds(start.join(_news(arrivals), "user_id")), **progress)
-    while state.metrics["n_moved"]:
-        n_told = state.metrics["n_told"]
-        moves = blocks.send(
-            state.rows.where(moved).drop("tally"), state.metrics["n_moved"] + n_told // BLOCK_EDGES
-        ).selectExpr("user_id", "stack(2, previous, 1L, bound, -1L) AS (bound, net_left)")
-        informed = lookup(state.rows, _news(moves), "user_id", "left", hot=[], max_rows=2 * n_told)
-        state = state.replace(_lower_bounds(informed), **progress)
+    settled = []
+    with blocks.held_in_place():
+        while n_moved := state.metrics["n_moved"]:
+            n_told, active = state.metrics["n_told"], state.rows
+            sent = blocks.send(active.where(moved).drop("tally"), n_moved + n_told // BLOCK_EDGES)
+            moves = sent.selectExpr(
+                "user_id", "stack(2, previous, 1L, bound, -1L) AS (bound, net_left)"
+            )
+            if state.metrics["lowest_moved"] >= state.metrics["retiring_bound"]:
+                is_settled = F.col("bound") <= state.metrics["lowest_moved"]
+                settled.append(materialize(active.where(is_settled).drop("tally")))
+                active = active.where(~is_settled)
+            informed = lookup(
+                active, _news(moves), "user_id", "left", hot=HotKeys(), max_rows=2 * n_told
+            )
+            state = state.replace(_lower_bounds(informed), **progress)
+    final = union_all(*settled, state.rows)
     return graph.for_all_users(
-        state.rows.selectExpr("user_id", "degree AS n_friends", "CAST(bound AS INT) AS core_number")
+        final.selectExpr("user_id", "degree AS n_friends", "CAST(bound AS INT) AS core_number")
     )
 
 

@@ -3,31 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstars.functions.lists import PAIR
-from kithstars.functions.numbers import hash_bucket
 from kithstars.graph.friendships import FriendGraph
-from kithstars.operators.components import connected_components, final_names
-from kithstars.operators.joins import hot_keys, lookup
-from kithstars.sources.scratch import ScratchTable, materialize
+from kithstars.operators.components import connected_components
+from kithstars.operators.joins import lookup
+from kithstars.sources.scratch import ScratchTable, tidy
 
 # Label propagation runs this many votes as one query before it cuts the lineage.
 VOTES_PER_QUERY = 5
 
-# A level of the modularity search ends after this many sweeps, or once the best moves of all
-# nodes together promise less than LEVEL_GAIN. A level that starts below FINAL_GAIN is not run.
-MAX_SWEEPS = 8
-LEVEL_GAIN = 0.03
-FINAL_GAIN = 0.01
-
-# The share of nodes allowed to move shrinks by this factor in each sweep, which calms swapping.
-MOVE_DECAY = 0.9
-
 
 def components(graph: FriendGraph) -> DataFrame:
     """``(user_id, component_id, component_size)``: the users joined by any chain of friendships."""
     return connected_components(graph.users, graph.friendships)
 
 
+@tidy
 def circles(graph: FriendGraph, iterations: int = 10) -> DataFrame:
     """``(user_id, circle_id, circle_size)`` after synchronous label propagation.
 
@@ -48,102 +38,3 @@ def circles(graph: FriendGraph, iterations: int = 10) -> DataFrame:
     return graph.users.join(lookup(labels.rows, sizes, "label"), "user_id", "left").selectExpr(
         "user_id", "coalesce(label, user_id) AS circle_id", "coalesce(count, 1) AS circle_size"
     )
-
-
-def modularity_communities(graph: FriendGraph) -> DataFrame:
-    """``(user_id, community_id, community_size)``: connected communities of high modularity.
-
-    A parallel Louvain method (Lu, Halappanavar and Kalyanaraman, 2015): nodes move to the
-    neighbouring community that gains most, communities become the nodes of the next level, and so
-    on. A community that ends up in pieces is split, which can only raise the modularity.
-    """
-    arcs = ScratchTable(graph.neighbours.withColumn("weight", F.lit(1).cast("long")))
-    levels: list[ScratchTable] = []
-    while True:
-        hot = hot_keys(arcs.rows, "user_id")
-        level = _move_nodes(arcs.rows, hot, 2.0 * graph.n_friendships, seed=len(levels))
-        if level is None:
-            break
-        levels.append(level)
-        named = _with_names(arcs.rows, level.rows, ["user_id", "friend_id"], hot)
-        merged = named.groupBy("user_id_name", "friend_id_name").agg(F.sum("weight"))
-        arcs = arcs.replace(merged.toDF("user_id", "friend_id", "weight"))
-
-    inside = graph.friendships
-    if levels:
-        named = _with_names(inside, materialize(final_names(levels)), PAIR, graph.hot)
-        inside = materialize(named.where("user_a_name = user_b_name").select(*PAIR))
-    for table in (*levels, arcs):
-        table.discard()
-    found = connected_components(graph.users, inside)
-    return found.toDF("user_id", "community_id", "community_size")
-
-
-def _move_nodes(arcs: DataFrame, hot: list[int], volume: float, seed: int) -> ScratchTable | None:
-    """One level: the community ``name`` of each node, or None if moving is not worth it."""
-    strengths = arcs.groupBy("user_id").agg(F.sum("weight").alias("strength"))
-    nodes = ScratchTable(strengths.withColumn("name", F.col("user_id")), n=F.count("*"))
-    for sweep in range(MAX_SWEEPS):
-        swept = _sweep(arcs, nodes, hot, volume, seed, sweep)
-        nodes = nodes.replace(swept, n=F.count("*"), gain=F.zeroifnull(F.sum("gain")))
-        if sweep == 0 and nodes.metrics["gain"] < FINAL_GAIN:
-            nodes.discard()
-            return None
-        if nodes.metrics["gain"] < LEVEL_GAIN:
-            break
-    return nodes
-
-
-def _sweep(
-    arcs: DataFrame, nodes: ScratchTable, hot: list[int], volume: float, seed: int, sweep: int
-) -> DataFrame:
-    """Let all nodes choose a community at once. ``gain`` is what each best move would add."""
-    n_nodes = nodes.metrics["n"]
-    totals = nodes.rows.groupBy("name").agg(F.sum("strength").alias("total"))
-    placed = lookup(nodes.rows.drop("gain"), totals, "name", max_rows=n_nodes)
-    targets = placed.selectExpr("user_id AS friend_id", "name AS option", "total AS option_total")
-    pulls = (
-        lookup(arcs, targets, "friend_id", hot=hot, max_rows=n_nodes)
-        .groupBy("user_id", "option", "option_total")
-        .agg(F.expr("sum(IF(user_id = friend_id, 0, weight)) AS pull"))
-    )
-
-    is_own = F.col("option") == F.col("name")
-    share = F.col("strength") / volume
-    offer = F.struct(
-        (F.col("pull") - share * F.col("option_total")).alias("value"),
-        F.xxhash64(F.lit(seed), "option").alias("lot"),
-        "option",
-        "option_total",
-    )
-    own_pull = F.zeroifnull(F.sum(F.when(is_own, F.col("pull"))))
-    choices = (
-        lookup(pulls, placed, "user_id", hot=hot, max_rows=n_nodes)
-        .groupBy(*placed.columns)
-        .agg(
-            F.max(F.when(~is_own, offer)).alias("best"),
-            (own_pull - share * F.expr("total - strength")).alias("own_value"),
-        )
-        .withColumn("gain", F.expr("2 * greatest(best.value - own_value, 0)") / volume)
-        .withColumn("lot", F.xxhash64(F.lit(seed), "name"))
-    )
-
-    moves = (F.col("gain") > 0) & (
-        hash_bucket(1000, F.lit(seed), F.lit(sweep), "user_id") < 1000 * MOVE_DECAY**sweep
-    )
-    if sweep % 2 == 0:
-        # Two lone nodes that chose each other would only swap, so they may only move upwards.
-        moves &= F.expr("""
-            total > strength OR best.option_total > total
-            OR (best.option_total = total AND best.lot > lot)
-        """)
-    name = F.when(moves, F.col("best.option")).otherwise(F.col("name"))
-    return choices.select("user_id", "strength", name.alias("name"), "gain")
-
-
-def _with_names(edges: DataFrame, names: DataFrame, ends: list[str], hot: list[int]) -> DataFrame:
-    """Add the community of each end as ``<end>_name``."""
-    for end in ends:
-        of_end = names.select("user_id", "name").toDF(end, f"{end}_name")
-        edges = lookup(edges, of_end, end, hot=hot)
-    return edges

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.graph.friendships import FriendGraph
 from kithstars.graph.requests import asked_pairs, often_asked, valid_requests
+from kithstars.operators.hot_keys import HotKeys
 from kithstars.operators.joins import lookup, tiled_join
+from kithstars.operators.messages import RETIRED_SHARE
 from kithstars.operators.relational import restrict_to, union_all
-from kithstars.sources.scratch import ScratchTable, materialize
+from kithstars.sources.scratch import ScratchTable, materialize, tidy
 
 
+@tidy
 def connection_degrees(requests: DataFrame, graph: FriendGraph) -> DataFrame:
     """For each valid request, the ``hops`` (1 to 3, else null) and the number of shortest chains.
 
     Only pairs that a shorter chain has not settled go on to the next length.
     """
-    hot = [*graph.hot, *often_asked(requests)]
+    hot = graph.hot | often_asked(requests)
     pairs = asked_pairs(requests)
     marked = materialize(
         pairs.join(restrict_to(graph.friendships, pairs).withColumn("hops", F.lit(1)), PAIR, "left")
@@ -33,31 +36,41 @@ def connection_degrees(requests: DataFrame, graph: FriendGraph) -> DataFrame:
     )
 
 
+@tidy
 def hops_from(graph: FriendGraph, start: str) -> DataFrame:
     """Every user's ``hops`` from ``start``, and their smallest friend that is one hop nearer.
 
     A breadth-first search that writes each level once. A level's friends lie in it, the one before
-    or the one after, so only two levels are needed to tell who is new.
+    or the one after, so only two levels are needed to tell who is new. The edges of users who have
+    been expanded are dropped as they pile up, so the last levels scan only what is left.
     """
     origin = graph.users.where(F.col("user_id") == start).selectExpr(
         "user_id", "0 AS hops", "CAST(NULL AS STRING) AS via_user"
     )
     levels = [ScratchTable(origin, n=F.count("*"))]
+    edges, n_edges = graph.neighbours, 2 * graph.n_friendships
+    expanded, n_followed = [], 0
     while n_frontier := levels[-1].metrics["n"]:
+        if n_followed > RETIRED_SHARE * n_edges:
+            unused = lookup(edges, _read_all(expanded), "user_id", "left_anti", hot=graph.hot)
+            remaining = ScratchTable(unused, n=F.count("*"))
+            edges, n_edges, expanded, n_followed = remaining.rows, remaining.metrics["n"], [], 0
+        expanded.append(levels[-1])
         frontier = levels[-1].rows.select("user_id")
         reached = (
-            lookup(graph.neighbours, frontier, "user_id", hot=graph.hot, max_rows=n_frontier)
+            lookup(edges, frontier, "user_id", hot=graph.hot, max_rows=n_frontier)
             .selectExpr("friend_id AS user_id", "user_id AS via_user")
             .withColumn("hops", F.lit(len(levels)))
         )
         nearest = (
             union_all(*[level.rows for level in levels[-2:]], reached)
             .groupBy("user_id")
-            .agg(F.min("hops").alias("hops"), F.min("via_user").alias("via_user"))
+            .agg(*map(F.expr, ["min(hops) AS hops", "min(via_user) AS via_user", "count(*) AS n"]))
         )
-        levels.append(ScratchTable(nearest.where(F.col("hops") == len(levels)), n=F.count("*")))
-    reader = origin.sparkSession.read.schema(origin.schema)
-    return graph.users.join(reader.parquet(*[level.path for level in levels]), "user_id", "left")
+        new = nearest.where(F.col("hops") == len(levels))
+        levels.append(ScratchTable(new, n=F.count("*"), n_followed=F.zeroifnull(F.sum("n"))))
+        n_followed += levels[-1].metrics["n_followed"]
+    return graph.users.join(_read_all(levels), "user_id", "left")
 
 
 def estimate_reach(graph: FriendGraph, hops: int = 3, sketch_bits: int = 9) -> DataFrame:
@@ -83,7 +96,12 @@ def estimate_reach(graph: FriendGraph, hops: int = 3, sketch_bits: int = 9) -> D
     return graph.for_all_users(estimates)
 
 
-def _three_step_chains(sized_pairs: DataFrame, graph: FriendGraph, hot: list[int]) -> DataFrame:
+def _read_all(levels: list[ScratchTable]) -> DataFrame:
+    reader = levels[0].rows.sparkSession.read.schema(levels[0].rows.schema)
+    return reader.parquet(*[level.path for level in levels])
+
+
+def _three_step_chains(sized_pairs: DataFrame, graph: FriendGraph, hot: HotKeys) -> DataFrame:
     """The number of chains of three friendships between the two users of each pair.
 
     The user with fewer friends takes one step, and the list reached is intersected with the other

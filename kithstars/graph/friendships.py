@@ -1,13 +1,15 @@
 """The undirected graph of confirmed friendships."""
 
-from functools import cached_property
+from collections.abc import Callable
+from contextvars import copy_context
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, both_ways
 from kithstars.graph.lists import list_entries, list_owners, reciprocal_pairs
-from kithstars.operators.joins import hot_keys
+from kithstars.operators.hot_keys import HotKeys, hot_keys
 from kithstars.operators.messages import EdgeBlocks
 from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.pairs import with_both_users
@@ -15,6 +17,11 @@ from kithstars.operators.sizing import with_true_size
 from kithstars.sources.scratch import ScratchTable
 
 
+def _kept(build: Callable) -> cached_property:
+    """A cached property whose scratch tables belong to the graph's maker, not to its first user."""
+    return cached_property(wraps(build)(lambda graph: graph._maker.copy().run(build, graph)))
+
+
 class FriendGraph:
     """Friends are two different users who list each other. One-way links count nowhere.
 
@@ -29,42 +36,38 @@ class FriendGraph:
 
     def __init__(self, friend_lists: DataFrame):
         stored = ScratchTable(reciprocal_pairs(list_entries(friend_lists)), n=F.count("*"))
+        self._maker = copy_context()
         self.users = list_owners(friend_lists)
         self.friendships = stored.rows
         self.n_friendships = stored.metrics["n"]
         self.neighbours = self.friendships.select(both_ways(*PAIR)).toDF("user_id", "friend_id")
 
-    @cached_property
+    @_kept
     def degrees(self) -> DataFrame:
         """``(user_id, degree)`` for the users who have a friend."""
         return with_true_size(self.neighbours.groupBy("user_id").agg(F.count("*").alias("degree")))
 
-    @cached_property
-    def hot(self) -> list[int]:
+    @_kept
+    def hot(self) -> HotKeys:
         """``hot_keys`` for the users with very many friends."""
         return hot_keys(self.neighbours, "user_id")
 
-    @cached_property
+    @_kept
     def lists(self) -> PackedLists:
         """Everyone's friends, ready to be intersected."""
         return PackedLists(self.neighbours, self.degrees)
 
-    @cached_property
-    def counted_friendships(self) -> DataFrame:
-        """The ``sized_friendships`` with ``mutual_count``, the friends of both users."""
-        return self.lists.of_friends().common_counts()
-
-    @cached_property
+    @_kept
     def sized_friendships(self) -> DataFrame:
         """The friendships with ``size_a`` and ``size_b``, the two users' numbers of friends."""
         return with_both_users(self.friendships, self.degrees.toDF("user_id", "size"), self.hot)
 
-    @cached_property
+    @_kept
     def closed_degrees(self) -> DataFrame:
         """``degrees`` with each user counted among their own friends."""
         return self.degrees.withColumn("degree", F.col("degree") + 1)
 
-    @cached_property
+    @_kept
     def closed_blocks(self) -> EdgeBlocks:
         """Edges to friends and to oneself, so that users receive their own value too."""
         loops = self.degrees.select("user_id", F.col("user_id").alias("friend_id"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from kithstars.functions.lists import list_size
 from kithstars.functions.numbers import pairs_among
 from kithstars.graph.lists import list_entries, list_owners, pair_edges
-from kithstars.operators.joins import hot_keys, lookup
+from kithstars.operators.hot_keys import hot_keys
+from kithstars.operators.joins import lookup
 from kithstars.operators.relational import union_all, union_tagged
 
 # Each kind of fault, and how it is counted from a user's tallies.

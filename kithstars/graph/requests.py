@@ -6,6 +6,7 @@ Each pair is answered once, however often and in whichever order it is asked.
 from pyspark.sql import DataFrame
 
 from kithstars.functions.lists import PAIR, canonical_pair
+from kithstars.operators.hot_keys import HotKeys
 from kithstars.operators.joins import semi_join
 from kithstars.operators.pairs import hot_users
 
@@ -27,6 +28,6 @@ def of_asked_users(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return semi_join(rows, asked, "user_id")
 
 
-def often_asked(requests: DataFrame) -> list[int]:
+def often_asked(requests: DataFrame) -> HotKeys:
     """``hot_users`` for the requests."""
     return hot_users(requests, "user_1", "user_2")

@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, canonical_pair, join_items, list_size, ordered_list
-from kithstars.graph.lists import ascending_lists, ordered_lists, positioned_entries
+from kithstars.graph.lists import (
+    ascending_lists,
+    ordered_lists,
+    positioned_entries,
+    reciprocal_pairs,
+)
 from kithstars.graph.requests import asked_pairs, of_asked_users, often_asked, valid_requests
-from kithstars.operators.joins import hot_keys, lookup
+from kithstars.operators.hot_keys import hot_keys
+from kithstars.operators.joins import lookup, tiled_join
 from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.pairs import SIZES, with_both_users
-from kithstars.sources.scratch import materialize
+from kithstars.sources.scratch import materialize, tidy
+
+# The most ids of one list in a row of ``lists_side_by_side``.
+PIECE_IDS = 1_000
 
 
 def shared_by_two(records: DataFrame, user_1: str, user_2: str) -> DataFrame:
@@ -41,11 +50,32 @@ def shared_by_two(records: DataFrame, user_1: str, user_2: str) -> DataFrame:
     )
 
 
+@tidy
 def shared_by_all_pairs(records: DataFrame) -> DataFrame:
     """The answer for every pair of users who list each other."""
     return ordered_lists(records).of_friends().common_lists().drop(*SIZES)
 
 
+@tidy
+def lists_side_by_side(records: DataFrame, piece_ids: int = PIECE_IDS) -> DataFrame:
+    """``(user_a, user_b, piece, friends_a, friends_b)`` for every two users who list each other.
+
+    Both lists are whole and in order. A row holds at most ``piece_ids`` ids of each, and a longer
+    list goes on in the pieces 1, 2 and so on, where the other list may be empty.
+    """
+    lists = ordered_lists(records)
+    pieces = materialize(lists.numbered_pieces(piece_ids))
+    ends = materialize(reciprocal_pairs(lists.entries())).withColumn(
+        "user_id", F.explode(F.array(*PAIR))
+    )
+    sides = [
+        F.expr(f"flatten(collect_list(IF(user_id = user_{x}, friends, NULL))) AS friends_{x}")
+        for x in "ab"
+    ]
+    return tiled_join(ends, pieces, "user_id").groupBy(*PAIR, "piece").agg(*sides)
+
+
+@tidy
 def answer_requests(requests: DataFrame, friend_lists: DataFrame) -> DataFrame:
     """``(request_id, user_a, user_b, mutual_friends)`` for the requests that have an answer.
 
@@ -56,6 +86,7 @@ def answer_requests(requests: DataFrame, friend_lists: DataFrame) -> DataFrame:
     return answered.select("request_id", *PAIR, "mutual_friends")
 
 
+@tidy
 def explain_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     """``(request_id, status, mutual_friends)`` for every request.
 

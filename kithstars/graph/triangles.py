@@ -1,20 +1,21 @@
 """Triangles of friends, and the measures built on them."""
 
-import math
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR
-from kithstars.functions.numbers import hash_bucket, pairs_among, ratio_or_zero
+from kithstars.functions.numbers import pairs_among, ratio_or_zero
 from kithstars.graph.friendships import FriendGraph
 from kithstars.operators.components import connected_components
 from kithstars.operators.cooccurrence import pairs_within
-from kithstars.operators.joins import hot_combinations, hot_keys, lookup
+from kithstars.operators.hot_keys import HotKeys, hot_combinations, hot_keys
+from kithstars.operators.joins import lookup
+from kithstars.operators.messages import RETIRED_SHARE
 from kithstars.operators.relational import union_all
 from kithstars.operators.sizing import is_small
-from kithstars.sources.scratch import ScratchTable, materialize
+from kithstars.sources.scratch import ScratchTable, materialize, tidy
 
 CORNERS = ["first", "second", "third"]
 SIDES = list(combinations(CORNERS, 2))
@@ -47,9 +48,15 @@ def edge_support(triangles: DataFrame) -> DataFrame:
     return _sides(triangles).groupBy(*PAIR).agg(F.count("*").alias("support"))
 
 
+def counted_friendships(graph: FriendGraph) -> DataFrame:
+    """The ``sized_friendships`` with ``mutual_count``: the triangles on each, so no list moves."""
+    support = edge_support(find_triangles(graph)).toDF(*PAIR, "mutual_count")
+    return graph.sized_friendships.join(support, PAIR, "left").fillna(0, ["mutual_count"])
+
+
 def tie_strength(graph: FriendGraph) -> DataFrame:
     """For each friendship, the share of the users around it who are friends of both ends."""
-    return graph.counted_friendships.selectExpr(
+    return counted_friendships(graph).selectExpr(
         *PAIR,
         "mutual_count",
         "size_a + size_b - 2 - mutual_count AS n_around",
@@ -59,7 +66,7 @@ def tie_strength(graph: FriendGraph) -> DataFrame:
 
 def clustering_coefficients(graph: FriendGraph) -> DataFrame:
     """Each user's triangles, and the share of their pairs of friends that these close."""
-    ends = graph.counted_friendships.select(
+    ends = counted_friendships(graph).select(
         F.explode(F.array(*PAIR)).alias("user_id"), "mutual_count"
     )
     # A triangle lies on two friendships of each of its corners.
@@ -73,6 +80,7 @@ def clustering_coefficients(graph: FriendGraph) -> DataFrame:
     )
 
 
+@tidy
 def truss(graph: FriendGraph, least_support: int = 3) -> DataFrame:
     """The largest set of friendships in which each lies on ``least_support`` of its triangles.
 
@@ -83,7 +91,11 @@ def truss(graph: FriendGraph, least_support: int = 3) -> DataFrame:
     if least_support < 1:
         raise ValueError("least_support must be at least 1")
     is_weak = F.col("support") < least_support
-    progress = {"n_weak": F.count_if(is_weak), "n_subtracted": F.count_if("subtracted")}
+    progress = {
+        "n": F.count("*"),
+        "n_weak": F.count_if(is_weak),
+        "n_subtracted": F.count_if("subtracted"),
+    }
     triangles = ScratchTable(find_triangles(graph))
     hot = hot_keys(_sides(triangles.rows), *PAIR)
     counted = edge_support(triangles.rows).withColumn("subtracted", F.lit(False))
@@ -96,10 +108,10 @@ def truss(graph: FriendGraph, least_support: int = 3) -> DataFrame:
             .join(losses, PAIR, "left")
             .selectExpr(*PAIR, "support - zeroifnull(loss) AS support", "subtracted")
         )
-        if is_small(edges.rows, n_weak):
+        if is_small(edges.rows, n_weak) and n_weak < RETIRED_SHARE * edges.metrics["n"]:
             edges = edges.replace(updated, **progress)
         else:
-            # Forgetting what has fallen lets the next passes broadcast the weak friendships.
+            # Forgetting what has fallen shrinks the next passes, and lets them broadcast the weak.
             standing = ScratchTable(marked.where("subtracted IS NULL").select(*CORNERS))
             edges = edges.replace(updated.where("NOT subtracted"), **progress)
             triangles.discard()
@@ -111,29 +123,21 @@ def truss(graph: FriendGraph, least_support: int = 3) -> DataFrame:
     return lookup(kept, groups.toDF("user_a", "group_id"), "user_a", hot=graph.hot)
 
 
-def estimate_triangles(graph: FriendGraph, sample_size: int = 400_000) -> DataFrame:
-    """One row: the exact number of wedges, the estimated closed share, and the triangles implied.
+def triangle_total(graph: FriendGraph) -> DataFrame:
+    """One row: the number of wedges, the share of them that is closed, and the triangles.
 
-    Every user deals their friends into the same number of hands, and only wedges within a hand are
-    tested. Each wedge is thus drawn with equal, pairwise independent probability, a hand stays
-    small even for a hub, and the standard error of the share is at most 0.5 / sqrt(sample_size).
+    All three are exact. ``find_triangles`` tests only a small part of the wedges, and never those
+    of a hub, so there is no need to sample.
     """
     n_wedges = graph.degrees.agg(F.sum(pairs_among(F.col("degree")))).first()[0] or 0
-    hand = hash_bucket(max(1, math.ceil(n_wedges / sample_size)), "user_id", "friend_id")
-    hands = graph.neighbours.groupBy("user_id", hand).agg(
-        F.sort_array(F.collect_list("friend_id")).alias("hand")
-    )
-    wedges = hands.selectExpr("hand", "posexplode(hand) AS (index, user_a)").selectExpr(
-        "user_a", "explode(slice(hand, index + 2, size(hand))) AS user_b"
-    )
-    tested = wedges.join(graph.friendships.withColumn("closed", F.lit(True)), PAIR, "left")
-    return tested.agg(
+    return find_triangles(graph).agg(
         F.lit(n_wedges).cast("long").alias("n_wedges"),
-        ratio_or_zero(F.count("closed"), F.count("*")).alias("closed_share"),
-    ).withColumn("triangle_estimate", F.expr("CAST(round(closed_share * n_wedges / 3) AS BIGINT)"))
+        ratio_or_zero(3 * F.count("*"), F.lit(n_wedges)).alias("closed_share"),
+        F.count("*").alias("triangle_estimate"),
+    )
 
 
-def _mark_sides(triangles: DataFrame, weak: DataFrame, hot: list[int], n_weak: int) -> DataFrame:
+def _mark_sides(triangles: DataFrame, weak: DataFrame, hot: HotKeys, n_weak: int) -> DataFrame:
     """Add ``subtracted``: null without a weak side, else whether an earlier pass subtracted it."""
     marks = ["_".join(side) for side in SIDES]
     for side, mark in zip(SIDES, marks):

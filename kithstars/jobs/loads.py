@@ -1,13 +1,14 @@
 """Jobs that check text files and load them into typed Parquet tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithstars.graph.lists import merged_lists
 from kithstars.operators.relational import union_tagged
 from kithstars.sources import text
-from kithstars.sources.scratch import materialize
+from kithstars.sources.scratch import materialize, staged, tidy
 from kithstars.sources.sinks import Output
 from kithstars.sources.text import OnError
 
@@ -47,10 +48,11 @@ def check_text(spark: SparkSession, line_format: str, files: str, output: str) -
     _fail_if_listed(spark, files, output)
 
 
+@tidy
 def load_adjacency(spark: SparkSession, adjacency: str, table: str) -> DataFrame:
     """Load adjacency text into a table with one clean friend list for each user."""
     target = Output(spark, table, [adjacency])
-    result = materialize(merged_lists(text.read_adjacency(spark, adjacency)))
+    result = materialize(merged_lists(materialize(text.read_adjacency(spark, adjacency))))
     target.write_table(result.select("user_id", "friends"))
     return result
 
@@ -59,36 +61,31 @@ def load_reviews(
     spark: SparkSession, reviews: str, table: str, quarantine: str, *, on_error: OnError = "fail"
 ) -> DataFrame:
     """Load review text into a table, and set malformed lines aside unchanged."""
-    return _load(spark, reviews, table, quarantine, on_error, "review_lines", text.review_records)
+    return _load(spark, reviews, table, quarantine, on_error, "review_lines")
 
 
 def load_businesses(
     spark: SparkSession, businesses: str, table: str, quarantine: str, *, on_error: OnError = "fail"
 ) -> DataFrame:
     """Load business text into a table, and set malformed lines aside unchanged."""
-    return _load(
-        spark, businesses, table, quarantine, on_error, "business_lines", text.business_records
-    )
+    return _load(spark, businesses, table, quarantine, on_error, "business_lines")
 
 
 def _load(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    quarantine: str,
-    on_error: OnError,
-    line_format: str,
-    to_records: Callable[[DataFrame, OnError], DataFrame],
+    spark: SparkSession, source: str, table: str, quarantine: str, on_error: OnError, kind: str
 ) -> DataFrame:
     """Quarantine first: a load that then fails names every bad line and keeps the old table."""
+    text.check_on_error(on_error)
     target = Output(spark, table, [source])
     rejects = Output(spark, quarantine, [source, table])
-    lines = text.read_lines(spark, source)
-    records = to_records(lines, on_error)
-    rejects.write_tsv(find_malformed({line_format: lines}), "line_text")
-    if on_error == "fail":
-        _fail_if_listed(spark, source, quarantine)
-    target.write_table(records)
+    parsed = PARSERS[kind](text.read_lines(spark, source))
+    faulty_line = F.when(F.isnotnull("fault"), F.col("line_text"))
+    with staged(parsed.withColumn("line_text", faulty_line)) as lines:
+        rejects.write_tsv(text.malformed(lines), "line_text")
+        if on_error == "fail":
+            _fail_if_listed(spark, source, quarantine)
+        records = lines.where("fault IS NULL").drop("line_text", "fault")
+        target.write_table(records)
     return spark.read.schema(records.schema).parquet(table)
 
 

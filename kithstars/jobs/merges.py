@@ -1,7 +1,7 @@
 """Jobs that merge deliveries and events into stored tables.
 
-A ``store_*`` job creates its table unless it exists. A merge changes nothing when given the same
-input again, and can be rerun after a stop at any point.
+A ``store_*`` job creates its table unless it exists. A merge refuses a table that does not exist,
+changes nothing when given the same input again, and can be rerun after a stop at any point.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,11 @@ from kithstars.graph.mutual_counts import pair_counts
 from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.relational import restrict_to
 from kithstars.ratings import events as reviews
+from kithstars.ratings import history
 from kithstars.ratings.businesses import DETAILS, business_details
 from kithstars.sources import text
 from kithstars.sources.paths import protect_inputs
-from kithstars.sources.scratch import materialize
+from kithstars.sources.scratch import materialize, tidy
 from kithstars.sources.tables import REVIEW, SCHEMAS, read_table
 from kithstars.sources.text import OnError
 from kithstars.sources.versioned import VersionedTable
@@ -29,10 +30,17 @@ def business_store(spark: SparkSession, store: str) -> VersionedTable:
     return VersionedTable(spark, store, SCHEMAS["businesses"], ["business_id"])
 
 
-def review_store(spark: SparkSession, store: str) -> VersionedTable:
+def review_store(spark: SparkSession, store: str, bucketed: bool = False) -> VersionedTable:
     """The latest version of each review, deleted ones included."""
     schema = f"{REVIEW}, removed BOOLEAN, {DECIDING_EVENT}"
-    return VersionedTable(spark, store, schema, ["review_id"])
+    return VersionedTable(spark, store, schema, ["review_id"], bucketed)
+
+
+def history_store(spark: SparkSession, store: str) -> VersionedTable:
+    """Every version and every deletion of each review."""
+    period = f"{DECIDING_EVENT}, version_no BIGINT, valid_to TIMESTAMP"
+    schema = f"{REVIEW}, entry STRING, removed BOOLEAN, {period}"
+    return VersionedTable(spark, store, schema, history.ENTRY)
 
 
 def link_store(spark: SparkSession, store: str) -> VersionedTable:
@@ -62,7 +70,7 @@ def merge_business_export(
     Returns the merged table, with each row's ``merge_result``. Only changed rows are written.
     """
     protect_inputs(spark, store, [export])
-    table = business_store(spark, store)
+    table = business_store(spark, store).existing()
     old = table.read().select("business_id", F.struct(*DETAILS).alias("old"))
     exported = business_details(text.read_businesses(spark, export, on_error))
     new = exported.select("business_id", F.struct(*DETAILS).alias("new"))
@@ -101,12 +109,32 @@ def store_reviews(spark: SparkSession, review_table: str, store: str) -> None:
 def apply_review_events(spark: SparkSession, event_table: str, store: str) -> DataFrame:
     """Merge posts, edits and deletes into a review store, and return the current reviews."""
     protect_inputs(spark, store, [event_table])
-    table = review_store(spark, store)
+    table = review_store(spark, store).existing()
     events = read_table(spark, event_table, "review_events")
     table.upsert(reviews.review_updates(table.read(), events))
     return reviews.current_reviews(table.read())
 
 
+def store_review_history(spark: SparkSession, review_table: str, store: str) -> None:
+    """Create a history store, in which each stored review has its first version."""
+    protect_inputs(spark, store, [review_table])
+    stored = read_table(spark, review_table, "reviews")
+    history_store(spark, store).create(history.initial_timeline(stored))
+
+
+@tidy
+def extend_review_history(spark: SparkSession, event_table: str, store: str) -> DataFrame:
+    """Merge events into a history store, and return all versions of all reviews.
+
+    A late event splits the period that it falls into. Only reviews with a new event are rewritten.
+    """
+    protect_inputs(spark, store, [event_table])
+    table = history_store(spark, store).existing()
+    events = read_table(spark, event_table, "review_events")
+    table.upsert(history.timeline_updates(table.read(), events))
+    return history.review_versions(table.read())
+
+
 def store_friend_lists(spark: SparkSession, list_table: str, store: str) -> None:
     """Create a link store from a table of friend lists."""
     protect_inputs(spark, store, [list_table])
@@ -117,7 +145,7 @@ def store_friend_lists(spark: SparkSession, list_table: str, store: str) -> None
 def apply_friend_events(spark: SparkSession, event_table: str, store: str) -> DataFrame:
     """Merge added and removed friends into a link store, and return the current lists."""
     protect_inputs(spark, store, [event_table])
-    table = link_store(spark, store)
+    table = link_store(spark, store).existing()
     table.upsert(links.link_updates(table.read(), read_table(spark, event_table, "friend_events")))
     return links.current_lists(table.read())
 
@@ -132,6 +160,7 @@ def store_pair_counts(spark: SparkSession, list_table: str, store: str) -> None:
         counts.create(pair_counts(lists, with_linked=False))
 
 
+@tidy
 def refresh_pair_counts(spark: SparkSession, event_table: str, store: str) -> DataFrame:
     """Bring stored mutual-friend counts up to date, and return the pairs whose count moved.
 
@@ -140,7 +169,7 @@ def refresh_pair_counts(spark: SparkSession, event_table: str, store: str) -> Da
     """
     protect_inputs(spark, store, [event_table])
     state, counts = link_store(spark, f"{store}/links"), pair_count_store(spark, store)
-    version = state.version
+    version = state.existing().version
     if counts.version < version:
         raise ValueError(f"{store} was left without counts; create it again to finish it")
     events = read_table(spark, event_table, "friend_events")

@@ -16,7 +16,7 @@ from kithstars.ratings import scores
 from kithstars.ratings.areas import DEFAULT_AREA, reviews_in
 from kithstars.ratings.businesses import with_details
 from kithstars.sources import text
-from kithstars.sources.scratch import materialize, staged
+from kithstars.sources.scratch import materialize, staged, tidy
 from kithstars.sources.sinks import Output
 from kithstars.sources.tables import read_table
 from kithstars.sources.text import OnError
@@ -36,25 +36,27 @@ def mutual_friends(
     return result
 
 
+@tidy
 def mutual_friends_all_pairs(spark: SparkSession, adjacency: str, output: str) -> DataFrame:
     """List the shared friends of every two users who list each other.
 
     Writes ``a,b<TAB>friends``, each file in pair order.
     """
     target = Output(spark, output, [adjacency])
-    answers = shared_friends.shared_by_all_pairs(text.read_adjacency(spark, adjacency))
+    answers = shared_friends.shared_by_all_pairs(materialize(text.read_adjacency(spark, adjacency)))
     result = materialize(shared_friends.as_text(answers))
     target.write_tsv(result.sortWithinPartitions(*PAIR), _pair_key(), "mutual_friends")
     return result
 
 
+@tidy
 def top_mutual_pairs(spark: SparkSession, adjacency: str, output: str, *, k: int = 10) -> DataFrame:
     """Find the user pairs, friends or not, that share the most friend lists.
 
     Writes ``a,b<TAB>pair_score``, the best pair first.
     """
     target = Output(spark, output, [adjacency])
-    friend_lists = lists.as_friend_lists(text.read_adjacency(spark, adjacency))
+    friend_lists = materialize(lists.as_friend_lists(text.read_adjacency(spark, adjacency)))
     best = mutual_counts.top_candidate_pairs(lists.all_links(friend_lists), k)
     result = top_k(mutual_counts.with_pair_score(best), "pair_score", PAIR, k)
     target.write_tsv(result, _pair_key(), "pair_score")
@@ -114,6 +116,7 @@ def enrich_scores(
     return result
 
 
+@tidy
 def ratings_in_area(
     spark: SparkSession,
     businesses: str,

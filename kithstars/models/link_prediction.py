@@ -11,9 +11,10 @@ from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.functions.numbers import hash_bucket
 from kithstars.graph.friendships import FriendGraph
 from kithstars.graph.similarity import friend_jaccard
+from kithstars.graph.triangles import counted_friendships
 from kithstars.operators.pairs import hot_users
 from kithstars.operators.relational import union_tagged
-from kithstars.sources.scratch import ScratchTable, materialize
+from kithstars.sources.scratch import ScratchTable, materialize, tidy
 
 # Friendships swap partners within random batches of about this size.
 REWIRING_BATCH = 1_000
@@ -22,6 +23,7 @@ REWIRING_BATCH = 1_000
 UNINFORMED_SCORE = 0.5
 
 
+@tidy
 def score_strangers(graph: FriendGraph, pairs: DataFrame, penalty: float = 0.01) -> DataFrame:
     """A ``score`` from 0 to 1 for each of the distinct ``pairs`` that are not friends yet.
 
@@ -33,10 +35,10 @@ def score_strangers(graph: FriendGraph, pairs: DataFrame, penalty: float = 0.01)
     strangers = union_tagged({"asked": pairs, "rewired": _rewired(graph)}, "role").join(
         graph.friendships, PAIR, "left_anti"
     )
-    everyone = strangers.unionByName(graph.friendships.withColumn("role", F.lit("friends")))
-    lists = graph.lists.of_pairs(materialize(everyone), [*graph.hot, *hot_users(pairs, *PAIR)])
+    lists = graph.lists.of_pairs(materialize(strangers), graph.hot | hot_users(pairs, *PAIR))
+    friends = counted_friendships(graph).withColumn("role", F.lit("friends"))
     measured = ScratchTable(
-        lists.common_counts(),
+        lists.common_counts().unionByName(friends),
         learnable=F.expr("bool_or(role = 'friends') AND bool_or(role = 'rewired')"),
     )
 

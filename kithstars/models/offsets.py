@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstars.operators.joins import hot_keys, lookup
+from kithstars.operators.hot_keys import hot_keys
+from kithstars.operators.joins import lookup
 from kithstars.ratings.scores import STAR_LEVELS
 from kithstars.ratings.users import rating_cells
 from kithstars.sources.scratch import ScratchTable, materialize

@@ -9,12 +9,13 @@ from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.ranking import top_per_group
 from kithstars.operators.relational import union_all
 from kithstars.ratings.audiences import number_businesses
-from kithstars.sources.scratch import materialize
+from kithstars.sources.scratch import materialize, tidy
 
 # A user's stretch of the popularity ranking is generated in runs of this many places.
 RUN_LENGTH = 1_024
 
 
+@tidy
 def recommend(
     reviews: DataFrame, k: int = 10, neighbours: int = 10, damping: float = 10
 ) -> DataFrame:

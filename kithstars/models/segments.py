@@ -9,6 +9,9 @@ from kithstars.ratings.scores import STAR_LEVELS
 from kithstars.ratings.users import signed_ratings
 from kithstars.sources.scratch import ScratchTable
 
+# Every k-means iteration lowers its cost, so it always ends by its tolerance.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 def star_profiles(reviews: DataFrame, least_reviews: int) -> DataFrame:
     """``(user_id, n_reviews, profile)``: the share of a user's ratings nearest to each level."""
@@ -33,8 +36,7 @@ def segment_users(
         return profiles.rows.select("user_id", "n_reviews", F.lit(0).alias("segment"))
     features = array_to_vector(F.col("profile"))
     distinct = profiles.rows.groupBy("profile").count().withColumn("features", features)
-    model = KMeans(
-        k=n_segments, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed
-    ).fit(distinct)
+    means = KMeans(k=n_segments, weightCol="count", predictionCol="segment", seed=seed)
+    model = means.setTol(1e-3).setMaxIter(UNTIL_CONVERGED).fit(distinct)
     segmented = model.transform(profiles.rows.withColumn("features", features))
     return segmented.select("user_id", "n_reviews", "segment")

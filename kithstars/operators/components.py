@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, both_ways, canonical_pair
+from kithstars.operators.hot_keys import HotKeys
 from kithstars.operators.joins import lookup
 from kithstars.operators.pairs import hot_users, with_both_users
 from kithstars.operators.sizing import with_true_size
-from kithstars.sources.scratch import ScratchTable, materialize
+from kithstars.sources.scratch import ScratchTable, materialize, tidy
 
 
+@tidy
 def connected_components(users: DataFrame, edges: DataFrame) -> DataFrame:
     """``(user_id, component_id, component_size)``, where the id is the component's smallest user.
 
@@ -57,7 +59,7 @@ def final_names(steps: list[ScratchTable]) -> DataFrame:
     return final
 
 
-def _new_names(edges: DataFrame, hot: list[int], seed: int) -> DataFrame:
+def _new_names(edges: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
     """``(user_id, name)`` for both ends of every edge."""
     lot = F.struct(F.xxhash64(F.lit(seed), "user_b").alias("lot"), F.col("user_b").alias("name"))
     picks = edges.select(both_ways(*PAIR)).groupBy("user_a").agg(F.min(lot).alias("pick"))
@@ -71,7 +73,7 @@ def _new_names(edges: DataFrame, hot: list[int], seed: int) -> DataFrame:
     return onward.selectExpr("user_id", "least(pick, next_pick).name AS name")
 
 
-def _contract(edges: DataFrame, names: DataFrame, hot: list[int]) -> DataFrame:
+def _contract(edges: DataFrame, names: DataFrame, hot: HotKeys) -> DataFrame:
     """The distinct edges between different names."""
     between = with_both_users(edges, names, hot).where("name_a != name_b")
     return between.select(*canonical_pair("name_a", "name_b")).distinct()

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from kithstars.functions.numbers import pairs_among
 from kithstars.operators.hubs import HubSplit, as_partners, meet_in_hubs, shared_hubs, split_hubs
-from kithstars.operators.joins import lookup, semi_join, tiled_join
+from kithstars.operators.joins import LargeKeys, lookup, semi_join, tiled_join
 from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.ranking import top_k, top_per_group
 from kithstars.operators.relational import union_all
 from kithstars.operators.sizing import with_true_size
 from kithstars.operators.tallies import Crowded, tally
-from kithstars.sources.scratch import ScratchTable, materialize
+from kithstars.sources.scratch import ScratchTable, materialize, tidy
 
 # The number of most frequent items whose pairs set the first bar of a top-k search.
 SEED_ITEMS = 256
@@ -59,6 +59,7 @@ def count_pairs(lists: PackedLists, extra: DataFrame | None = None) -> DataFrame
     return tallies.all_counts().union(rows.groupBy("item", "partner").agg(F.count("group")))
 
 
+@tidy
 def top_pairs(members: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
     """The ``k`` pairs ``(item, partner, shared)`` in the most groups, ties to the smaller pair.
 
@@ -75,7 +76,7 @@ def top_pairs(members: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
     )
     of_frequent = lookup(members, frequent.rows, "item", "left_semi", max_rows=SEED_ITEMS)
     seeds = materialize(of_frequent.distinct())
-    meetings = tiled_join(seeds, as_partners(seeds), "group", large=[]).where("item < partner")
+    meetings = tiled_join(seeds, as_partners(seeds), "group", LargeKeys()).where("item < partner")
     counts = meetings.groupBy("item", "partner").agg(F.count("*").alias("shared"))
     best = ScratchTable(
         top_k(counts, "shared", ["item", "partner"], k), found=F.count("*"), last=F.min("shared")
@@ -94,6 +95,20 @@ def top_pairs(members: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
     return materialize(top_k(counts, "shared", ["item", "partner"], k))
 
 
+def frequent_pairs(lists: PackedLists, least: int) -> DataFrame:
+    """The rows of ``count_pairs`` that share at least ``least`` groups."""
+    tallies = tally(lists, only_greater=True)
+    counts = tallies.all_counts()
+    if (crowded := tallies.crowded) is not None:
+        split, hub_pairs = split_hubs(crowded.members, crowded.partners), None
+        if split.has_hubs:
+            # A pair that never meets outside hubs needs that many hubs on both sides.
+            in_many = materialize(split.items.where(F.size("item_hubs") >= least))
+            hub_pairs = meet_in_hubs(in_many, as_partners(in_many))
+        counts = counts.union(_count_shared(split, hub_pairs).where("item < partner"))
+    return counts.where(F.col("shared") >= least)
+
+
 def shared_count_histogram(lists: PackedLists) -> DataFrame:
     """``(shared, n_pairs)``: how many pairs of items share each positive number of groups."""
     tallies = tally(lists, only_greater=True)

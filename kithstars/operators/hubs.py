@@ -2,8 +2,8 @@
 
 The inputs are ``(group, item)`` and ``(group, partner)`` rows; an item meets a partner in
 every group that holds both. A group whose meetings would run into millions is a *hub*. Its rows
-are taken out of the join, and each item and partner gets a bit mask of the hubs it is in. The hubs
-that a pair shares are then the bits common to two masks, and members with equal masks are
+are taken out of the join, and each item and partner gets the sorted array of the hubs it is in.
+The hubs that a pair shares are then common to two arrays, and members with equal arrays are
 interchangeable as far as hubs go, so they can be counted or ranked as one class.
 """
 
@@ -13,16 +13,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from kithstars.operators.joins import large_keys, lookup, tiled_join
+from kithstars.functions.lists import ordered_list
+from kithstars.operators.joins import LargeKeys, large_keys, lookup, tiled_join
 from kithstars.operators.packed_lists import MAX_PACKED_IDS
+from kithstars.operators.sizing import with_true_size
 from kithstars.sources.scratch import materialize
 
 # More than a packed list can hold, so ``tally`` hands back all the items of a hub.
-HUB_MEETINGS = MAX_PACKED_IDS**2
-
-# The bits of a non-negative BIGINT. Large groups beyond this many are joined in tiles.
-MAX_HUBS = 63
+HUB_MEETINGS = (MAX_PACKED_IDS + 1) ** 2
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class HubSplit:
 
     Attributes:
         meetings: one row for each item, partner and ordinary group that holds both, with the
-            masks ``item_hubs`` and ``partner_hubs``.
+            arrays ``item_hubs`` and ``partner_hubs``.
         items: each item that is in a hub, with ``item_hubs``. None if there are no hubs.
         partners: likewise for partners, with ``partner_hubs``.
     """
@@ -49,11 +49,13 @@ class HubSplit:
 def split_hubs(left: DataFrame, right: DataFrame) -> HubSplit:
     """Set the hubs aside, and join the items on the ``left`` to partners in the other groups."""
     large = large_keys(left, right, "group")
-    hubs = [g.value for g in large if g.left_rows * g.right_rows > HUB_MEETINGS][:MAX_HUBS]
-    ordinary_left, items = _mask(left, "item", hubs)
-    ordinary_right, partners = _mask(right, "partner", hubs)
-    tiled = [g for g in large if g.value not in hubs]
-    meetings = tiled_join(ordinary_left, ordinary_right, "group", tiled)
+    hubs, is_hub = None, F.col("work") > HUB_MEETINGS
+    if large.most_work > HUB_MEETINGS:
+        hubs = with_true_size(large.table.where(is_hub).select("group"))
+        large = LargeKeys.among(large.table.where(~is_hub))
+    ordinary_left, items = _set_aside(left, "item", hubs)
+    ordinary_right, partners = _set_aside(right, "partner", hubs)
+    meetings = tiled_join(ordinary_left, ordinary_right, "group", large)
     return HubSplit(meetings.drop("group"), items, partners)
 
 
@@ -64,30 +66,27 @@ def as_partners(items: DataFrame) -> DataFrame:
 
 def shared_hubs() -> Column:
     """The number of hubs that hold both the item and the partner of a row."""
-    return F.expr("bit_count(item_hubs & partner_hubs)")
+    return F.expr("array_size(array_intersect(item_hubs, partner_hubs))")
 
 
 def meet_in_hubs(items: DataFrame, partners: DataFrame) -> DataFrame:
-    """Join, once each, the rows whose masks share a hub. Meant for classes and their leaders."""
+    """Join, once each, the rows whose arrays share a hub. Meant for classes and their leaders."""
     met = tiled_join(_per_hub(items, "item_hubs"), _per_hub(partners, "partner_hubs"), "hub")
-    return met.where("item_hubs & partner_hubs & (shiftleft(1L, hub) - 1) = 0").drop("hub")
-
-
-def _mask(members: DataFrame, role: str, hubs: list) -> tuple[DataFrame, DataFrame | None]:
-    """The rows outside hubs with their member's mask, and the members of hubs with theirs."""
-    mask = f"{role}_hubs"
-    if not hubs:
-        return members.withColumn(mask, F.lit(0).cast("long")), None
-    numbered = members.withColumn("hub", F.array_position(F.lit(hubs), F.col("group")) - 1)
-    masks = materialize(
-        numbered.where("hub >= 0")
-        .groupBy(role)
-        .agg(F.expr("bit_or(shiftleft(1L, CAST(hub AS INT)))").alias(mask))
-    )
-    ordinary = members.where(~F.col("group").isin(hubs))
-    return lookup(ordinary, masks, role, "left").fillna(0, [mask]), masks
-
-
-def _per_hub(rows: DataFrame, mask: str) -> DataFrame:
-    bits = F.expr(f"filter(sequence(0, {MAX_HUBS - 1}), bit -> getbit({mask}, bit) = 1)")
-    return rows.withColumn("hub", F.explode(bits))
+    return met.where("hub = array_min(array_intersect(item_hubs, partner_hubs))").drop("hub")
+
+
+def _set_aside(
+    members: DataFrame, role: str, hubs: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows outside hubs with their member's hubs, and the members of hubs with theirs."""
+    name, no_hubs = f"{role}_hubs", F.array().cast(ArrayType(members.schema["group"].dataType))
+    if hubs is None:
+        return members.withColumn(name, no_hubs), None
+    in_hubs = lookup(members, hubs, "group", "left_semi").groupBy(role)
+    listed = materialize(in_hubs.agg(ordered_list("group").alias(name)))
+    ordinary = lookup(lookup(members, hubs, "group", "left_anti"), listed, role, "left")
+    return ordinary.withColumn(name, F.coalesce(name, no_hubs)), listed
+
+
+def _per_hub(rows: DataFrame, hubs: str) -> DataFrame:
+    return rows.withColumn("hub", F.explode(hubs))

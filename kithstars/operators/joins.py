@@ -6,54 +6,43 @@ on neither. Both return exactly what a plain join returns.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from typing import Any, Literal, NamedTuple
+from collections.abc import Sequence
+from typing import Literal, NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.numbers import hash_bucket
+from kithstars.operators.hot_keys import HotKeys, hot_keys, part_size
 from kithstars.operators.sizing import is_small, shuffle_width, spread, with_true_size
+from kithstars.sources.scratch import ScratchTable
 
-# A key is hot from about this many rows, as estimated from a sample of this share of the table.
-HOT_KEY_ROWS = 100_000
-HOT_KEY_SAMPLE = 0.01
-
-# The most keys that are split. Any other key has less than a thousandth of the work.
-MAX_SPLIT_KEYS = 1_000
-
-# The rows of each side in one tile of a many-to-many join.
+# The least rows of each side in one tile of a many-to-many join.
 TILE_ROWS = 1_024
 
 
-class LargeKey(NamedTuple):
-    """A join key with more work than one tile, and its rows on each side."""
-
-    value: Any
-    left_rows: int
-    right_rows: int
-
-
-def hot_keys(table: DataFrame, *key: str) -> list[int]:
-    """The hashes of the keys worth salting. They affect the speed of a join, never its rows."""
-    if is_small(table):
-        return []
-    sampled = table.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*key)).count()
-    frequent = sampled.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-    return [row[0] for row in frequent.orderBy(F.desc("count")).limit(MAX_SPLIT_KEYS).collect()]
+class LargeKeys(NamedTuple):
+    """The join keys with more work than the smallest tile.
 
+    Attributes:
+        table: the key, its rows ``n_left`` and ``n_right``, and its ``work``. None without any.
+        total_work: the sum of that work.
+        most_work: the largest of it.
+    """
 
-def hot_combinations(dimension: DataFrame, hot: Mapping[str, Sequence[int]]) -> list[int]:
-    """``hot_keys`` for a key of several columns, from the ``hot_keys`` of each of its columns.
+    table: DataFrame | None = None
+    total_work: float = 0
+    most_work: float = 0
 
-    A combination can only be hot if all its parts are, so this needs no pass over the facts.
-    """
-    if not all(hot.values()):
-        return []
-    for column, hashes in hot.items():
-        dimension = dimension.where(F.xxhash64(column).isin(*hashes))
-    return [row[0] for row in dimension.select(F.xxhash64(*hot)).limit(MAX_SPLIT_KEYS).collect()]
+    @classmethod
+    def among(cls, sizes: DataFrame) -> "LargeKeys":
+        """Store those rows of the shape of ``table`` that are large."""
+        rows = sizes.where(F.col("work") > TILE_ROWS**2)
+        large = ScratchTable(rows, total=F.sum("work"), most=F.max("work"))
+        if large.metrics["total"] is None:
+            large.discard()
+            return cls()
+        return cls(large.rows, large.metrics["total"], large.metrics["most"])
 
 
 def lookup(
@@ -62,14 +51,14 @@ def lookup(
     on: str | Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     *,
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``dimension`` with few rows per key.
 
     A dimension that passes the size check is broadcast; ``max_rows`` is a counted bound of its
-    rows, if there is one. Otherwise the facts of each hot key are salted, and only the dimension
-    rows of those keys are copied to every salt. Finding the hot keys takes a pass over ``facts``,
+    rows, if there is one. Otherwise each hot key gets as many salts as its facts need, and only its
+    own dimension rows are copied to them. Finding the hot keys takes a pass over ``facts``,
     which a caller avoids by passing an earlier result of ``hot_keys`` as ``hot``.
     """
     key = [on] if isinstance(on, str) else list(on)
@@ -79,13 +68,12 @@ def lookup(
     if not hot:
         return facts.join(dimension, key, how)
 
-    n_salts = 4 * shuffle_width(facts.sparkSession)
-    is_hot = F.xxhash64(*key).isin(*hot)
     # The partition id spreads rows that are equal in every column.
-    salt = hash_bucket(n_salts, F.spark_partition_id(), *facts.columns)
-    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copied = dimension.withColumn("_salt", each_below(F.when(is_hot, n_salts).otherwise(1)))
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+    salt = hash_bucket(F.col("_salts"), F.spark_partition_id(), *facts.columns)
+    is_hot = F.col("_salts") > 1
+    salted = hot.with_salts(facts, *key).withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    copied = hot.with_salts(dimension, *key).withColumn("_salt", each_below(F.col("_salts")))
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt", "_salts")
 
 
 def semi_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -94,44 +82,44 @@ def semi_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, keys, key, "left_semi").select(*rows.columns)
 
 
-def large_keys(left: DataFrame, right: DataFrame, key: str) -> list[LargeKey]:
-    """The keys that would give a many-to-many join more than a tile of work, largest first."""
+def large_keys(left: DataFrame, right: DataFrame, key: str) -> LargeKeys:
+    """All keys that would give a many-to-many join more than the smallest tile of work."""
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     sizes = (
         sides.where(F.isnotnull(key))
         .groupBy(key)
         .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+        .withColumn("work", F.expr("(n_left + 1D) * (n_right + 1D)"))
     )
-    work = F.expr("(n_left + 1D) * (n_right + 1D)")
-    largest = sizes.where(work > TILE_ROWS**2).orderBy(work.desc(), key).limit(MAX_SPLIT_KEYS)
-    return [LargeKey(*row) for row in largest.collect()]
+    return LargeKeys.among(sizes)
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, large: Sequence[LargeKey] | None = None
+    left: DataFrame, right: DataFrame, key: str, large: LargeKeys | None = None
 ) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
     Each side of a large key is cut into blocks, and every combination of a left and a right block
     is a join key of its own. ``large`` saves the pass that finds those keys. The partition counts
-    are explicit because the output can be far larger than the input.
+    are explicit because the output can be far larger than the input. If ``right`` is small, only
+    the rows of ``left`` that have a match are shuffled.
     """
     spark = left.sparkSession
     if is_small(right):
+        if not is_small(left):
+            left = left.join(F.broadcast(right.select(key)), key, "left_semi")
         return spread(left).join(F.broadcast(right), key)
 
     large = large_keys(left, right, key) if large is None else large
     tile = [key]
-    if large:
-        blocks = {
-            key: [entry.value for entry in large],
-            "_row": [math.ceil(entry.left_rows / TILE_ROWS) for entry in large],
-            "_column": [math.ceil(entry.right_rows / TILE_ROWS) for entry in large],
-        }
-        grid = F.broadcast(spark.createDataFrame(pa.table(blocks)))
+    if large.table is not None:
+        tile_work = part_size(spark, large.total_work, least=TILE_ROWS**2)
+        blocks = [F.ceil(F.col(rows) / math.sqrt(tile_work)) for rows in ("n_left", "n_right")]
+        tile = [key, "_row", "_column"]
+        split = large.table.where(F.col("work") > tile_work)
+        grid = F.broadcast(split.select(key, *blocks).toDF(*tile))
         left = _place_in_tiles(left, grid, key, own="_row", other="_column")
         right = _place_in_tiles(right, grid, key, own="_column", other="_row")
-        tile = list(blocks)
     width = shuffle_width(spark)
     joined = left.repartition(width, *tile).join(right.repartition(width, *tile), tile)
     return joined.drop("_row", "_column")

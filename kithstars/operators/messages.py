@@ -1,18 +1,25 @@
 """Sending a value along every edge, the step that iterative graph algorithms repeat."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.numbers import hash_bucket
+from kithstars.operators.hot_keys import HotKeys
 from kithstars.operators.joins import each_below, lookup
-from kithstars.operators.sizing import is_small
+from kithstars.operators.sizing import is_small, shuffle_width
 from kithstars.sources.scratch import materialize
 
 # The average number of edges in a block of a user who has several.
 BLOCK_EDGES = 1_024
 
+# An iteration sets its settled rows aside once they are this share of those it still carries.
+RETIRED_SHARE = 0.25
+
+BLOCK = ["user_id", "block"]
+
 
 class EdgeBlocks:
     """Directed edges, packed once into short arrays and keyed by ``(user_id, block)``.
@@ -26,15 +33,35 @@ class EdgeBlocks:
         hubs: the users that very many edges leave.
     """
 
-    def __init__(self, edges: DataFrame, degrees: DataFrame, hubs: Sequence):
+    def __init__(self, edges: DataFrame, degrees: DataFrame, hubs: HotKeys):
         self._blocks = materialize(
             lookup(edges, degrees, "user_id", hot=hubs)
             .select("user_id", hash_bucket(_n_blocks(), "friend_id").alias("block"), "friend_id")
-            .repartition("user_id", "block")
-            .groupBy("user_id", "block")
+            .repartition(*BLOCK)
+            .groupBy(*BLOCK)
             .agg(F.collect_list("friend_id").alias("receivers"))
         )
 
+    @contextmanager
+    def held_in_place(self) -> Iterator[None]:
+        """Keep the blocks partitioned and sorted on the executors, so that only senders move.
+
+        A lost partition is rebuilt from the stored blocks. Blocks that fit a broadcast stay there.
+        """
+        stored = self._blocks
+        if is_small(stored):
+            yield
+            return
+        arranged = stored.repartition(shuffle_width(stored.sparkSession), *BLOCK)
+        self._blocks = arranged.sortWithinPartitions(*BLOCK).persist()
+        try:
+            # Spark plans with the partitioning of a cache only once it has been filled.
+            self._blocks.count()
+            yield
+        finally:
+            self._blocks.unpersist()
+            self._blocks = stored
+
     def send(self, senders: DataFrame, max_rows: int | None = None) -> DataFrame:
         """Copy each ``(user_id, degree, ...)`` row to everyone that its user has an edge to.
 
@@ -45,7 +72,7 @@ class EdgeBlocks:
         per_block = senders.where("degree > 0").withColumn("block", each_below(_n_blocks()))
         if max_rows is not None and is_small(senders, max_rows):
             per_block = F.broadcast(per_block)
-        delivered = self._blocks.join(per_block, ["user_id", "block"])
+        delivered = self._blocks.join(per_block, BLOCK)
         return delivered.select(F.explode("receivers").alias("user_id"), *payload)
 
 

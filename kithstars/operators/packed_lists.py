@@ -8,15 +8,17 @@ only the long ones stay entries.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR, canonical_pair, common_items, list_size, ordered_list
+from kithstars.operators.hot_keys import HotKeys
 from kithstars.operators.joins import lookup
 from kithstars.operators.pairs import SIZES, hot_users, intersect_entries, with_both_users
+from kithstars.operators.ranking import number_within
 from kithstars.operators.relational import union_all
 from kithstars.operators.sizing import is_small, spread, with_true_size
 from kithstars.sources.scratch import materialize
@@ -87,7 +89,21 @@ class PackedLists:
             return self.arrays
         return union_all(self.arrays, gather_lists(self.long_entries))
 
-    def of_pairs(self, pairs: DataFrame, hot: Sequence[int]) -> ListPairs:
+    def numbered_pieces(self, n_ids: int) -> DataFrame:
+        """``(user_id, piece, friends)``: every list in order, cut after each ``n_ids`` ids."""
+        starts = f"sequence(1, size(friends), {n_ids})"
+        pieces = self.arrays.where("size(friends) > 0").selectExpr(
+            "user_id",
+            f"posexplode(transform({starts}, n -> slice(friends, n, {n_ids}))) AS (piece, friends)",
+        )
+        if self.long_entries is None:
+            return pieces
+        order = "position" if "position" in self.long_entries.columns else "friend_id"
+        ids = number_within(self.long_entries.where("friend_id IS NOT NULL"), "user_id", [order])
+        long = ids.groupBy("user_id", F.expr(f"CAST((place - 1) div {n_ids} AS INT)"))
+        return pieces.union(long.agg(ordered_list("friend_id", "place")))
+
+    def of_pairs(self, pairs: DataFrame, hot: HotKeys) -> ListPairs:
         """The two lists of each distinct row of ``pairs``; ``hot`` is their ``hot_users``."""
         columns, long = pairs.columns, None
         if self.long_entries is not None:
@@ -95,27 +111,51 @@ class PackedLists:
             both_short = F.expr("length_a IS NULL AND length_b IS NULL")
             long = self._as_entries(marked.where(~both_short).select(*columns), hot)
             pairs = marked.where(both_short).select(*columns)
-        return ListPairs(with_both_users(self._spread(pairs), self.arrays, hot), long)
+        if is_small(self.arrays):
+            return ListPairs(with_both_users(spread(pairs), self.arrays, hot), long)
+        sizes = self.arrays.select("user_id", F.size("friends").alias("size"))
+        ordered = with_both_users(pairs, sizes, hot).selectExpr(
+            *columns, "zeroifnull(size_a) <= zeroifnull(size_b) AS a_is_shorter"
+        )
+        return ListPairs(self._shorter_to_longer(ordered, hot), long)
 
     def of_friends(self) -> ListPairs:
         """The two lists of every two users who list each other."""
-        listed = self._spread(self.arrays).selectExpr(
-            "user_id AS user_a", "explode(friends) AS user_b", "friends AS friends_a"
-        )
-        others = self.arrays.toDF("user_b", "friends_b")
-        packed = lookup(listed.where("user_a < user_b"), others, "user_b")
+        listed = "user_id AS user_a", "explode(friends) AS user_b", "friends AS friends_a"
+        if is_small(self.arrays):
+            upward = spread(self.arrays).selectExpr(*listed).where("user_a < user_b")
+            packed = lookup(upward, self.arrays.toDF("user_b", "friends_b"), "user_b")
+        else:
+            size_lead = "sum(IF(user_a < user_b, 1, -1) * size(friends_a))"
+            friends = materialize(
+                self.arrays.selectExpr(*listed)
+                .groupBy(*canonical_pair(*PAIR))
+                .agg(F.count("*").alias("n_sides"), F.expr(f"{size_lead} <= 0 AS a_is_shorter"))
+                .where("n_sides = 2")
+                .drop("n_sides")
+            )
+            # Friends with short lists are in too few pairs to be hot.
+            packed = self._shorter_to_longer(friends, HotKeys())
         long = None
         if self.long_entries is not None:
             links = self.long_entries.where("user_id != friend_id")
             pairs = links.select(*canonical_pair("user_id", "friend_id"))
             long = self._as_entries(pairs.distinct(), hot_users(pairs, *PAIR))
-        return ListPairs(packed.select(*listed.columns, "friends_b"), long).reciprocal()
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Use all cores even if the arrays are broadcast, and so no shuffle spreads the work."""
-        return spread(rows) if is_small(self.arrays) else rows
+        return ListPairs(packed.select(*PAIR, "friends_a", "friends_b"), long).reciprocal()
+
+    def _shorter_to_longer(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
+        """Add both arrays to pairs that say if ``a_is_shorter``. Only the shorter one travels."""
+        joined = pairs
+        for role, users in (("shorter", "user_a, user_b"), ("longer", "user_b, user_a")):
+            keyed = joined.withColumn("owner", F.expr(f"IF(a_is_shorter, {users})"))
+            joined = lookup(keyed, self.arrays.toDF("owner", role), "owner", "left", hot=hot)
+        return joined.selectExpr(
+            *pairs.drop("a_is_shorter").columns,
+            "IF(a_is_shorter, shorter, longer) AS friends_a",
+            "IF(a_is_shorter, longer, shorter) AS friends_b",
+        )
 
-    def _as_entries(self, pairs: DataFrame, hot: Sequence[int]) -> LongPairs:
+    def _as_entries(self, pairs: DataFrame, hot: HotKeys) -> LongPairs:
         """Unpack the short lists that these pairs set beside a long one."""
         long_entries = self.long_entries.where("friend_id IS NOT NULL")
         involved = with_true_size(pairs.selectExpr("explode(array(user_a, user_b))").distinct())
@@ -134,7 +174,7 @@ class LongPairs:
 
     pairs: DataFrame
     entries: DataFrame
-    hot: Sequence[int]
+    hot: HotKeys
 
 
 @dataclass(frozen=True)

@@ -1,22 +1,21 @@
 """Looking things up for both users of ``(user_a, user_b)`` pairs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithstars.functions.lists import PAIR
-from kithstars.operators.joins import hot_combinations, hot_keys, lookup, tiled_join
+from kithstars.operators.hot_keys import HotKeys, hot_combinations, hot_keys
+from kithstars.operators.joins import lookup, tiled_join
 
 SIZES = ["size_a", "size_b"]
 
 
-def hot_users(pairs: DataFrame, *columns: str) -> list[int]:
+def hot_users(pairs: DataFrame, *columns: str) -> HotKeys:
     """``hot_keys`` for the users who are in very many ``pairs``, in any of the given columns."""
     return hot_keys(pairs.select(F.explode(F.array(*columns)).alias("user_id")), "user_id")
 
 
-def with_both_users(pairs: DataFrame, per_user: DataFrame, hot: Sequence[int]) -> DataFrame:
+def with_both_users(pairs: DataFrame, per_user: DataFrame, hot: HotKeys) -> DataFrame:
     """Look up ``(user_id, x)`` rows for both users, as ``x_a`` and ``x_b``; null without a row.
 
     ``hot`` is a result of ``hot_users``.
@@ -29,7 +28,7 @@ def with_both_users(pairs: DataFrame, per_user: DataFrame, hot: Sequence[int]) -
 
 
 def intersect_entries(
-    sized_pairs: DataFrame, entries: DataFrame, item: str, hot: Sequence[int]
+    sized_pairs: DataFrame, entries: DataFrame, item: str, hot: HotKeys
 ) -> DataFrame:
     """One row for each pair and each item in both of its lists, however long these are.
 
@@ -55,7 +54,7 @@ def intersect_entries(
     walked = tiled_join(walks, side("shorter"), "shorter")
     probes = walked.withColumn("longer", F.expr("IF(shorter = user_a, user_b, user_a)"))
     # Nearly every pair with a hub may look for the same popular item in the hub's list.
-    popular = hot_keys(entries, item) if hot else []
+    popular = hot_keys(entries, item) if hot else HotKeys()
     hot_probes = hot_combinations(entries, {"user_id": hot, item: popular})
     found = lookup(probes, side("longer"), ["longer", item], hot=hot_probes)
     return found.drop("shorter", "longer")

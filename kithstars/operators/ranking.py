@@ -62,6 +62,13 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     return indexed.select(*rows.columns, place.alias("place"))
 
 
+def number_within(rows: DataFrame, group: str, order: Order) -> DataFrame:
+    """``number_rows`` from 1 in each non-null ``group``. A hot group spans many tasks."""
+    numbered = number_rows(rows, [group, *order])
+    firsts = with_true_size(numbered.groupBy(group).agg(F.min("place").alias("_first")))
+    return lookup(numbered, firsts, group).selectExpr(*rows.columns, "place - _first + 1 AS place")
+
+
 def rank_all(rows: DataFrame, score: str, ties: Order) -> DataFrame:
     """Rank by descending non-null ``score``. Ties differ in ``place``, not in ``shared_place``."""
     numbered = number_rows(rows, [F.desc(score), *ties])

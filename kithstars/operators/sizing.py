@@ -29,8 +29,10 @@ def with_true_size(table: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores, ahead of a broadcast join that does much work for each."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+    """Deal rows out evenly, ahead of a broadcast join that does much work for each."""
+    spark = rows.sparkSession
+    width = spark.sparkContext.defaultParallelism if is_small(rows) else shuffle_width(spark)
+    return rows.repartition(width, *rows.columns)
 
 
 def shuffle_width(spark: SparkSession) -> int:

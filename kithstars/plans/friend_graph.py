@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from kithstars.graph import distance, lists, mutual_counts, quality, similarity, triangles
 from kithstars.plans import common_sql as sql
 from kithstars.plans.inputs import friend_graph
+from kithstars.sources.scratch import tidy
 from kithstars.sources.tables import load
 from kithstars.sources.text import adjacency_records
 
 
+@tidy
 def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each linked pair, showing who lists whom."""
     return lists.pair_edges(lists.list_entries(load(spark, data_dir, "friend_lists")))
@@ -22,6 +24,7 @@ FROM links x FULL JOIN links y ON x.user_id = y.friend_id AND x.friend_id = y.us
 WHERE user_a < user_b"""
 
 
+@tidy
 def user_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every id: how many it lists, how many list it, and how many do both."""
     return quality.user_degrees(load(spark, data_dir, "friend_lists"))
@@ -35,6 +38,7 @@ SELECT id AS user_id, id IN (SELECT user_id FROM users) AS has_row,
 FROM (SELECT user_id AS id FROM users UNION SELECT friend_id FROM links)"""
 
 
+@tidy
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How list sizes are spread, and how many candidate pairs each size contributes."""
     return quality.degree_distribution(load(spark, data_dir, "friend_lists"))
@@ -49,6 +53,7 @@ FROM (SELECT count(friend_id) AS list_size
 GROUP BY list_size"""
 
 
+@tidy
 def friend_graph_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whose lists have extra rows, nulls, repeats, unknown ids or one-way links."""
     return quality.audit(load(spark, data_dir, "friend_lists"))
@@ -71,6 +76,7 @@ SELECT * FROM (
 ) WHERE n_cases > 0"""
 
 
+@tidy
 def friend_graph_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that the adjacency export adds to the stored graph or drops from it."""
     exported = lists.as_friend_lists(adjacency_records(load(spark, data_dir, "adjacency_lines")))
@@ -84,6 +90,7 @@ UNION ALL
 SELECT user_id, friend_id, 'removed' FROM links ANTI JOIN text_links USING (user_id, friend_id)"""
 
 
+@tidy
 def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutual-friend count of every pair that shares a list or is linked."""
     packed = lists.ascending_lists(load(spark, data_dir, "friend_lists"))
@@ -93,6 +100,7 @@ def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 PAIR_COUNTS_SQL = f"WITH {sql.LINKS} SELECT * FROM {sql.candidate_pair_counts('links')}"
 
 
+@tidy
 def approx_top_mutual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten pairs, with exact counts, that no other pair beats by more than a fifth."""
     links = lists.all_links(load(spark, data_dir, "friend_lists"))
@@ -100,6 +108,7 @@ def approx_top_mutual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.withColumnRenamed("mutual_count", "mutual_estimate")
 
 
+@tidy
 def top_pair_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user behind the counts of the ten pairs that share the most lists."""
     return mutual_counts.top_pair_witnesses(lists.all_links(load(spark, data_dir, "friend_lists")))
@@ -115,6 +124,7 @@ JOIN links x ON x.friend_id = user_a
 JOIN links y ON y.friend_id = user_b AND y.user_id = x.user_id"""
 
 
+@tidy
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten non-friends with whom they share the most friends."""
     return mutual_counts.friend_suggestions(friend_graph(spark, data_dir))
@@ -130,6 +140,7 @@ ANTI JOIN friends USING (user_id, friend_id)
 QUALIFY place <= 10"""
 
 
+@tidy
 def tie_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How embedded each friendship is, from bridges (0) to ties inside a closed group (1)."""
     return triangles.tie_strength(friend_graph(spark, data_dir))
@@ -147,6 +158,7 @@ FROM (SELECT f.user_id AS user_a, f.friend_id AS user_b,
       WHERE f.user_id < f.friend_id)"""
 
 
+@tidy
 def mutual_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs share each number of friends, and how often they are friends themselves."""
     return mutual_counts.mutual_count_distribution(friend_graph(spark, data_dir))
@@ -159,6 +171,7 @@ FROM {sql.shared_list_counts("friends")}
 LEFT JOIN friends ON user_id = user_a AND friend_id = user_b GROUP BY ALL"""
 
 
+@tidy
 def clustering_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's triangles, and the share of their friends who know each other."""
     return triangles.clustering_coefficients(friend_graph(spark, data_dir))
@@ -174,6 +187,7 @@ FROM degrees LEFT JOIN (
     GROUP BY ALL) USING (user_id)"""
 
 
+@tidy
 def pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared friends, Jaccard, Adamic-Adar and degree product for every requested pair."""
     requests = load(spark, data_dir, "pair_requests")
@@ -195,6 +209,7 @@ LEFT JOIN degrees a ON a.user_id = user_1 LEFT JOIN degrees b ON b.user_id = use
 WHERE user_1 <> user_2"""
 
 
+@tidy
 def similar_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with at least five friends and nearly the same ones, such as second accounts."""
     return similarity.similar_lists(friend_graph(spark, data_dir))
@@ -208,6 +223,7 @@ WHERE a.degree >= 5 AND b.degree >= 5
   AND 10 * mutual_count >= 7 * (a.degree + b.degree - mutual_count)"""
 
 
+@tidy
 def connection_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each requested pair are first, second or third degree contacts, and how often."""
     requests = load(spark, data_dir, "pair_requests")

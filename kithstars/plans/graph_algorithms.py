@@ -2,51 +2,61 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithstars.graph import centrality, communities, distance, triangles
+from kithstars.graph import centrality, communities, distance, modularity, triangles
 from kithstars.plans.inputs import friend_graph
+from kithstars.sources.scratch import tidy
 from kithstars.sources.tables import load
 
 
+@tidy
 def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected group of every user, and its size."""
     return communities.components(friend_graph(spark, data_dir))
 
 
+@tidy
 def user_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's influence after 20 iterations of PageRank over who lists whom."""
     return centrality.pagerank(load(spark, data_dir, "friend_lists"))
 
 
+@tidy
 def hops_from_user(spark: SparkSession, data_dir: str, start: str = "0") -> DataFrame:
     """Everyone's degrees of separation from one user, with the next step of a route back."""
     return distance.hops_from(friend_graph(spark, data_dir), start)
 
 
+@tidy
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The densest core of the friend graph that each user belongs to."""
     return centrality.core_numbers(friend_graph(spark, data_dir))
 
 
+@tidy
 def mutual_friend_truss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friendships that keep three mutual friends once all weaker ones are removed."""
     return triangles.truss(friend_graph(spark, data_dir))
 
 
+@tidy
 def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small circles of friends, from ten votes on the most common label around each user."""
     return communities.circles(friend_graph(spark, data_dir))
 
 
+@tidy
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large connected communities with many friendships inside and few between."""
-    return communities.modularity_communities(friend_graph(spark, data_dir))
+    return modularity.modularity_communities(friend_graph(spark, data_dir))
 
 
+@tidy
 def approx_three_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many people each user reaches within three friendships."""
     return distance.estimate_reach(friend_graph(spark, data_dir))
 
 
+@tidy
 def approx_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how often two friends of a user are friends, and of the graph's triangles."""
-    return triangles.estimate_triangles(friend_graph(spark, data_dir))
+    """How often two friends of a user are friends, and the graph's triangles, both counted."""
+    return triangles.triangle_total(friend_graph(spark, data_dir))

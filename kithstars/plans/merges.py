@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from kithstars.graph import lists
 from kithstars.jobs import merges
 from kithstars.plans import common_sql as sql
-from kithstars.sources.scratch import scratch_path
+from kithstars.sources.scratch import scratch_path, tidy
 from kithstars.sources.tables import as_text_files, load, table_path
 
 
+@tidy
 def merge_business_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business table after the export is upserted into it, and what became of each row."""
     store = scratch_path(spark, "store")
@@ -28,6 +29,7 @@ FROM exported e LEFT JOIN stored s ON s.business_id = e.business_id
 UNION ALL SELECT *, 'kept' FROM stored ANTI JOIN exported USING (business_id)"""
 
 
+@tidy
 def append_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews of the text delivery that are appended because their id is not stored yet."""
     table = scratch_path(spark, "store")
@@ -43,6 +45,7 @@ QUALIFY row_number() OVER (
     PARTITION BY review_id ORDER BY user_id DESC, business_id DESC, stars DESC) = 1"""
 
 
+@tidy
 def apply_review_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every review, after all posts, edits and deletes."""
     store = scratch_path(spark, "store")
@@ -50,18 +53,41 @@ def apply_review_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.apply_review_events(spark, table_path(data_dir, "review_events"), store)
 
 
-APPLY_REVIEW_EVENTS_SQL = f"""WITH {sql.LAST_REVIEW_EVENTS},
-stored AS (
+STORED_REVIEWS = """stored AS (
     SELECT * FROM (SELECT * REPLACE (if(isfinite(stars), stars, NULL) AS stars) FROM reviews)
     WHERE review_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY review_id
-        ORDER BY user_id DESC NULLS LAST, business_id DESC NULLS LAST, stars DESC NULLS LAST) = 1)
+        ORDER BY user_id DESC NULLS LAST, business_id DESC NULLS LAST, stars DESC NULLS LAST) = 1
+)"""
+
+APPLY_REVIEW_EVENTS_SQL = f"""WITH {sql.LAST_REVIEW_EVENTS}, {STORED_REVIEWS}
 SELECT review_id, user_id, business_id, stars, event_id AS last_event_id
 FROM last_review_events WHERE event_kind <> 'delete'
 UNION ALL SELECT *, NULL FROM stored ANTI JOIN last_review_events USING (review_id)"""
 
 
+@tidy
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every review, with the period in which it held."""
+    store = scratch_path(spark, "store")
+    merges.store_review_history(spark, table_path(data_dir, "reviews"), store)
+    return merges.extend_review_history(spark, table_path(data_dir, "review_events"), store)
+
+
+REVIEW_HISTORY_SQL = f"""WITH {STORED_REVIEWS},
+entries AS (
+    SELECT DISTINCT * REPLACE (if(isfinite(stars), stars, NULL) AS stars) FROM review_events
+    WHERE review_id IS NOT NULL AND event_at IS NOT NULL
+      AND event_kind IN ('post', 'edit', 'delete')
+    UNION ALL BY NAME SELECT *, 'stored' AS event_kind FROM stored)
+SELECT review_id, count(*) FILTER (event_kind <> 'delete') OVER in_time AS version_no,
+       user_id, business_id, stars, event_at AS valid_from, lead(event_at) OVER in_time AS valid_to
+FROM entries WINDOW in_time AS (PARTITION BY review_id ORDER BY event_at NULLS FIRST, event_id)
+QUALIFY event_kind <> 'delete'"""
+
+
+@tidy
 def apply_friend_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's friend list after all additions and removals."""
     store = scratch_path(spark, "store")
@@ -82,6 +108,7 @@ FROM (SELECT user_id FROM users UNION SELECT user_id FROM last_friend_events)
 LEFT JOIN new_links USING (user_id) GROUP BY ALL"""
 
 
+@tidy
 def refresh_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose stored mutual-friend count the list changes moved, with both counts."""
     store = scratch_path(spark, "store")

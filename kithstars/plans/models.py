@@ -13,27 +13,36 @@ from kithstars.models.recommender import recommend
 from kithstars.models.segments import segment_users
 from kithstars.plans.inputs import friend_graph
 from kithstars.ratings.users import signed_ratings
+from kithstars.sources.scratch import tidy
 from kithstars.sources.tables import load
 
 
+@tidy
 def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's rating after correcting for harsh and generous users."""
     return fit_offsets(load(spark, data_dir, "reviews")).adjusted_ratings()
 
 
+@tidy
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stars expected for each newly posted review, learned from the stored ones."""
-    model = fit_offsets(load(spark, data_dir, "reviews"), iterations=3, damping=3)
+    model = fit_offsets(load(spark, data_dir, "reviews"), damping=3)
     targets = signed_ratings(_posts(spark, data_dir)).select("user_id", "business_id")
     return model.predict(targets.distinct())
 
 
-def recommend_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new businesses for every user, and whether they went on to review each."""
+@tidy
+def recommend_businesses(spark: SparkSession, data_dir: str, neighbours: int = 10) -> DataFrame:
+    """Ten new businesses for every user, and whether they went on to review each.
+
+    ``neighbours`` is the size of the model: the nearest businesses that each one recommends.
+    """
+    chosen = recommend(load(spark, data_dir, "reviews"), neighbours=neighbours)
     posted = _posts(spark, data_dir).select("user_id", "business_id")
-    return _with_outcome(recommend(load(spark, data_dir, "reviews")), posted, "was_posted")
+    return _with_outcome(chosen, posted, "was_posted")
 
 
+@tidy
 def predict_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for each requested pair of non-friends, and whether one went on to add the other."""
     pairs = asked_pairs(load(spark, data_dir, "pair_requests"))
@@ -42,11 +51,13 @@ def predict_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_outcome(score_strangers(friend_graph(spark, data_dir), pairs), added, "was_added")
 
 
+@tidy
 def reviewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of the users with at least five ratings, by how they spread their stars."""
     return segment_users(load(spark, data_dir, "reviews"))
 
 
+@tidy
 def user_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unit vector of 32 numbers for each user, close to those of socially close users."""
     return embed_users(friend_graph(spark, data_dir))

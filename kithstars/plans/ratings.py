@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithstars.plans import common_sql as sql
-from kithstars.ratings import areas, audiences, businesses, scores, users
-from kithstars.sources.scratch import materialize
+from kithstars.ratings import areas, associations, audiences, businesses, scores, users
+from kithstars.sources.scratch import materialize, tidy
 from kithstars.sources.tables import load, load_all
 from kithstars.sources.text import score_records
 
 
+@tidy
 def one_row_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each business, with the number of rows and versions it was collapsed from."""
     return businesses.detail_versions(load(spark, data_dir, "businesses"))
@@ -21,6 +22,7 @@ JOIN (SELECT business_id, count(*) AS n_versions
       FROM (SELECT DISTINCT * FROM businesses) GROUP BY ALL) USING (business_id)"""
 
 
+@tidy
 def business_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses that lack details, reviews or an address."""
     return businesses.coverage_gaps(*load_all(spark, data_dir, "reviews", "businesses"))
@@ -37,6 +39,7 @@ FULL JOIN (SELECT business_id, count(*) AS n, max(full_address) AS address
 WHERE business_id IS NOT NULL AND issue IS NOT NULL"""
 
 
+@tidy
 def top_rated_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best businesses by a mean that discounts few reviews, with their details."""
     best = materialize(scores.best_weighted(load(spark, data_dir, "reviews")))
@@ -56,6 +59,7 @@ FROM weighted LEFT JOIN {sql.greatest_details("businesses")} USING (business_id)
 QUALIFY place <= 10"""
 
 
+@tidy
 def top_rated_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated businesses of every category."""
     return businesses.best_per_category(*load_all(spark, data_dir, "reviews", "businesses"))
@@ -70,6 +74,7 @@ FROM (SELECT DISTINCT business_id, unnest({sql.categories_in("categories")}) AS
 JOIN averages USING (business_id) QUALIFY place <= 10"""
 
 
+@tidy
 def star_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star counts, median and standard deviation behind each business's mean."""
     return scores.star_distribution(load(spark, data_dir, "reviews"))
@@ -85,6 +90,7 @@ SELECT business_id,
 FROM ratings GROUP BY ALL"""
 
 
+@tidy
 def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each business moved in the ranking between an earlier score file and today."""
     old_scores = score_records(load(spark, data_dir, "score_lines"), "drop")
@@ -99,6 +105,7 @@ FULL JOIN (SELECT *, rank() OVER (ORDER BY avg_stars DESC) AS new_place FROM ave
 USING (business_id)"""
 
 
+@tidy
 def area_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses, ratings, distinct users and mean stars of every area."""
     return areas.summarize_areas(*load_all(spark, data_dir, "areas", "businesses", "reviews"))
@@ -115,6 +122,7 @@ FROM areas LEFT JOIN area_members USING (area_id) LEFT JOIN ratings USING (busin
 GROUP BY ALL"""
 
 
+@tidy
 def top_rated_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated businesses of every area."""
     return areas.best_per_area(*load_all(spark, data_dir, "areas", "businesses", "reviews"))
@@ -127,11 +135,13 @@ SELECT area_id, business_id,
 FROM area_members JOIN averages USING (business_id) QUALIFY place <= 10"""
 
 
+@tidy
 def approx_rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every area, the mean ratings that mark its bottom tenth, middle and top tenth."""
     return areas.estimate_percentiles(*load_all(spark, data_dir, "areas", "businesses", "reviews"))
 
 
+@tidy
 def ratings_by_state_and_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings summed up by postal code, by state and overall."""
     return areas.summarize_postal_codes(*load_all(spark, data_dir, "reviews", "businesses"))
@@ -150,6 +160,7 @@ SELECT grain, if(grain = 'total', 'all', state) AS state_code,
 FROM (SELECT *, unnest(['zip', 'state', 'total']) AS grain FROM located) GROUP BY ALL"""
 
 
+@tidy
 def area_reviewer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each user who rated in Palo Alto rates there and elsewhere."""
     return areas.compare_inside_and_outside(*load_all(spark, data_dir, "reviews", "businesses"))
@@ -164,6 +175,7 @@ FROM (SELECT *, EXISTS (SELECT 1 FROM businesses b WHERE b.business_id = r.busin
 GROUP BY user_id HAVING n_inside > 0"""
 
 
+@tidy
 def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's activity, and how their stars compare with others' for the same businesses."""
     return users.user_profiles(load(spark, data_dir, "reviews"))
@@ -180,6 +192,7 @@ FROM (SELECT *, (sum(stars) OVER everyone - sum(stars) OVER own)
 GROUP BY ALL"""
 
 
+@tidy
 def repeat_review_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses that someone rated more than once, and their mean at one vote a user."""
     return users.repeat_effect(load(spark, data_dir, "reviews"))
@@ -193,11 +206,13 @@ FROM (SELECT *, count(*) OVER (PARTITION BY business_id, user_id) AS n FROM sign
 GROUP BY business_id HAVING max(n) > 1"""
 
 
+@tidy
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different users reviewed each business."""
     return users.estimate_audiences(load(spark, data_dir, "reviews"))
 
 
+@tidy
 def top_co_reviewed_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs of businesses that the most users reviewed both of."""
     return audiences.top_co_reviewed(*load_all(spark, data_dir, "reviews", "businesses"))
@@ -221,6 +236,7 @@ FROM (SELECT one AS business_a, other AS business_b,
       FROM audience_overlaps WHERE one < other QUALIFY place <= 10)"""
 
 
+@tidy
 def similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every business, the ten others whose audience overlaps most with its own."""
     return audiences.most_similar(load(spark, data_dir, "reviews"))
@@ -231,3 +247,9 @@ SELECT one AS business_id, other AS similar_id,
        row_number() OVER (PARTITION BY one ORDER BY jaccard DESC, other)::INT AS place,
        n_shared, jaccard
 FROM audience_overlaps QUALIFY place <= 10"""
+
+
+@tidy
+def business_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sets of businesses whose reviewers mostly reviewed one more, ten of them at least."""
+    return associations.association_rules(load(spark, data_dir, "reviews"))

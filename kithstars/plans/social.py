@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithstars.plans import common_sql as sql
 from kithstars.plans.inputs import friend_graph
-from kithstars.social import opinions, rings
-from kithstars.sources.tables import load
+from kithstars.social import cascades, opinions, rings
+from kithstars.sources.scratch import tidy
+from kithstars.sources.tables import load, load_all
 
 OPINIONS = f"""{sql.FRIENDS}, {sql.RATINGS},
 opinions AS (
@@ -14,6 +15,7 @@ opinions AS (
     JOIN ratings ON user_id = reviewer_id GROUP BY ALL)"""
 
 
+@tidy
 def friend_recommended_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every member, the ten businesses they have not rated that the most friends like."""
     return opinions.liked_by_friends(friend_graph(spark, data_dir), _opinions(spark, data_dir))
@@ -28,6 +30,7 @@ ANTI JOIN opinions USING (member_id, business_id)
 QUALIFY place <= 10"""
 
 
+@tidy
 def friend_rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each two friends agree on the businesses that both have rated."""
     return opinions.rating_agreement(friend_graph(spark, data_dir), _opinions(spark, data_dir))
@@ -41,12 +44,51 @@ JOIN opinions y ON y.member_id = friend_id AND y.business_id = x.business_id
 WHERE user_id < friend_id GROUP BY ALL"""
 
 
+@tidy
 def suspicious_review_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of friends who push the same businesses up or down more often than chance explains."""
     reviews = load(spark, data_dir, "reviews")
     return rings.find_rings(friend_graph(spark, data_dir), _accounts(spark, data_dir), reviews)
 
 
+@tidy
+def held_review_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the reviews that wait for screening, with what accepting them would do."""
+    graph, accounts = friend_graph(spark, data_dir), _accounts(spark, data_dir)
+    held, published = load_all(spark, data_dir, "held_reviews", "reviews")
+    return rings.find_rings(graph, accounts, held, published)
+
+
+@tidy
+def review_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reviewing each business passed from friend to friend, and who started each chain."""
+    graph, events = friend_graph(spark, data_dir), load(spark, data_dir, "review_events")
+    return cascades.trace_cascades(graph, _accounts(spark, data_dir), events)
+
+
+REVIEW_CASCADES_SQL = f"""WITH RECURSIVE {sql.FRIENDS},
+posts AS (
+    SELECT business_id, member_id, min(event_at) AS posted_at
+    FROM review_events JOIN account_links ON user_id = reviewer_id
+    WHERE event_kind = 'post' AND business_id IS NOT NULL AND member_id IS NOT NULL
+      AND event_at IS NOT NULL GROUP BY ALL),
+followed AS (
+    SELECT x.business_id, x.member_id,
+           first(y.member_id ORDER BY y.posted_at DESC, y.member_id) AS via_member
+    FROM posts x JOIN friends ON user_id = x.member_id
+    JOIN posts y ON y.member_id = friend_id AND y.business_id = x.business_id
+    WHERE y.posted_at < x.posted_at GROUP BY ALL),
+chains AS (
+    SELECT business_id, member_id, NULL::VARCHAR AS via_member, member_id AS origin_member,
+           0 AS depth
+    FROM posts ANTI JOIN followed USING (business_id, member_id)
+    UNION ALL
+    SELECT f.*, origin_member, depth + 1
+    FROM chains c JOIN followed f ON f.business_id = c.business_id AND f.via_member = c.member_id)
+SELECT *, count(*) OVER (PARTITION BY business_id, origin_member) AS cascade_size
+FROM posts JOIN chains USING (business_id, member_id)"""
+
+
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return opinions.member_accounts(load(spark, data_dir, "account_links"))
 

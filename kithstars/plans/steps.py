@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kithstars.functions import lists as list_functions
 from kithstars.functions import text as text_functions
 from kithstars.functions.numbers import finite_or_null, parse_number
-from kithstars.graph import lists, mutual_counts
+from kithstars.graph import lists, mutual_counts, shared_friends
 from kithstars.graph.requests import of_asked_users, valid_requests
 from kithstars.jobs import reports
 from kithstars.operators import ranking, relational
@@ -18,11 +18,12 @@ from kithstars.plans.inputs import stored_links
 from kithstars.ratings import areas, scores
 from kithstars.ratings.businesses import business_details, with_details
 from kithstars.sources import text
-from kithstars.sources.scratch import materialize, scratch_path, staged
+from kithstars.sources.scratch import materialize, scratch_path, staged, tidy
 from kithstars.sources.sinks import Output
 from kithstars.sources.tables import as_text_files, load, table_path
 
 
+@tidy
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the review text files, empty and malformed ones included."""
     return text.read_lines(spark, as_text_files(spark, data_dir, "review_lines").path)
@@ -31,6 +32,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_LINES_SQL = "SELECT line_text FROM review_lines"
 
 
+@tidy
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trimmed key and the number of every well-formed line of the score files."""
     return text.read_scores(spark, as_text_files(spark, data_dir, "score_lines").path, "drop")
@@ -39,6 +41,7 @@ def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_SCORES_SQL = f"WITH {sql.SCORE_RECORDS} SELECT * FROM score_records"
 
 
+@tidy
 def write_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a cleaned score file, with one score for each business, read back as rows."""
     path = scratch_path(spark, "output")
@@ -49,6 +52,7 @@ def write_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 WRITE_TSV_SQL = f"WITH {sql.SCORE_RECORDS} SELECT * FROM scores"
 
 
+@tidy
 def overwrite_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the earlier period's score folder holds once today's means have replaced it."""
     published = as_text_files(spark, data_dir, "score_lines").path
@@ -64,6 +68,7 @@ score_lines AS (
 SELECT * FROM score_records"""
 
 
+@tidy
 def stage_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """All mean ratings with details, passed between the two steps as a table that is removed."""
     with staged(_means(spark, data_dir)) as means:
@@ -75,6 +80,7 @@ SELECT business_id, full_address, categories, avg_stars
 FROM averages LEFT JOIN {sql.greatest_details("businesses")} USING (business_id)"""
 
 
+@tidy
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business and stars of every rating; no other column is read."""
     return scores.ratings_of(load(spark, data_dir, "reviews")).select("business_id", "stars")
@@ -83,6 +89,7 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 PROJECT_COLUMNS_SQL = f"WITH {sql.RATINGS} SELECT business_id, stars FROM ratings"
 
 
+@tidy
 def filter_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjacency lines of every user that a request names."""
     return of_asked_users(_records(spark, data_dir), load(spark, data_dir, "pair_requests"))
@@ -93,6 +100,7 @@ SELECT * FROM adjacency_records
 WHERE user_id IN (SELECT user_1 FROM pair_requests UNION SELECT user_2 FROM pair_requests)"""
 
 
+@tidy
 def filter_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business rows whose address contains "Palo Alto", literally and case-sensitively."""
     return areas.addressed_in(load(spark, data_dir, "businesses"), areas.DEFAULT_AREA)
@@ -101,6 +109,7 @@ def filter_contains(spark: SparkSession, data_dir: str) -> DataFrame:
 FILTER_CONTAINS_SQL = "SELECT * FROM businesses WHERE contains(full_address, 'Palo Alto')"
 
 
+@tidy
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ids of the businesses in Palo Alto."""
     return areas.businesses_in(load(spark, data_dir, "businesses"), areas.DEFAULT_AREA)
@@ -110,6 +119,7 @@ DISTINCT_KEYS_SQL = f"""
 SELECT DISTINCT business_id FROM ({FILTER_CONTAINS_SQL}) WHERE business_id IS NOT NULL"""
 
 
+@tidy
 def drop_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjacency lines that list at least one id, without their empty ids."""
     listing = lists.as_friend_lists(_records(spark, data_dir)).where(F.size("friends") > 0)
@@ -122,6 +132,7 @@ FROM (SELECT user_id, regexp_extract_all(list_text, '[^,]+') AS ids FROM adjacen
 WHERE len(ids) > 0"""
 
 
+@tidy
 def reciprocal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of users who list each other."""
     return lists.reciprocal_pairs(lists.list_entries(load(spark, data_dir, "friend_lists")))
@@ -131,6 +142,7 @@ RECIPROCAL_PAIRS_SQL = f"""WITH {sql.FRIENDS}
 SELECT user_id AS user_a, friend_id AS user_b FROM friends WHERE user_id < friend_id"""
 
 
+@tidy
 def explode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each user and other id they list, under the key of the unordered pair."""
     return mutual_counts.linked_pairs(lists.distinct_links(load(spark, data_dir, "friend_lists")))
@@ -141,6 +153,7 @@ SELECT user_id, least(user_id, friend_id) AS user_a, greatest(user_id, friend_id
 FROM links WHERE user_id <> friend_id"""
 
 
+@tidy
 def neighbor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two different ids that one user lists, with that user."""
     return mutual_counts.listed_pairs(stored_links(spark, data_dir))
@@ -151,6 +164,7 @@ SELECT user_id AS via_user, x.friend_id AS user_a, y.friend_id AS user_b
 FROM links x JOIN links y USING (user_id) WHERE x.friend_id < y.friend_id"""
 
 
+@tidy
 def weighted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind the mutual-friend counts: weight 1 within a list, 0 for a direct link."""
     return mutual_counts.weighted_pairs(stored_links(spark, data_dir))
@@ -161,16 +175,25 @@ SELECT user_a, user_b, 1::BIGINT AS weight FROM ({NEIGHBOR_PAIRS_SQL})
 UNION ALL SELECT user_a, user_b, 0 FROM ({EXPLODE_EDGES_SQL})"""
 
 
+@tidy
 def pair_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both lists of every pair of friends on one row, as their sizes and their overlap."""
-    return lists.ordered_lists(_records(spark, data_dir)).of_friends().common_counts()
+    """Both lists of every pair of friends side by side, a long one in numbered pieces."""
+    pairs = shared_friends.lists_side_by_side(materialize(_records(spark, data_dir)))
+    return pairs.withColumns({c: list_functions.join_items(c) for c in ("friends_a", "friends_b")})
 
 
-PAIR_LISTS_SQL = f"""WITH {sql.TEXT_ANSWERS}
-SELECT user_a, user_b, size_a, size_b, mutual_count
-FROM text_pairs JOIN text_answers USING (user_a, user_b)"""
+PAIR_LISTS_SQL = f"""WITH {sql.TEXT_PAIRS}
+SELECT user_a, user_b, piece::INT AS piece,
+       coalesce(string_agg(friend_id, ',' ORDER BY nth) FILTER (user_id = user_a), '') AS friends_a,
+       coalesce(string_agg(friend_id, ',' ORDER BY nth) FILTER (user_id = user_b), '') AS friends_b
+FROM (SELECT user_a, user_b, unnest([user_a, user_b]) AS user_id FROM text_pairs)
+JOIN (SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY nth) - 1)
+                // {shared_friends.PIECE_IDS} AS piece
+      FROM text_links) USING (user_id)
+GROUP BY ALL"""
 
 
+@tidy
 def enrich_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored business once, with its stored details or without any."""
     return with_details(_scores(spark, data_dir), load(spark, data_dir, "businesses"))
@@ -181,6 +204,7 @@ SELECT business_id, full_address, categories, score
 FROM scores LEFT JOIN {sql.greatest_details("businesses")} USING (business_id)"""
 
 
+@tidy
 def broadcast_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ratings of businesses in Palo Alto, unshuffled if those ids fit a broadcast."""
     ratings = scores.ratings_of(load(spark, data_dir, "reviews"))
@@ -191,6 +215,7 @@ BROADCAST_SEMI_JOIN_SQL = f"""WITH {sql.RATINGS}
 SELECT user_id, business_id, stars FROM ratings WHERE business_id IN ({DISTINCT_KEYS_SQL})"""
 
 
+@tidy
 def one_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one line of the business export that counts for each id."""
     return business_details(text.business_records(load(spark, data_dir, "business_lines"), "drop"))
@@ -200,6 +225,7 @@ ONE_ROW_PER_KEY_SQL = f"""WITH {sql.BUSINESS_RECORDS}
 SELECT * FROM {sql.greatest_details("business_records")}"""
 
 
+@tidy
 def union_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """All review and business rows under the business id, each marked with its table."""
     reviews = load(spark, data_dir, "reviews").select(
@@ -216,6 +242,7 @@ FROM reviews
 UNION ALL SELECT 'businesses', business_id, NULL, NULL, full_address, categories FROM businesses"""
 
 
+@tidy
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest mean ratings, found without sorting the rest."""
     return scores.best_rated(_means(spark, data_dir))
@@ -225,6 +252,7 @@ TOP_K_SQL = f"""WITH {sql.RATINGS}
 SELECT business_id, avg_stars FROM averages ORDER BY avg_stars DESC, business_id LIMIT 10"""
 
 
+@tidy
 def sort_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """All mean ratings from best to worst, ties kept and in id order."""
     return ranking.sort_by_score(_means(spark, data_dir), "avg_stars", ["business_id"])
@@ -234,6 +262,7 @@ SORT_BY_SCORE_SQL = f"""WITH {sql.RATINGS}
 SELECT business_id, avg_stars FROM averages ORDER BY avg_stars DESC, business_id"""
 
 
+@tidy
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and stars of all ratings, ordered by both, repeats kept."""
     ratings = scores.ratings_of(load(spark, data_dir, "reviews"))
@@ -244,6 +273,7 @@ SORT_BY_KEY_SQL = f"""WITH {sql.RATINGS}
 SELECT user_id, stars FROM ratings ORDER BY user_id NULLS FIRST, stars"""
 
 
+@tidy
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ``::``-separated field of every business line, numbered from 0."""
     fields = text_functions.split_fields(F.col("line_text"), text.DOUBLE_COLON)
@@ -256,6 +286,7 @@ SELECT line_id, (generate_subscripts(f, 1) - 1)::INT AS field_index, unnest(f) A
 FROM (SELECT line_id, string_split(line_text, '::') AS f FROM business_lines)"""
 
 
+@tidy
 def canonical_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two users of every valid request, the smaller id first."""
     return valid_requests(load(spark, data_dir, "pair_requests"))
@@ -266,6 +297,7 @@ SELECT request_id, least(user_1, user_2) AS user_a, greatest(user_1, user_2) AS
 FROM pair_requests WHERE user_1 <> user_2"""
 
 
+@tidy
 def common_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that a business has both as stored and as exported."""
     exported = text.business_records(load(spark, data_dir, "business_lines"), "drop")
@@ -290,6 +322,7 @@ SELECT business_id, coalesce(array_to_string(list_filter(longer,
 FROM sides"""
 
 
+@tidy
 def join_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored friend list as comma-separated text."""
     joined = list_functions.join_items("friends")
@@ -300,6 +333,7 @@ JOIN_ITEMS_SQL = """
 SELECT user_id, coalesce(array_to_string(friends, ','), '') AS friends FROM friend_lists"""
 
 
+@tidy
 def list_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of entries in every stored friend list, repeats and nulls included."""
     size = list_functions.list_size("friends").alias("n_entries")
@@ -309,6 +343,7 @@ def list_size(spark: SparkSession, data_dir: str) -> DataFrame:
 LIST_SIZE_SQL = "SELECT user_id, coalesce(len(friends), 0) AS n_entries FROM friend_lists"
 
 
+@tidy
 def format_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored business as one tab-separated line, with empty fields for nulls."""
     businesses = load(spark, data_dir, "businesses")
@@ -320,6 +355,7 @@ FORMAT_RECORD_SQL = """
 SELECT concat(business_id, chr(9), full_address, chr(9), categories) AS line_text FROM businesses"""
 
 
+@tidy
 def parse_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stars of every review line as written, and as a number if they are one."""
     written = F.get(text_functions.split_fields(F.col("line_text"), text.DOUBLE_COLON), 3)
@@ -333,6 +369,7 @@ SELECT line_id, string_split(line_text, '::')[4] AS stars_text,
 FROM review_lines"""
 
 
+@tidy
 def trim_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of every score line as written, and without the padding around it."""
     written = F.substring_index("line_text", text.TAB, 1).alias("raw_key")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithstars.plans import common_sql as sql
+from kithstars.sources.scratch import tidy
 from kithstars.sources.tables import REVIEW, table_path
 from kithstars.streaming import friends, ratings
 from kithstars.streaming.batches import read_appended
 from kithstars.streaming.replay import replay
 
 
+@tidy
 def stream_ratings_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews of Palo Alto businesses, passed on as review files arrive."""
     businesses = table_path(data_dir, "businesses")
@@ -21,6 +23,7 @@ SELECT * FROM review_records WHERE business_id IN (
     SELECT business_id FROM businesses WHERE contains(full_address, 'Palo Alto'))"""
 
 
+@tidy
 def stream_top_rated_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated businesses with their details, kept current as review files arrive."""
     businesses = table_path(data_dir, "businesses")
@@ -35,6 +38,7 @@ FROM (SELECT business_id, count(*) AS n_reviews, sum(stars) / count(*) AS avg_st
 LEFT JOIN {sql.greatest_details("businesses")} USING (business_id)"""
 
 
+@tidy
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily post counts and means for each business, from late and redelivered events."""
     output = replay(spark, data_dir, "review_events", ratings.stream_daily_ratings)
@@ -50,6 +54,7 @@ WHERE event_kind = 'post' AND business_id IS NOT NULL AND event_at IS NOT NULL A
 GROUP BY ALL"""
 
 
+@tidy
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's mean, kept current while reviews are posted, edited and deleted."""
     output = replay(spark, data_dir, "review_events", ratings.stream_current_ratings)
@@ -61,6 +66,7 @@ SELECT business_id, count(*) AS n_reviews, avg(stars) AS avg_stars FROM last_rev
 WHERE event_kind <> 'delete' AND business_id IS NOT NULL AND stars IS NOT NULL GROUP BY ALL"""
 
 
+@tidy
 def stream_top_mutual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs with the most mutual friends, kept current as adjacency files arrive."""
     output = replay(spark, data_dir, "adjacency_lines", friends.stream_top_pairs)
@@ -72,6 +78,7 @@ SELECT *, 2 * mutual_count AS pair_score FROM {sql.shared_list_counts("text_link
 ORDER BY mutual_count DESC, user_a, user_b LIMIT 10"""
 
 
+@tidy
 def stream_mutual_friend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to mutual-friend questions as they arrive, from the stored graph."""
     friend_lists = table_path(data_dir, "friend_lists")
@@ -89,6 +96,7 @@ LEFT JOIN links y ON y.user_id = user_2 AND y.friend_id = x.friend_id
 GROUP BY ALL"""
 
 
+@tidy
 def stream_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friendships that both sides have confirmed, from a feed of one-sided changes."""
     output = replay(spark, data_dir, "friend_events", friends.stream_friendships)

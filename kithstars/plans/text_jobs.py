@@ -7,11 +7,12 @@ from kithstars.functions.lists import ITEM_SEPARATOR
 from kithstars.graph import lists, shared_friends
 from kithstars.jobs import loads, reports
 from kithstars.plans import common_sql as sql
-from kithstars.sources.scratch import scratch_path
+from kithstars.sources.scratch import scratch_path, tidy
 from kithstars.sources.tables import as_text_files, load, table_path
 from kithstars.sources.text import adjacency_records
 
 
+@tidy
 def mutual_friends(
     spark: SparkSession, data_dir: str, user_1: str = "0", user_2: str = "4"
 ) -> DataFrame:
@@ -24,6 +25,7 @@ MUTUAL_FRIENDS_SQL = f"""WITH {sql.TEXT_ANSWERS}
 SELECT user_a, user_b, mutual_friends FROM text_answers WHERE user_a = '0' AND user_b = '4'"""
 
 
+@tidy
 def mutual_friends_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared friends of every two users who list each other."""
     with as_text_files(spark, data_dir, "adjacency_lines") as adjacency:
@@ -33,6 +35,7 @@ def mutual_friends_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 MUTUAL_FRIENDS_ALL_PAIRS_SQL = f"WITH {sql.TEXT_ANSWERS} SELECT * FROM text_answers"
 
 
+@tidy
 def mutual_friends_requested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every mutual-friend request, or the reason that it has none."""
     records = adjacency_records(load(spark, data_dir, "adjacency_lines"))
@@ -51,6 +54,7 @@ FROM pair_requests
 LEFT JOIN text_answers ON user_a = least(user_1, user_2) AND user_b = greatest(user_1, user_2)"""
 
 
+@tidy
 def top_mutual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten user pairs, friends or not, that share the most friend lists."""
     with as_text_files(spark, data_dir, "adjacency_lines") as adjacency:
@@ -62,6 +66,7 @@ SELECT * FROM {sql.candidate_pair_counts("text_links")}
 ORDER BY mutual_count DESC, user_a, user_b LIMIT 10"""
 
 
+@tidy
 def top_rated_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten businesses with the best mean rating, with address and categories."""
     with (
@@ -79,6 +84,7 @@ FROM (SELECT business_id, sum(stars) / count(*) AS avg_stars FROM review_records
 LEFT JOIN {sql.greatest_details("business_records")} USING (business_id)"""
 
 
+@tidy
 def ratings_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and stars of every review of a business in Palo Alto."""
     with (
@@ -93,6 +99,7 @@ SELECT user_id, stars FROM review_records WHERE business_id IN (
     SELECT business_id FROM business_records WHERE contains(full_address, 'Palo Alto'))"""
 
 
+@tidy
 def enrich_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """An earlier score file with each business's address and categories attached."""
     with (
@@ -107,6 +114,7 @@ SELECT business_id, full_address, categories, score
 FROM scores LEFT JOIN {sql.greatest_details("business_records")} USING (business_id)"""
 
 
+@tidy
 def read_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacency text loaded into one clean friend list for each user."""
     with as_text_files(spark, data_dir, "adjacency_lines") as adjacency:
@@ -120,6 +128,7 @@ FROM (SELECT user_id, count(*) AS n_lines FROM adjacency_records GROUP BY ALL)
 LEFT JOIN text_links USING (user_id) GROUP BY ALL"""
 
 
+@tidy
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review text loaded into a typed table, with malformed lines set aside."""
     quarantine = scratch_path(spark, "quarantine")
@@ -130,6 +139,7 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_REVIEWS_SQL = f"WITH {sql.REVIEW_RECORDS} SELECT * FROM review_records"
 
 
+@tidy
 def read_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business text loaded into a typed table, with malformed lines set aside."""
     quarantine = scratch_path(spark, "quarantine")
@@ -140,6 +150,7 @@ def read_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_BUSINESSES_SQL = f"WITH {sql.BUSINESS_RECORDS} SELECT * FROM business_records"
 
 
+@tidy
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed line of the four text inputs, and what is wrong with it."""
     inputs = {name: load(spark, data_dir, name) for name in loads.PARSERS}
@@ -168,6 +179,7 @@ MALFORMED_LINES_SQL = f"""SELECT * FROM (
 ) WHERE reason IS NOT NULL"""
 
 
+@tidy
 def write_symmetric_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph with every one-way link returned, written back as adjacency text."""
     with as_text_files(spark, data_dir, "adjacency_lines") as adjacency:
@@ -184,6 +196,7 @@ FROM (SELECT user_id FROM adjacency_records UNION SELECT friend_id FROM text_lin
 LEFT JOIN linked USING (user_id) LEFT JOIN text_links USING (user_id, friend_id) GROUP BY ALL"""
 
 
+@tidy
 def average_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business's star total, review count and mean, with the means saved as a score file."""
     return reports.average_rating(spark, table_path(data_dir, "reviews"), _output(spark))
@@ -192,6 +205,7 @@ def average_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 AVERAGE_RATING_SQL = f"WITH {sql.RATINGS} SELECT * FROM averages"
 
 
+@tidy
 def business_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All businesses ranked by mean rating, and published in that order."""
     return reports.business_ranking(spark, table_path(data_dir, "reviews"), _output(spark))
@@ -203,6 +217,7 @@ SELECT business_id, avg_stars, row_number() OVER (ORDER BY avg_stars DESC, busin
 FROM averages"""
 
 
+@tidy
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an export of all ratings into at most 16 key-sorted files holds for each business."""
     return reports.export_ratings(spark, table_path(data_dir, "reviews"), _output(spark))

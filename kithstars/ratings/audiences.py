@@ -8,7 +8,7 @@ from kithstars.operators.cooccurrence import as_members, first_partners_by_count
 from kithstars.operators.joins import lookup
 from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.ranking import number_rows, top_k_with_place, top_per_group
-from kithstars.sources.scratch import materialize
+from kithstars.sources.scratch import materialize, tidy
 
 
 def visits(reviews: DataFrame) -> DataFrame:
@@ -30,6 +30,7 @@ def number_businesses(reviews: DataFrame, order: Column) -> tuple[DataFrame, Dat
     return numbers, materialize(numbered.select("group", "item"))
 
 
+@tidy
 def top_co_reviewed(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pairs of businesses that share the most users, with their greatest addresses."""
     best = top_pairs(visits(reviews), k)
@@ -48,6 +49,7 @@ def top_co_reviewed(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> D
     )
 
 
+@tidy
 def most_similar(reviews: DataFrame, k: int = 10) -> DataFrame:
     """Each business's ``k`` others with the most similar audience, ties to the smaller id."""
     # At equal overlap the smaller audience is the more similar.

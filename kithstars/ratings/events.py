@@ -7,6 +7,7 @@ from kithstars.functions.numbers import finite_or_null, is_finite
 from kithstars.operators.relational import newer_events, one_row_per_key
 
 REVIEW_VALUES = ["user_id", "business_id", "stars"]
+RATING = ["business_id", "stars"]
 
 SECONDS_PER_DAY = 86_400
 LATE_AFTER_MICROS = SECONDS_PER_DAY * 1_000_000
@@ -24,16 +25,29 @@ def initial_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def event_versions(events: DataFrame) -> DataFrame:
+    """The posts, edits and deletes that name a review and a time. Deletes are ``removed``."""
+    counted = events.where("event_kind IN ('post', 'edit', 'delete')")
+    return counted.dropna(subset=["review_id", "event_at"]).withColumns(
+        {"stars": finite_or_null(F.col("stars")), "removed": F.col("event_kind") == "delete"}
+    )
+
+
 def review_updates(state: DataFrame, events: DataFrame) -> DataFrame:
-    """The new state rows that ``events`` bring about, with the review's ``previous_business_id``.
+    """The new state rows that ``events`` bring about, with each ``previous_*`` value.
 
     A deleted review stays as a ``removed`` row, so that a late, older edit cannot bring it back.
     """
-    counted = events.where("review_id IS NOT NULL AND event_kind IN ('post', 'edit', 'delete')")
-    versions = counted.withColumns(
-        {"stars": finite_or_null(F.col("stars")), "removed": F.col("event_kind") == "delete"}
-    )
-    return newer_events(versions.select(*state.columns), state, ["review_id"], ["business_id"])
+    versions = event_versions(events)
+    return newer_events(versions.select(*state.columns), state, ["review_id"], [*RATING, "removed"])
+
+
+def rating_changes(updates: DataFrame) -> DataFrame:
+    """``(business_id, stars, n)``: how many such ratings ``review_updates`` add or take away."""
+    sides = updates.selectExpr("""stack(2,
+        business_id, stars, removed, 1L, previous_business_id, previous_stars, previous_removed, -1L
+    ) AS (business_id, stars, removed, n)""")
+    return sides.where("NOT removed").dropna().groupBy(*RATING).agg(F.sum("n").alias("n"))
 
 
 def current_reviews(state: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstars.operators.joins import hot_keys, lookup
+from kithstars.operators.hot_keys import hot_keys
+from kithstars.operators.joins import lookup
 from kithstars.operators.sizing import with_true_size
 from kithstars.ratings.scores import ratings_of
 

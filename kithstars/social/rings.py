@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from kithstars.functions.lists import PAIR
 from kithstars.graph.friendships import FriendGraph
 from kithstars.operators.components import connected_components
-from kithstars.operators.joins import hot_keys, lookup
+from kithstars.operators.hot_keys import hot_keys
+from kithstars.operators.joins import lookup, semi_join
+from kithstars.operators.pairs import with_both_users
+from kithstars.operators.relational import union_all
 from kithstars.ratings.scores import average_ratings
 from kithstars.ratings.users import signed_ratings
 from kithstars.social.opinions import shared_opinions
-from kithstars.sources.scratch import ScratchTable, materialize
+from kithstars.sources.scratch import ScratchTable, materialize, tidy
 
 # An opinion at either end of the scale pushes a business up or down the rankings.
 DIRECTION = "CASE WHEN sum_stars / n >= 4.5 THEN 'lift' WHEN sum_stars / n <= 1.5 THEN 'sink' END"
@@ -20,19 +23,24 @@ DIRECTION = "CASE WHEN sum_stars / n >= 4.5 THEN 'lift' WHEN sum_stars / n <= 1.
 PUSH = ["business_id", "direction"]
 
 
+@tidy
 def find_rings(
     graph: FriendGraph,
     accounts: DataFrame,
     reviews: DataFrame,
+    published: DataFrame | None = None,
     least_targets: int = 2,
     chance: float = 0.01,
+    least_effect: float = 0.1,
 ) -> DataFrame:
     """One row for each member of a suspected ring and each business they pushed with it.
 
     Two friends are suspect if both push at least ``least_targets`` businesses the same way, and
-    that is less likely than ``chance`` given how common each push is and how much they rate. So
-    agreeing on a business that everybody loves says little, and on an obscure one a lot. Suspect
-    friendships that touch form a ring. The result is a lead for a person to follow, not a verdict.
+    that is less likely than ``chance`` with any of their friends, given how common each push is
+    and how much they rate. Suspect friendships that touch form a group. It is a ring if its
+    evidence is less likely than ``chance`` anywhere in the whole graph, so false alarms do not grow
+    with the graph, and if it moves some mean by ``least_effect`` stars. Those means also take in the
+    ``published`` reviews, which are not examined. A ring is a lead to follow, not a verdict.
 
     Returns:
         ``ring_id`` (the ring's smallest member), ``ring_size``, ``business_id``, ``direction``
@@ -44,15 +52,17 @@ def find_rings(
     agreements = materialize(
         shared_opinions(graph, pushes.select("user_id", *PUSH, "surprise"))
         .where("direction_in_shorter = direction_in_longer")
-        .selectExpr(*PAIR, "business_id", "least(surprise_in_shorter, surprise_in_longer) AS part")
-    )
-    suspects = materialize(
-        agreements.groupBy(*PAIR)
-        .agg(F.count("*").alias("n_targets"), F.sum("part").alias("surprise"))
-        .where((F.col("n_targets") >= least_targets) & (F.col("surprise") >= -math.log(chance)))
+        .selectExpr(
+            *PAIR,
+            "business_id",
+            "least(size_a, size_b) AS n_pushes",
+            "least(surprise_in_shorter, surprise_in_longer) AS part",
+        )
     )
+    suspects = materialize(_suspects(graph, agreements, least_targets, chance))
     each_user = F.explode(F.array(*PAIR)).alias("user_id")
-    rings = connected_components(suspects.select(each_user).distinct(), suspects)
+    groups = connected_components(suspects.select(each_user).distinct(), suspects)
+    rings = _significant(groups, suspects, math.log(max(graph.n_friendships, 1) / chance))
     involved = (
         lookup(agreements, suspects, PAIR)
         .select(each_user, "business_id", "surprise")
@@ -60,13 +70,39 @@ def find_rings(
         .agg(F.max("surprise").alias("surprise"))
         .join(pushes.drop("surprise"), ["user_id", "business_id"])
     )
-    members = lookup(
-        involved,
-        rings.toDF("user_id", "ring_id", "ring_size"),
-        "user_id",
-        hot=hot_keys(pushes, "user_id"),
+    members = materialize(lookup(involved, rings, "user_id", hot=hot_keys(pushes, "user_id")))
+    everything = reviews if published is None else union_all(reviews, published)
+    listed = materialize(_with_effect(members, everything))
+    moved = F.expr("IF(direction = 'lift', stars_moved, -stars_moved)")
+    return semi_join(listed, listed.where(moved.isNull() | (moved >= least_effect)), "ring_id")
+
+
+def _suspects(
+    graph: FriendGraph, agreements: DataFrame, least_targets: int, chance: float
+) -> DataFrame:
+    """The friendships whose ``surprise`` is still high, given all the ways to come by it.
+
+    Any ``n`` of a member's pushes could have been the shared ones, and with any of their friends.
+    """
+    totals = agreements.groupBy(*PAIR, "n_pushes").agg(
+        F.count("*").alias("n"), F.sum("part").alias("parts")
+    )
+    pairs = with_both_users(totals.where(F.col("n") >= least_targets), graph.degrees, graph.hot)
+    # An upper bound of the logarithm of the binomial coefficient.
+    choices = " + ".join(
+        f"zeroifnull(-({k}) * ln(({k}) / n_pushes))" for k in ("n", "n_pushes - n")
     )
-    return _with_effect(materialize(members), reviews)
+    surprise = F.expr(f"parts - ({choices}) - ln(greatest(degree_a, degree_b)) - 1")
+    return pairs.where(surprise >= -math.log(chance)).select(*PAIR, surprise.alias("surprise"))
+
+
+def _significant(groups: DataFrame, suspects: DataFrame, least_surprise: float) -> DataFrame:
+    """The members of groups whose suspect friendships span a tree of ``least_surprise``."""
+    members = materialize(groups.toDF("user_id", "ring_id", "ring_size"))
+    inside = lookup(suspects, members.withColumnRenamed("user_id", "user_a"), "user_a")
+    evidence = F.expr("max(surprise) + (ring_size - 2) * min(surprise) AS evidence")
+    weighed = inside.groupBy("ring_id", "ring_size").agg(evidence)
+    return semi_join(members, weighed.where(F.col("evidence") >= least_surprise), "ring_id")
 
 
 def _pushes(accounts: DataFrame, reviews: DataFrame) -> DataFrame:

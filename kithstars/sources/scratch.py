@@ -41,7 +41,6 @@ class ScratchFolder:
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = f"{scope.path if scope else shared_folder(spark)}/{self.name}"
         self.discarded = False
-        _made_in_call.get([]).append(self)
 
     def __enter__(self) -> str:
         return self.path
@@ -64,6 +63,7 @@ class ScratchTable:
 
     def __init__(self, rows: DataFrame, **metrics: Column):
         self._folder = ScratchFolder(rows.sparkSession, "table")
+        _made_in_call.get([]).append(self._folder)
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *[c.alias(name) for name, c in metrics.items()])
@@ -92,7 +92,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def tidy(analysis: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
-    """Make an analysis remove the scratch folders it made, except those that its result reads.
+    """Make an analysis remove the scratch tables it made, except those that its result reads.
 
     If it fails, all of them go. What stays is handed on to the calling analysis, if there is one.
     """

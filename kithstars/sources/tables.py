@@ -21,6 +21,7 @@ SCHEMAS = {
     "pair_requests": "request_id BIGINT, user_1 STRING, user_2 STRING",
     "areas": "area_id BIGINT, area_text STRING",
     "account_links": "member_id STRING, reviewer_id STRING",
+    "held_reviews": "held_id BIGINT, user_id STRING, business_id STRING, stars DOUBLE",
     "review_events": EVENT.format(REVIEW),
     "friend_events": EVENT.format("user_id STRING, friend_id STRING"),
 }
@@ -42,6 +43,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    """The rows of any number of Parquet folders."""
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder."""
     return read_table(spark, table_path(data_dir, name), name)

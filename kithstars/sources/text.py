@@ -121,9 +121,14 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("fault"))
 
 
-def _records(parsed: DataFrame, on_error: OnError, *fields: str) -> DataFrame:
+def check_on_error(on_error: str) -> None:
+    """Refuse anything but the known ways to treat a malformed line."""
     if on_error not in get_args(OnError):
         raise ValueError(f"on_error must be one of {get_args(OnError)}, not {on_error!r}")
+
+
+def _records(parsed: DataFrame, on_error: OnError, *fields: str) -> DataFrame:
+    check_on_error(on_error)
     if on_error == "drop":
         return parsed.where(F.isnull("fault")).select(*fields)
     # The fields come out of the check, so neither a later filter nor pruning can get around it.

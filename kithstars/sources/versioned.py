@@ -17,9 +17,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kithstars.operators.joins import semi_join
 from kithstars.operators.relational import one_row_per_key
+from kithstars.sources.buckets import bucketed_writer, buckets_holding
 from kithstars.sources.paths import locate, matching
-from kithstars.sources.tables import no_rows
+from kithstars.sources.tables import read_folders
 
 # After this many deltas, the next change writes all rows again so that reads stay cheap.
 MAX_DELTAS = 16
@@ -36,9 +38,20 @@ class Version(NamedTuple):
 
 
 class VersionedTable:
-    """The table at ``path``, with the columns of the DDL ``schema`` and one row for each key."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    """The table at ``path``, with the columns of the DDL ``schema`` and one row for each key.
+
+    A ``bucketed`` table divides each version by its first key, so ``read`` can skip most of it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        bucketed: bool = False,
+    ):
+        self._bucketed = bucketed
         self._spark = spark
         self._path = path
         self._schema = schema
@@ -51,9 +64,18 @@ class VersionedTable:
         """The number of the newest committed version, or -1 if there is none."""
         return max((version.number for version in self._committed()), default=-1)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows after version ``as_of``, by default the newest. A new table has none."""
-        return self._resolve(self._chain(as_of))
+    def existing(self) -> "VersionedTable":
+        """This table, for a job that must not mistake a wrong path for an empty table."""
+        if self.version < 0:
+            raise FileNotFoundError(f"{self._path} holds no committed table")
+        return self
+
+    def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows after version ``as_of``, by default the newest. A new table has none.
+
+        With ``only``, just the rows whose first key occurs in that table.
+        """
+        return self._resolve(self._chain(as_of), only)
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless an earlier run has created the table."""
@@ -104,15 +126,21 @@ class VersionedTable:
         start = max((index for index, v in enumerate(visible) if v.is_full), default=len(visible))
         return visible[start:]
 
-    def _resolve(self, chain: list[Version]) -> DataFrame:
-        if not chain:
-            return no_rows(self._spark, self._schema)
-        full, *deltas = chain
-        rows = self._spark.read.schema(self._schema).parquet(full.path)
+    def _resolve(self, chain: list[Version], only: DataFrame | None = None) -> DataFrame:
+        key, folders = self._keys[0], [version.path for version in chain]
+        if self._bucketed:
+            wanted = None if only is None else only.select(key)
+            folders = buckets_holding(self._spark, folders, wanted)
+
+        def scan(versions: list[Version], schema: str) -> DataFrame:
+            paths = [path for path in folders if any(path.startswith(v.path) for v in versions)]
+            rows = read_folders(self._spark, paths, schema)
+            return rows if only is None or not paths else semi_join(rows, only, key)
+
+        rows, deltas = scan(chain[:1], self._schema), chain[1:]
         if not deltas:
             return rows
-        reader = self._spark.read.schema(f"{self._schema}, deleted BOOLEAN, version BIGINT")
-        changes = reader.parquet(*[delta.path for delta in deltas])
+        changes = scan(deltas, f"{self._schema}, deleted BOOLEAN, version BIGINT")
         if len(deltas) > 1:
             changes = one_row_per_key(changes, self._keys, by=["version"])
         return self._apply(rows, changes)
@@ -123,7 +151,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, number: int, is_full: bool) -> None:
         path = f"{self._path}/{number:010d}-{'full' if is_full else 'delta'}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = bucketed_writer(rows, self._keys[0]) if self._bucketed else rows.write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         for key in self._keys:
             writer = writer.option(f"parquet.enable.dictionary#{key}", "false")
         writer.mode("overwrite").parquet(path)

@@ -11,9 +11,10 @@ from kithstars.graph.lists import as_friend_lists, distinct_links
 from kithstars.operators.joins import semi_join
 from kithstars.operators.ranking import top_k
 from kithstars.operators.relational import union_all
+from kithstars.sources.buckets import bucketed_writer, buckets_holding
 from kithstars.sources.paths import protect_inputs
-from kithstars.sources.scratch import materialize
-from kithstars.sources.tables import read_table
+from kithstars.sources.scratch import materialize, scratch_path
+from kithstars.sources.tables import SCHEMAS, read_folders, read_table
 from kithstars.sources.text import adjacency_records
 from kithstars.sources.versioned import VersionedTable
 from kithstars.streaming.batches import (
@@ -22,7 +23,6 @@ from kithstars.streaming.batches import (
     arriving_lines,
     arriving_rows,
     for_each_batch,
-    read_appended,
 )
 
 USERS = "user_a STRING, user_b STRING"
@@ -52,17 +52,23 @@ def stream_top_pairs(
 
     The state is the links seen so far and not the counts, which are quadratic in list size. Counts
     only rise, and only for ids in a list that the batch extended. So the new ranking is drawn from
-    the old one and the best pairs among those ids.
+    the old one and the best pairs among those ids. The links are kept twice, in buckets by either
+    end, so that a batch reads only the buckets of the ids it touches.
     """
     protect_inputs(spark, output, [inbox])
-    seen, ranking = f"{output}/links", top_pairs_table(spark, output)
+    ranking = top_pairs_table(spark, output)
+
+    def seen(end: str, among: DataFrame, n_batches: int) -> DataFrame:
+        folders = [f"{output}/links-by-{end}/{number}" for number in range(n_batches)]
+        buckets = buckets_holding(spark, folders, among.select(end))
+        return semi_join(read_folders(spark, buckets, SEEN), among, end)
 
     def publish(records: DataFrame, number: int) -> None:
-        delivered = distinct_links(as_friend_lists(records))
-        earlier = semi_join(read_appended(spark, seen, SEEN, before=number), records, "user_id")
-        append_batch(delivered.join(earlier, LINK, "left_anti"), seen, number)
-        links = read_appended(spark, seen, SEEN)
-        affected = semi_join(links, semi_join(links, records, "user_id"), "friend_id")
+        earlier = materialize(seen("user_id", records, number))
+        new = materialize(distinct_links(as_friend_lists(records)).join(earlier, LINK, "left_anti"))
+        for end in LINK:
+            bucketed_writer(new, end).mode("overwrite").parquet(f"{output}/links-by-{end}/{number}")
+        affected = seen("friend_id", earlier.union(new), number + 1)
         risen = mutual_counts.top_pairs(materialize(affected), k)
         contenders = union_all(risen, ranking.read(as_of=number - 1)).groupBy(*PAIR)
         best = top_k(contenders.agg(F.max("mutual_count").alias("n")), "n", PAIR, k)
@@ -75,11 +81,18 @@ def stream_top_pairs(
 def stream_requests(
     spark: SparkSession, inbox: str, list_table: str, output: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Answer mutual-friend questions against a stored graph, appending to a Parquet folder."""
+    """Answer mutual-friend questions against a stored graph, appending to a Parquet folder.
+
+    The graph is divided into buckets once for each start, and a batch reads those of its users.
+    """
     protect_inputs(spark, output, [inbox, list_table])
-    friend_lists = read_table(spark, list_table, "friend_lists")
+    graph = scratch_path(spark, "graph")
+    bucketed_writer(read_table(spark, list_table, "friend_lists"), "user_id").parquet(graph)
 
     def answer(requests: DataFrame, number: int) -> None:
+        asked = requests.selectExpr("explode(array(user_1, user_2)) AS user_id")
+        buckets = buckets_holding(spark, [graph], asked)
+        friend_lists = read_folders(spark, buckets, SCHEMAS["friend_lists"])
         answers = shared_friends.answer_requests(requests, friend_lists)
         append_batch(shared_friends.as_text(answers), output, number)
 

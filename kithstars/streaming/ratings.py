@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kithstars.jobs.merges import review_store
-from kithstars.operators.joins import lookup, semi_join
+from kithstars.operators.joins import lookup
 from kithstars.ratings import events
 from kithstars.ratings.areas import DEFAULT_AREA, businesses_in
 from kithstars.ratings.businesses import with_details
-from kithstars.ratings.scores import average_ratings, best_rated, ratings_of
+from kithstars.ratings.scores import average_ratings, best_rated
 from kithstars.sources.paths import protect_inputs
 from kithstars.sources.scratch import materialize
 from kithstars.sources.tables import SCHEMAS, read_table
@@ -73,17 +73,17 @@ def stream_top_rated(
     """Keep the best-rated businesses and their details current as review text files arrive.
 
     The state is a sum and a count for each business. A leader's mean can fall and let any other
-    business in, so each batch ranks all of them.
+    business in, so each batch ranks all of them where they lie, and stages only the best.
     """
     protect_inputs(spark, output, [inbox, business_table])
     businesses = read_table(spark, business_table, "businesses")
     table = top_rated_table(spark, output)
 
-    def publish(averages: DataFrame, number: int) -> None:
-        table.replace(with_details(best_rated(averages, k), businesses), number)
+    def publish(best: DataFrame, number: int) -> None:
+        table.replace(with_details(best, businesses), number)
 
     averages = average_ratings(_arriving_reviews(spark, inbox, options))
-    return for_each_batch(averages, publish, options, "complete")
+    return for_each_batch(best_rated(averages, k), publish, options, "complete")
 
 
 def stream_daily_ratings(
@@ -100,22 +100,29 @@ def stream_current_ratings(
 ) -> StreamingQuery:
     """Keep each business's mean current while reviews are posted, edited and deleted.
 
-    The state is a review store beside the output. Each batch merges its events into that store,
-    then averages anew the businesses that a changed review joined or left. Sums are never adjusted
-    in place, so rounding errors cannot build up.
+    The state is a review store, and how often each business has been given each number of stars.
+    A batch reads only the buckets of its own reviews and businesses, and adds what it changes to
+    those whole counts. Rounding errors thus cannot build up, and no business is averaged anew.
     """
     protect_inputs(spark, output, [inbox])
-    state, means = review_store(spark, f"{output}/reviews"), current_table(spark, output)
+    state = review_store(spark, f"{output}/reviews", bucketed=True)
+    schema = "business_id STRING, stars DOUBLE, n BIGINT"
+    tallies = VersionedTable(spark, f"{output}/tallies", schema, events.RATING, bucketed=True)
+    means = current_table(spark, output)
 
     def revise(batch: DataFrame, number: int) -> None:
-        updates = materialize(events.review_updates(state.read(as_of=number - 1), batch))
+        updates = materialize(events.review_updates(state.read(number - 1, only=batch), batch))
+        changes = materialize(events.rating_changes(updates))
+        parts = tallies.read(number - 1, only=changes).union(changes)
+        counts = materialize(parts.groupBy(*events.RATING).agg(F.sum("n").alias("n")))
+        revised = counts.groupBy("business_id").agg(
+            F.expr("sum(n) AS n_reviews"),
+            F.expr("try_divide(sum(n * stars), sum(n)) AS avg_stars"),
+            F.expr("sum(n) = 0 AS deleted"),
+        )
         state.upsert(updates, number)
-        affected = updates.selectExpr("explode(array(business_id, previous_business_id))")
-        touched = affected.toDF("business_id").dropna().distinct()
-        live = ratings_of(events.current_reviews(state.read()))
-        averages = average_ratings(semi_join(live, touched, "business_id"))
-        revised = touched.join(averages, "business_id", "left")
-        means.upsert(revised.withColumn("deleted", F.isnull("n_reviews")), number)
+        tallies.upsert(counts.withColumn("deleted", F.col("n") == 0), number)
+        means.upsert(revised, number)
 
     return for_each_batch(arriving_rows(spark, inbox, "review_events", options), revise, options)
 

@@ -59,6 +59,7 @@ def awkward_tables(seed=0):
         "account_links": [*links, *links[:5], ("0", "u0"), (None, "u1"), ("1", None)],
         "review_events": _events(dice, ["post", "post", "edit", "delete"], _reviews(dice)),
         "friend_events": _events(dice, ["add", "add", "remove"], _changed_links(dice)),
+        "held_reviews": [(number, *row[1:]) for number, row in enumerate(_reviews(dice))],
     }
 
 

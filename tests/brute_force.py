@@ -154,3 +154,26 @@ def adjusted_ratings(ratings, iterations=10, damping=5):
         (business, len(rows), sum(s for _, s in rows) / len(rows), mean + offset[business])
         for business, rows in of_business.items()
     ]
+
+
+def association_rules(visits, least=10):
+    audiences = defaultdict(set)
+    for user, business in visits:
+        if user is not None and business is not None and "," not in business:
+            audiences[business].add(user)
+    everyone = set().union(*audiences.values())
+    supports = {}
+
+    def extend(chosen, users, options):
+        options = [business for business in options if len(users & audiences[business]) >= least]
+        for index, business in enumerate(options):
+            supports[(*chosen, business)] = len(users & audiences[business])
+            extend((*chosen, business), users & audiences[business], options[index + 1 :])
+
+    extend((), everyone, sorted(audiences))
+    for chosen, n in supports.items():
+        for business in chosen:
+            given = tuple(other for other in chosen if other != business)
+            if given and (confidence := n / supports[given]) >= 0.5:
+                lift = confidence * len(everyone) / len(audiences[business])
+                yield ",".join(given), business, len(given), n, confidence, lift

@@ -92,7 +92,7 @@ def approx_triangle_total(rows, data_dir):
     closed = sum(len(graph[u] & graph[v]) for u in graph for v in graph[u]) / 2 / max(wedges, 1)
     [(n_wedges, share, triangles)] = rows
     assert n_wedges == wedges
-    assert abs(share - closed) <= max(0.05 * closed, 0.002)
+    assert math.isclose(share, closed)
     assert abs(triangles - share * wedges / 3) <= 0.5
 
 
@@ -234,6 +234,14 @@ def suspicious_review_rings(rows, data_dir):
         assert way in ("lift", "sink") and surprise >= -math.log(0.01)
 
 
+held_review_rings = suspicious_review_rings
+
+
+def business_association_rules(rows, data_dir):
+    visits = _ask(data_dir, "SELECT user_id, business_id FROM reviews")
+    assert_same_rows(rows, brute_force.association_rules(visits))
+
+
 def _ask(data_dir, statement):
     with connect(data_dir) as connection:
         return connection.sql(statement).fetchall()

@@ -5,8 +5,8 @@ from contextlib import contextmanager
 import pytest
 
 LOW_THRESHOLDS = {
-    "kithstars.operators.joins.HOT_KEY_ROWS": 12,
-    "kithstars.operators.joins.HOT_KEY_SAMPLE": 1.0,
+    "kithstars.operators.hot_keys.HOT_KEY_ROWS": 12,
+    "kithstars.operators.hot_keys.HOT_KEY_SAMPLE": 1.0,
     "kithstars.operators.joins.TILE_ROWS": 6,
     "kithstars.operators.hubs.HUB_MEETINGS": 200,
     "kithstars.operators.cooccurrence.SEED_ITEMS": 6,
