@@ -38,12 +38,13 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result, statement, data_dir):
+def assert_matches_sql(result, statement, data_dir, in_order=False):
     """An Arrow table has the columns, types and rows that DuckDB gives for a statement."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
     assert _columns(result) == _columns(expected), f"{result.schema} != {expected.schema}"
     assert_same_rows(result, rows_of(expected))
+    assert not in_order or rows_of(result) == rows_of(expected), "the rows are in another order"
 
 
 def _columns(table):

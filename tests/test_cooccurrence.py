@@ -22,7 +22,7 @@ PAIRS = "item STRING, partner STRING"
 # The sizes of large random groups. Under the low thresholds, those above 14 are hubs.
 SHAPES = {
     "overlapping hubs": [50, 40, 25, 16, 12],
-    "more hubs than bits": [15] * (hubs.MAX_HUBS + 4),
+    "many hubs": [15] * 67,
 }
 
 GIANT = 200_000
@@ -86,6 +86,11 @@ def test_top_pairs(members, counts):
     assert_same_rows(cooccurrence.top_pairs(members, 12), [(*pair, counts[pair]) for pair in best])
 
 
+def test_frequent_pairs(members, counts):
+    expected = [(*pair, n) for pair, n in counts.items() if n >= 3]
+    assert_same_rows(cooccurrence.frequent_pairs(packed(members), 3), expected)
+
+
 def test_histogram(members, counts):
     histogram = cooccurrence.shared_count_histogram(packed(members))
     assert_same_rows(histogram, Counter(counts.values()).items())
@@ -131,3 +136,13 @@ def test_top_partners_in_giant_groups(giants):
     chosen = cooccurrence.top_partners(packed(giants), 1).groupBy("partner", "shared").count()
     expected = [("000000", 1, GIANT // 2), ("000000", 2, GIANT // 2 - 1), ("000002", 2, 1)]
     assert_same_rows(chosen, expected)
+
+
+def test_two_hundred_hubs_are_counted_without_expanding_any(spark):
+    size = 2_100
+    rows = spark.range(200 * size).selectExpr(f"id div {size} AS group", f"id % {100 * size} AS item")
+    members = materialize(rows.union(spark.range(2).selectExpr("-1L", "id")))
+    split = hubs.split_hubs(members, cooccurrence.as_partners(members))
+    assert split.meetings.count() == 4 and split.items.select("item_hubs").distinct().count() == 100
+    expected = [(2, 100 * math.comb(size, 2) - 1), (3, 1)]
+    assert_same_rows(cooccurrence.shared_count_histogram(packed(members)), expected)

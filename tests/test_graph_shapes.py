@@ -1,12 +1,15 @@
 """Graph algorithms on shapes that a social graph rarely has."""
 
+import random
 from itertools import combinations
 
-from kithstars.graph import centrality, communities, distance, triangles
+import pytest
+
+from kithstars.graph import centrality, communities, distance, modularity, triangles
 from kithstars.graph.friendships import FriendGraph
 from kithstars.graph.similarity import similar_lists
 from tests import brute_force
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.inputs import both_list, frame
 
 
@@ -45,3 +48,19 @@ def test_a_pair_exactly_at_the_least_similarity_is_found(spark):
     pairs = [("a", n) for n in range(10)] + [("b", n) for n in range(7)]
     pairs += [("c", n) for n in range(4, 10)]
     assert_same_rows(similar_lists(graph_of(spark, pairs)), [("a", "b", 7, 0.7)])
+
+
+@pytest.mark.parametrize("seed, inside", [(0, 0.45), (1, 0.45), (2, 0.45), (0, 0.55)])
+def test_faint_communities_are_found_as_well_as_sequentially(spark, seed, inside):
+    dice = random.Random(seed)
+    pairs = [
+        (a, a // 200 * 200 + dice.randrange(200) if dice.random() < inside else dice.randrange(2000))
+        for a in range(2000)
+        for _ in range(8)
+    ]
+    graph = brute_force.confirmed(both_list(pairs))
+    found = modularity.modularity_communities(graph_of(spark, pairs)).drop("community_size")
+    reached = brute_force.modularity(graph, dict(rows_of(found)))
+    sequential = brute_force.modularity(graph, brute_force.louvain(graph))
+    print(f"modularity: {reached:.3f}, sequentially {sequential:.3f}")
+    assert reached >= sequential - 0.05

@@ -1,8 +1,10 @@
 """Merges: reruns, stops and deliveries that arrive out of order."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from kithstars.jobs import merges
+from kithstars.ratings.history import reviews_as_of
 from kithstars.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
 from tests.inputs import hour, parquet_file, text_file
@@ -92,3 +94,38 @@ def test_pair_counts_survive_a_stop_between_their_two_commits(spark, tmp_path, s
     for expected in (moved, []):
         assert_same_rows(merges.refresh_pair_counts(spark, delivery, store), expected)
         assert_same_rows(merges.pair_count_store(spark, store).read(), counts)
+
+
+def test_a_late_event_revises_the_period_it_falls_into(spark, tmp_path, store):
+    table = parquet_file(tmp_path / "stored", "reviews", [("r", "u", "b", 1.0)])
+    merges.store_review_history(spark, table, store)
+    early = [event(1, "delete", "r", "u", "b", None, at=5), event(2, "post", "r", "u", "c", 3, at=7)]
+    late = [event(3, "edit", "r", "u", "b", 2, at=4)]
+    for name, events in (("early", early), ("late", late), ("again", early + late)):
+        delivery = parquet_file(tmp_path / name, "review_events", events)
+        versions = merges.extend_review_history(spark, delivery, store)
+    expected = [
+        ("r", 1, "u", "b", 1.0, None, hour(4)),
+        ("r", 2, "u", "b", 2.0, hour(4), hour(5)),
+        ("r", 3, "u", "c", 3.0, hour(7), None),
+    ]
+    assert_same_rows(versions, expected)
+    for at, held in ((0, expected[:1]), (4, expected[1:2]), (6, []), (9, expected[2:])):
+        assert_same_rows(reviews_as_of(versions, F.lit(hour(at))), held)
+
+
+@pytest.mark.parametrize(
+    "merge",
+    [
+        merges.merge_business_export,
+        merges.apply_review_events,
+        merges.extend_review_history,
+        merges.apply_friend_events,
+        merges.refresh_pair_counts,
+    ],
+)
+def test_a_merge_refuses_a_store_that_does_not_exist(spark, tmp_path, store, merge):
+    delivery = text_file(tmp_path / "delivery", [])
+    with pytest.raises(FileNotFoundError, match="no committed table"):
+        merge(spark, delivery, store)
+    assert not (tmp_path / "store").exists()

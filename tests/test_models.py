@@ -1,7 +1,10 @@
 """Models and estimates: quality on held-out events, and planted patterns."""
 
+import random
+from collections import Counter
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from kithstars.models.recommender import recommend
@@ -49,3 +52,21 @@ def test_a_planted_ring_is_found_and_innocent_agreement_is_not(spark, tmp_path):
     expected = [("r1", 3, "own", "lift", member, 3, None) for member in ring]
     expected += [("r1", 3, "rival", "sink", member, 3, -3.0) for member in ring]
     assert_same_rows(found, expected)
+
+
+def test_with_shuffled_accounts_only_a_planted_ring_remains(spark, test_data, tmp_path):
+    names = ("friend_lists", "account_links", "reviews")
+    lists, links, reviews = (rows_of(pq.read_table(test_data / f"sf0.1/{n}.parquet")) for n in names)
+    members, reviewers = zip(*links)
+    shuffled = list(zip(members, random.Random(0).sample(reviewers, len(reviewers))))
+    # The ring is made up for the test. It sinks three businesses with ten reviews each.
+    ring = ["r1", "r2", "r3", "r4"]
+    targets = [business for business, n in Counter(row[2] for row in reviews).items() if n == 10][:3]
+    data_dir = data_folder(
+        tmp_path,
+        friend_lists=lists + both_list(zip(ring, ring[1:])),
+        account_links=shuffled + [(user, user) for user in ring],
+        reviews=reviews + [(None, user, business, 1.0) for user in ring for business in targets],
+    )
+    found = QUERIES["suspicious_review_rings"](spark, data_dir).select("member_id", "business_id")
+    assert_same_rows(found, [(user, business) for user in ring for business in targets])

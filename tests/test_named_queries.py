@@ -5,14 +5,17 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from kithstars.plans.catalog import QUERIES, sql_of
-from kithstars.sources.scratch import scratch_scope
+from kithstars.sources.paths import matching
+from kithstars.sources.scratch import scratch_path, scratch_scope
 from tests import laws
 from tests.awkward_tables import awkward_tables
-from tests.comparison import assert_matches_sql, physical_plan, rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.inputs import data_folder
+from tests.plans import UNSCALABLE_STEP, recorded_plans
 from tests.scale import as_if_huge
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+# The queries whose rows must also come in the order of their SQL.
+ORDERED = ("sort_by_score", "sort_by_key")
 
 
 class EveryQuery:
@@ -24,9 +27,12 @@ class EveryQuery:
         """Start the selected queries side by side, since small ones leave most cores idle."""
 
         def run(name):
-            with scratch_scope(spark):
+            with scratch_scope(spark), recorded_plans() as plans:
                 result = QUERIES[name](spark, data_dir)
-                return result.toArrow(), physical_plan(result)
+                scope = scratch_path(spark, "probe").rpartition("/")[0]
+                read = "".join(result.inputFiles())
+                left = [t for t in matching(spark, f"{scope}/table-*") if t[-32:] not in read]
+                return result.toArrow(), plans, left
 
         names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
         pool = ThreadPoolExecutor(8)
@@ -35,12 +41,13 @@ class EveryQuery:
 
     @pytest.mark.parametrize("name", QUERIES)
     def test_result(self, name, outcomes, data_dir):
-        result, plan = outcomes[name].result()
+        result, plans, unread_tables = outcomes[name].result()
         if sql_of(name):
-            assert_matches_sql(result, sql_of(name), data_dir)
+            assert_matches_sql(result, sql_of(name), data_dir, in_order=name in ORDERED)
         else:
             getattr(laws, name)(rows_of(result), data_dir)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert not UNSCALABLE_STEP.findall("".join(plans))
+        assert not unread_tables
 
 
 class TestOrdinaryTables(EveryQuery):

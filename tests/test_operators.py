@@ -1,11 +1,14 @@
 """Joins and rankings: the same rows as their plain forms, with the work of a hot key spread out."""
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from kithstars.operators import joins, ranking, relational, substrings
+from kithstars.operators.hot_keys import PARTS_PER_TASK, HotKeys, hot_combinations, hot_keys
+from kithstars.operators.sizing import shuffle_width
 from kithstars.sources.scratch import materialize
 from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.inputs import frame
@@ -37,16 +40,33 @@ def skewed_sides(spark):
 def test_a_salted_lookup_equals_a_plain_join(spark, huge, how):
     facts, dimension = skewed_sides(spark)
     salted = joins.lookup(facts, dimension, "key", how)
-    assert "_salt" in physical_plan(salted) and "Broadcast" not in physical_plan(salted)
+    assert "_salt" in physical_plan(salted) and "SortMergeJoin" in physical_plan(salted)
     assert_same_rows(salted, rows_of(facts.join(dimension, "key", how)))
 
 
 def test_hot_combinations_name_the_keys_that_a_pass_over_the_facts_would(spark, huge):
     rows = [("hub", "star")] * 20 + [("hub", "rare"), ("loner", "star")]
     facts = frame(spark, rows, "user STRING, item STRING")
-    parts = {column: joins.hot_keys(facts, column) for column in facts.columns}
-    [combination] = joins.hot_combinations(facts.distinct(), parts)
-    assert joins.hot_keys(facts, "user", "item") == [combination]
+    parts = {column: hot_keys(facts, column) for column in facts.columns}
+    [combination] = rows_of(hot_combinations(facts.distinct(), parts).table)
+    assert rows_of(hot_keys(facts, "user", "item").table) == [combination]
+
+
+def test_salts_follow_the_size_of_each_of_thousands_of_hot_keys(spark, huge, monkeypatch):
+    monkeypatch.setattr("kithstars.operators.hot_keys.PARTS_PER_TASK", 1_000)
+    facts = spark.range(2_000 * 24 + 1_200).selectExpr("least(id div 24, 2000) AS key")
+    assert_same_rows(hot_keys(facts, "key").table.groupBy("_salts").count(), [(2, 2_000), (100, 1)])
+
+
+def test_no_more_keys_are_split_than_the_tasks_can_use(spark, huge):
+    facts = spark.range(2_000 * 24 + 24_000).selectExpr("least(id div 24, 2000) AS key")
+    [(_, salts)] = rows_of(hot_keys(facts, "key").table)
+    assert salts == math.ceil(PARTS_PER_TASK * shuffle_width(spark) / 3)
+
+
+def test_only_matching_rows_are_shuffled_ahead_of_a_broadcast(spark):
+    plan = physical_plan(joins.tiled_join(spark.range(10**9), spark.range(9), "id"))
+    assert plan.index("- Exchange") < plan.index("BroadcastHashJoin LeftSemi")
 
 
 def test_a_tiled_join_equals_a_plain_join(spark, huge):
@@ -67,7 +87,7 @@ def test_a_tiled_join_spreads_the_output_of_one_key(spark, huge):
 def test_only_a_dimension_within_the_limit_is_broadcast(spark):
     facts, vast = spark.range(10**12), spark.range(10**9)
     assert "BroadcastHashJoin" in physical_plan(joins.lookup(facts, spark.range(9), "id"))
-    assert "Broadcast" not in physical_plan(joins.lookup(facts, vast, "id", hot=[]))
+    assert "Broadcast" not in physical_plan(joins.lookup(facts, vast, "id", hot=HotKeys()))
     counted = joins.lookup(facts, vast.where("id < 9"), "id", max_rows=9)
     assert "BroadcastHashJoin" in physical_plan(counted)
 

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from kithstars.plans.catalog import QUERIES
+from kithstars.sources.scratch import materialize
 from tests.comparison import physical_plan
+from tests.plans import UNSCALABLE_STEP, count_steps, recorded_plans, shuffled_columns
 
 
 @pytest.fixture
@@ -13,8 +15,18 @@ def plan_of(spark, test_data):
     return lambda name: physical_plan(QUERIES[name](spark, str(test_data / "sf0.001")))
 
 
+@pytest.fixture
+def all_plans_of(spark, test_data):
+    def record(name):
+        with recorded_plans() as plans:
+            QUERIES[name](spark, str(test_data / "sf0.001")).collect()
+        return plans
+
+    return record
+
+
 def shuffles(plan):
-    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+    return count_steps([plan], "Exchange")
 
 
 def test_top_k_prunes_pushes_down_and_never_sorts_everything(plan_of):
@@ -56,3 +68,56 @@ def test_rankings_within_hot_groups_are_cut_before_the_shuffle(huge, plan_of, na
 def test_ordinary_users_get_their_suggestions_from_one_shuffle(plan_of):
     plan = plan_of("friend_suggestions")
     assert shuffles(plan) == 1 and "Window" not in plan and "Join" not in plan
+
+
+def test_a_cross_join_is_seen_behind_a_stored_table(spark):
+    with recorded_plans() as plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    assert [bool(UNSCALABLE_STEP.search(plan)) for plan in plans] == [True, False]
+
+
+@pytest.mark.parametrize(
+    "name, step",
+    [
+        ("top_mutual_pairs", "TakeOrderedAndProject"),
+        ("top_rated_businesses", "TakeOrderedAndProject"),
+        ("ratings_in_area", "BroadcastHashJoin LeftSemi"),
+    ],
+)
+def test_the_heavy_step_of_each_main_job(all_plans_of, name, step):
+    heavy = [plan for plan in all_plans_of(name) if "partial_count" in plan or "Scan text" in plan]
+    assert any(step in plan for plan in heavy)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_mutual_pairs",
+        "mutual_friends_all_pairs",
+        "read_adjacency",
+        "read_reviews",
+        "read_businesses",
+    ],
+)
+def test_text_is_scanned_once(all_plans_of, name):
+    assert count_steps(all_plans_of(name), "Scan text") == 1
+
+
+@pytest.mark.parametrize("name", ["tie_strength", "clustering_coefficients"])
+def test_friendship_counts_shuffle_no_lists(huge, all_plans_of, name):
+    assert not any("collect_list" in plan for plan in all_plans_of(name))
+
+
+def test_only_the_shorter_list_travels_with_a_pair(huge, all_plans_of):
+    moved = shuffled_columns(all_plans_of("mutual_friends_all_pairs"))
+    with_pairs = set().union(*[columns for columns in moved if "a_is_shorter" in columns])
+    assert with_pairs == {"user_a", "user_b", "a_is_shorter", "owner", "shorter"}
+    assert not any("friends_a" in columns for columns in moved)
+
+
+def test_pagerank_leaves_the_edges_in_place(huge, all_plans_of):
+    iterations = [plan for plan in all_plans_of("user_pagerank") if "explode(receivers" in plan]
+    assert len(iterations) == 20
+    for plan in iterations:
+        edge_side = plan[plan.index("Join Inner") : plan.index("InMemoryTableScan")]
+        assert "Exchange" not in edge_side and "Sort " not in edge_side

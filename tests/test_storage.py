@@ -133,3 +133,19 @@ class TestVersionedTable:
         assert_same_rows(table.read(), [("a", 1), ("b", 4), ("new0", 4), ("new1", 3)])
         kept = sorted(folder.name[9:] for folder in tmp_path.iterdir())
         assert kept == ["0-full", "2-full", "3-delta", "4-full"]
+
+
+def test_an_analysis_keeps_only_the_table_that_its_result_reads(spark, shared_folder):
+    @scratch.tidy
+    def doubled(rows, fail):
+        result = scratch.materialize(scratch.materialize(rows).selectExpr("2 * id AS id"))
+        if fail:
+            raise InterruptedError
+        return result
+
+    given = scratch.materialize(spark.range(2))
+    with pytest.raises(InterruptedError):
+        doubled(given, fail=True)
+    assert len(list(shared_folder.iterdir())) == 1
+    assert_same_rows(doubled(given, fail=False), [(0,), (2,)])
+    assert len(list(shared_folder.iterdir())) == 2

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from kithstars import cli
 from kithstars.plans.catalog import sql_of
@@ -14,7 +15,8 @@ from kithstars.sources.tables import LINES, REVIEW, SCHEMAS, table_path
 from kithstars.streaming import batches, friends, ratings
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.inputs import data_folder, hour, parquet_file, text_file
+from tests.inputs import both_list, data_folder, hour, parquet_file, text_file
+from tests.plans import UNSCALABLE_STEP, recorded_plans
 
 
 class Stream(NamedTuple):
@@ -56,7 +58,9 @@ def stop_once_in_second_batch(monkeypatch):
 
     def for_each_batch(stream, handle, *settings):
         def handle_then_stop(rows, number):
-            handle(rows, number)
+            with recorded_plans() as plans:
+                handle(rows, number)
+            assert not UNSCALABLE_STEP.findall("".join(plans))
             if number == 1 and stops:
                 raise stops.pop()
 
@@ -113,3 +117,31 @@ def test_a_friendship_comes_and_goes_between_runs_of_the_command(spark, tmp_path
     assert_same_rows(friendships_after(2, "add", "10", "9", at=3), [("10", "9", hour(5))])
     assert_same_rows(friendships_after(3, "remove", "10", "9", at=4), [])
     assert not list(shared_folder.iterdir())
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_current_ratings", "stream_top_mutual_pairs", "stream_mutual_friend_requests"]
+)
+def test_a_batch_of_one_row_reads_only_its_own_buckets(spark, tmp_path, monkeypatch, name):
+    stream, numbers = STREAMS[name], range(400)
+    tables = {
+        "review_events": [(n, "post", f"r{n}", "u", f"b{n}", 3.0, hour(0), hour(0)) for n in numbers],
+        "adjacency_lines": [(n, f"{n}\t{n + 1}") for n in numbers],
+        "pair_requests": [(n, str(n), str(n + 1)) for n in numbers],
+        "friend_lists": both_list((n, n + 1) for n in numbers),
+    }
+    data_dir, opened, read = data_folder(tmp_path / "data", **tables), [], DataFrameReader.parquet
+
+    def watched(reader, *paths):
+        opened.append([path for path in paths if "bucket_of" in path or "/output/" in path])
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", watched)
+    for file, rows in (("bulk", tables[stream.source]), ("one", tables[stream.source][:1])):
+        opened.clear()
+        deliver(tmp_path / "inbox" / file, stream.source, rows)
+        folders = [tmp_path / "inbox", *(table_path(data_dir, t) for t in stream.fixed)]
+        options = batches.StreamOptions(str(tmp_path / "checkpoint"))
+        stream.start(spark, *map(str, folders), str(tmp_path / "output"), options).awaitTermination()
+    of_state = [paths for paths in opened if paths and "/ranking/" not in paths[0]]
+    assert of_state and all(len(paths) <= 2 and "bucket_of" in paths[0] for paths in of_state)
