@@ -6,6 +6,7 @@ consecutive windows with one seed, so every window of a text lies in exactly one
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,18 +19,31 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 WINDOWS_AT_ONCE = 1 << 15
 
 
-def cut_segments(
-    data: np.ndarray, offsets: np.ndarray, window: int, seed_length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each segment of a batch of texts: its text, its start there, its windows and its seed."""
-    starts, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+class Segments(NamedTuple):
+    """For each segment: its text, its start there, its windows and its seed.
+
+    Two windows of one segment can be equal only if its seed ``recurs`` in it.
+    """
+
+    texts: np.ndarray
+    starts: np.ndarray
+    n_windows: np.ndarray
+    seeds: np.ndarray
+    recurs: np.ndarray
+
+
+def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int, seed_length: int) -> Segments:
+    """The segments of a batch of texts, given as their bytes laid end to end and their offsets."""
+    starts, seeds, leading = ([np.zeros(0, kind)] for kind in (np.int64, np.uint64, np.int64))
     for first in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
         chunk = data[first : first + WINDOWS_AT_ONCE + window - 1].astype(np.uint64)
-        smallest = _fold(_fold(chunk, seed_length, _mix), window - seed_length + 1, np.minimum)
+        hashes = _fold(chunk, seed_length, _mix)
+        smallest = _fold(hashes, window - seed_length + 1, np.minimum)
+        leading.append(first + np.flatnonzero(hashes[: len(smallest)] == smallest))
         changes = run_starts(smallest)
         starts.append(first + changes)
         seeds.append(smallest[changes])
-    starts, seeds = np.concatenate(starts), np.concatenate(seeds)
+    starts, seeds, leading = map(np.concatenate, (starts, seeds, leading))
     changes = run_starts(seeds)
     starts, seeds = np.append(starts[changes], len(data)), seeds[changes]
 
@@ -44,7 +58,11 @@ def cut_segments(
     whole, part = expand_ranges(np.zeros_like(low), -((low - high) // window))
     text, low = text[whole], low[whole] + part * window
     n_windows = np.minimum(high[whole] - low, window)
-    return texts[text], low - begin[text], n_windows, seeds[run[whole]].view(np.int64)
+
+    # If a window begins with its seed and the next one keeps that seed, it is there twice.
+    recurs = np.searchsorted(leading, low) < np.searchsorted(leading, low + n_windows - 1)
+    seeds = seeds[run[whole]].view(np.int64)
+    return Segments(texts[text], low - begin[text], n_windows, seeds, recurs)
 
 
 def _fold(

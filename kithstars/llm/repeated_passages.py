@@ -3,7 +3,7 @@
 No machine can index a whole corpus, so the corpus is dealt into shards such that equal windows
 always land in the same one:
 
-1. Texts are cut into segments with content-defined seeds. A segment whose seed occurs nowhere else
+1. Texts are cut into segments with content-defined seeds. A segment whose seed occurs only once
    holds no repeat, and its bytes are never moved to an index.
 2. A repeated seed is sent to a shard named after one of the places where it occurs. The segments of
    a copied text then mostly share a shard, and are joined up again into *passages*.
@@ -113,13 +113,15 @@ def _long_matches(texts: DataFrame, window: int, dealings: Sequence[_Dealing]) -
 def _candidate_passages(texts: DataFrame, window: int, dealing: _Dealing) -> DataFrame:
     """``(KEY, start, shard, digest, data)``. Each window that may repeat is in exactly one row."""
     cut = partial(_cut_texts, window=window, seed_length=dealing.seed_length)
-    schema = f"{KEY_SCHEMA}, start INT, n_windows INT, seed BIGINT"
+    schema = f"{KEY_SCHEMA}, start INT, n_windows INT, seed BIGINT, recurs BOOLEAN"
     segments = CompactTable(map_batches(texts, cut, schema))
 
     place = F.xxhash64(*KEY, F.floor(F.col("start") / dealing.stretch))
-    seeds = segments.rows.groupBy("seed").agg(F.count("*").alias("n"), F.min(place).alias("shard"))
-    repeated = CompactTable(seeds.where("n > 1").drop("n"))
-    dealt = lookup(segments.rows, repeated.rows, "seed").repartition(*KEY).distinct()
+    seeds = segments.rows.groupBy("seed").agg(
+        F.expr("sum(IF(recurs, 2, 1)) AS n"), F.min(place).alias("shard")
+    )
+    repeated = CompactTable(seeds.where("n > 1").drop("n")).rows
+    dealt = lookup(segments.rows.drop("recurs"), repeated, "seed").repartition(*KEY).distinct()
 
     # This difference stays the same while each segment begins where the one before it ends.
     so_far = F.sum("n_windows").over(Window.partitionBy(*KEY, "shard").orderBy("start"))
