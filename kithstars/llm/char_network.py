@@ -47,7 +47,7 @@ class CharNetwork:
             self.parameters += [self._random.normal(0, n_in**-0.5, (n_in, n_out)), np.zeros(n_out)]
         self.parameters = [parameter.astype(np.float32) for parameter in self.parameters]
 
-    def fit(self, examples: Sequence[Example], labels: np.ndarray, n_steps: int = 700) -> None:
+    def fit(self, examples: Sequence[Example], labels: np.ndarray, n_steps: int = 1_500) -> None:
         """Minimise the cross-entropy, on random batches with a falling learning rate."""
         optimiser = Adam(self.parameters)
         for step in range(n_steps):
@@ -60,7 +60,7 @@ class CharNetwork:
         if not examples:
             return np.zeros(0)
         symbols = _symbols(examples)
-        pooled = np.zeros((len(symbols.sizes), FILTERS), np.float32)
+        pooled = np.zeros((len(symbols.sizes), FILTERS), self.parameters[0].dtype)
         for start in range(0, len(symbols.parts), POSITIONS_AT_ONCE):
             some = slice(start, start + POSITIONS_AT_ONCE)
             firsts = run_starts(symbols.parts[some])

@@ -24,7 +24,9 @@ MODEL_KIND = "model"
 
 # A long token, or a value after an assignment, a colon or an authorisation scheme.
 _LONG_TOKEN = re.compile(r"(?<![\w+/-])((?=[\w+/.-]{16})[\w+/-]+(?:\.[\w+/-]+)*={0,2})", re.ASCII)
-_VALUE = re.compile(r"""(?:[:=] *["']?|Bearer |Basic )(?!//)([\w+/.=!#$%&*?^~-]{6,})""", re.ASCII)
+_VALUE = re.compile(
+    r"""(?:[:=] *["']?|Bearer |Basic )(?!//|Bearer )([\w+/.=!#$%&*?^~-]{6,})""", re.ASCII
+)
 _PLAIN_WORDS = re.compile(r"(?:[A-Z]?[a-z]++|[A-Z]++)(?:[./-](?:[A-Z]?[a-z]++|[A-Z]++))*+")
 
 # Every text with a match or a candidate matches this, which Arrow tests much faster.

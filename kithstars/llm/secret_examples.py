@@ -30,7 +30,7 @@ TOKEN_FORMATS = [
 
 # Names under which settings hold a secret, and names under which they hold none.
 SECRET_NAMES = "password pwd pass secret token api_key access_key private_key auth credential"
-HARMLESS_NAMES = "id commit sha256 checksum etag version request_id file name build color session_no"
+HARMLESS_NAMES = "id commit sha256 checksum etag version request_id file name build color"
 PLACEHOLDERS = "changeme your_key_here YOUR_TOKEN xxxxxxxx ******** REDACTED required example"
 
 SYLLABLES = "the and ing er on an re de la en que der die sch ung ion st ou es al é ü ñ"
@@ -76,13 +76,14 @@ class _Maker(random.Random):
         )
         ordinary = ordinary.upper() if self.random() < 0.15 else ordinary
         options = [
+            ("", self._string(string.digits, 16, 24), ""),
             ("", ordinary, self.choice(["", "", ".", f"@{self._word()}.example.com"])),
             (f"{self._word()}@", f"{self._word()}{self.randrange(10)}.example.com", ""),
             self._assigned(f"{HARMLESS_NAMES} {' '.join(words)}", self.choice([ordinary, *words])),
             self._assigned(HARMLESS_NAMES, self._opaque()),
             self._assigned(SECRET_NAMES, self.choice(PLACEHOLDERS.split())),
         ]
-        return self.choices(options, weights=[5, 1, 3, 3, 1])[0]
+        return self.choices(options, weights=[2, 4, 1, 3, 4, 1])[0]
 
     def _assigned(self, names: str, value: str) -> tuple[str, str, str]:
         name = self.choice(["", "", f"{self._word()}_"]) + self.choice(names.split())

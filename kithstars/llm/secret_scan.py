@@ -1,4 +1,4 @@
-"""Finding credentials with firm rules and a character network that reads each candidate's context."""
+"""Finding credentials with firm rules and a character network that reads their context."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -40,16 +40,16 @@ class SecretModel:
         return sigmoid(np.polyval(self.calibration, self.network.logits(examples)))
 
 
-def bootstrap_findings(docs: DataFrame, n_starter: int = 8_000, n_matches: int = 1_000) -> DataFrame:
+def bootstrap_findings(docs: DataFrame, n_starter: int = 12_000, n_own: int = 2_000) -> DataFrame:
     """Labelled findings for a corpus that has no reviewed ones.
 
-    They are ``n_starter`` generated ones, and a sample of at most ``n_matches`` of the corpus's own
-    rule matches, which show the network secrets in the corpus's kind of text.
+    They are ``n_starter`` generated ones, and a sample of at most ``n_own`` of the corpus's own
+    candidates whose label is plain: rule matches are secrets, and bare numbers and parts of e-mail
+    addresses are not. These show the network both classes in the corpus's kind of text.
     """
-    matches = map_batches(docs.select(text_or_empty().alias("text")), _rule_findings, FINDING)
-    names = matches.columns
-    starters = pa.table(list(zip(*starter_findings(n_starter))), names)
-    return docs.sparkSession.createDataFrame(starters).union(_sample(matches, n_matches))
+    own = map_batches(docs.select(text_or_empty().alias("text")), _plain_findings, FINDING)
+    starters = pa.table(list(zip(*starter_findings(n_starter))), own.columns)
+    return docs.sparkSession.createDataFrame(starters).union(_sample(own, n_own))
 
 
 def fit_secret_model(
@@ -113,13 +113,22 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return fit_logistic(np.vander(logits, 2), targets, np.ones(len(labels)), ridge=1e-3)
 
 
-def _rule_findings(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _plain_findings(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in bounded(batches, "text"):
-        found = find_candidates(batch["text"])
-        if rows := [(*example, True) for _, span, example in found if span.kind != MODEL_KIND]:
+        rows = [
+            (*example, candidate.kind != MODEL_KIND)
+            for _, candidate, example in find_candidates(batch["text"])
+            if candidate.kind != MODEL_KIND or _is_plainly_harmless(*example)
+        ]
+        if rows:
             yield list(zip(*rows))
 
 
+def _is_plainly_harmless(before: str, candidate: str, after: str) -> bool:
+    is_assigned = ":" in before or "=" in before
+    return not is_assigned and (candidate.isdigit() or "@" in (before[-1:], after[:1]))
+
+
 def _scan(texts: pa.Array, model: SecretModel) -> Columns:
     found = list(find_candidates(texts))
     scores = model.probabilities([example for _, _, example in found])
