@@ -1,6 +1,7 @@
 """Token ids of documents, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -11,13 +12,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from kithstars.llm.arrays import python_values
+from kithstars.llm.arrays import bytes_of, python_values, strings_of
 from kithstars.llm.batches import Columns, with_computed
 from kithstars.llm.documents import text_or_empty
 from kithstars.llm.word_cache import ID_TYPE, WordCache
 
-# The library's results are large objects, so only this many exist at once.
-ENCODED_AT_ONCE = 2_000
+# The library's cost is mostly for each text, so this many words go in as one, with a rare word
+# between them whose token shows where each ends.
+WORDS_AT_ONCE = 64
+DIVIDER = "\x01"
+
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,29 +48,52 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
 
 
 class _Encoder:
-    """Goes word by word if the tokenizer marks word ends and ignores the blanks between words."""
+    """Encodes each distinct word once, if the tokenizer allows it, and else whole texts.
+
+    It must mark word ends, ignore blanks, and end a word at a comma or a full stop.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        spaced, *apart = self._encode_each([" a \t\n\x0b\x0c\r b ", "a", "b"])
-        marks_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        by_word = marks_ends and spaced == b"".join(apart)
-        self._words = WordCache(self._encode_each) if by_word else None
+        self._divider = self._ids(DIVIDER)
+        apart = np.concatenate([self._ids(word) for word in ("a", ",", DIVIDER, "b", ".")])
+        by_word = (
+            getattr(self._tokenizer.model, "end_of_word_suffix", None)
+            and len(self._divider) == 1
+            and np.array_equal(self._ids(f" a,{string.whitespace}{DIVIDER} b. "), apart)
+        )
+        self._words = WordCache(self._encode_words) if by_word else None
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         if self._words is None:
-            return self._encode_each(python_values(texts))
-        words = pc.ascii_split_whitespace(texts)
+            return (self._ids(text).tobytes() for text in python_values(texts))
+        words = pc.ascii_split_whitespace(_with_stops_apart(texts))
         ids, word_offsets = self._words.encode(words.flatten())
         return (part.tobytes() for part in np.split(ids, word_offsets[words.offsets[1:-1]]))
 
-    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), ENCODED_AT_ONCE):
-            some = texts[start : start + ENCODED_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            ids = self._ids(f" {DIVIDER} ".join(some))
+            cuts = np.flatnonzero(ids == self._divider).tolist()
+            if len(cuts) == len(some) - 1:
+                yield from (ids[a + 1 : b].tobytes() for a, b in zip([-1, *cuts], [*cuts, None]))
+            else:
+                yield from (self._ids(word).tobytes() for word in some)
+
+    def _ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a comma or full stop, which leaves fewer distinct words."""
+    data, offsets = bytes_of(texts)
+    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    stops = stops[_IS_LETTER[data[stops - 1]]]
+    return strings_of(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets))
 
 
 @lru_cache(maxsize=1)
