@@ -2,13 +2,15 @@
 
 The element trees of a host's pages are merged into a template by simple tree matching. Every page
 is aligned to it, and the texts in each slot are counted over all pages. A text that stays the same
-belongs to the template. The slots that vary hold the content, among which the article is chosen.
+belongs to the template. The slots that vary hold the content, and the host's totals tell which of
+them make up the article. A page's text is then read from the nodes that align to those slots.
 Only trees and hashes are shuffled for that, and no task sees all pages of a host.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 from kithstars.llm.arrays import python_values
 from kithstars.llm.batches import Columns, bounded, map_batches
 from kithstars.llm.documents import text_or_empty
-from kithstars.llm.page_regions import article_blocks, furniture_of
+from kithstars.llm.page_regions import content_nodes, furniture_of
 from kithstars.llm.page_trees import Block, Node, Page
 from kithstars.llm.tables import CompactTable
 from kithstars.llm.tree_matching import Template
@@ -29,12 +31,23 @@ from kithstars.sources.scratch import tidy
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 BLOCK_SEPARATOR = "\n\n"
 
+# The hash of a block's text, its characters, and how many of those are links.
+MEASURES = "text BIGINT, chars BIGINT, links BIGINT"
+
+
+class Wrapper(NamedTuple):
+    """A host's template, whether each slot is content, and the ``(slot, hash)`` of fixed texts."""
+
+    template: str
+    content: list[bool]
+    constants: Collection[tuple[int, int]]
+
 
 @tidy
 def induce_wrappers(
     pages: DataFrame, min_pages: int = 4, min_share: float = 0.8, n_layouts: int = 32
 ) -> DataFrame:
-    """``(host, template, constants)`` for each host whose pages share constant text.
+    """``(host, wrapper)`` for each host with two or more distinct pages, the wrapper as JSON.
 
     Pages with the same content count once, so copies of an article never make it look constant.
 
@@ -46,26 +59,32 @@ def induce_wrappers(
             any other tree are aligned and counted all the same.
     """
     hosted = pages.select(_host(), text_or_empty("html").alias("html")).where("host != ''")
-    schema = "host STRING, tree STRING, nodes ARRAY<INT>, texts ARRAY<BIGINT>"
+    schema = f"host STRING, tree STRING, blocks ARRAY<STRUCT<node INT, {MEASURES}>>"
     outlines = CompactTable(map_batches(hosted, _outline, schema).distinct()).rows
 
     layouts = CompactTable(outlines.groupBy("host", "tree").count()).rows
     common = top_per_group(layouts, ["host"], [F.desc("count"), "tree"], n_layouts)
     in_order = F.sort_array(F.collect_list(F.struct("place", "tree")))["tree"]
     sizes = layouts.groupBy("host").agg(F.sum("count").alias("n_pages"))
-    hosts = sizes.where(F.col("n_pages") >= min_pages).join(
+    hosts = sizes.where("n_pages > 1").join(
         common.groupBy("host").agg(in_order.alias("trees")), "host"
     )
     schema = "host STRING, n_pages BIGINT, template STRING"
     templates = CompactTable(map_batches(hosts, _merge_trees, schema)).rows
 
-    schema = "host STRING, n_pages BIGINT, slot INT, text BIGINT"
+    schema = f"host STRING, n_pages BIGINT, slot INT, {MEASURES}"
     filled = map_batches(lookup(outlines, templates, "host"), _fill_slots, schema)
-    needed = F.greatest(F.lit(min_pages), F.col("n_pages") * min_share)
-    constant = filled.groupBy(*filled.columns).count().where(F.col("count") >= needed)
-    listed = F.to_json(F.sort_array(F.collect_list(F.array("slot", "text"))))
-    wrappers = constant.groupBy("host").agg(listed.alias("constants")).join(templates, "host")
-    return CompactTable(wrappers.select("host", "template", "constants")).rows
+    is_constant = F.count("*") >= F.greatest(F.lit(min_pages), F.max("n_pages") * min_share)
+    texts = filled.groupBy("host", "slot", "text").agg(
+        is_constant.alias("constant"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
+    )
+    slots = texts.groupBy("host", "slot").agg(
+        *[F.expr(f"sum(IF(constant, 0, {amount})) AS {amount}") for amount in ("chars", "links")],
+        F.expr("collect_list(IF(constant, text, NULL)) AS constants"),
+    )
+    listed = F.expr("collect_list(struct(slot, chars, links, constants)) AS slots")
+    described = slots.groupBy("host").agg(listed).join(templates, "host")
+    return CompactTable(map_batches(described, _decide, "host STRING, wrapper STRING")).rows
 
 
 @tidy
@@ -75,8 +94,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and comments. Character references are decoded, white space within a block
     becomes one space, and blocks are joined by an empty line. A null or empty page gives ''. A page
-    without a host, or whose host has no wrapper, is judged by its own markup. Repeated rows get
-    equal texts, an empty table stays empty, and other columns are ignored.
+    without a host or a wrapper, or with nothing in the content slots, serves as its own template.
+    Repeated rows get equal texts, an empty table stays empty, and other columns are ignored.
 
     Args:
         pages: rows with ``page_id``, ``url`` and ``html``.
@@ -114,16 +133,18 @@ def _slots(template: str, tree: str) -> dict[int, int]:
 
 
 @lru_cache(maxsize=256)
-def _parse_constants(stored: str) -> set[tuple[int, int]]:
-    return set(map(tuple, json.loads(stored)))
+def _parse_wrapper(stored: str) -> Wrapper:
+    template, content, constants = json.loads(stored)
+    return Wrapper(template, content, set(map(tuple, constants)))
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in bounded(batches, "html"):
-        rows = []
+        trees, measured = [], []
         for tree, blocks in map(_read, python_values(batch["html"])):
-            rows.append((json.dumps(tree), [b.node for b in blocks], [_hash(b.text) for b in blocks]))
-        yield batch["host"], *zip(*rows)
+            trees.append(json.dumps(tree))
+            measured.append([(node, _hash(text), len(text), links) for node, text, links in blocks])
+        yield batch["host"], trees, measured
 
 
 def _merge_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -137,21 +158,40 @@ def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = []
         for page in batch.to_pylist():
             slot_of = _slots(page["template"], page["tree"])
-            filled = {(slot_of[n], t) for n, t in zip(page["nodes"], page["texts"]) if n in slot_of}
-            rows += [(page["host"], page["n_pages"], *pair) for pair in filled]
+            blocks = (block.values() for block in page["blocks"] if block["node"] in slot_of)
+            filled = {(slot_of[node], text): amounts for node, text, *amounts in blocks}
+            rows += [(page["host"], page["n_pages"], *key, *filled[key]) for key in filled]
         if rows:
             yield list(zip(*rows))
 
 
+def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in bounded(batches, "template"):
+        wrappers = []
+        for template, slots in zip(batch["template"].to_pylist(), batch["slots"].to_pylist()):
+            amounts = [(slot["slot"], slot["chars"], slot["links"]) for slot in slots]
+            constants = sorted((slot["slot"], text) for slot in slots for text in slot["constants"])
+            content = content_nodes(_parse_tree(template), amounts)
+            wrappers.append(Wrapper(template, content, constants))
+        yield batch["host"], list(map(json.dumps, wrappers))
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in bounded(batches, "html"):
-        columns = [python_values(batch[name]) for name in ("html", "template", "constants")]
-        yield batch["page_id"], batch["url"], list(map(_main_text, *columns))
+        texts = map(_main_text, python_values(batch["html"]), python_values(batch["wrapper"]))
+        yield batch["page_id"], batch["url"], list(texts)
 
 
-def _main_text(html: str, template: str | None, constants: str | None) -> str:
+def _main_text(html: str, stored_wrapper: str | None) -> str:
     tree, blocks = _read(html)
-    if template:
-        slot_of, constant = _slots(template, json.dumps(tree)), _parse_constants(constants)
-        blocks = [b for b in blocks if (slot_of.get(b.node), _hash(b.text)) not in constant]
-    return BLOCK_SEPARATOR.join(block.text for block in article_blocks(tree, blocks))
+    content = [False] * len(tree)
+    if stored_wrapper:
+        template, is_content, constants = _parse_wrapper(stored_wrapper)
+        slot_of = _slots(template, json.dumps(tree))
+        blocks = [b for b in blocks if (slot_of.get(b.node), _hash(b.text)) not in constants]
+        for number, node in enumerate(tree):
+            slot = slot_of.get(number)
+            content[number] = content[node.parent] if slot is None else is_content[slot]
+    if not any(content[block.node] for block in blocks):
+        content = content_nodes(tree, [(node, len(text), links) for node, text, links in blocks])
+    return BLOCK_SEPARATOR.join(block.text for block in blocks if content[block.node])

@@ -1,10 +1,10 @@
-"""Telling a page's article from the other parts that vary, such as adverts, menus and comments."""
+"""Telling the article from the other parts that vary, such as adverts, menus and comments."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 from functools import lru_cache
 
-from kithstars.llm.page_trees import CONTAINERS, Block, Node
+from kithstars.llm.page_trees import CONTAINERS, Node
 
 # Elements that never hold the article, and words of a class, id or role that say the same.
 FURNITURE_TAGS = frozenset(
@@ -41,24 +41,25 @@ def furniture_of(tree: tuple[Node, ...]) -> tuple[list[bool], list[bool]]:
     return furniture, declared
 
 
-def article_blocks(tree: tuple[Node, ...], varying: Sequence[Block]) -> list[Block]:
-    """The blocks of the article, among those that are neither template nor furniture.
+def content_nodes(tree: tuple[Node, ...], amounts: Iterable[tuple[int, int, int]]) -> list[bool]:
+    """For each node of a template or a page, whether it belongs to the article.
 
+    ``amounts`` are triples of a node, characters of varying text in it, and how many are links.
     An ``article`` element is believed if it has a fair part of the prose. Otherwise the article is
     the deepest container with most of the prose, less its menus, plus a headline before it.
     """
     declared = furniture_of(tree)[1]
     chars, links = [0] * len(tree), [0] * len(tree)
-    for block in varying:
-        chars[block.node] += len(block.text)
-        links[block.node] += block.link_chars
+    for node, n_chars, n_linked in amounts:
+        chars[node] += n_chars
+        links[node] += n_linked
     in_declared = sum(n - linked for n, linked, inside in zip(chars, links, declared) if inside)
     for number in range(len(tree) - 1, 0, -1):
         chars[tree[number].parent] += chars[number]
         links[tree[number].parent] += links[number]
     prose = chars[0] - links[0]
     if in_declared > (1 - ARTICLE_SHARE) * prose:
-        return [block for block in varying if declared[block.node]]
+        return declared
 
     region = 0
     has_paragraphs = {node.parent for node, n in zip(tree, chars) if node.tag == "p" and n}
@@ -71,7 +72,7 @@ def article_blocks(tree: tuple[Node, ...], varying: Sequence[Block]) -> list[Blo
     for number, node in enumerate(tree):
         is_menu = node.tag not in ("p", "h1") and links[number] > MENU_SHARE * chars[number]
         inside[number] = number == region or number > 0 and inside[node.parent] and not is_menu
-    return [b for b in varying if inside[b.node] or tree[b.node].tag == "h1" and b.node < region]
+    return [inside[n] or node.tag == "h1" and n < region for n, node in enumerate(tree)]
 
 
 def _purpose_words(hints: str) -> set[str]:

@@ -12,9 +12,9 @@ class Template:
     """An ordered tree of *slots*, which the trees of one host's pages are aligned to."""
 
     def __init__(self, trees: Sequence[Sequence[Node]]):
-        self.slots = [Node(-1, "body", "")]
-        self._children: list[list[int]] = [[]]
-        for tree in trees:
+        self.slots = list(trees[0][:MAX_SLOTS])
+        self._children = _children_of(self.slots)
+        for tree in trees[1:]:
             self._absorb(tree)
 
     def align(self, tree: Sequence[Node]) -> dict[int, int]:
@@ -41,7 +41,7 @@ class Template:
         return dict(match(0, 0)[1])
 
     def as_tree(self) -> list[Node]:
-        """The slots in document order, from which ``Template([tree])`` rebuilds the template."""
+        """The slots in document order, from which ``Template([tree])`` rebuilds it."""
         tree, waiting = [], [(0, -1)]
         while waiting:
             slot, parent = waiting.pop()

@@ -46,8 +46,16 @@ def test_constant_text_is_learned_and_the_wrapper_serves_new_pages(spark, any_sc
     expected = [f"Story {n}\n\n{prose(n)}\n\n{prose(-n - 1)}" for n in range(15)]
     wrappers = induce_wrappers(pages)
     assert texts_of(pages, wrappers) == expected[:14]
-    assert texts_of(site(spark, [unlabelled_page(14)], "SITE.example:80"), wrappers) == expected[14:]
-    assert prose("terms", 200) in texts_of(site(spark, [unlabelled_page(14)], "other"), wrappers)[0]
+    new = [unlabelled_page(14)]
+    assert texts_of(site(spark, new, "SITE.example:80"), wrappers) == expected[14:]
+    assert prose("terms", 200) in texts_of(site(spark, new, "other"), wrappers)[0]
+
+
+def test_the_host_decides_which_varying_slot_is_the_article(spark):
+    stories = ["Brief.", *(prose(n, 150) for n in range(5))]
+    pages = [f"<div><p>{story}</div><div><p>{prose(story, 12)}</div>" for story in stories]
+    assert texts_of(site(spark, pages)) == stories
+    assert texts_of(site(spark, pages[:1])) == [prose("Brief.", 12)]
 
 
 def test_copies_of_an_article_do_not_make_it_template(spark):
@@ -68,8 +76,9 @@ def test_furniture_and_markup_are_left_out(spark):
 
 
 def test_tree_matching_skips_an_inserted_sibling():
-    plain = Page("<div class=top></div><div class=body><p>a<p>b</div>").nodes
-    other = Page("<div class=top></div><div class=new></div><div class=body><h2>c</h2><p>d</div>").nodes
+    top = "<div class=top></div>"
+    plain = Page(f"{top}<div class=body><p>a<p>b</div>").nodes
+    other = Page(f"{top}<div class=new></div><div class=body><h2>c</h2><p>d</div>").nodes
     assert Template([plain]).align(other) == {0: 0, 1: 1, 3: 2, 5: 3}
     assert Template([plain, other]).as_tree() == other
 
