@@ -4,6 +4,9 @@ Equal vectors are collapsed first. Each distinct one is then dealt to the cells
 directions that it leans to most, and only vectors that share a cell meet. There the codes estimate
 each inner product, and a pair is recomputed only if its confidence bound reaches the threshold.
 A tile reports link counts and a spanning forest, so the pairs of a dense group are never emitted.
+
+Vectors within half the linking angle of one pivot are all linked to each other. In a crowded cell
+they form a *clique*, which is counted without comparing its members, only its surroundings.
 """
 
 import math
@@ -38,8 +41,12 @@ CELL_MARGIN = 1.75
 # A larger cell is cut into blocks of about this size, and each two blocks make a tile.
 BLOCK_VECTORS = 1_024
 
+# The coordinates that a task encodes at once.
+NUMBERS_AT_ONCE = 1 << 15
+
+CELL = ["space", "cell"]
 CODED_SCHEMA = (
-    "node BIGINT, space BIGINT, copies BIGINT, vector ARRAY<DOUBLE>, "
+    "node BIGINT, space BIGINT, copies BIGINT, unit ARRAY<DOUBLE>, "
     "code BINARY, factor DOUBLE, cells ARRAY<BIGINT>"
 )
 
@@ -74,16 +81,21 @@ def group_similar_vectors(
     margin = CELL_MARGIN * math.sqrt(2 - 2 * threshold)
     encode = partial(_encode, n_cells=math.ceil(n_largest / CELL_VECTORS), margin=margin, seed=seed)
     coded = CompactTable(map_batches(nodes.drop("digest"), encode, CODED_SCHEMA)).rows
+    coded = _with_cliques(coded, threshold)
     compare = partial(_compare, threshold=threshold, confidence=confidence, seed=seed)
     matches = map_batches(_tiles(coded), compare, "node BIGINT, root BIGINT, n_linked BIGINT")
-    matches = CompactTable(matches, n=F.count("*"))
+    to_pivots = coded.where("node != clique").selectExpr("node", "clique", "0L")
+    matches = CompactTable(matches.union(to_pivots), n=F.count("*"))
 
     roots = smallest_reachable(matches.rows.select("node", "root"), matches.metrics["n"])
     linked = matches.rows.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
+    sizes = coded.groupBy("clique").agg(F.sum("copies").alias("n_clique"))
     outcomes = (
-        nodes.join(linked, "node", "left")
+        lookup(coded.select("node", "clique"), sizes, "clique")
+        .join(nodes.select("node", "digest"), "node")
+        .join(linked, "node", "left")
         .join(roots, "node", "left")
-        .withColumn("n_links", F.expr("copies - 1 + coalesce(n_linked, 0)"))
+        .withColumn("n_links", F.expr("n_clique - 1 + coalesce(n_linked, 0)"))
         .where("n_links > 0")
         .select("digest", "n_links", F.coalesce("root", "node").alias("root"))
     )
@@ -112,19 +124,54 @@ def _with_digests(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _with_cliques(coded: DataFrame, threshold: float) -> DataFrame:
+    """Add ``clique``: the first pivot of a vector's cells that is near enough, or its own node."""
+    placed = coded.withColumn("cell", F.explode("cells"))
+    draws = placed.groupBy(*CELL).agg(
+        F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("node")
+    )
+    drawn = CompactTable(draws.where(F.col("n") > BLOCK_VECTORS), n=F.count("*"))
+    if not drawn.metrics["n"]:
+        return coded.withColumn("clique", F.col("node"))
+    pivots = drawn.rows.join(coded.select("node", "unit"), "node")
+    pivots = CompactTable(pivots.selectExpr(*CELL, "node AS clique", "unit AS pivot")).rows
+    cosine = F.expr("aggregate(zip_with(unit, pivot, (a, b) -> a * b), 0D, (sum, x) -> sum + x)")
+    near = lookup(placed, pivots, CELL).where(cosine > math.sqrt((1 + threshold) / 2) + 1e-12)
+    joined = near.groupBy("node").agg(F.min_by("clique", F.xxhash64("clique")).alias("clique"))
+    marked = coded.join(CompactTable(joined).rows, "node", "left")
+    return CompactTable(marked.withColumn("clique", F.coalesce("clique", "node"))).rows
+
+
 def _tiles(coded: DataFrame) -> DataFrame:
-    """Each vector in each tile that its block of each of its cells takes part in, tile by tile."""
+    """Each vector in each tile that its block of each of its cells takes part in, tile by tile.
+
+    The largest clique of a crowded cell fills the last blocks, which do not meet each other.
+    """
     placed = coded.withColumn("cell", F.explode("cells"))
-    n_blocks = F.ceil(F.count("*") / BLOCK_VECTORS).alias("n_blocks")
-    crowded = CompactTable(placed.groupBy("space", "cell").agg(n_blocks).where("n_blocks > 1")).rows
-    sized = lookup(placed, crowded, ["space", "cell"], "left").fillna(1, ["n_blocks"])
-    tile = ["space", "cell", "low_block", "high_block"]
+    cells = (
+        placed.groupBy(*CELL, "clique")
+        .count()
+        .groupBy(*CELL)
+        .agg(F.sum("count").alias("n"), F.max(F.struct("count", "clique")).alias("largest"))
+    )
+    crowded = cells.where(F.col("n") > BLOCK_VECTORS).selectExpr(
+        *CELL,
+        "largest.clique AS inner_clique",
+        f"ceil(largest.count / {BLOCK_VECTORS}) AS n_inner",
+        f"ceil((n - largest.count) / {BLOCK_VECTORS}) AS n_outer",
+    )
+    sized = lookup(placed, CompactTable(crowded).rows, CELL, "left")
+    is_inner, n_inner, n_outer = F.expr("clique = inner_clique"), F.col("n_inner"), F.col("n_outer")
+    inner_block = F.when(is_inner, n_outer + hash_bucket(n_inner, "node"))
+    tile = [*CELL, "low_block", "high_block"]
     return (
-        sized.withColumn("block", hash_bucket(F.col("n_blocks"), "node"))
-        .withColumn("other", each_below(F.col("n_blocks")))
+        sized.fillna({"n_inner": 0, "n_outer": 1})
+        .where(n_outer > 0)
+        .withColumn("block", inner_block.otherwise(hash_bucket(n_outer, "node")))
+        .withColumn("other", each_below(F.when(is_inner, n_outer).otherwise(n_outer + n_inner)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
-        .drop("n_blocks", "other")
+        .drop("inner_clique", "n_inner", "n_outer", "other")
         .repartition(shuffle_width(coded.sparkSession), *tile)
         .sortWithinPartitions(*tile, "block", "node")
     )
@@ -133,14 +180,21 @@ def _tiles(coded: DataFrame) -> DataFrame:
 def _encode(
     batches: Iterator[pa.RecordBatch], n_cells: int, margin: float, seed: int
 ) -> Iterator[Columns]:
-    for mixed in bounded(batches, "vector", budget=1 << 17):
+    for mixed in bounded(batches, "vector", budget=NUMBERS_AT_ONCE):
         dimensions = pc.list_value_length(mixed["vector"])
         for dimension in dimensions.unique():
             batch = mixed.filter(pc.equal(dimensions, dimension))
-            units = _unit_vectors(batch)
+            vectors = _matrix(batch["vector"])
+            vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+            units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
             codes, factors = binary_codes.encode(units, seed)
-            kept = batch.select(["node", "space", "copies", "vector"]).columns
-            yield *kept, list(map(bytes, codes)), factors, _cells(units, n_cells, margin, seed)
+            yield (
+                *batch.select(["node", "space", "copies"]).columns,
+                lists_of(units.ravel(), np.arange(0, units.size + 1, units.shape[1])),
+                list(map(bytes, codes)),
+                factors,
+                _cells(units, n_cells, margin, seed),
+            )
 
 
 def _cells(units: np.ndarray, n_cells: int, margin: float, seed: int) -> pa.ListArray:
@@ -161,17 +215,15 @@ def _directions(n_levels: int, dimension: int, n_directions: int, seed: int) ->
     return np.random.default_rng([seed, 1]).standard_normal((n_levels, dimension, n_directions))
 
 
-def _unit_vectors(batch: pa.RecordBatch) -> np.ndarray:
-    vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _compare(
     batches: Iterator[pa.RecordBatch], threshold: float, confidence: float, seed: int
 ) -> Iterator[Columns]:
     """For each linked vector of each tile: the smallest node it reaches there, and its links."""
-    for batch, offsets in whole_groups(batches, ["space", "cell", "low_block", "high_block"]):
+    for batch, offsets in whole_groups(batches, [*CELL, "low_block", "high_block"]):
         for start, stop in zip(offsets, offsets[1:]):
             tile = batch[start:stop]
             left = tile.filter(pc.equal(tile["block"], tile["low_block"]))
@@ -194,19 +246,19 @@ def _compare(
 def _linked_pairs(
     left: pa.RecordBatch, right: pa.RecordBatch, threshold: float, confidence: float, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the links between two blocks, less those that an earlier cell reports."""
+    """The rows of the links between two blocks, less those of a clique or an earlier cell."""
     codes = bytes_of(left["code"])[0].reshape(len(left), -1)
-    others = _unit_vectors(right)
+    others = _matrix(right["unit"])
     estimates, errors = binary_codes.estimate(codes, left["factor"].to_numpy(), others, seed)
     plausible = estimates + confidence * errors >= threshold
-    plausible &= left["node"].to_numpy()[:, None] != right["node"].to_numpy()
+    plausible &= left["clique"].to_numpy()[:, None] != right["clique"].to_numpy()
     rows, columns = np.flatnonzero(plausible.any(axis=1)), np.flatnonzero(plausible.any(axis=0))
     if not len(rows):
         return rows, columns
 
     left, right = left.take(rows), right.take(columns)
     unsettled = plausible[np.ix_(rows, columns)] & ~_met_earlier(left, right)
-    one, other = np.nonzero(unsettled & (_unit_vectors(left) @ others[columns].T >= threshold))
+    one, other = np.nonzero(unsettled & (_matrix(left["unit"]) @ others[columns].T >= threshold))
     return rows[one], columns[other]
 
 

@@ -26,7 +26,7 @@ def plain_groups(rows):
     linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
     groups = smallest_linked(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(v, int(n), groups[v], v == groups[v]) for v, n in zip(ids.tolist(), linked.sum(axis=1))]
+    return [(v, int(n), groups[v], v == groups[v]) for v, n in zip(groups, linked.sum(axis=1))]
 
 
 def as_rows(vectors, n_labels=1):
@@ -41,12 +41,23 @@ def test_the_query_matches_all_pairs(spark, data_dir):
 def test_dense_groups_count_each_link_once(spark, any_scale):
     dice = np.random.default_rng(0)
     centres = unit(dice.standard_normal((40, 64)))
-    cloud = turned(centres[[0] * 120], 0.997, dice)
+    cloud = turned(centres[[0] * 120], 0.9975, dice)
     near, far = turned(centres, 0.995, dice), turned(centres, 0.96, dice)
     rows = as_rows(np.vstack([centres, 3 * near, far, cloud, cloud[:10], centres[[1] * 30]]), 2)
     assert_same_rows(group_similar_vectors(table(spark, rows, "embeddings")), plain_groups(rows))
 
 
+def test_a_tight_cloud_of_five_billion_links_is_counted_exactly(spark):
+    size = 100_000
+    cloud = spark.range(size + 1).selectExpr(
+        "id AS vec_id", f"array(1, IF(id < {size}, id / 1e7, 0.21), 0) AS embedding", "0 AS label"
+    )
+    n_reached = size - math.ceil(1e7 * math.tan(math.atan(0.21) - math.acos(0.98)))
+    found = group_similar_vectors(cloud).groupBy("component_id", "n_links").count()
+    expected = [(0, n_reached, 1), (0, size, n_reached), (0, size - 1, size - n_reached)]
+    assert_same_rows(found, expected)
+
+
 def test_recall_at_the_threshold_and_nothing_below_it(spark, monkeypatch):
     monkeypatch.setattr("kithstars.llm.embedding_dedup.CELL_VECTORS", 1)
     dice = np.random.default_rng(1)
