@@ -16,9 +16,11 @@ N_STEPS = 600
 LEARNING_RATE = 0.3
 
 # Penalties in units of one document's log-likelihood: on each cue's weight, which drops the cues
-# that merely accompany real ones, and on the squares of the other coefficients.
-CUE_PENALTY = 0.15
-BASE_PENALTY = 0.02
+# that merely accompany real ones, and on each coefficient's squared distance from its prior.
+CUE_PENALTY = 0.1
+PRIOR_PENALTY = 0.05
+
+PRIOR_BASE = (-4.0, -1.0)
 
 
 class Bags(NamedTuple):
@@ -43,19 +45,26 @@ class NoisyOr:
     base: np.ndarray
 
     @classmethod
-    def fit(cls, bags: Bags, labels: np.ndarray, n_cues: int) -> "NoisyOr":
-        """Maximise the penalised likelihood of the documents' boolean labels."""
-        start = np.array([-4.0, -1.0])
-        model = cls(np.zeros(n_cues), start.copy())
+    def fit(cls, bags: Bags, labels: np.ndarray, priors: np.ndarray) -> "NoisyOr":
+        """Maximise the penalised likelihood of the documents' boolean labels.
+
+        With few labels, a real cue may never be the only one in a document. Its weight then stays
+        near its entry in ``priors``.
+        """
+        model = cls(np.zeros(len(priors)), np.array(PRIOR_BASE))
         optimiser = Adam([model.weights, model.base])
         for step in range(N_STEPS):
             plain, cued = model._logits(bags)
-            pull = np.where(labels, -1 / np.expm1(np.clip(_hazards(bags, plain, cued), 1e-9, 50)), 1)
+            hazards = np.clip(_hazards(bags, plain, cued), 1e-9, 50)
+            pull = np.where(labels, -1 / np.expm1(hazards), 1)
             by_sentence = pull[bags.document_of_sentence] * sigmoid(cued)
             by_document = pull * _n_plain(bags) * sigmoid(plain) + _per_document(bags, by_sentence)
-            by_cue = np.bincount(bags.cue_of_hit, by_sentence[bags.sentence_of_hit], n_cues)
-            by_base = _sizes(bags) @ by_document + BASE_PENALTY * (model.base - start)
-            optimiser.step([by_cue + CUE_PENALTY, by_base], LEARNING_RATE * (1 - step / N_STEPS))
+            by_cue = np.bincount(bags.cue_of_hit, by_sentence[bags.sentence_of_hit], len(priors))
+            gradients = [
+                by_cue + CUE_PENALTY + PRIOR_PENALTY * (model.weights - priors),
+                _sizes(bags) @ by_document + PRIOR_PENALTY * (model.base - PRIOR_BASE),
+            ]
+            optimiser.step(gradients, LEARNING_RATE * (1 - step / N_STEPS))
             np.maximum(model.weights, 0, out=model.weights)
         return model
 

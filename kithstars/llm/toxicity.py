@@ -21,6 +21,9 @@ from kithstars.llm.sentences import Sentences
 MIN_CUE_RATIO = 3
 MIN_CUE_EVIDENCE = 10.83
 
+# A cue's prior weight is this many times its evidence beyond that, for each toxic document.
+PRIOR_SCALE = 8
+
 SCORES = "score DOUBLE, offending ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>"
 BAGS = (
     "content BIGINT, toxic BOOLEAN, n_sentences BIGINT, n_words BIGINT, hits ARRAY<ARRAY<SMALLINT>>"
@@ -53,7 +56,8 @@ def fit_toxicity(
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    cues = _strongest_cues(examples, max_cues)
+    priors = _strongest_cues(examples, max_cues)
+    cues = list(priors)
 
     texts = examples.select(F.xxhash64("text").alias("content"), "toxic", "text")
     bags = map_batches(texts, partial(_describe, cues=cues), BAGS)
@@ -66,7 +70,8 @@ def fit_toxicity(
         pc.list_parent_indices(hits.flatten()).to_numpy(),
         hits.flatten().flatten().to_numpy(),
     )
-    return ToxicityModel(cues, NoisyOr.fit(gathered, table["toxic"].to_numpy(), len(cues)))
+    fitted = NoisyOr.fit(gathered, table["toxic"].to_numpy(), np.array([*priors.values()]))
+    return ToxicityModel(cues, fitted)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5) -> DataFrame:
@@ -80,11 +85,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5
     return with_computed(docs, text_or_empty(), score, SCORES)
 
 
-def _strongest_cues(examples: DataFrame, max_cues: int) -> list[str]:
+def _strongest_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
+    """The features that best tell toxic documents from clean ones, with their prior weights."""
     totals = dict(examples.groupBy("toxic").count().collect())
     n_toxic, n_clean = totals.get(True, 0), totals.get(False, 0)
     if not n_toxic or not n_clean:
-        return []
+        return {}
     tallies = map_batches(examples, _count_features, "cue STRING, toxic BIGINT, clean BIGINT")
     counts = tallies.groupBy("cue").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
 
@@ -96,7 +102,8 @@ def _strongest_cues(examples: DataFrame, max_cues: int) -> list[str]:
     evidence = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
     telling = (toxic * n_clean >= MIN_CUE_RATIO * clean * n_toxic) & (evidence >= MIN_CUE_EVIDENCE)
     strongest = counts.where(telling).orderBy(evidence.desc(), "cue").limit(max_cues)
-    return [row.cue for row in strongest.collect()]
+    prior = PRIOR_SCALE * (evidence - MIN_CUE_EVIDENCE) / n_toxic
+    return dict(strongest.select("cue", prior).collect())
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
