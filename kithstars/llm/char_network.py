@@ -21,6 +21,12 @@ WIDTH = 5
 FILTERS = 48
 HIDDEN = 32
 
+BATCH_EXAMPLES = 32
+LEARNING_RATE = 0.012
+
+# Keeps the filters from memorising pieces of the random strings that they are trained on.
+WEIGHT_DECAY = 0.2
+
 # So many positions are convolved at once, however long an example is.
 POSITIONS_AT_ONCE = 1 << 15
 
@@ -51,9 +57,12 @@ class CharNetwork:
         """Minimise the cross-entropy, on random batches with a falling learning rate."""
         optimiser = Adam(self.parameters)
         for step in range(n_steps):
-            batch = self._random.integers(len(examples), size=32)
+            batch = self._random.integers(len(examples), size=BATCH_EXAMPLES)
             gradients = self.gradients([examples[index] for index in batch], labels[batch])
-            optimiser.step(gradients, rate=0.012 * (1 - step / n_steps))
+            rate = LEARNING_RATE * (1 - step / n_steps)
+            optimiser.step(gradients, rate)
+            for parameter in self.parameters:
+                parameter *= 1 - rate * WEIGHT_DECAY
 
     def logits(self, examples: Sequence[Example]) -> np.ndarray:
         """The uncalibrated log-odds of each example."""
@@ -106,11 +115,9 @@ class CharNetwork:
 def _symbols(examples: Sequence[Example]) -> _Symbols:
     """Zero bytes around each example keep the filters from reaching into the next one."""
     margin = bytes(WIDTH // 2)
-    pieces = [
-        piece
-        for before, candidate, after in examples
-        for piece in (margin + before.encode(), candidate.encode() or b"\0", after.encode() + margin)
-    ]
+    pieces = []
+    for before, candidate, after in examples:
+        pieces += [margin + before.encode(), candidate.encode() or b"\0", after.encode() + margin]
     sizes = np.array([len(piece) for piece in pieces])
     parts = np.repeat(np.arange(len(pieces)), sizes)
     data = np.frombuffer(b"".join(pieces), np.uint8)

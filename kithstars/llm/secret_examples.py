@@ -33,7 +33,9 @@ SECRET_NAMES = "password pwd pass secret token api_key access_key private_key au
 HARMLESS_NAMES = "id commit sha256 checksum etag version request_id file name build color"
 PLACEHOLDERS = "changeme your_key_here YOUR_TOKEN xxxxxxxx ******** REDACTED required example"
 
-SYLLABLES = "the and ing er on an re de la en que der die sch ung ion st ou es al é ü ñ"
+# The letters of the made-up words around a finding, the more common ones repeated.
+LETTERS = string.ascii_lowercase + "aaaeeeeeiiiooouunnrrsstt"
+ACCENTED = "äçèéñóöü"
 
 
 def starter_findings(n_findings: int, seed: int = 0) -> list[tuple[str, str, str, bool]]:
@@ -98,8 +100,8 @@ class _Maker(random.Random):
         return "".join(self.choices(alphabet, k=self.randint(shortest, longest)))
 
     def _word(self, accents: bool = False) -> str:
-        syllables = [part for part in SYLLABLES.split() if accents or part.isascii()]
-        return "".join(self.choices(syllables, k=self.randint(1, 4)))
+        word = "".join(self.choices(LETTERS + ACCENTED * accents, k=self.randint(2, 9)))
+        return word.title() if accents and self.random() < 0.15 else word
 
     def _prose(self) -> str:
         gaps = self.choices([" ", " ", " ", ", ", ". ", "\n", " | "], k=self.randint(0, 6))
