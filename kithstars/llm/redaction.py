@@ -1,10 +1,16 @@
 """Replacing spans of a text, as a Spark SQL expression."""
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kithstars.llm.documents import let
 
+# Texts are cut in this encoding, in which a code point can be found without reading up to it.
+FIXED_WIDTH = "UTF-32"
+BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
+
 
 def redacted(text: Column, spans: Column, mark: str) -> Column:
     """The text with ``mark`` for every maximal stretch that code-point ``spans`` cover.
@@ -14,10 +20,17 @@ def redacted(text: Column, spans: Column, mark: str) -> Column:
     """
     lows = F.array_prepend(F.sort_array(spans["end"]), 0)
     highs = F.array_append(F.sort_array(spans["start"]), F.length(text))
-    gaps = F.zip_with(lows, highs, lambda low, high: F.substring(text, low + 1, high - low))
+
+    def cut(wide: Column) -> Column:
+        def gap(low: Column, high: Column) -> Column:
+            part = F.substring(wide, 4 * low + 1, 4 * (high - low))
+            return F.decode(F.concat(F.lit(BYTE_ORDER_MARK), part), FIXED_WIDTH)
+
+        return F.zip_with(lows, highs, gap)
 
     def joined(gaps: Column) -> Column:
         kept = F.filter(gaps, lambda gap, index: (gap != "") | index.isin(0, F.size(gaps) - 1))
         return F.array_join(kept, mark)
 
+    gaps = let(F.encode(text, FIXED_WIDTH), cut)
     return F.when(F.array_size(spans) > 0, let(gaps, joined)).otherwise(text)

@@ -86,8 +86,9 @@ def test_reliabilities_are_recovered_without_labels():
     dice, reliabilities = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = np.where(dice.random((50_000, 1)) < 0.3, 1, -1)
     votes = np.where(dice.random((50_000, 4)) < reliabilities, truth, -truth)
-    patterns, counts = np.unique(votes * (dice.random(votes.shape) < 0.7), axis=0, return_counts=True)
-    assert np.allclose(label_model.fit_reliabilities(patterns, counts, 0.3), reliabilities, atol=0.02)
+    votes[dice.random(votes.shape) < 0.3] = 0
+    fitted = label_model.fit_reliabilities(*np.unique(votes, axis=0, return_counts=True), 0.3)
+    assert np.allclose(fitted, reliabilities, atol=0.02)
 
 
 def test_very_long_runs_neither_stall_nor_overflow(spark):
@@ -97,9 +98,9 @@ def test_very_long_runs_neither_stall_nor_overflow(spark):
 
 
 def test_overlapping_spans_and_repeated_rows_are_redacted_once(spark):
-    rows = [(None, "é 10.0.0.1@example.com, 10.0.0.2")] * 2
+    rows = [(None, "😀 10.0.0.1@example.com\ufeff, 10.0.0.2")] * 2
     found = find_personal_data(table(spark, rows, "documents")).select("redacted_text")
-    assert rows_of(found) == [("é [PERSONAL], [PERSONAL]",)] * 2
+    assert rows_of(found) == [("😀 [PERSONAL]\ufeff, [PERSONAL]",)] * 2
 
 
 def test_odd_rows_and_an_empty_table(spark):
