@@ -67,6 +67,38 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "n_removed_lines", "depleted")
 
 
+QUALITY_RULES_SQL = r"""WITH
+docs AS (
+    SELECT doc_id, source, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words FROM documents),
+lines AS (
+    SELECT *, length(regexp_replace(line, '[\x20\x09-\x0D]', '', 'g')) AS chars,
+           regexp_replace(trim(regexp_replace(lower(line), '[\x20\x09-\x0D]+', ' ', 'g'), ' '),
+                          '[0-9]+', '0', 'g') AS form
+    FROM (SELECT doc_id, source, md5(body) AS content, unnest(split(body, chr(10))) AS line
+          FROM docs) WHERE chars > 0),
+line_totals AS (
+    SELECT doc_id, sum(chars) AS chars, count(*) - count(DISTINCT line) AS n_dup,
+           count(*) FILTER (removed) AS n_removed, sum(if(removed, 0, chars)) AS kept_chars
+    FROM (SELECT *, count(DISTINCT content) OVER (PARTITION BY source, form)
+              > greatest(5, 0.002 * count(DISTINCT content) OVER (PARTITION BY source)) AS removed
+          FROM lines) GROUP BY ALL),
+windows AS (
+    SELECT doc_id, nth, list(word) OVER (
+        PARTITION BY doc_id ORDER BY nth ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS eight
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS nth FROM docs)),
+repeats AS (
+    SELECT doc_id, len(list_distinct(flatten(list(range(nth, nth + 8))))) AS n_repeat
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, eight) > 1) GROUP BY ALL)
+SELECT doc_id, len(words) AS n_words, coalesce(chars, 0)::BIGINT AS word_chars,
+       length(regexp_replace(body, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
+       coalesce(n_dup, 0) AS n_dup_lines, coalesce(n_repeat, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
+       NOT base_failed AND kept_chars >= 0.3 * chars AS kept,
+       coalesce(n_removed, 0) AS n_removed_lines, (kept_chars < 0.3 * chars) IS TRUE AS depleted
+FROM docs LEFT JOIN line_totals USING (doc_id) LEFT JOIN repeats USING (doc_id)"""
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of those found by rule."""
     found = find_personal_data(load(spark, data_dir, "documents"))

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import duckdb
+
 from kithstars.llm import queries
 from kithstars.llm.quality_rules import apply_quality_rules, text_statistics
 from tests.comparison import assert_same_rows, rows_of
@@ -38,9 +40,17 @@ def test_the_query_measures_every_document_without_python(spark, data_dir):
     assert len(plans) > 1 and not re.search("Python|Arrow|Pandas", "".join(plans))
 
 
+def test_the_verdicts_are_those_of_the_sql(spark, data_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries.QUALITY_RULES_SQL).fetchall()
+    assert any(n_removed_lines for *_, n_removed_lines, _ in expected)
+    assert_same_rows(queries.quality_rules(spark, data_dir), expected)
+
+
 def test_windows_that_repeat_and_overlap(spark):
-    dice = random.Random(0)
-    texts = ["".join(dice.choices(["a ", "b ", "a\n", "#\x0b"], [8, 3, 2, 1], k=n)) for n in range(90)]
+    dice, parts = random.Random(0), ["a ", "b ", "a\n", "#\x0b"]
+    texts = ["".join(dice.choices(parts, [8, 3, 2, 1], k=n)) for n in range(90)]
     found = text_statistics(documents(spark, texts)).select("doc_id", *MEASURES)
     assert_same_rows(found, [(n, *plain_measures(text)) for n, text in enumerate(texts)])
 
@@ -65,9 +75,8 @@ def test_depleted_documents_go_and_exact_copies_stay(spark, any_scale):
 
 def test_the_limit_grows_with_the_host(spark):
     texts = [prose(n) + "\nshared line" * (n < 6) for n in range(60)]
-    assert apply_quality_rules(documents(spark, texts), max_share=0.1).where(
-        "n_removed_lines > 0"
-    ).isEmpty()
+    found = apply_quality_rules(documents(spark, texts), max_share=0.1)
+    assert found.where("n_removed_lines > 0").isEmpty()
 
 
 def test_odd_rows_and_an_empty_table(spark):
