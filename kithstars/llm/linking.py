@@ -13,7 +13,7 @@ from kithstars.operators.components import connected_components
 
 LINK_SCHEMA = "node BIGINT, root BIGINT"
 
-# Up to this many links are connected by one task. More take rounds of distributed contraction.
+# Up to this many links are connected by one task. More take passes of distributed contraction.
 MAX_TASK_LINKS = 1_000_000
 
 

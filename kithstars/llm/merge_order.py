@@ -78,7 +78,8 @@ class MergeOrder:
         left_step = right_step = np.zeros(len(left), np.int64)
         while len(pairs):
             on_left, on_right = (left[pairs], left_step), (right[pairs], right_step)
-            keys = self._last_symbol[on_left] * np.int64(self._n_rows) + self._first_symbol[on_right]
+            keys = self._last_symbol[on_left] * np.int64(self._n_rows)
+            keys += self._first_symbol[on_right]
             join = np.searchsorted(self._join_keys, keys)
             across = np.where(self._join_keys[join] == keys, self._join_scores[join], NEVER)
             left_score, right_score = self._next_score[on_left], self._next_score[on_right]

@@ -49,7 +49,7 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.5) -> DataFra
 
     Spans are in code points, ordered by kind as in ``KINDS`` and then by start. Well-formed e-mail
     addresses, IP addresses, card numbers and international phone numbers are always reported, with
-    ``by_rule`` set. Other spans are reported if the classifier, which is trained on ``docs`` itself,
+    ``by_rule`` set. Other spans are reported if the classifier, trained on ``docs`` itself,
     gives them ``min_probability``. Spans of different kinds may overlap. A null or empty text has
     none, and an empty table stays empty.
     """

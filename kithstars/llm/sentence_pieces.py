@@ -34,9 +34,9 @@ class PieceModel:
             raise ValueError(f"{path} has no byte fallback")
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         pieces = {
-            model.id_to_piece(index).replace(SPACE_MARK, " ").encode(): (index, model.get_score(index))
-            for index in range(len(model))
-            if not any(test(index) for test in special)
+            model.id_to_piece(n).replace(SPACE_MARK, " ").encode(): (n, model.get_score(n))
+            for n in range(len(model))
+            if not any(test(n) for test in special)
         }
         if any(b" " in piece.lstrip(b" ") for piece in pieces):
             raise ValueError(f"{path} has pieces that span words")

@@ -14,7 +14,7 @@ SYLLABLES = "ba ke li mo nu pra ste tion ver un da é ñi zü ro fa gi ho ju wa"
 
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = """key_id key_hash own_key_id found_key_hash found row data start end score kept
-fingerprint group ids host lines content spans secrets n_words kind value rank vector node""".split()
+fingerprint group ids host lines content spans secrets n_words kind value vector node""".split()
 
 
 def prose(seed, n_words=60):

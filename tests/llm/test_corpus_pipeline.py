@@ -29,7 +29,9 @@ def test_every_decision_reaches_the_packed_tokens(spark, tmp_path, shared_folder
     for doc, ids in rows_of(pieces.select("doc_id", "ids")):
         packed.setdefault(doc, []).extend(np.frombuffer(ids, "<u4").tolist())
     tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
-    assert packed == {n: [*tokenizer.encode(t).ids, END_OF_DOCUMENT_ID] for n, t in expected.items()}
+    assert packed == {
+        doc: [*tokenizer.encode(text).ids, END_OF_DOCUMENT_ID] for doc, text in expected.items()
+    }
     assert len(list(shared_folder.iterdir())) == 1
 
 

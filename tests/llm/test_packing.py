@@ -98,7 +98,8 @@ def test_ids_equal_those_of_whole_texts(spark, name):
 def test_odd_rows_and_an_empty_table(spark, vocabulary):
     docs, texts, *_ = zip(*odd_rows())
     pieces = rows_of(pack_documents(odd_documents(spark), vocabulary, END).select("doc_id", "ids"))
-    expected = Counter((d, token) for d, ids in zip(docs, plain_ids(vocabulary, texts)) for token in ids)
+    whole = zip(docs, plain_ids(vocabulary, texts))
+    expected = Counter((doc, token) for doc, ids in whole for token in ids)
     assert Counter((doc, token) for doc, ids in pieces for token in unpacked(ids)) == expected
     assert rows_of(pack_documents(documents(spark, []), vocabulary, END)) == []
 

@@ -26,7 +26,9 @@ STRINGS = st.lists(st.sampled_from(b"aab\x00\xff"), max_size=40).map(bytes)
 def plain_removal(texts, window):
     """For each text: its bytes, the removed spans and the kept bytes."""
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(hash(t[at : at + window]) for t in encoded for at in range(len(t) - window + 1))
+    counts = Counter(
+        hash(data[at : at + window]) for data in encoded for at in range(len(data) - window + 1)
+    )
     for data in encoded:
         marks = bytearray(len(data))
         for at in range(len(data) - window + 1):
@@ -85,10 +87,8 @@ def test_suffixes_are_sorted(data):
 @given(st.lists(STRINGS, min_size=1, max_size=4))
 def test_matching_statistics_are_the_longest_matches_elsewhere(passages):
     suffixes = [passage[at:] for passage in passages for at in range(len(passage))]
-    expected = [
-        max((len(commonprefix([one, other])) for other in suffixes[:n] + suffixes[n + 1 :]), default=0)
-        for n, one in enumerate(suffixes)
-    ]
+    shared = np.array([[len(commonprefix([a, b])) for a in suffixes] for b in suffixes])
+    expected = [np.delete(row, n).max(initial=0) for n, row in enumerate(shared)]
     assert RunLengthIndex(*bytes_of(pa.array(passages))).matching_statistics().tolist() == expected
 
 

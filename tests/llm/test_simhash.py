@@ -80,7 +80,8 @@ def test_spanning_stars_follow_long_paths():
 
 def test_odd_rows_and_an_empty_table(spark):
     docs = corpus.odd_documents(spark)
-    found = [(doc, value % 2**64, group) for doc, value, group in rows_of(group_near_duplicates(docs))]
+    signed = rows_of(group_near_duplicates(docs))
+    found = [(doc, value % 2**64, group) for doc, value, group in signed]
     expected = [
         (doc, plain_fingerprint(text), 1 if doc in (2, 3) else doc)
         for doc, text, *_ in corpus.odd_rows()

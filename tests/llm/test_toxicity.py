@@ -50,7 +50,9 @@ def test_odd_rows_and_an_empty_table(spark, model):
     assert rows_of(score_toxicity(documents(spark, []), model)) == []
 
 
-@pytest.mark.parametrize("labels", [[], [(None, 0, 1), (1, 0, 1), (5, 0, None), (6, 0, 0), (99, 0, 1)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(None, 0, 1), (1, 0, 1), (5, 0, None), (6, 0, 0), (99, 0, 1)]]
+)
 def test_too_few_labels_accuse_nobody(spark, labels):
     docs = odd_documents(spark)
     model = fit_toxicity(docs, table(spark, labels, "labels"))
