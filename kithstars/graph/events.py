@@ -48,7 +48,9 @@ def current_links(state: DataFrame) -> DataFrame:
 
 def current_lists(state: DataFrame) -> DataFrame:
     """``(user_id, friends)`` for every user of the state, also those left without links."""
-    return gather_lists(state.selectExpr("user_id", "IF(listed, friend_id, NULL) AS friend_id"))
+    # Removed links collapse into one null for each user before the lists are gathered.
+    bereft = state.where("NOT listed").select("user_id").distinct()
+    return gather_lists(union_all(current_links(state), bereft))
 
 
 def mutual_count_changes(state: DataFrame, updates: DataFrame) -> DataFrame:

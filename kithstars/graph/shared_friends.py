@@ -8,7 +8,7 @@ Two users have an answer only if they differ and each lists the other. The answe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstars.functions.lists import PAIR, canonical_pair, join_items, list_size, ordered_list
+from kithstars.functions.lists import PAIR, canonical_pair, join_items, list_size
 from kithstars.graph.lists import (
     ascending_lists,
     ordered_lists,
@@ -35,18 +35,17 @@ def shared_by_two(records: DataFrame, user_1: str, user_2: str) -> DataFrame:
         F.min(F.when(is_a, F.col("position"))).alias("in_a"),
         F.min(F.when(~is_a, F.col("position"))).alias("in_b"),
     )
-    listed = sides.where("friend_id IS NOT NULL").withColumn(
-        "shared", F.expr("IF(in_a IS NULL OR in_b IS NULL, NULL, friend_id)")
-    )
-    answer = listed.agg(
+    answer = sides.where("friend_id IS NOT NULL").agg(
         F.bool_or((F.col("friend_id") == user_b) & F.isnotnull("in_a")).alias("a_lists_b"),
         F.bool_or((F.col("friend_id") == user_a) & F.isnotnull("in_b")).alias("b_lists_a"),
-        F.when(F.count("in_a") >= F.count("in_b"), ordered_list("shared", "in_a"))
-        .otherwise(ordered_list("shared", "in_b"))
-        .alias("mutual_friends"),
+        F.expr("count(in_a) >= count(in_b) AS a_leads"),
+        F.expr("collect_list(IF(in_a + in_b IS NULL, NULL, struct(*))) AS shared"),
     )
+    placed = "transform(shared, s -> struct(IF(a_leads, s.in_a, s.in_b), s.friend_id AS id))"
     return answer.where("a_lists_b AND b_lists_a").select(
-        F.lit(user_a).alias("user_a"), F.lit(user_b).alias("user_b"), "mutual_friends"
+        F.lit(user_a).alias("user_a"),
+        F.lit(user_b).alias("user_b"),
+        F.expr(f"sort_array({placed}).id AS mutual_friends"),
     )
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from kithstars.operators.cooccurrence import top_partners
 from kithstars.operators.joins import each_below, lookup
-from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.ranking import top_per_group
 from kithstars.operators.relational import union_all
 from kithstars.ratings.audiences import number_businesses
@@ -26,8 +25,8 @@ def recommend(
     a business adds up its weights from all they reviewed. Popular businesses break ties and fill
     the list, so it is short only if the user has reviewed nearly everything.
     """
-    popularity, members = number_businesses(reviews, F.desc("size"))
-    reviewed = PackedLists.of_rows(members, "group", "item")
+    popularity, reviewed = number_businesses(reviews, F.desc("size"))
+    members = reviewed.entries().toDF("group", "item")
     nearest = top_partners(reviewed, neighbours).join(popularity, "item")
     weight = F.col("shared") / (F.col("size") + damping)
     model = materialize(nearest.select("item", "partner", weight.alias("weight")))

@@ -26,13 +26,15 @@ def association_rules(
 
     ``n_reviewers`` users reviewed all of them. ``confidence`` is their share among those who
     reviewed the given set, and ``lift`` compares it with the business's share among all users.
-    ``given_ids`` is comma-separated, so ids with a comma are left out. Stars and repeats are ignored.
+    ``given_ids`` is comma-separated, so ids with a comma are left out. Stars and repeated
+    reviews change nothing.
     """
     if least_support < 1:
         raise ValueError("least_support must be at least 1")
     listable = reviews.where(~F.col("business_id").contains(ITEM_SEPARATOR))
-    numbers, members = number_businesses(listable, F.asc("size"))
-    n_users = members.select("group").distinct().count()
+    numbers, reviewed = number_businesses(listable, F.asc("size"))
+    members = reviewed.entries().toDF("group", "item")
+    n_users = reviewed.pieces().select("user_id").distinct().count()
     singles = numbers.where(F.col("size") >= least_support)
     sets = _frequent_sets(materialize(semi_join(members, singles, "item")), least_support)
 

@@ -17,17 +17,18 @@ def visits(reviews: DataFrame) -> DataFrame:
     return as_members(known, group="user_id", item="business_id")
 
 
-def number_businesses(reviews: DataFrame, order: Column) -> tuple[DataFrame, DataFrame]:
+def number_businesses(reviews: DataFrame, order: Column) -> tuple[DataFrame, PackedLists]:
     """Number the businesses by an ``order`` on their audience ``size``, and then by id.
 
-    Returns ``(business_id, size, item)`` rows, and the distinct ``visits`` with those numbers as
-    items. Numbers are cheaper to count than ids, and a tie between them follows ``order``.
+    Returns ``(business_id, size, item)`` rows, and each user's list of the numbers they reviewed.
+    Numbers are cheaper to count than ids, and a tie between them follows ``order``.
     """
     members = materialize(visits(reviews).distinct()).toDF("group", "business_id")
     sizes = members.groupBy("business_id").agg(F.count("*").alias("size"))
     numbers = number_rows(sizes, [order, "business_id"]).withColumnRenamed("place", "item")
     numbered = lookup(members, numbers.drop("size"), "business_id")
-    return numbers, materialize(numbered.select("group", "item"))
+    entries = numbered.select("group", "item").toDF("user_id", "friend_id")
+    return numbers, PackedLists(entries, members.groupBy("group").count())
 
 
 @tidy
@@ -53,8 +54,8 @@ def top_co_reviewed(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> D
 def most_similar(reviews: DataFrame, k: int = 10) -> DataFrame:
     """Each business's ``k`` others with the most similar audience, ties to the smaller id."""
     # At equal overlap the smaller audience is the more similar.
-    numbers, members = number_businesses(reviews, F.asc("size"))
-    pairs = materialize(first_partners_by_count(PackedLists.of_rows(members, "group", "item"), k))
+    numbers, reviewed = number_businesses(reviews, F.asc("size"))
+    pairs = materialize(first_partners_by_count(reviewed, k))
     named = lookup(pairs, numbers.toDF("similar_id", "other_size", "partner"), "partner")
     scored = named.join(numbers, "item").select(
         "business_id",

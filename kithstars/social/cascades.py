@@ -22,7 +22,10 @@ def trace_cascades(graph: FriendGraph, accounts: DataFrame, events: DataFrame) -
     """
     posts = _first_posts(accounts, events)
     sides = shared_opinions(graph, posts.withColumn("user_id", F.col("member_id")))
-    ends = [f"struct(posted_at_in_{x} AS at, member_id_in_{x} AS id)" for x in ("shorter", "longer")]
+    ends = [
+        f"struct(posted_at_in_{side} AS at, member_id_in_{side} AS id)"
+        for side in ("shorter", "longer")
+    ]
     followed = (
         sides.where("posted_at_in_shorter != posted_at_in_longer")
         .selectExpr("business_id", f"sort_array(array({', '.join(ends)})) AS ends")
@@ -36,8 +39,8 @@ def trace_cascades(graph: FriendGraph, accounts: DataFrame, events: DataFrame) -
 
 
 def _first_posts(accounts: DataFrame, events: DataFrame) -> DataFrame:
-    posted = events.where("event_kind = 'post'").select("user_id", "business_id", "event_at")
-    by_account = posted.dropna().groupBy("user_id", "business_id").agg(F.expr("min(event_at) AS at"))
+    posted = events.where("event_kind = 'post'").dropna(subset=["business_id", "event_at"])
+    by_account = posted.groupBy("user_id", "business_id").agg(F.min("event_at").alias("at"))
     by_member = tiled_join(by_account, accounts, "user_id").groupBy(*POST)
     return materialize(by_member.agg(F.min("at").alias("posted_at")))
 
@@ -54,7 +57,9 @@ def _with_origins(posts: DataFrame) -> DataFrame:
     latest, finished = ScratchTable(start, n_open=n_open), []
     while latest.metrics["n_open"]:
         ahead = union_all(*finished, latest.rows).selectExpr(
-            "business_id", "member_id AS origin_member", "struct(origin_member, depth, finished) AS its"
+            "business_id",
+            "member_id AS origin_member",
+            "struct(origin_member, depth, finished) AS its",
         )
         jumped = lookup(latest.rows.where("NOT finished"), ahead, ["business_id", "origin_member"])
         moved = jumped.selectExpr(

@@ -39,7 +39,7 @@ def find_rings(
     that is less likely than ``chance`` with any of their friends, given how common each push is
     and how much they rate. Suspect friendships that touch form a group. It is a ring if its
     evidence is less likely than ``chance`` anywhere in the whole graph, so false alarms do not grow
-    with the graph, and if it moves some mean by ``least_effect`` stars. Those means also take in the
+    with the graph, and if it moves some mean by ``least_effect`` stars. Those means take in the
     ``published`` reviews, which are not examined. A ring is a lead to follow, not a verdict.
 
     Returns:

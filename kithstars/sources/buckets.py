@@ -1,7 +1,7 @@
 """Parquet folders divided by the hash of a key, so that a few keys are found without a full scan.
 
-A folder ``bucket_of_8=3`` holds the keys whose hash leaves 3 when divided by 8. Each write has about
-a bucket for each shuffle partition, and readers take that number from the folder names.
+A folder ``bucket_of_8=3`` holds the keys whose hash leaves 3 when divided by 8. Each write has
+about a bucket for each shuffle partition, and readers take that number from the folder names.
 """
 
 import re
@@ -27,7 +27,9 @@ def bucketed_writer(rows: DataFrame, key: str) -> DataFrameWriter:
     return divided.hint("rebalance", name).write.partitionBy(name)
 
 
-def buckets_holding(spark: SparkSession, folders: Iterable[str], keys: DataFrame | None) -> list[str]:
+def buckets_holding(
+    spark: SparkSession, folders: Iterable[str], keys: DataFrame | None
+) -> list[str]:
     """The buckets of some folders that may hold a value of the one column of ``keys``, or all."""
     found = [path for folder in folders for path in matching(spark, f"{folder}/bucket_of_*")]
     if keys is None or not found:

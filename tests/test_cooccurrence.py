@@ -140,8 +140,8 @@ def test_top_partners_in_giant_groups(giants):
 
 def test_two_hundred_hubs_are_counted_without_expanding_any(spark):
     size = 2_100
-    rows = spark.range(200 * size).selectExpr(f"id div {size} AS group", f"id % {100 * size} AS item")
-    members = materialize(rows.union(spark.range(2).selectExpr("-1L", "id")))
+    rows = spark.range(200 * size).selectExpr(f"id div {size}", f"id % {100 * size}")
+    members = materialize(rows.union(spark.range(2).selectExpr("-1L", "id")).toDF("group", "item"))
     split = hubs.split_hubs(members, cooccurrence.as_partners(members))
     assert split.meetings.count() == 4 and split.items.select("item_hubs").distinct().count() == 100
     expected = [(2, 100 * math.comb(size, 2) - 1), (3, 1)]

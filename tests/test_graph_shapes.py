@@ -53,11 +53,12 @@ def test_a_pair_exactly_at_the_least_similarity_is_found(spark):
 @pytest.mark.parametrize("seed, inside", [(0, 0.45), (1, 0.45), (2, 0.45), (0, 0.55)])
 def test_faint_communities_are_found_as_well_as_sequentially(spark, seed, inside):
     dice = random.Random(seed)
-    pairs = [
-        (a, a // 200 * 200 + dice.randrange(200) if dice.random() < inside else dice.randrange(2000))
-        for a in range(2000)
-        for _ in range(8)
-    ]
+
+    def friend_of(user):
+        in_group = dice.random() < inside
+        return user // 200 * 200 + dice.randrange(200) if in_group else dice.randrange(2000)
+
+    pairs = [(user, friend_of(user)) for user in range(2000) for _ in range(8)]
     graph = brute_force.confirmed(both_list(pairs))
     found = modularity.modularity_communities(graph_of(spark, pairs)).drop("community_size")
     reached = brute_force.modularity(graph, dict(rows_of(found)))

@@ -99,7 +99,10 @@ def test_pair_counts_survive_a_stop_between_their_two_commits(spark, tmp_path, s
 def test_a_late_event_revises_the_period_it_falls_into(spark, tmp_path, store):
     table = parquet_file(tmp_path / "stored", "reviews", [("r", "u", "b", 1.0)])
     merges.store_review_history(spark, table, store)
-    early = [event(1, "delete", "r", "u", "b", None, at=5), event(2, "post", "r", "u", "c", 3, at=7)]
+    early = [
+        event(1, "delete", "r", "u", "b", None, at=5),
+        event(2, "post", "r", "u", "c", 3, at=7),
+    ]
     late = [event(3, "edit", "r", "u", "b", 2, at=4)]
     for name, events in (("early", early), ("late", late), ("again", early + late)):
         delivery = parquet_file(tmp_path / name, "review_events", events)

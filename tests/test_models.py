@@ -56,12 +56,14 @@ def test_a_planted_ring_is_found_and_innocent_agreement_is_not(spark, tmp_path):
 
 def test_with_shuffled_accounts_only_a_planted_ring_remains(spark, test_data, tmp_path):
     names = ("friend_lists", "account_links", "reviews")
-    lists, links, reviews = (rows_of(pq.read_table(test_data / f"sf0.1/{n}.parquet")) for n in names)
+    tables = [pq.read_table(test_data / "sf0.1" / f"{name}.parquet") for name in names]
+    lists, links, reviews = map(rows_of, tables)
     members, reviewers = zip(*links)
     shuffled = list(zip(members, random.Random(0).sample(reviewers, len(reviewers))))
     # The ring is made up for the test. It sinks three businesses with ten reviews each.
     ring = ["r1", "r2", "r3", "r4"]
-    targets = [business for business, n in Counter(row[2] for row in reviews).items() if n == 10][:3]
+    sizes = Counter(business for _, _, business, _ in reviews)
+    targets = [business for business, n in sizes.items() if n == 10][:3]
     data_dir = data_folder(
         tmp_path,
         friend_lists=lists + both_list(zip(ring, ring[1:])),

@@ -125,7 +125,7 @@ def test_a_friendship_comes_and_goes_between_runs_of_the_command(spark, tmp_path
 def test_a_batch_of_one_row_reads_only_its_own_buckets(spark, tmp_path, monkeypatch, name):
     stream, numbers = STREAMS[name], range(400)
     tables = {
-        "review_events": [(n, "post", f"r{n}", "u", f"b{n}", 3.0, hour(0), hour(0)) for n in numbers],
+        "review_events": [(n, "post", f"r{n}", "u", f"b{n}", 3, hour(0), hour(0)) for n in numbers],
         "adjacency_lines": [(n, f"{n}\t{n + 1}") for n in numbers],
         "pair_requests": [(n, str(n), str(n + 1)) for n in numbers],
         "friend_lists": both_list((n, n + 1) for n in numbers),
@@ -142,6 +142,6 @@ def test_a_batch_of_one_row_reads_only_its_own_buckets(spark, tmp_path, monkeypa
         deliver(tmp_path / "inbox" / file, stream.source, rows)
         folders = [tmp_path / "inbox", *(table_path(data_dir, t) for t in stream.fixed)]
         options = batches.StreamOptions(str(tmp_path / "checkpoint"))
-        stream.start(spark, *map(str, folders), str(tmp_path / "output"), options).awaitTermination()
+        stream.start(spark, *map(str, [*folders, tmp_path / "output"]), options).awaitTermination()
     of_state = [paths for paths in opened if paths and "/ranking/" not in paths[0]]
     assert of_state and all(len(paths) <= 2 and "bucket_of" in paths[0] for paths in of_state)

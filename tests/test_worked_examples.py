@@ -26,7 +26,10 @@ def asked(*pairs):
 
 
 def posted(*posts):
-    return [(n, "post", None, user, "b", None, hour(at), hour(9)) for n, (user, at) in enumerate(posts)]
+    return [
+        (number, "post", None, user, "b", None, hour(at), hour(9))
+        for number, (user, at) in enumerate(posts)
+    ]
 
 
 # A square a-b-d-c with the tail d-e-f, and a one-way link that counts nowhere.
@@ -70,11 +73,7 @@ EXAMPLES = {
         ],
     ),
     "reviewer_profiles": Example(
-        {
-            "reviews": rated(
-                ("u", "x", 5), ("u", "x", 4), ("u", "y", 3), ("v", "x", 1), (None, "x", 2), ("w", "z", 2)
-            )
-        },
+        {"reviews": rated(*zip([*"uuuvw", None], "xxyxzx", [5, 4, 3, 1, 2, 2]))},
         [
             ("u", 3, 2, 4.0, 2, 4.5, 1.0),
             ("v", 1, 1, 1.0, 1, 1.0, 4.5),
