@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from kithstars.llm import queries
 from kithstars.session import start_session
 from kithstars.sources.scratch import scratch_scope
-from kithstars.sources.sinks import Output
 
 REPORTS = {
     name: report
@@ -21,12 +20,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("kithstars.llm", description="Reports on a text corpus.")
     parser.add_argument("name", choices=list(REPORTS))
     parser.add_argument("data_dir", help="folder of <table>.parquet inputs")
-    parser.add_argument("output", help="folder for the result")
+    parser.add_argument("output", help="a new folder for the result")
     parsed = parser.parse_args(argv)
     spark = start_session(f"kithstars {parsed.name}")
-    target = Output(spark, parsed.output, [parsed.data_dir])
     with scratch_scope(spark):
-        target.write_table(REPORTS[parsed.name](spark, parsed.data_dir))
+        REPORTS[parsed.name](spark, parsed.data_dir).write.parquet(parsed.output)
 
 
 if __name__ == "__main__":

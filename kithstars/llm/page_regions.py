@@ -28,9 +28,14 @@ MENU_SHARE = 0.7
 @lru_cache(maxsize=256)
 def furniture_of(tree: tuple[Node, ...]) -> tuple[list[bool], list[bool]]:
     """For each node: whether it is page furniture, and whether it lies in a declared article."""
+    # Whatever its name, an element is no furniture if the main part of the page lies inside it.
+    holds_headline = [node.tag == "h1" for node in tree]
     holds_main = [node.tag == "main" for node in tree]
     for number in range(len(tree) - 1, 0, -1):
-        holds_main[tree[number].parent] |= holds_main[number]
+        parent, tag, _ = tree[number]
+        holds_main[number] |= tag == "article" and holds_headline[number]
+        holds_headline[parent] |= holds_headline[number]
+        holds_main[parent] |= holds_main[number] and tree[parent].tag != "aside"
     furniture, declared = [False], [False]
     for node, is_wrapper in zip(tree[1:], holds_main[1:]):
         words = _purpose_words(node.hints)

@@ -75,6 +75,11 @@ def test_furniture_and_markup_are_left_out(spark):
     assert texts_of(site(spark, [html])) == [expected]
 
 
+def test_a_form_around_the_whole_page_does_not_hide_the_article(spark):
+    html = '<form><nav>No</nav><article class="comments-open"><h1>Title</h1>Text</article></form>'
+    assert texts_of(site(spark, [html])) == ["Title\n\nText"]
+
+
 def test_tree_matching_skips_an_inserted_sibling():
     top = "<div class=top></div>"
     plain = Page(f"{top}<div class=body><p>a<p>b</div>").nodes
