@@ -11,7 +11,7 @@ they form a *clique*, which is counted without comparing its members, only its s
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +21,16 @@ from pyspark.sql import functions as F
 
 from kithstars.functions.numbers import hash_bucket, is_finite
 from kithstars.llm import binary_codes
-from kithstars.llm.arrays import bytes_of, expand_ranges, lists_of, offsets_of
+from kithstars.llm.arrays import bytes_of, lists_of
 from kithstars.llm.batches import Columns, bounded, map_batches, whole_groups
+from kithstars.llm.direction_cells import DirectionCells
 from kithstars.llm.linking import smallest_reachable, spanning_stars
 from kithstars.llm.tables import CompactTable
 from kithstars.operators.joins import each_below, lookup
 from kithstars.operators.sizing import shuffle_width
 from kithstars.sources.scratch import tidy
 
-# There is a cell for every so many vectors of the largest label. Beyond the directions of one
-# level, a cell is a combination of directions from several levels.
-CELL_VECTORS = 64
-LEVEL_DIRECTIONS = 2_048
-
-# A vector also joins the directions whose projection is within this many times the largest linked
-# distance of its best one. A level then separates under 1% of the pairs right at the threshold.
-CELL_MARGIN = 1.75
-
-# A larger cell is cut into blocks of about this size, and each two blocks make a tile.
+# A large cell is cut into blocks of about this size, and each two blocks make a tile.
 BLOCK_VECTORS = 1_024
 
 # The coordinates that a task encodes at once.
@@ -78,8 +70,7 @@ def group_similar_vectors(
     nodes = CompactTable(distinct.withColumn("node", F.monotonically_increasing_id())).rows
 
     n_largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 1
-    margin = CELL_MARGIN * math.sqrt(2 - 2 * threshold)
-    encode = partial(_encode, n_cells=math.ceil(n_largest / CELL_VECTORS), margin=margin, seed=seed)
+    encode = partial(_encode, cells=DirectionCells.sized_for(n_largest, threshold, seed))
     coded = CompactTable(map_batches(nodes.drop("digest"), encode, CODED_SCHEMA)).rows
     coded = _with_cliques(coded, threshold)
     compare = partial(_compare, threshold=threshold, confidence=confidence, seed=seed)
@@ -177,9 +168,7 @@ def _tiles(coded: DataFrame) -> DataFrame:
     )
 
 
-def _encode(
-    batches: Iterator[pa.RecordBatch], n_cells: int, margin: float, seed: int
-) -> Iterator[Columns]:
+def _encode(batches: Iterator[pa.RecordBatch], cells: DirectionCells) -> Iterator[Columns]:
     for mixed in bounded(batches, "vector", budget=NUMBERS_AT_ONCE):
         dimensions = pc.list_value_length(mixed["vector"])
         for dimension in dimensions.unique():
@@ -187,34 +176,16 @@ def _encode(
             vectors = _matrix(batch["vector"])
             vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
             units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            codes, factors = binary_codes.encode(units, seed)
+            codes, factors = binary_codes.encode(units, cells.seed)
             yield (
                 *batch.select(["node", "space", "copies"]).columns,
                 lists_of(units.ravel(), np.arange(0, units.size + 1, units.shape[1])),
                 list(map(bytes, codes)),
                 factors,
-                _cells(units, n_cells, margin, seed),
+                cells.of(units),
             )
 
 
-def _cells(units: np.ndarray, n_cells: int, margin: float, seed: int) -> pa.ListArray:
-    n_levels = max(1, math.ceil(math.log(n_cells, LEVEL_DIRECTIONS)))
-    n_directions = math.ceil(n_cells ** (1 / n_levels))
-    owners, cells = np.arange(len(units)), np.zeros(len(units), np.int64)
-    for directions in _directions(n_levels, units.shape[1], n_directions, seed):
-        projections = units @ directions
-        near = projections >= projections.max(axis=1, keepdims=True) - margin
-        n_near = near.sum(axis=1)
-        row, choice = expand_ranges(offsets_of(n_near)[owners], n_near[owners])
-        owners, cells = owners[row], cells[row] * n_directions + np.nonzero(near)[1][choice]
-    return lists_of(cells, offsets_of(np.bincount(owners)))
-
-
-@lru_cache(maxsize=4)
-def _directions(n_levels: int, dimension: int, n_directions: int, seed: int) -> np.ndarray:
-    return np.random.default_rng([seed, 1]).standard_normal((n_levels, dimension, n_directions))
-
-
 def _matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from kithstars.llm import binary_codes, queries
 from kithstars.llm.embedding_dedup import group_similar_vectors
@@ -58,13 +59,16 @@ def test_a_tight_cloud_of_five_billion_links_is_counted_exactly(spark):
     assert_same_rows(found, expected)
 
 
-def test_recall_at_the_threshold_and_nothing_below_it(spark, monkeypatch):
-    monkeypatch.setattr("kithstars.llm.embedding_dedup.CELL_VECTORS", 1)
+@pytest.mark.parametrize("level_directions", [4_096, 64, 16])
+def test_recall_at_the_threshold_and_nothing_below_it(spark, monkeypatch, level_directions):
+    monkeypatch.setattr("kithstars.llm.direction_cells.LEVEL_DIRECTIONS", level_directions)
+    monkeypatch.setattr("kithstars.llm.direction_cells.CELL_VECTORS", 1)
     dice = np.random.default_rng(1)
     above, below = unit(dice.standard_normal((1_200, 64))), unit(dice.standard_normal((200, 64)))
     vectors = np.vstack([above, turned(above, 0.9801, dice), below, turned(below, 0.9799, dice)])
     found = sorted(rows_of(group_similar_vectors(table(spark, as_rows(vectors), "embeddings"))))
     n_links = [n for _, n, _, _ in found]
+    print(f"recall: {np.mean(n_links[:2_400]):.4f}")
     assert np.mean(n_links[:2_400]) >= 0.98 and not any(n_links[2_400:])
 
 
