@@ -65,15 +65,20 @@ def whole_groups(
     Each batch comes with the offsets of its groups. Unlike ``applyInArrow``, this serves thousands
     of small groups with one call. The caller must have bounded the size of a group.
     """
-    waiting = None
-    for batch in batches:
-        batch = batch if waiting is None else pa.concat_batches([waiting, batch])
-        starts = run_starts(*[batch[name].to_numpy() for name in key])
-        if len(starts) > 1:
-            yield batch[: starts[-1]], starts
-        waiting = batch[starts[-1] :] if len(starts) else None
-    if waiting is not None:
-        yield waiting, np.array([0, len(waiting)])
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_start = _group_offsets(batch, key)[-2]
+        if last_start or waiting and waiting[-1].select(key)[:1] != batch.select(key)[:1]:
+            complete = pa.concat_batches([*waiting, batch[:last_start]])
+            yield complete, _group_offsets(complete, key)
+            waiting = []
+        waiting.append(batch[last_start:])
+    if waiting:
+        yield pa.concat_batches(waiting), np.array([0, sum(map(len, waiting))])
+
+
+def _group_offsets(batch: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
+    return np.append(run_starts(*[batch[name].to_numpy() for name in key]), len(batch))
 
 
 def _sizes(values: pa.Array) -> np.ndarray:

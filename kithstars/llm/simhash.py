@@ -23,12 +23,14 @@ from kithstars.sources.scratch import tidy
 
 HASH_SEED = 42
 
-# A crowded anchor is cut into tiles of about this many residents and as many visitors. Its size is
+# A crowded anchor is cut into tiles of at most about so many residents and visitors. Its size is
 # estimated from one in so many fingerprints, which affects the tiling but never the links.
-TILE_FINGERPRINTS = 4_096
+TILE_RESIDENTS = 4_096
+TILE_VISITORS = 1_000_000
 LOAD_SAMPLING = 64
 
 # The work that a task holds in memory at once.
+SHINGLES_AT_ONCE = 50_000
 REPLICATED_AT_ONCE = 2_000
 COMPARED_AT_ONCE = 1_000_000
 
@@ -116,11 +118,18 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
             shifted = [words[shift:] for shift in range(min(shingle_words, len(words)))]
             hashed = map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED))
             hashes = np.fromiter(hashed, "<u8")
-            bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-            majority[row] = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
+            majority[row] = _count_bits(hashes) > len(hashes) // 2
     return [np.packbits(majority, bitorder="little").view("<i8")]
 
 
+def _count_bits(hashes: np.ndarray) -> np.ndarray:
+    counts = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), SHINGLES_AT_ONCE):
+        some = hashes[start : start + SHINGLES_AT_ONCE].view(np.uint8)
+        counts += np.unpackbits(some, bitorder="little").reshape(-1, 64).sum(0, dtype=np.uint16)
+    return counts
+
+
 def _replicas(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Each fingerprint as a resident of its home, and as a visitor of the nearby anchors.
 
@@ -143,12 +152,12 @@ def _replicas(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _crowded_anchors(sampled_replicas: DataFrame) -> DataFrame:
-    def blocks(counted: Column) -> Column:
-        return F.floor(F.count_if(counted) * LOAD_SAMPLING / TILE_FINGERPRINTS) + 1
+    def blocks(counted: Column, size: int) -> Column:
+        return F.floor(F.count_if(counted) * LOAD_SAMPLING / size) + 1
 
     sizes = sampled_replicas.groupBy("anchor").agg(
-        blocks(F.col("is_resident")).alias("resident_blocks"),
-        blocks(~F.col("is_resident")).alias("visitor_blocks"),
+        blocks(F.col("is_resident"), TILE_RESIDENTS).alias("resident_blocks"),
+        blocks(~F.col("is_resident"), TILE_VISITORS).alias("visitor_blocks"),
     )
     return sizes.where("resident_blocks > 1 OR visitor_blocks > 1")
 
@@ -160,8 +169,11 @@ def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[C
         residents, visitors, visited = values[resides], values[~resides], tiles[~resides]
         first = np.searchsorted(visited, tiles[resides], "left")
         n_visitors = np.searchsorted(visited, tiles[resides], "right") - first
+        nodes = roots = values[:0]
         for part in slices_within(n_visitors, COMPARED_AT_ONCE):
             resident, visitor = expand_ranges(first[part], n_visitors[part])
             one, other = residents[part][resident], visitors[visitor]
             near = np.bitwise_count((one ^ other).view(np.uint64)) <= max_distance
-            yield spanning_stars(one[near], other[near])
+            if (near := near & (one != other)).any():
+                nodes, roots = spanning_stars(np.r_[nodes, one[near]], np.r_[roots, other[near]])
+        yield nodes, roots

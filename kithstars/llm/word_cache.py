@@ -14,6 +14,9 @@ ID_TYPE = np.dtype("<u4")
 MAX_WORDS = 600_000
 MAX_WORD_LENGTH = 32
 
+# The most new words in one call, which bounds the memory that a very long text takes.
+ENCODED_AT_ONCE = 100_000
+
 
 class WordCache:
     """Wraps a function from a list of words to the ids of each, as bytes."""
@@ -27,9 +30,11 @@ class WordCache:
         numbered = words.dictionary_encode()
         distinct = python_values(numbered.dictionary)
         encoded = list(map(self._known.get, distinct))
-        if unknown := [index for index, ids in enumerate(encoded) if ids is None]:
-            new_words = [distinct[index] for index in unknown]
-            for index, word, ids in zip(unknown, new_words, self._encode_words(new_words)):
+        unknown = [index for index, ids in enumerate(encoded) if ids is None]
+        for start in range(0, len(unknown), ENCODED_AT_ONCE):
+            some = unknown[start : start + ENCODED_AT_ONCE]
+            new_words = [distinct[index] for index in some]
+            for index, word, ids in zip(some, new_words, self._encode_words(new_words)):
                 encoded[index] = ids
                 if len(self._known) < MAX_WORDS and len(word) <= MAX_WORD_LENGTH:
                     self._known[word] = ids

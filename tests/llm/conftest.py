@@ -1,5 +1,7 @@
 import pytest
 
+from kithstars.session import configured
+
 
 @pytest.fixture(scope="session")
 def data_dir(test_data):
@@ -7,17 +9,22 @@ def data_dir(test_data):
 
 
 @pytest.fixture(params=["ordinary", "as if huge"])
-def any_scale(request, monkeypatch):
+def any_scale(request, spark, monkeypatch):
     """Run a test twice, the second time with every group too large and nothing broadcast."""
+    settings = {}
     if request.param == "as if huge":
         request.getfixturevalue("huge")
+        settings["spark.sql.execution.arrow.maxRecordsPerBatch"] = "7"
         for name, value in {
             "embedding_dedup.BLOCK_VECTORS": 16,
-            "embedding_dedup.CELL_VECTORS": 2,
+            "direction_cells.CELL_VECTORS": 2,
             "linking.MAX_TASK_LINKS": 0,
             "repeated_passages.MAX_SHARD_BYTES": 150,
             "repeated_passages.PASSAGE_WINDOWS": 64,
             "simhash.LOAD_SAMPLING": 1,
-            "simhash.TILE_FINGERPRINTS": 8,
+            "simhash.TILE_RESIDENTS": 8,
+            "simhash.TILE_VISITORS": 20,
         }.items():
             monkeypatch.setattr(f"kithstars.llm.{name}", value)
+    with configured(spark, settings):
+        yield
