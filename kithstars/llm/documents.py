@@ -15,6 +15,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """``text_or_empty`` with U+FFFD for bytes that are no UTF-8, for code that must decode it."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def document_key(*further: str) -> list[Column]:
     """The ``KEY`` of each row. Rows share it if ``doc_id``, ``text`` and ``further`` are equal."""
     return [

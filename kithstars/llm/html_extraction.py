@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from kithstars.llm.arrays import python_values
 from kithstars.llm.batches import Columns, bounded, map_batches
-from kithstars.llm.documents import text_or_empty
+from kithstars.llm.documents import valid_text
 from kithstars.llm.page_regions import content_nodes, furniture_of
 from kithstars.llm.page_trees import Block, Node, Page
 from kithstars.llm.tables import CompactTable
@@ -58,7 +58,7 @@ def induce_wrappers(
         n_layouts: the template is grown from so many of the host's most common trees. Pages with
             any other tree are aligned and counted all the same.
     """
-    hosted = pages.select(_host(), text_or_empty("html").alias("html")).where("host != ''")
+    hosted = pages.select(_host(), valid_text("html").alias("html")).where("host != ''")
     schema = f"host STRING, tree STRING, blocks ARRAY<STRUCT<node INT, {MEASURES}>>"
     outlines = CompactTable(map_batches(hosted, _outline, schema).distinct()).rows
 
@@ -102,13 +102,13 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         wrappers: a result of ``induce_wrappers``, by default the one for these pages.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    hosted = pages.select("page_id", "url", _host(), text_or_empty("html").alias("html"))
+    hosted = pages.select("page_id", "url", _host(), valid_text("html").alias("html"))
     wrapped = lookup(hosted, wrappers, "host", "left")
     return map_batches(wrapped, _extract, "page_id BIGINT, url STRING, text STRING")
 
 
 def _host() -> Column:
-    return F.lower(F.regexp_extract(text_or_empty("url"), HOST, 1)).alias("host")
+    return F.lower(F.regexp_extract(valid_text("url"), HOST, 1)).alias("host")
 
 
 def _read(html: str) -> tuple[tuple[Node, ...], list[Block]]:

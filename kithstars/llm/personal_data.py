@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kithstars.llm import label_model
 from kithstars.llm.descent import fit_logistic
-from kithstars.llm.documents import KEY, document_key, let, text_or_empty, with_findings
+from kithstars.llm.documents import KEY, document_key, let, valid_text, with_findings
 from kithstars.llm.personal_labelers import KINDS, labelers, passes_rule, surface_features
 from kithstars.llm.redaction import redacted
 from kithstars.llm.tables import CompactTable
@@ -63,7 +63,7 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.5) -> DataFra
     def report(found: Column) -> dict[str, Column]:
         return {
             "personal_data": F.coalesce(found["spans"], F.array()),
-            "redacted_text": redacted(text_or_empty(), found["spans"], "[PERSONAL]"),
+            "redacted_text": redacted(valid_text(), found["spans"], "[PERSONAL]"),
         }
 
     return with_findings(docs, findings, report)
@@ -77,7 +77,7 @@ def propose_spans(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     matches = F.concat(*[_matches(text, rank, name) for rank, name in enumerate(KINDS)])
-    listed = docs.select(*document_key(), text_or_empty().alias("text")).select(
+    listed = docs.select(*document_key(), valid_text().alias("text")).select(
         *KEY, F.inline(matches)
     )
     so_far = Window.partitionBy(*KEY, "rank").orderBy("number")

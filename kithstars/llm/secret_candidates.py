@@ -1,4 +1,4 @@
-"""Where a text may hold a secret: matches of firm rules, and strings for a model to judge."""
+"""Where a text may hold a secret: matches of firm rules, and strings for a model to score."""
 
 import re
 from collections.abc import Iterator

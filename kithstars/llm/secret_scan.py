@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kithstars.llm.batches import Columns, bounded, map_batches, with_computed
 from kithstars.llm.char_network import CharNetwork, Example
 from kithstars.llm.descent import fit_logistic, sigmoid
-from kithstars.llm.documents import text_or_empty
+from kithstars.llm.documents import valid_text
 from kithstars.llm.redaction import redacted
 from kithstars.llm.secret_candidates import CONTEXT_CHARACTERS, MODEL_KIND, find_candidates
 from kithstars.llm.secret_examples import starter_findings
@@ -47,7 +47,7 @@ def bootstrap_findings(docs: DataFrame, n_starter: int = 12_000, n_own: int = 2_
     candidates whose label is plain: rule matches are secrets, and bare numbers and parts of e-mail
     addresses are not. These show the network both classes in the corpus's kind of text.
     """
-    own = map_batches(docs.select(text_or_empty().alias("text")), _plain_findings, FINDING)
+    own = map_batches(docs.select(valid_text().alias("text")), _plain_findings, FINDING)
     starters = pa.table(list(zip(*starter_findings(n_starter))), own.columns)
     return docs.sparkSession.createDataFrame(starters).union(_sample(own, n_own))
 
@@ -70,9 +70,9 @@ def fit_secret_model(
         ValueError: if there are not at least two secrets and two harmless findings.
     """
     labelled = findings.where("is_secret IS NOT NULL").select(
-        F.right(text_or_empty("before"), F.lit(CONTEXT_CHARACTERS)).alias("before"),
-        text_or_empty("candidate").alias("candidate"),
-        F.left(text_or_empty("after"), F.lit(CONTEXT_CHARACTERS)).alias("after"),
+        F.right(valid_text("before"), F.lit(CONTEXT_CHARACTERS)).alias("before"),
+        valid_text("candidate").alias("candidate"),
+        F.left(valid_text("after"), F.lit(CONTEXT_CHARACTERS)).alias("after"),
         "is_secret",
     )
     rows = sorted(_sample(labelled, max_findings).collect(), key=lambda row: row.is_secret)
@@ -98,9 +98,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     and other candidates if they reach the model's threshold. A null or empty text has no secrets.
     Nothing is shuffled, and an empty table stays empty.
     """
-    scanned = with_computed(docs, text_or_empty(), partial(_scan, model=model), SECRETS)
+    scanned = with_computed(docs, valid_text(), partial(_scan, model=model), SECRETS)
     values = F.transform("secrets", lambda span: span.withField("start", span["value_start"]))
-    return scanned.withColumn("redacted_text", redacted(text_or_empty(), values, "[SECRET]"))
+    return scanned.withColumn("redacted_text", redacted(valid_text(), values, "[SECRET]"))
 
 
 def _sample(findings: DataFrame, size: int) -> DataFrame:

@@ -4,7 +4,7 @@ The ``sentencepiece`` package reads the model file and normalises the text. Segm
 ``piece_lattice``, and gives the same ids.
 """
 
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from kithstars.llm.arrays import bytes_of, lists_of, offsets_of, python_values, strings_of
 from kithstars.llm.batches import Columns, with_computed
-from kithstars.llm.documents import text_or_empty
+from kithstars.llm.documents import valid_text
 from kithstars.llm.piece_lattice import PieceLattice
 from kithstars.llm.word_cache import WordCache
 
@@ -79,7 +79,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     whole. An empty table stays empty.
     """
     encode = partial(_encode_and_verify, model=_shared_model(docs, model_path))
-    return with_computed(docs, text_or_empty(), encode, "piece_ids ARRAY<INT>, lossless BOOLEAN")
+    return with_computed(docs, valid_text(), encode, "piece_ids ARRAY<INT>, lossless BOOLEAN")
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -93,12 +93,9 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     return with_computed(rows, ids, lambda lists: [model.value.decode(lists)], "text STRING")
 
 
-_read_model = lru_cache(maxsize=1)(PieceModel)
-
-
 def _shared_model(rows: DataFrame, path: str) -> Broadcast:
     """The model as a broadcast, whose size is fixed by the vocabulary."""
-    return rows.sparkSession.sparkContext.broadcast(_read_model(path))
+    return rows.sparkSession.sparkContext.broadcast(PieceModel(path))
 
 
 def _encode_and_verify(texts: pa.Array, model: Broadcast) -> Columns:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from kithstars.llm.arrays import bytes_of, python_values, strings_of
 from kithstars.llm.batches import Columns, with_computed
-from kithstars.llm.documents import text_or_empty
+from kithstars.llm.documents import valid_text
 from kithstars.llm.word_cache import ID_TYPE, WordCache
 
 # The library's cost is mostly for each text, so this many words go in as one, with a rare word
@@ -44,7 +44,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
     def encode(texts: pa.Array) -> Columns:
         return [[ids + ending for ids in _encoder(definition.value).encode(texts)]]
 
-    return with_computed(docs, text_or_empty(), encode, "ids BINARY")
+    return with_computed(docs, valid_text(), encode, "ids BINARY")
 
 
 class _Encoder:

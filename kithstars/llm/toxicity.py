@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithstars.llm.arrays import lists_of, offsets_of, run_starts
 from kithstars.llm.batches import Columns, bounded, map_batches, with_computed
-from kithstars.llm.documents import text_or_empty
+from kithstars.llm.documents import valid_text
 from kithstars.llm.noisy_or import Bags, NoisyOr
 from kithstars.llm.sentences import Sentences
 
@@ -55,7 +55,7 @@ def fit_toxicity(
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    examples = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(sample), "doc_id")
     priors = _strongest_cues(examples, max_cues)
     cues = list(priors)
 
@@ -82,7 +82,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5
     worst. A null or wordless text scores 0. Nothing is shuffled, and an empty table stays empty.
     """
     score = partial(_score, model=model, min_score=min_score)
-    return with_computed(docs, text_or_empty(), score, SCORES)
+    return with_computed(docs, valid_text(), score, SCORES)
 
 
 def _strongest_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
