@@ -16,7 +16,7 @@ RUN_LENGTH = 1_024
 
 @tidy
 def recommend(
-    reviews: DataFrame, k: int = 10, neighbours: int = 10, damping: float = 10
+    reviews: DataFrame, k: int = 10, neighbours: int = 30, damping: float = 10
 ) -> DataFrame:
     """``(user_id, place, business_id)``: ``k`` businesses that each user has not reviewed.
 

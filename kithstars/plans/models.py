@@ -32,7 +32,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @tidy
-def recommend_businesses(spark: SparkSession, data_dir: str, neighbours: int = 10) -> DataFrame:
+def recommend_businesses(spark: SparkSession, data_dir: str, neighbours: int = 30) -> DataFrame:
     """Ten new businesses for every user, and whether they went on to review each.
 
     ``neighbours`` is the size of the model: the nearest businesses that each one recommends.

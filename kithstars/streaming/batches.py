@@ -76,14 +76,11 @@ def append_batch(rows: DataFrame, output: str, number: int) -> None:
     rows.write.mode("overwrite").parquet(f"{output}/batch={number}")
 
 
-def read_appended(
-    spark: SparkSession, output: str, schema: str, before: int | None = None
-) -> DataFrame:
-    """The rows that ``append_batch`` has added to a folder: all, or those ``before`` a batch."""
+def read_appended(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The rows that ``append_batch`` has added to a folder."""
     if not matching(spark, f"{output}/batch=*/part-*"):
         return no_rows(spark, schema)
-    rows = spark.read.schema(schema).parquet(output)
-    return (rows if before is None else rows.where(rows["batch"] < before)).drop("batch")
+    return spark.read.schema(schema).parquet(output).drop("batch")
 
 
 def _reader(spark: SparkSession, options: StreamOptions) -> DataStreamReader:
