@@ -37,14 +37,16 @@ def with_findings(
     """Add the columns that ``derive`` makes of each document's row in ``findings``.
 
     ``findings`` has at most one row for each ``document_key(*further)``. ``derive`` gets that row
-    as a struct, or null, and may also refer to the document's own columns.
+    as a struct, or null, and may also refer to the document's own columns. Findings grow with the
+    corpus, and their compressed size says little about their memory, so they are never broadcast.
     """
     own = [unused_name(docs, f"own_{name}") for name in KEY]
     other = [unused_name(docs, f"found_{name}") for name in KEY]
     found = unused_name(docs, "found")
     packed = findings.select(*KEY, F.struct(*findings.drop(*KEY).columns)).toDF(*other, found)
     keyed = docs.withColumns(dict(zip(own, document_key(*further))))
-    joined = keyed.join(packed, [F.col(a) == F.col(b) for a, b in zip(own, other)], "left")
+    same_key = [F.col(a) == F.col(b) for a, b in zip(own, other)]
+    joined = keyed.join(packed.hint("merge"), same_key, "left")
     return joined.withColumns(dict(derive(F.col(found)))).drop(*own, *other, found)
 
 
