@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kithstars.functions.numbers import hash_bucket, is_finite
 from kithstars.llm import binary_codes
-from kithstars.llm.arrays import bytes_of, lists_of
+from kithstars.llm.arrays import bytes_of
 from kithstars.llm.batches import Columns, bounded, map_batches, whole_groups
 from kithstars.llm.direction_cells import DirectionCells
 from kithstars.llm.linking import smallest_reachable, spanning_stars
@@ -38,8 +38,8 @@ NUMBERS_AT_ONCE = 1 << 15
 
 CELL = ["space", "cell"]
 CODED_SCHEMA = (
-    "node BIGINT, space BIGINT, copies BIGINT, unit ARRAY<DOUBLE>, "
-    "code BINARY, factor DOUBLE, cells ARRAY<BIGINT>"
+    "node BIGINT, space BIGINT, copies BIGINT, vector {}, "
+    "norm DOUBLE, code BINARY, factor DOUBLE, cells ARRAY<BIGINT>"
 )
 
 
@@ -71,7 +71,8 @@ def group_similar_vectors(
 
     n_largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     encode = partial(_encode, cells=DirectionCells.sized_for(n_largest, threshold, seed))
-    coded = CompactTable(map_batches(nodes.drop("digest"), encode, CODED_SCHEMA)).rows
+    schema = CODED_SCHEMA.format(nodes.schema["vector"].dataType.simpleString())
+    coded = CompactTable(map_batches(nodes.drop("digest"), encode, schema)).rows
     coded = _with_cliques(coded, threshold)
     compare = partial(_compare, threshold=threshold, confidence=confidence, seed=seed)
     matches = map_batches(_tiles(coded), compare, "node BIGINT, root BIGINT, n_linked BIGINT")
@@ -90,7 +91,12 @@ def group_similar_vectors(
         .where("n_links > 0")
         .select("digest", "n_links", F.coalesce("root", "node").alias("root"))
     )
-    members = lookup(rows.select("vec_id", "digest"), CompactTable(outcomes).rows, "digest", "left")
+    return _report(rows, CompactTable(outcomes).rows)
+
+
+def _report(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Give every row the links of its content, and name each group after its smallest id."""
+    members = lookup(rows.select("vec_id", "digest"), outcomes, "digest", "left")
     members = CompactTable(members.drop("digest")).rows
     names = members.where("root IS NOT NULL").groupBy("root").agg(F.min("vec_id").alias("name"))
     return lookup(members, CompactTable(names).rows, "root", "left").selectExpr(
@@ -103,13 +109,13 @@ def group_similar_vectors(
 
 def _with_digests(vectors: DataFrame) -> DataFrame:
     """A hash of the ``space`` a row lives in, and a ``digest`` of its content if it can link."""
-    vector = F.col("vector")
+    vector = F.col("embedding")
     finite = F.forall(vector, lambda x: F.coalesce(is_finite(x), F.lit(False)))
     usable = F.isnotnull("label") & finite & F.exists(vector, lambda x: x != 0)
     digest = F.struct(*[F.xxhash64(F.lit(half), "label", vector).alias(half) for half in "ab"])
-    return vectors.withColumn("vector", F.col("embedding").cast("array<double>")).select(
+    return vectors.select(
         "vec_id",
-        vector,
+        vector.alias("vector"),
         F.xxhash64("label", F.size(vector)).alias("space"),
         F.when(usable, digest).alias("digest"),
     )
@@ -124,9 +130,12 @@ def _with_cliques(coded: DataFrame, threshold: float) -> DataFrame:
     drawn = CompactTable(draws.where(F.col("n") > BLOCK_VECTORS), n=F.count("*"))
     if not drawn.metrics["n"]:
         return coded.withColumn("clique", F.col("node"))
-    pivots = drawn.rows.join(coded.select("node", "unit"), "node")
-    pivots = CompactTable(pivots.selectExpr(*CELL, "node AS clique", "unit AS pivot")).rows
-    cosine = F.expr("aggregate(zip_with(unit, pivot, (a, b) -> a * b), 0D, (sum, x) -> sum + x)")
+    pivots = drawn.rows.join(coded.select("node", "vector", "norm"), "node").selectExpr(
+        *CELL, "node AS clique", "transform(vector, x -> x / norm) AS pivot"
+    )
+    pivots = CompactTable(pivots).rows
+    products = "zip_with(vector, pivot, (a, b) -> a * b)"
+    cosine = F.expr(f"aggregate({products}, 0D, (sum, x) -> sum + x) / norm")
     near = lookup(placed, pivots, CELL).where(cosine > math.sqrt((1 + threshold) / 2) + 1e-12)
     joined = near.groupBy("node").agg(F.min_by("clique", F.xxhash64("clique")).alias("clique"))
     marked = coded.join(CompactTable(joined).rows, "node", "left")
@@ -174,12 +183,12 @@ def _encode(batches: Iterator[pa.RecordBatch], cells: DirectionCells) -> Iterato
         for dimension in dimensions.unique():
             batch = mixed.filter(pc.equal(dimensions, dimension))
             vectors = _matrix(batch["vector"])
-            vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-            units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            norms = np.hypot.reduce(np.abs(vectors), axis=1)
+            units = vectors / norms[:, None]
             codes, factors = binary_codes.encode(units, cells.seed)
             yield (
-                *batch.select(["node", "space", "copies"]).columns,
-                lists_of(units.ravel(), np.arange(0, units.size + 1, units.shape[1])),
+                *batch.select(["node", "space", "copies", "vector"]).columns,
+                norms,
                 list(map(bytes, codes)),
                 factors,
                 cells.of(units),
@@ -187,7 +196,11 @@ def _encode(batches: Iterator[pa.RecordBatch], cells: DirectionCells) -> Iterato
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return lists.flatten().to_numpy().reshape(len(lists), -1).astype(np.float64)
+
+
+def _units(coded: pa.RecordBatch) -> np.ndarray:
+    return _matrix(coded["vector"]) / coded["norm"].to_numpy()[:, None]
 
 
 def _compare(
@@ -219,7 +232,7 @@ def _linked_pairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the links between two blocks, less those of a clique or an earlier cell."""
     codes = bytes_of(left["code"])[0].reshape(len(left), -1)
-    others = _matrix(right["unit"])
+    others = _units(right)
     estimates, errors = binary_codes.estimate(codes, left["factor"].to_numpy(), others, seed)
     plausible = estimates + confidence * errors >= threshold
     plausible &= left["clique"].to_numpy()[:, None] != right["clique"].to_numpy()
@@ -229,7 +242,7 @@ def _linked_pairs(
 
     left, right = left.take(rows), right.take(columns)
     unsettled = plausible[np.ix_(rows, columns)] & ~_met_earlier(left, right)
-    one, other = np.nonzero(unsettled & (_matrix(left["unit"]) @ others[columns].T >= threshold))
+    one, other = np.nonzero(unsettled & (_units(left) @ others[columns].T >= threshold))
     return rows[one], columns[other]
 
 
