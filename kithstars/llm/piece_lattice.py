@@ -12,7 +12,7 @@ import numpy as np
 from kithstars.llm.arrays import expand_ranges, offsets_of, run_starts
 from kithstars.llm.merge_order import MergeOrder
 from kithstars.llm.suffix_arrays import suffix_array
-from kithstars.llm.word_cache import ID_TYPE
+from kithstars.llm.word_cache import ID_TYPE, Encoded
 
 # Two bytes that UTF-8 never uses. One separates the words, and the other sorts after everything.
 SEPARATOR = b"\xfe"
@@ -50,8 +50,8 @@ class PieceLattice:
         self._scores = np.zeros(n_ids)
         self._scores[self._ids] = [pieces[piece][1] for piece in usable]
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        """The ids of each word's pieces, as bytes."""
+    def encode(self, words: list[str]) -> Encoded:
+        """The ids of the pieces of all words."""
         text = np.frombuffer(b"".join(word.encode() + SEPARATOR for word in words), np.uint8)
         word_ends = np.flatnonzero(text == ord(SEPARATOR))
         word_starts = np.append(0, word_ends[:-1] + 1)
@@ -62,9 +62,8 @@ class PieceLattice:
         while len(positions := positions[last_id[positions] != NO_PIECE]):
             chosen[positions] = True
             positions = last_start[positions]
-        ids = last_id[chosen].astype(ID_TYPE).tobytes()
-        bounds = (offsets_of(chosen)[np.append(word_starts, len(text))] * ID_TYPE.itemsize).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+        offsets = offsets_of(chosen)[np.append(word_starts, len(text))]
+        return last_id[chosen].astype(ID_TYPE), offsets
 
     def _edges(self, text: np.ndarray) -> _Edges:
         suffixes = suffix_array(text, depth=self._lengths.max())

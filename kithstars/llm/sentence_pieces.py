@@ -23,6 +23,9 @@ from kithstars.llm.word_cache import WordCache
 # How a model file spells a space.
 SPACE_MARK = "▁"
 
+# The most words in one suffix array, which bounds the memory that a very long text takes.
+WORDS_AT_ONCE = 100_000
+
 
 class PieceModel:
     """A unigram or byte-pair model with byte fallback, whose pieces never span two words."""
@@ -43,7 +46,7 @@ class PieceModel:
 
         # Byte-pair models score a piece by its negated rank, unigram models by a log-probability.
         by_merges = all(score.is_integer() for _, score in pieces.values())
-        self._words = WordCache(PieceLattice(pieces, byte_ids, by_merges).encode)
+        self._words = WordCache(PieceLattice(pieces, byte_ids, by_merges).encode, WORDS_AT_ONCE)
         self._added_prefix = " " if model.normalize("a").startswith(SPACE_MARK) else ""
         spelling = {index: piece for piece, (index, _) in pieces.items()}
         spelling |= {index: bytes([value]) for value, index in enumerate(byte_ids)}

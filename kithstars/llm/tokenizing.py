@@ -12,17 +12,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from kithstars.llm.arrays import bytes_of, python_values, strings_of
+from kithstars.llm.arrays import bytes_of, offsets_of, python_values, strings_of
 from kithstars.llm.batches import Columns, with_computed
 from kithstars.llm.documents import valid_text
-from kithstars.llm.word_cache import ID_TYPE, WordCache
+from kithstars.llm.word_cache import ID_TYPE, Encoded, WordCache
 
 # The library's cost is mostly for each text, so this many words go in as one, with a rare word
 # between them whose token shows where each ends.
 WORDS_AT_ONCE = 64
 DIVIDER = "\x01"
 
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Marks that end a word when they follow a letter.
+STOPS = ".,;:!?#$%&*"
+
+_IS_STOP, _IS_BLANK, _IS_SMALL, _IS_LETTER = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (STOPS, string.whitespace, string.ascii_lowercase, string.ascii_letters)
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,7 +56,8 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
 class _Encoder:
     """Encodes each distinct word once, if the tokenizer allows it, and else whole texts.
 
-    It must mark word ends, ignore blanks, and end a word at a comma or a full stop.
+    It must mark word ends, and give the same ids both ways for a probe of blanks, capitals, stops
+    and its own added tokens.
     """
 
     def __init__(self, definition: str):
@@ -58,41 +65,46 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._divider = self._ids(DIVIDER)
-        apart = np.concatenate([self._ids(word) for word in ("a", ",", DIVIDER, "b", ".")])
-        by_word = (
-            getattr(self._tokenizer.model, "end_of_word_suffix", None)
-            and len(self._divider) == 1
-            and np.array_equal(self._ids(f" a,{string.whitespace}{DIVIDER} b. "), apart)
-        )
-        self._words = WordCache(self._encode_words) if by_word else None
+        self._words = None
+        if getattr(self._tokenizer.model, "end_of_word_suffix", None) and len(self._divider) == 1:
+            added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+            marked = [f" The{mark}end" for mark in STOPS + string.whitespace]
+            probe = " ".join([*marked, *added, *map(str.capitalize, added)])
+            self._words = WordCache(self._encode_words, WORDS_AT_ONCE)
+            if next(self.encode(pa.array([probe]))) != self._ids(probe).tobytes():
+                self._words = None
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         if self._words is None:
             return (self._ids(text).tobytes() for text in python_values(texts))
-        words = pc.ascii_split_whitespace(_with_stops_apart(texts))
+        words = pc.ascii_split_whitespace(_with_fewer_spellings(texts))
         ids, word_offsets = self._words.encode(words.flatten())
         return (part.tobytes() for part in np.split(ids, word_offsets[words.offsets[1:-1]]))
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), WORDS_AT_ONCE):
-            some = words[start : start + WORDS_AT_ONCE]
-            ids = self._ids(f" {DIVIDER} ".join(some))
-            cuts = np.flatnonzero(ids == self._divider).tolist()
-            if len(cuts) == len(some) - 1:
-                yield from (ids[a + 1 : b].tobytes() for a, b in zip([-1, *cuts], [*cuts, None]))
-            else:
-                yield from (self._ids(word).tobytes() for word in some)
+    def _encode_words(self, words: list[str]) -> Encoded:
+        ids = self._ids(f" {DIVIDER} ".join(words))
+        divides = ids == self._divider
+        cuts = np.flatnonzero(divides)
+        if len(cuts) == len(words) - 1:
+            bounds = np.concatenate([[-1], cuts, [len(ids)]])
+            return ids[~divides], bounds + 1 - np.arange(len(bounds))
+        apart = [self._ids(word) for word in words]
+        return np.concatenate(apart), offsets_of([len(ids) for ids in apart])
 
     def _ids(self, text: str) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
 
-def _with_stops_apart(texts: pa.Array) -> pa.Array:
-    """Put a space between a letter and a comma or full stop, which leaves fewer distinct words."""
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Drop the capital that opens a word, and set stops apart from the letter before them."""
     data, offsets = bytes_of(texts)
-    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-    stops = stops[_IS_LETTER[data[stops - 1]]]
+    data = data.copy()
+    capitals = np.flatnonzero((data[:-1] >= ord("A")) & (data[:-1] <= ord("Z")))
+    opening = _IS_BLANK[data[capitals - 1]] & _IS_SMALL[data[capitals + 1]]
+    data[capitals[opening]] += ord("a") - ord("A")
+    stops = np.flatnonzero((data > ord(" ")) & (data < ord("A")))
+    stops = stops[_IS_STOP[data[stops]] & _IS_LETTER[data[stops - 1]]]
     return strings_of(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets))
 
 

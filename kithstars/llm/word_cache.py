@@ -1,42 +1,86 @@
 """Encoding each distinct word once, for tokenizers whose tokens never span two words."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from kithstars.llm.arrays import bytes_of, python_values
+from kithstars.llm.arrays import bytes_of, lists_of, offsets_of, python_values
 
 # Token ids travel as bytes, in this type.
 ID_TYPE = np.dtype("<u4")
 
-# The first so many distinct words of at most this length are remembered. Frequent ones come early.
-MAX_WORDS = 600_000
-MAX_WORD_LENGTH = 32
+# Words are remembered in a table of fixed size, one in each slot. A slot fills one line of the
+# processor's cache, so a word with more bytes or ids than these is encoded anew in each batch.
+SLOT_BITS = 21
+KEY_BYTES = 24
+MAX_IDS = 9
+SLOT = np.dtype([("key", "<u8", KEY_BYTES // 8), ("n_ids", ID_TYPE), ("ids", ID_TYPE, MAX_IDS)])
 
-# The most new words in one call, which bounds the memory that a very long text takes.
-ENCODED_AT_ONCE = 100_000
+# Odd numbers with well-mixed bits, one for each part of a key.
+MULTIPLIERS = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+
+# A byte that UTF-8 never uses fills up the keys.
+FILLER = 0xFF
+
+# The ids of some words laid end to end, and the offsets of the words among them.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class WordCache:
-    """Wraps a function from a list of words to the ids of each, as bytes."""
+    """Wraps a function that encodes a list of words."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], Encoded], words_at_once: int):
         self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
+        self._words_at_once = words_at_once
+
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return np.zeros(1 << SLOT_BITS, SLOT)
 
-    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words laid end to end, and the offsets of the words among them."""
+    def encode(self, words: pa.Array) -> Encoded:
+        """Encode words that may repeat, calling the wrapped function only for new ones."""
         numbered = words.dictionary_encode()
-        distinct = python_values(numbered.dictionary)
-        encoded = list(map(self._known.get, distinct))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), ENCODED_AT_ONCE):
-            some = unknown[start : start + ENCODED_AT_ONCE]
-            new_words = [distinct[index] for index in some]
-            for index, word, ids in zip(some, new_words, self._encode_words(new_words)):
-                encoded[index] = ids
-                if len(self._known) < MAX_WORDS and len(word) <= MAX_WORD_LENGTH:
-                    self._known[word] = ids
-        data, offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(numbered.indices))
-        return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
+        keys, fits = _keys(numbered.dictionary)
+        slots = ((keys ^ keys >> 29) @ MULTIPLIERS >> 64 - SLOT_BITS).astype(np.int64)
+        entries = self._table.take(slots)
+        is_known = fits & (entries["key"] == keys).all(axis=1)
+        known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        n_ids = entries["n_ids"] * is_known
+        parts = [entries["ids"][np.arange(MAX_IDS) < n_ids[:, None]]]
+        new_words = python_values(numbered.dictionary.take(unknown))
+        for start in range(0, len(unknown), self._words_at_once):
+            some = slice(start, start + self._words_at_once)
+            ids, offsets = self._encode_words(new_words[some])
+            parts.append(ids)
+            n_ids[unknown[some]] = np.diff(offsets)
+
+        order = np.concatenate([known, unknown])
+        ids, offsets = np.concatenate(parts), offsets_of(n_ids[order])
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        new = np.flatnonzero(~is_known & fits & (n_ids <= MAX_IDS))
+        self._remember(slots[new], keys[new], n_ids[new], _rows(ids, offsets[place[new]], MAX_IDS))
+        each_word = lists_of(ids, offsets).take(place[numbered.indices])
+        return each_word.flatten().to_numpy(), each_word.offsets.to_numpy()
+
+    def _remember(self, slots: np.ndarray, *columns: np.ndarray) -> None:
+        entries = np.empty(len(slots), SLOT)
+        for name, column in zip(SLOT.names, columns):
+            entries[name] = column
+        self._table.put(slots, entries)
+
+
+def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of each word as a row of numbers, and whether that row holds all of them."""
+    data, offsets = bytes_of(words)
+    lengths = np.diff(offsets)
+    keys = _rows(data, offsets[:-1], KEY_BYTES)
+    keys[np.arange(KEY_BYTES) >= lengths[:, None]] = FILLER
+    return keys.view("<u8"), lengths <= KEY_BYTES
+
+
+def _rows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    return np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, width)), width)[starts]

@@ -1,5 +1,6 @@
 """Packing against a deficit round-robin that runs token by token."""
 
+import random
 import zlib
 from collections import Counter, defaultdict, deque
 from fractions import Fraction
@@ -88,6 +89,9 @@ def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(
 def test_ids_equal_those_of_whole_texts(spark, name):
     texts = ["It's  ΟΔΟΣ e\u0301 \u0301x\xa0y\x1cz\x85", "a<|endoftext|>b 12,5\r\n", " ", None]
     texts += [".a.,'s b...c,\u0338 é. x", ",", "a \x01 b\x01"]
+    parts = "Th e J \u030c \u0338 's 'S ! #* . é 7 <|endoftext|> <|ENDOFTEXT|>".split() + [" "] * 3
+    dice = random.Random(0)
+    texts += ["".join(dice.choices(parts, k=n % 30)) for n in range(2_000)]
     found = with_token_ids(documents(spark, texts), tokenizer_file(name), END)
     assert_same_rows(
         [(doc, unpacked(ids)) for doc, ids in rows_of(found.select("doc_id", "ids"))],

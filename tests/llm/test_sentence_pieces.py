@@ -59,8 +59,9 @@ def test_a_unigram_model_takes_the_most_probable_path(words):
         options = [p for p in spelling.values() if rest.startswith(p)]
         return max((scores.get(p, 0) + best(rest[len(p) :]) for p in options), default=0)
 
-    for word, ids in zip(words, PieceLattice(pieces, list(range(256)), False).encode(words)):
-        chosen = [spelling[index] for index in np.frombuffer(ids, "<u4")]
+    ids, offsets = PieceLattice(pieces, list(range(256)), by_merges=False).encode(words)
+    for word, of_word in zip(words, np.split(ids, offsets[1:-1])):
+        chosen = [spelling[index] for index in of_word]
         assert "".join(chosen) == word
         assert math.isclose(sum(scores.get(piece, 0) for piece in chosen), best(word))
 
