@@ -23,8 +23,8 @@ from kithstars.llm.word_cache import WordCache
 # How a model file spells a space.
 SPACE_MARK = "▁"
 
-# The most words in one suffix array, which bounds the memory that a very long text takes.
-WORDS_AT_ONCE = 100_000
+# The most words in one suffix array, which bounds the memory of its edges.
+WORDS_AT_ONCE = 30_000
 
 
 class PieceModel:

@@ -22,6 +22,9 @@ from kithstars.llm.word_cache import ID_TYPE, Encoded, WordCache
 WORDS_AT_ONCE = 64
 DIVIDER = "\x01"
 
+# A new word costs so much that a cache of 128 MB in each worker pays.
+CACHE_SLOT_BITS = 21
+
 # Marks that end a word when they follow a letter.
 STOPS = ".,;:!?#$%&*"
 
@@ -70,7 +73,7 @@ class _Encoder:
             added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
             marked = [f" The{mark}end" for mark in STOPS + string.whitespace]
             probe = " ".join([*marked, *added, *map(str.capitalize, added)])
-            self._words = WordCache(self._encode_words, WORDS_AT_ONCE)
+            self._words = WordCache(self._encode_words, WORDS_AT_ONCE, CACHE_SLOT_BITS)
             if next(self.encode(pa.array([probe]))) != self._ids(probe).tobytes():
                 self._words = None
 

@@ -13,7 +13,6 @@ ID_TYPE = np.dtype("<u4")
 
 # Words are remembered in a table of fixed size, one in each slot. A slot fills one line of the
 # processor's cache, so a word with more bytes or ids than these is encoded anew in each batch.
-SLOT_BITS = 21
 KEY_BYTES = 24
 MAX_IDS = 9
 SLOT = np.dtype([("key", "<u8", KEY_BYTES // 8), ("n_ids", ID_TYPE), ("ids", ID_TYPE, MAX_IDS)])
@@ -29,21 +28,24 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class WordCache:
-    """Wraps a function that encodes a list of words."""
+    """Wraps a function that encodes a list of words. The table has ``2 ** slot_bits`` slots."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Encoded], words_at_once: int):
+    def __init__(
+        self, encode_words: Callable[[list[str]], Encoded], words_at_once: int, slot_bits: int = 19
+    ):
+        self._slot_bits = slot_bits
         self._encode_words = encode_words
         self._words_at_once = words_at_once
 
     @cached_property
     def _table(self) -> np.ndarray:
-        return np.zeros(1 << SLOT_BITS, SLOT)
+        return np.zeros(1 << self._slot_bits, SLOT)
 
     def encode(self, words: pa.Array) -> Encoded:
         """Encode words that may repeat, calling the wrapped function only for new ones."""
         numbered = words.dictionary_encode()
         keys, fits = _keys(numbered.dictionary)
-        slots = ((keys ^ keys >> 29) @ MULTIPLIERS >> 64 - SLOT_BITS).astype(np.int64)
+        slots = ((keys ^ keys >> 29) @ MULTIPLIERS >> 64 - self._slot_bits).astype(np.int64)
         entries = self._table.take(slots)
         is_known = fits & (entries["key"] == keys).all(axis=1)
         known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -21,11 +20,9 @@ def spell(words):
 @settings(deadline=None)
 @given(st.lists(WORDS, max_size=4), st.sampled_from([1, 6]))
 def test_cached_ids_equal_fresh_ones(batches, slot_bits):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("kithstars.llm.word_cache.SLOT_BITS", slot_bits)
-        cache = WordCache(spell, words_at_once=3)
-        for words in batches * 2:
-            assert all(map(np.array_equal, cache.encode(pa.array(words, "utf8")), spell(words)))
+    cache = WordCache(spell, words_at_once=3, slot_bits=slot_bits)
+    for words in batches * 2:
+        assert all(map(np.array_equal, cache.encode(pa.array(words, "utf8")), spell(words)))
 
 
 def test_a_word_is_encoded_once():
