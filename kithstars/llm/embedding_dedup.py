@@ -33,7 +33,7 @@ from kithstars.sources.scratch import tidy
 # A large cell is cut into blocks of about this size, and each two blocks make a tile.
 BLOCK_VECTORS = 1_024
 
-# The coordinates that a task encodes at once.
+# The coordinates that a task encodes or multiplies at once.
 NUMBERS_AT_ONCE = 1 << 15
 
 CELL = ["space", "cell"]
@@ -77,10 +77,10 @@ def group_similar_vectors(
     compare = partial(_compare, threshold=threshold, confidence=confidence, seed=seed)
     matches = map_batches(_tiles(coded), compare, "node BIGINT, root BIGINT, n_linked BIGINT")
     to_pivots = coded.where("node != clique").selectExpr("node", "clique", "0L")
-    matches = CompactTable(matches.union(to_pivots), n=F.count("*"))
+    matches = CompactTable(matches.union(to_pivots)).rows
 
-    roots = smallest_reachable(matches.rows.select("node", "root"), matches.metrics["n"])
-    linked = matches.rows.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
+    roots = smallest_reachable(matches)
+    linked = matches.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
     sizes = coded.groupBy("clique").agg(F.sum("copies").alias("n_clique"))
     outcomes = (
         lookup(coded.select("node", "clique"), sizes, "clique")
@@ -241,9 +241,21 @@ def _linked_pairs(
         return rows, columns
 
     left, right = left.take(rows), right.take(columns)
-    unsettled = plausible[np.ix_(rows, columns)] & ~_met_earlier(left, right)
-    one, other = np.nonzero(unsettled & (_units(left) @ others[columns].T >= threshold))
-    return rows[one], columns[other]
+    one, other = np.nonzero(plausible[np.ix_(rows, columns)] & ~_met_earlier(left, right))
+    linked = exact_cosines(_units(left), others, one, columns[other]) >= threshold
+    return rows[one[linked]], columns[other[linked]]
+
+
+def exact_cosines(
+    units: np.ndarray, others: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The inner products of just the listed pairs of unit vectors, in double precision."""
+    cosines = np.empty(len(rows))
+    step = max(1, NUMBERS_AT_ONCE // units.shape[1])
+    for start in range(0, len(rows), step):
+        part = slice(start, start + step)
+        cosines[part] = np.einsum("ij,ij->i", units[rows[part]], others[columns[part]])
+    return cosines
 
 
 def _met_earlier(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:

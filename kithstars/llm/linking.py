@@ -1,21 +1,15 @@
 """From links between near duplicates to the groups that they connect."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstars.llm.batches import Columns, map_batches
 from kithstars.llm.tables import CompactTable
 from kithstars.operators.components import connected_components
+from kithstars.sources.scratch import tidy
 
 LINK_SCHEMA = "node BIGINT, root BIGINT"
 
-# Up to this many links are connected by one task. More take passes of distributed contraction.
-MAX_TASK_LINKS = 1_000_000
-
 
 def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace links by one from each node to the smallest node it reaches, if that is another.
@@ -34,17 +28,14 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
     return nodes[moved], nodes[roots][moved]
 
 
-def smallest_reachable(links: DataFrame, n_links: int) -> DataFrame:
-    """``(node, root)`` for each node that reaches a smaller one over stored ``links``."""
-    if n_links <= MAX_TASK_LINKS:
-        return CompactTable(map_batches(links.coalesce(1), _connect, LINK_SCHEMA)).rows
-    nodes = links.select(F.explode(F.array("node", "root")).alias("user_id")).distinct()
-    groups = connected_components(nodes, links.toDF("user_a", "user_b"))
-    roots = groups.selectExpr("user_id AS node", "component_id AS root").where("node != root")
-    return CompactTable(roots).rows
+@tidy
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for each node that reaches a smaller one over stored ``links``.
 
-
-def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    if gathered := list(batches):
-        links = pa.concat_batches(gathered)
-        yield spanning_stars(links["node"].to_numpy(), links["root"].to_numpy())
+    The links are contracted in distributed passes however few they are, so no task holds a whole
+    group. Repeated links and links of a node to itself change nothing.
+    """
+    edges = links.where("node != root").selectExpr("node AS user_a", "root AS user_b")
+    nodes = edges.select(F.explode(F.array(*edges.columns)).alias("user_id")).distinct()
+    roots = connected_components(nodes, edges).selectExpr("user_id AS node", "component_id AS root")
+    return CompactTable(roots.where("node != root")).rows

@@ -105,8 +105,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Every row's key and fingerprint, and as ``group`` the smallest fingerprint it reaches."""
     keyed = docs.select(*document_key(), "doc_id", "text")
     members = CompactTable(with_fingerprints(keyed, shingle_words).drop("text")).rows
-    links = CompactTable(link_fingerprints(members, max_distance), n=F.count("*"))
-    roots = smallest_reachable(links.rows, links.metrics["n"]).toDF("fingerprint", "group")
+    links = CompactTable(link_fingerprints(members, max_distance)).rows
+    roots = smallest_reachable(links).toDF("fingerprint", "group")
     grouped = lookup(members, roots, "fingerprint", "left")
     return grouped.withColumn("group", F.coalesce("group", "fingerprint"))
 

@@ -18,7 +18,6 @@ def any_scale(request, spark, monkeypatch):
         for name, value in {
             "embedding_dedup.BLOCK_VECTORS": 16,
             "direction_cells.CELL_VECTORS": 2,
-            "linking.MAX_TASK_LINKS": 0,
             "repeated_passages.MAX_SHARD_BYTES": 150,
             "repeated_passages.PASSAGE_WINDOWS": 64,
             "simhash.LOAD_SAMPLING": 1,

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from kithstars.llm import binary_codes, queries
+from kithstars.llm import binary_codes, embedding_dedup, queries
 from kithstars.llm.embedding_dedup import group_similar_vectors
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import smallest_linked, stored_rows, table, with_clashing_columns
@@ -83,6 +83,15 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     assert np.mean(estimates + 4 * errors >= 0.98) < 0.001
 
 
+@pytest.mark.parametrize("n_pairs", [0, 1, 5_000])
+def test_listed_pairs_get_their_exact_cosines(n_pairs):
+    dice = np.random.default_rng(3)
+    units, others = unit(dice.standard_normal((50, 64))), unit(dice.standard_normal((70, 64)))
+    rows, columns = dice.integers(50, size=n_pairs), dice.integers(70, size=n_pairs)
+    found = embedding_dedup.exact_cosines(units, others, rows, columns)
+    assert found == pytest.approx((units @ others.T)[rows, columns], abs=1e-14)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, unusable[n % 6], 0) for n in range(12)] + [(n, [1.0, 1.0], None) for n in (12, 13)]

@@ -10,7 +10,6 @@ from xxhash import xxh64_intdigest
 
 from kithstars.llm import queries
 from kithstars.llm.covering_code import covering_code
-from kithstars.llm.linking import spanning_stars
 from kithstars.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import corpus
@@ -72,12 +71,6 @@ def test_a_chain_of_edits_is_one_group(spark, any_scale):
     assert_same_rows(found, expected.items())
 
 
-def test_spanning_stars_follow_long_paths():
-    path = np.random.default_rng(0).permutation(1_000)
-    nodes, roots = spanning_stars(path[:-1], path[1:])
-    assert nodes.tolist() == list(range(1, 1_000)) and not roots.any()
-
-
 def test_odd_rows_and_an_empty_table(spark):
     docs = corpus.odd_documents(spark)
     signed = rows_of(group_near_duplicates(docs))
