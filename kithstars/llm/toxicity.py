@@ -14,7 +14,7 @@ from kithstars.llm.arrays import lists_of, offsets_of, run_starts
 from kithstars.llm.batches import Columns, bounded, map_batches, with_computed
 from kithstars.llm.documents import valid_text
 from kithstars.llm.noisy_or import Bags, NoisyOr
-from kithstars.llm.sentences import Sentences
+from kithstars.llm.sentences import STEM_LENGTHS, Sentences
 
 # A cue must be so many times as common in toxic documents as in clean ones, and its G statistic
 # must pass the 0.1% level.
@@ -22,7 +22,7 @@ MIN_CUE_RATIO = 3
 MIN_CUE_EVIDENCE = 10.83
 
 # A cue's prior weight is this many times its evidence beyond that, for each toxic document.
-PRIOR_SCALE = 8
+PRIOR_SCALE = 16
 
 SCORES = "score DOUBLE, offending ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>"
 BAGS = (
@@ -56,7 +56,7 @@ def fit_toxicity(
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     examples = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(sample), "doc_id")
-    priors = _strongest_cues(examples, max_cues)
+    priors = _without_idle_stems(_strongest_cues(examples, max_cues))
     cues = list(priors)
 
     texts = examples.select(F.xxhash64("text").alias("content"), "toxic", "text")
@@ -106,6 +106,20 @@ def _strongest_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     return dict(strongest.select("cue", prior).collect())
 
 
+def _without_idle_stems(priors: dict[str, float]) -> dict[str, float]:
+    """Drop each stem that tells no more than a word or a longer stem that begins with it.
+
+    The labels say nothing against the other words of such a stem, which it would accuse too.
+    """
+    idle = {
+        stem
+        for cue, prior in priors.items()
+        for stem in (f"{cue[:n]}-" for n in STEM_LENGTHS if n < len(cue.removesuffix("-")))
+        if stem in priors and priors[stem] <= prior
+    }
+    return {cue: prior for cue, prior in priors.items() if cue not in idle}
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """For each feature of a batch, the toxic and the clean documents that have it."""
     for batch in bounded(batches, "text"):

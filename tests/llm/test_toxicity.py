@@ -43,6 +43,22 @@ def test_the_offending_sentence_is_located_at_the_end_of_a_long_text(spark, mode
     assert [texts[0][span.start : span.end] for span in toxic.offending] == [sentence]
 
 
+def test_a_word_that_only_begins_like_an_insult_is_clean(spark, model):
+    texts = [f"{prose('x')} {word} {prose('y')}" for word in ("grumble", "fizzy", "grumbolt")]
+    scored = score_toxicity(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert scored[0].score < 0.1 and scored[1].score < 0.1 and scored[2].score > 0.9
+
+
+def test_a_stem_seen_with_several_endings_catches_a_new_one(spark):
+    texts = [prose(n) for n in range(240)]
+    for n in range(0, 240, 4):
+        texts[n] += f" snarkle{['s', 'd', 'ry'][n % 3]}"
+    labels = table(spark, [(n, None, int(n % 4 == 0)) for n in range(240)], "labels")
+    inflected = fit_toxicity(documents(spark, texts), labels)
+    unseen = documents(spark, [f"{prose('x')} snarkleish"])
+    assert score_toxicity(unseen, inflected).first().score > 0.9
+
+
 def test_odd_rows_and_an_empty_table(spark, model):
     scores = rows_of(score_toxicity(odd_documents(spark), model).select("doc_id", "score"))
     assert len(scores) == len(odd_rows())
