@@ -8,7 +8,7 @@ Only trees and hashes are shuffled for that, and no task sees all pages of a hos
 """
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -17,15 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from kithstars.functions.numbers import hash_bucket
 from kithstars.llm.arrays import python_values
 from kithstars.llm.batches import Columns, bounded, map_batches
 from kithstars.llm.documents import valid_text
-from kithstars.llm.page_regions import content_nodes, furniture_of
+from kithstars.llm.page_regions import ARTICLE_SHARE, content_nodes, furniture_of
 from kithstars.llm.page_trees import Block, Node, Page
 from kithstars.llm.tables import CompactTable
 from kithstars.llm.tree_matching import Template
 from kithstars.operators.joins import lookup
-from kithstars.operators.ranking import top_per_group
 from kithstars.sources.scratch import tidy
 
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
@@ -34,19 +34,26 @@ BLOCK_SEPARATOR = "\n\n"
 # The hash of a block's text, its characters, and how many of those are links.
 MEASURES = "text BIGINT, chars BIGINT, links BIGINT"
 
+# About so many trees are merged at once. A host with more of them takes more passes.
+TREES_PER_MERGE = 32
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 
 class Wrapper(NamedTuple):
-    """A host's template, whether each slot is content, and the ``(slot, hash)`` of fixed texts."""
+    """A host's template, whether each slot is content, and the ``(slot, hash)`` of fixed texts.
+
+    ``shares`` tells how much of an average article each slot holds on the pages that fill it.
+    """
 
     template: str
     content: list[bool]
     constants: Collection[tuple[int, int]]
+    shares: list[float]
 
 
 @tidy
-def induce_wrappers(
-    pages: DataFrame, min_pages: int = 4, min_share: float = 0.8, n_layouts: int = 32
-) -> DataFrame:
+def induce_wrappers(pages: DataFrame, min_pages: int = 4, min_share: float = 0.8) -> DataFrame:
     """``(host, wrapper)`` for each host with two or more distinct pages, the wrapper as JSON.
 
     Pages with the same content count once, so copies of an article never make it look constant.
@@ -55,34 +62,27 @@ def induce_wrappers(
         pages: rows with ``url`` and ``html``.
         min_pages: a constant text must be in the same slot on at least so many distinct pages.
         min_share: it must also be there on this share of the host's distinct pages.
-        n_layouts: the template is grown from so many of the host's most common trees. Pages with
-            any other tree are aligned and counted all the same.
     """
     hosted = pages.select(_host(), valid_text("html").alias("html")).where("host != ''")
     schema = f"host STRING, tree STRING, blocks ARRAY<STRUCT<node INT, {MEASURES}>>"
     outlines = CompactTable(map_batches(hosted, _outline, schema).distinct()).rows
 
-    layouts = CompactTable(outlines.groupBy("host", "tree").count()).rows
-    common = top_per_group(layouts, ["host"], [F.desc("count"), "tree"], n_layouts)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "tree")))["tree"]
-    sizes = layouts.groupBy("host").agg(F.sum("count").alias("n_pages"))
-    hosts = sizes.where("n_pages > 1").join(
-        common.groupBy("host").agg(in_order.alias("trees")), "host"
-    )
-    schema = "host STRING, n_pages BIGINT, template STRING"
-    templates = CompactTable(map_batches(hosts, _merge_trees, schema)).rows
+    templates = _templates(outlines)
 
-    schema = f"host STRING, n_pages BIGINT, slot INT, {MEASURES}"
+    schema = f"host STRING, n_pages BIGINT, slot INT, {MEASURES}, opens_slot BOOLEAN"
     filled = map_batches(lookup(outlines, templates, "host"), _fill_slots, schema)
     is_constant = F.count("*") >= F.greatest(F.lit(min_pages), F.max("n_pages") * min_share)
     texts = filled.groupBy("host", "slot", "text").agg(
-        is_constant.alias("constant"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
+        is_constant.alias("constant"),
+        *[F.sum(amount).alias(amount) for amount in ("chars", "links")],
+        F.count_if("opens_slot").alias("pages"),
     )
     slots = texts.groupBy("host", "slot").agg(
         *[F.expr(f"sum(IF(constant, 0, {amount})) AS {amount}") for amount in ("chars", "links")],
         F.expr("collect_list(IF(constant, text, NULL)) AS constants"),
+        F.sum("pages").alias("pages"),
     )
-    listed = F.expr("collect_list(struct(slot, chars, links, constants)) AS slots")
+    listed = F.expr("collect_list(struct(slot, chars, links, constants, pages)) AS slots")
     described = slots.groupBy("host").agg(listed).join(templates, "host")
     return CompactTable(map_batches(described, _decide, "host STRING, wrapper STRING")).rows
 
@@ -94,7 +94,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and comments. Character references are decoded, white space within a block
     becomes one space, and blocks are joined by an empty line. A null or empty page gives ''. A page
-    without a host or a wrapper, or with nothing in the content slots, serves as its own template.
+    without a host or a wrapper, or whose story misses the content slots, serves as its own
+    template. Elements without a slot are judged on their page too.
     Repeated rows get equal texts, an empty table stays empty, and other columns are ignored.
 
     Args:
@@ -107,6 +108,33 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return map_batches(wrapped, _extract, "page_id BIGINT, url STRING, text STRING")
 
 
+def _templates(outlines: DataFrame) -> DataFrame:
+    """``(host, n_pages, template)``, grown from every distinct tree of a host with several pages.
+
+    The trees are dealt into small parts by their hash. Each part is merged into one tree, the most
+    common first, and the results are merged likewise until the host has one left.
+    """
+    layouts = CompactTable(outlines.groupBy("host", "tree").agg(F.count("*").alias("n_pages"))).rows
+    totals = layouts.groupBy("host").agg(F.count("*").alias("n_parts"), F.sum("n_pages").alias("n"))
+    sizes = CompactTable(totals.where("n > 1").drop("n"), most=F.max("n_parts"))
+    trees = lookup(layouts, sizes.rows, "host").withColumn("part", F.xxhash64("tree"))
+    merged, covered = CompactTable(_merge_parts(trees)), TREES_PER_MERGE
+    while covered < (sizes.metrics["most"] or 0):
+        merged, covered = merged.replace(_merge_parts(merged.rows)), covered * TREES_PER_MERGE
+    return merged.rows.select("host", "n_pages", F.col("tree").alias("template"))
+
+
+def _merge_parts(trees: DataFrame) -> DataFrame:
+    n_parts = F.ceil(F.col("n_parts") / TREES_PER_MERGE)
+    dealt = trees.withColumns({"n_parts": n_parts, "part": hash_bucket(n_parts, "part")})
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("n_pages"), "tree")))["tree"]
+    parts = dealt.groupBy("host", "n_parts", "part").agg(
+        F.sum("n_pages").alias("n_pages"), in_order.alias("trees")
+    )
+    schema = "host STRING, n_parts BIGINT, part BIGINT, n_pages BIGINT, tree STRING"
+    return map_batches(parts, _merge_trees, schema)
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract(valid_text("url"), HOST, 1)).alias("host")
 
@@ -134,8 +162,8 @@ def _slots(template: str, tree: str) -> dict[int, int]:
 
 @lru_cache(maxsize=256)
 def _parse_wrapper(stored: str) -> Wrapper:
-    template, content, constants = json.loads(stored)
-    return Wrapper(template, content, set(map(tuple, constants)))
+    template, content, constants, shares = json.loads(stored)
+    return Wrapper(template, content, set(map(tuple, constants)), shares)
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -150,7 +178,8 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _merge_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         merged = (Template([*map(_parse_tree, trees.as_py())]) for trees in batch["trees"])
-        yield batch["host"], batch["n_pages"], [json.dumps(each.as_tree()) for each in merged]
+        stored = [json.dumps(each.as_tree()) for each in merged]
+        yield batch["host"], batch["n_parts"], batch["part"], batch["n_pages"], stored
 
 
 def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -160,7 +189,10 @@ def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             slot_of = _slots(page["template"], page["tree"])
             blocks = (block.values() for block in page["blocks"] if block["node"] in slot_of)
             filled = {(slot_of[node], text): amounts for node, text, *amounts in blocks}
-            rows += [(page["host"], page["n_pages"], *key, *filled[key]) for key in filled]
+            seen = set()
+            for (slot, text), amounts in filled.items():
+                rows.append((page["host"], page["n_pages"], slot, text, *amounts, slot not in seen))
+                seen.add(slot)
         if rows:
             yield list(zip(*rows))
 
@@ -168,14 +200,25 @@ def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in bounded(batches, "template"):
         wrappers = []
-        for template, slots in zip(batch["template"].to_pylist(), batch["slots"].to_pylist()):
+        for host in batch.to_pylist():
+            template, slots = host["template"], host["slots"]
             amounts = [(slot["slot"], slot["chars"], slot["links"]) for slot in slots]
             constants = sorted((slot["slot"], text) for slot in slots for text in slot["constants"])
             content = content_nodes(_parse_tree(template), amounts)
-            wrappers.append(Wrapper(template, content, constants))
+            shares = _article_shares(slots, content, host["n_pages"])
+            wrappers.append(Wrapper(template, content, constants, shares))
         yield batch["host"], list(map(json.dumps, wrappers))
 
 
+def _article_shares(slots: list[dict], content: list[bool], n_pages: int) -> list[float]:
+    filled = [slot for slot in slots if content[slot["slot"]] and slot["chars"] > slot["links"]]
+    average = sum(slot["chars"] - slot["links"] for slot in filled) / n_pages
+    shares = [0.0] * len(content)
+    for slot in filled:
+        shares[slot["slot"]] = (slot["chars"] - slot["links"]) / slot["pages"] / average
+    return shares
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in bounded(batches, "html"):
         texts = map(_main_text, python_values(batch["html"]), python_values(batch["wrapper"]))
@@ -184,14 +227,48 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _main_text(html: str, stored_wrapper: str | None) -> str:
     tree, blocks = _read(html)
-    content = [False] * len(tree)
     if stored_wrapper:
-        template, is_content, constants = _parse_wrapper(stored_wrapper)
-        slot_of = _slots(template, json.dumps(tree))
-        blocks = [b for b in blocks if (slot_of.get(b.node), _hash(b.text)) not in constants]
-        for number, node in enumerate(tree):
-            slot = slot_of.get(number)
-            content[number] = content[node.parent] if slot is None else is_content[slot]
-    if not any(content[block.node] for block in blocks):
-        content = content_nodes(tree, [(node, len(text), links) for node, text, links in blocks])
+        wrapper = _parse_wrapper(stored_wrapper)
+        slot_of = _slots(wrapper.template, json.dumps(tree))
+        fixed = wrapper.constants
+        blocks = [b for b in blocks if (slot_of.get(b.node), _hash(b.text)) not in fixed]
+        content = _wrapped_content(tree, blocks, wrapper, slot_of)
+    else:
+        content = _own_content(tree, blocks)
     return BLOCK_SEPARATOR.join(block.text for block in blocks if content[block.node])
+
+
+def _own_content(tree: tuple[Node, ...], blocks: list[Block]) -> list[bool]:
+    return content_nodes(tree, [(node, len(text), links) for node, text, links in blocks])
+
+
+def _wrapped_content(
+    tree: tuple[Node, ...], blocks: list[Block], wrapper: Wrapper, slot_of: dict[int, int]
+) -> list[bool]:
+    """The host's verdict on each node, widened by the page's own where it would miss the story.
+
+    That is so if much of the prose has no slot, or if the page fills only such content slots as
+    hold a headline or a date line. A short story in the slot for stories is left as it is.
+    """
+    own, content = _own_content(tree, blocks), []
+    for number, node in enumerate(tree):
+        if number in slot_of:
+            content.append(wrapper.content[slot_of[number]])
+        else:
+            content.append(content[node.parent] or own[number])
+
+    little = (1 - ARTICLE_SHARE) * _prose(blocks)
+    found = [block for block in blocks if content[block.node]]
+    filled = {slot_of[block.node] for block in found if block.node in slot_of}
+    is_marginal = sum(wrapper.shares[slot] for slot in filled) < 1 - ARTICLE_SHARE
+    if (
+        all(tree[block.node].tag in HEADINGS for block in found)
+        or (is_marginal and _prose(found) < little)
+        or _prose(block for block in blocks if block.node not in slot_of) > little
+    ):
+        return [by_host or by_page for by_host, by_page in zip(content, own)]
+    return content
+
+
+def _prose(blocks: Iterable[Block]) -> int:
+    return sum(len(block.text) - block.link_chars for block in blocks)

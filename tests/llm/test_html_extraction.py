@@ -58,6 +58,40 @@ def test_the_host_decides_which_varying_slot_is_the_article(spark):
     assert texts_of(site(spark, pages[:1])) == [prose("Brief.", 12)]
 
 
+def test_a_rare_layout_keeps_both_of_its_articles(spark, any_scale):
+    pages = [f"<article><p>{prose(n)}</article>" + "<div></div>" * (n % 40) for n in range(80)]
+    pages.append(f"<article><p>{prose(80)}</article><article><p>{prose(81)}</article>")
+    expected = [*map(prose, range(80)), f"{prose(80)}\n\n{prose(81)}"]
+    assert texts_of(site(spark, pages)) == expected
+
+
+def test_constant_text_is_learned_from_rare_layouts(spark):
+    def page(n, layout, ending=""):
+        boxes = "<div></div>" * (layout % 20) + "<section></section>" * (layout // 20)
+        return f"<article><p>{prose(n)}</p>{ending}</article>{boxes}"
+
+    pages = [page(n, n // 2) for n in range(80)]
+    pages += [page(n, n, "<blockquote>Tell your friends.</blockquote>") for n in range(80, 420)]
+    assert texts_of(site(spark, pages)) == list(map(prose, range(420)))
+
+
+@pytest.mark.parametrize("date", ["", "Monday"])
+def test_a_story_outside_the_usual_slot_is_kept(spark, date):
+    tops = [f"<div><h1>Story {n}</h1><p class=date>{date * (n + 1)}</p>" for n in range(10)]
+    pages = [f"{tops[0]}</div><section><p>{prose(0, 150)}</section>"]
+    pages += [f"{tops[n]}<p>{prose(n, 150)}</div>" for n in range(1, 10)]
+    blocks = [(f"Story {n}", date * (n + 1), prose(n, 150)) for n in range(10)]
+    assert texts_of(site(spark, pages)) == ["\n\n".join(filter(None, each)) for each in blocks]
+
+
+def test_elements_that_the_wrapper_never_saw_are_judged_on_their_page(spark):
+    pages = [f"<article><p>{prose(n)}</article>" for n in range(6)]
+    wrappers = induce_wrappers(site(spark, pages[:4]))
+    new = [f"{pages[4]}<article><p>The end.</article>", f"{pages[5]}<div><p>{prose(6, 200)}</div>"]
+    expected = [f"{prose(4)}\n\nThe end.", f"{prose(5)}\n\n{prose(6, 200)}"]
+    assert texts_of(site(spark, new), wrappers) == expected
+
+
 def test_copies_of_an_article_do_not_make_it_template(spark):
     pages = [f"<nav>{n}</nav><div class=ad-{n}>{n}</div><div><p>{prose(0)}</div>" for n in range(9)]
     assert texts_of(site(spark, pages)) == [prose(0)] * 9
