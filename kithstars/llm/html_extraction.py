@@ -140,11 +140,16 @@ def _host() -> Column:
 
 
 def _read(html: str) -> tuple[tuple[Node, ...], list[Block]]:
-    """A page's tree, and its blocks outside the elements that declare themselves furniture."""
+    """A page's tree and blocks, without the elements that declare themselves furniture."""
     page = Page(html)
-    tree = tuple(page.nodes)
-    furniture, _ = furniture_of(tree)
-    return tree, [block for block in page.blocks if not furniture[block.node]]
+    furniture, _ = furniture_of(tuple(page.nodes))
+    tree, kept = [], {}
+    for number, (parent, tag, hints) in enumerate(page.nodes):
+        if not furniture[number]:
+            kept[number] = len(tree)
+            tree.append(Node(kept.get(parent, -1), tag, hints))
+    blocks = [Block(kept[node], text, links) for node, text, links in page.blocks if node in kept]
+    return tuple(tree), blocks
 
 
 def _hash(text: str) -> int:

@@ -1,18 +1,25 @@
 """Simple tree matching (Yang, 1991), and a template tree grown by it (Zhai and Liu, WWW 2005)."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import islice
+from math import isqrt
+from typing import NamedTuple
+
+import numpy as np
 
 from kithstars.llm.page_trees import Node
 
-# A template stops growing here. Elements without a slot are then judged on their page alone.
-MAX_SLOTS = 1_000
+# The weight of two matched nodes with equal hints. With other hints it is 1.
+FULL_MATCH = 3
 
 
 class Template:
     """An ordered tree of *slots*, which the trees of one host's pages are aligned to."""
 
     def __init__(self, trees: Sequence[Sequence[Node]]):
-        self.slots = list(trees[0][:MAX_SLOTS])
+        self.slots = list(trees[0])
         self._children = _children_of(self.slots)
         for tree in trees[1:]:
             self._absorb(tree)
@@ -22,23 +29,17 @@ class Template:
 
         Only equal tags match. Equal hints make a match count three times.
         """
-        children = _children_of(tree)
-
-        def match(node: int, slot: int) -> tuple[int, tuple]:
-            row = [(0, ())] * (len(self._children[slot]) + 1)
-            for child in children[node]:
-                previous, row = row, [(0, ())]
-                for column, other in enumerate(self._children[slot]):
-                    best = max(row[column], previous[column + 1], key=lambda cell: cell[0])
-                    if tree[child].tag == self.slots[other].tag:
-                        weight, pairs = match(child, other)
-                        if previous[column][0] + weight > best[0]:
-                            best = (previous[column][0] + weight, previous[column][1] + pairs)
-                    row.append(best)
-            own = 3 if tree[node].hints == self.slots[slot].hints else 1
-            return own + row[-1][0], ((node, slot), *row[-1][1])
-
-        return dict(match(0, 0)[1])
+        children, matcher = _children_of(tree), _Matcher()
+        node_shapes = matcher.shapes_of(tree, children)
+        slot_shapes = matcher.shapes_of(self.slots, self._children)
+        slot_of, waiting = {}, [(0, 0)]
+        while waiting:
+            node, slot = waiting.pop()
+            slot_of[node] = slot
+            nodes, slots = children[node], self._children[slot]
+            pairs = matcher.pairs([node_shapes[n] for n in nodes], [slot_shapes[n] for n in slots])
+            waiting += [(nodes[left], slots[right]) for left, right in pairs]
+        return slot_of
 
     def as_tree(self) -> list[Node]:
         """The slots in document order, from which ``Template([tree])`` rebuilds it."""
@@ -53,17 +54,101 @@ class Template:
         """Give each unmatched node a new slot, just after the slot of its previous sibling."""
         slot_of = self.align(tree)
         for node, children in enumerate(_children_of(tree)):
-            if node not in slot_of:
-                continue
-            siblings, place = self._children[slot_of[node]], 0
+            added, previous = {}, None
             for child in children:
-                if child not in slot_of and len(self.slots) < MAX_SLOTS:
+                if child in slot_of:
+                    previous = slot_of[child]
+                else:
                     slot_of[child] = len(self.slots)
-                    siblings.insert(place, len(self.slots))
+                    added.setdefault(previous, []).append(len(self.slots))
                     self.slots.append(tree[child]._replace(parent=slot_of[node]))
                     self._children.append([])
-                if child in slot_of:
-                    place = siblings.index(slot_of[child]) + 1
+            siblings = added.get(None, [])
+            for slot in self._children[slot_of[node]]:
+                siblings += [slot, *added.get(slot, ())]
+            self._children[slot_of[node]] = siblings
+
+
+class _Shape(NamedTuple):
+    """A subtree: the label of its root, the shapes of its children, and its number of nodes."""
+
+    tag: str
+    hints: str
+    children: tuple[int, ...]
+    size: int
+
+
+class _Matcher:
+    """Matches lists of siblings. Equal subtrees share a numbered shape, and are weighed as one."""
+
+    def __init__(self):
+        self._shapes: list[_Shape] = []
+        self._numbers: dict[_Shape, int] = {}
+        self._weight = lru_cache(maxsize=65_536)(self._weigh)
+
+    def shapes_of(self, tree: Sequence[Node], children: list[list[int]]) -> list[int]:
+        """The shape of each node of a tree that lists parents first."""
+        numbers = [0] * len(tree)
+        for node in reversed(range(len(tree))):
+            below = tuple(numbers[child] for child in children[node])
+            size = 1 + sum(self._shapes[number].size for number in below)
+            shape = _Shape(tree[node].tag, tree[node].hints, below, size)
+            numbers[node] = self._numbers.setdefault(shape, len(self._shapes))
+            if numbers[node] == len(self._shapes):
+                self._shapes.append(shape)
+        return numbers
+
+    def pairs(self, left: Sequence[int], right: Sequence[int]) -> Iterator[tuple[int, int]]:
+        """The places that a heaviest matching of two lists of shapes joins, the earliest on a tie.
+
+        Only some rows of the table of weights are kept, and those between are computed again on
+        the way back, so that long lists need little memory.
+        """
+        n_equal = _common_start(left, right)
+        yield from zip(range(n_equal), range(n_equal))
+        left, right = left[n_equal:], right[n_equal:]
+        if not left or not right:
+            return
+        step, column = isqrt(len(left)) + 1, len(right)
+        kept = islice(self._rows(left, right), 0, None, step)
+        for start, first in reversed(list(zip(range(0, len(left), step), kept))):
+            rows = list(self._rows(left[start : start + step], right, first))
+            for at in reversed(range(len(rows) - 1)):
+                previous, row = rows[at], rows[at + 1]
+                column = int(row.searchsorted(row[column]))
+                if previous[column] < row[column]:
+                    column -= 1
+                    yield n_equal + start + at, n_equal + column
+
+    def _weigh(self, first: int, second: int) -> int:
+        one, other = self._shapes[first], self._shapes[second]
+        if one.tag != other.tag:
+            return 0
+        n_equal = _common_start(one.children, other.children)
+        weight = FULL_MATCH if one.hints == other.hints else 1
+        weight += FULL_MATCH * sum(self._shapes[child].size for child in one.children[:n_equal])
+        left, right = one.children[n_equal:], other.children[n_equal:]
+        if left and right:
+            weight += int(deque(self._rows(left, right), maxlen=1)[0][-1])
+        return weight
+
+    def _rows(
+        self, left: Sequence[int], right: Sequence[int], first: np.ndarray | None = None
+    ) -> Iterator[np.ndarray]:
+        """For each prefix of ``left``, its best weight with each prefix of ``right``."""
+        distinct: dict[int, int] = {}
+        places = np.array([distinct.setdefault(shape, len(distinct)) for shape in right])
+        yield (row := np.zeros(len(right) + 1, np.int32) if first is None else first)
+        for shape in left:
+            weights = np.array([self._weight(shape, other) for other in distinct], np.int32)
+            previous, row = row, row.copy()
+            np.maximum(previous[1:], previous[:-1] + weights[places], out=row[1:])
+            yield np.maximum.accumulate(row, out=row)
+
+
+def _common_start(left: Sequence[int], right: Sequence[int]) -> int:
+    differences = (at for at, (one, other) in enumerate(zip(left, right)) if one != other)
+    return next(differences, min(len(left), len(right)))
 
 
 def _children_of(tree: Sequence[Node]) -> list[list[int]]:

@@ -92,6 +92,23 @@ def test_elements_that_the_wrapper_never_saw_are_judged_on_their_page(spark):
     assert texts_of(site(spark, new), wrappers) == expected
 
 
+def test_an_article_after_thousands_of_elements_is_aligned(spark):
+    link = "<a href=x>Link</a>"
+    fillers = {
+        "menu": lambda n: f"<nav>{f'<div>{link}</div>' * n}</nav>",
+        "table": lambda n: f"<table>{f'<tr><td>{link}' * n}</table>",
+        "boxes": lambda n: f"<div>{link}</div>" * n,
+    }
+    rows, expected = [], []
+    for host, filler in fillers.items():
+        for n in range(6):
+            story = f"<div><p>{prose(n)}<p>Tell your friends about us.</div>"
+            html = f"<div><h1>Story {n}</h1></div>{filler(2_000 + n)}{story}"
+            rows.append((n, f"https://{host}.example/{n}", html))
+            expected.append((*rows[-1][:2], f"Story {n}\n\n{prose(n)}"))
+    assert_same_rows(extract_main_text(table(spark, rows, "pages")), expected)
+
+
 def test_copies_of_an_article_do_not_make_it_template(spark):
     pages = [f"<nav>{n}</nav><div class=ad-{n}>{n}</div><div><p>{prose(0)}</div>" for n in range(9)]
     assert texts_of(site(spark, pages)) == [prose(0)] * 9
@@ -122,6 +139,14 @@ def test_tree_matching_skips_an_inserted_sibling():
     assert Template([plain, other]).as_tree() == other
 
 
+def test_a_template_has_a_slot_for_every_node_of_its_trees():
+    boxes = "<div><p>a</div><section></section>" * 1_000
+    trees = [Page(html).nodes for html in (f"<h1>b</h1>{boxes}", f"{boxes}<article>c</article>")]
+    template = Template(trees)
+    assert [len(template.align(tree)) for tree in trees] == [3_002, 3_002]
+    assert len(template.slots) == 3_003
+
+
 @pytest.mark.parametrize("junk", ["<", "<a ", "<a b='", "<!--", "<script ", "&#", "</b", "</div>"])
 def test_broken_markup_is_read_in_linear_time(junk):
     assert Page("<p>kept</p>" + junk * 100_000).blocks[0].text == "kept"
