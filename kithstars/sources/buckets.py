@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from kithstars.functions.numbers import hash_bucket
 from kithstars.operators.sizing import shuffle_width
@@ -27,6 +28,25 @@ def bucketed_writer(rows: DataFrame, key: str) -> DataFrameWriter:
     return divided.hint("rebalance", name).write.partitionBy(name)
 
 
+def read_buckets(
+    spark: SparkSession, folder: str, schema: str, keys: DataFrame | None
+) -> DataFrame:
+    """The rows in the buckets that may hold a value of the one column of ``keys``, or all rows.
+
+    This is a filter on the partition column, by which Spark skips the other buckets. A folder
+    without rows has no such column.
+    """
+    rows = spark.read.schema(schema).parquet(folder)
+    bucket = rows.columns[-1]
+    if not bucket.startswith("bucket_of_"):
+        return rows
+    if keys is not None:
+        n_buckets = int(bucket.removeprefix("bucket_of_"))
+        wanted = keys.agg(F.collect_set(hash_bucket(n_buckets, *keys.columns)))
+        rows = rows.where(F.array_contains(wanted.scalar(), F.col(bucket).cast("long")))
+    return rows.drop(bucket)
+
+
 def buckets_holding(
     spark: SparkSession, folders: Iterable[str], keys: DataFrame | None
 ) -> list[str]:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kithstars.operators.joins import semi_join
-from kithstars.operators.relational import one_row_per_key
-from kithstars.sources.buckets import bucketed_writer, buckets_holding
+from kithstars.operators.relational import one_row_per_key, union_all
+from kithstars.sources.buckets import bucketed_writer, read_buckets
 from kithstars.sources.paths import locate, matching
 from kithstars.sources.tables import read_folders
 
@@ -127,14 +127,15 @@ class VersionedTable:
         return visible[start:]
 
     def _resolve(self, chain: list[Version], only: DataFrame | None = None) -> DataFrame:
-        key, folders = self._keys[0], [version.path for version in chain]
-        if self._bucketed:
-            wanted = None if only is None else only.select(key)
-            folders = buckets_holding(self._spark, folders, wanted)
+        key = self._keys[0]
+        wanted = None if only is None else only.select(key)
 
         def scan(versions: list[Version], schema: str) -> DataFrame:
-            paths = [path for path in folders if any(path.startswith(v.path) for v in versions)]
-            rows = read_folders(self._spark, paths, schema)
+            paths = [version.path for version in versions]
+            if self._bucketed and paths:
+                rows = union_all(*[read_buckets(self._spark, p, schema, wanted) for p in paths])
+            else:
+                rows = read_folders(self._spark, paths, schema)
             return rows if only is None or not paths else semi_join(rows, only, key)
 
         rows, deltas = scan(chain[:1], self._schema), chain[1:]

@@ -1,16 +1,18 @@
 """Outputs, intermediate tables and versioned tables."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from kithstars.session import configured
 from kithstars.sources import scratch, versioned
 from kithstars.sources.paths import OutputOverlapsInput
 from kithstars.sources.sinks import Output
 from kithstars.sources.versioned import VersionedTable
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.inputs import frame, lines_by_file, lines_of, text_file
 
 SCHEMA = "key STRING, value BIGINT"
@@ -109,6 +111,17 @@ class TestVersionedTable:
         assert_same_rows(table.read(as_of=1), [("b", 3), ("c", 4)])
         assert_same_rows(table.read(as_of=-1), [])
 
+    def test_spark_prunes_the_buckets_of_every_version(self, spark, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], bucketed=True)
+        table.create(frame(spark, [("a", 1), ("b", 2), ("c", 3)], SCHEMA))
+        with configured(spark, {"spark.sql.shuffle.partitions": "128"}):
+            table.upsert(frame(spark, [("b", 4)], SCHEMA))
+        table.upsert(frame(spark, [], SCHEMA))
+        found = table.read(only=frame(spark, [("a", 0), ("b", 0)], SCHEMA))
+        assert len(re.findall(r"PartitionFilters: \[.*bucket_of", physical_plan(found))) >= 2
+        assert_same_rows(found, [("a", 1), ("b", 4)])
+        assert_same_rows(table.read(), [("a", 1), ("b", 4), ("c", 3)])
+
     def test_creating_it_again_changes_nothing(self, spark, table):
         table.create(frame(spark, [("z", 0)], SCHEMA))
         assert_same_rows(table.read(), [("a", 1), ("b", 2)])

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
@@ -119,9 +120,29 @@ def test_a_friendship_comes_and_goes_between_runs_of_the_command(spark, tmp_path
     assert not list(shared_folder.iterdir())
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_current_ratings", "stream_top_mutual_pairs", "stream_mutual_friend_requests"]
-)
+def test_a_batch_of_one_review_reads_only_its_own_buckets(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+
+    def run(file, rows):
+        deliver(inbox / file, "review_events", rows)
+        options = batches.StreamOptions(str(tmp_path / "checkpoint"))
+        ratings.stream_current_ratings(spark, str(inbox), str(output), options).awaitTermination()
+
+    run("bulk", [(n, "post", f"r{n}", "u", f"b{n}", 3, hour(0), hour(0)) for n in range(400)])
+    for store, key in (("reviews", "r0"), ("tallies", "b0")):
+        files = list((output / store).rglob("*.parquet"))
+        (own,) = {file.parent for file in files if key in pq.read_table(file)[0].to_pylist()}
+        others = [file for file in files if file.parent != own]
+        assert others
+        for file in others:
+            # Damage made up for the test, so that opening any other bucket fails.
+            file.write_bytes(b"not Parquet")
+    run("one", [(400, "edit", "r0", "u", "b0", 5, hour(1), hour(1))])
+    means = ratings.current_table(spark, str(output)).read().select("business_id", "avg_stars")
+    assert_same_rows(means, [(f"b{n}", 3.0 if n else 5.0) for n in range(400)])
+
+
+@pytest.mark.parametrize("name", ["stream_top_mutual_pairs", "stream_mutual_friend_requests"])
 def test_a_batch_of_one_row_reads_only_its_own_buckets(spark, tmp_path, monkeypatch, name):
     stream, numbers = STREAMS[name], range(400)
     tables = {
