@@ -1,18 +1,22 @@
 """An item-based nearest-neighbour recommender (Deshpande and Karypis, TOIS 2004)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithstars.operators.cooccurrence import top_partners
 from kithstars.operators.joins import each_below, lookup
 from kithstars.operators.ranking import top_per_group
 from kithstars.operators.relational import union_all
+from kithstars.operators.sizing import shuffle_width
 from kithstars.ratings.audiences import number_businesses
 from kithstars.sources.scratch import materialize, tidy
 
 # A user's stretch of the popularity ranking is generated in runs of this many places.
 RUN_LENGTH = 1_024
 
+# A task adds up about this many weights at most, so that its scores fit in memory.
+TASK_WEIGHTS = 1_000_000
+
 
 @tidy
 def recommend(
@@ -26,24 +30,67 @@ def recommend(
     the list, so it is short only if the user has reviewed nearly everything.
     """
     popularity, reviewed = number_businesses(reviews, F.desc("size"))
-    members = reviewed.entries().toDF("group", "item")
-    nearest = top_partners(reviewed, neighbours).join(popularity, "item")
-    weight = F.col("shared") / (F.col("size") + damping)
-    model = materialize(nearest.select("item", "partner", weight.alias("weight")))
+    model = materialize(_neighbour_lists(top_partners(reviewed, neighbours), popularity))
+
+    members = reviewed.arrays.selectExpr("user_id AS group", "explode(friends) AS item")
+    n_weights = members.count() * (neighbours + 2)
+    width = max(shuffle_width(reviews.sparkSession), n_weights // TASK_WEIGHTS)
+    by_user = lookup(members, model, "item", "left").repartition(width, "group")
+    best = _best_unreviewed(_evidence_in_place(by_user, k, damping), k)
+    if reviewed.long_entries is not None:
+        busy = reviewed.long_entries.selectExpr("user_id AS group", "friend_id AS item")
+        best = best.union(_best_unreviewed(_spread_evidence(busy, model, k, damping), k))
+
+    ids = popularity.selectExpr("item AS partner", "business_id")
+    named = lookup(materialize(best), ids, "partner")
+    return named.selectExpr("group AS user_id", "place", "business_id")
+
+
+def _neighbour_lists(nearest: DataFrame, popularity: DataFrame) -> DataFrame:
+    """A row for each ``item``: its ``size``, its ``partners`` and the ``counts`` shared."""
+    entry = "struct(place, CAST(partner AS INT) AS partner, CAST(shared AS INT) AS shared)"
+    lists = nearest.groupBy("item").agg(F.expr(f"sort_array(collect_list({entry})) AS nearest"))
+    return lists.join(popularity, "item").selectExpr(
+        "item", "size", "nearest.partner AS partners", "nearest.shared AS counts"
+    )
+
+
+def _evidence_in_place(by_user: DataFrame, k: int, damping: float) -> DataFrame:
+    """Unpack the lists that have reached a user's task, so that no single weight is shuffled.
 
-    evidence = union_all(
-        lookup(members, model, "item").drop("item"),
+    Each review also offers its own business, to rule it out, and the next popular one. The first
+    offers ``k`` more of those, so that ``k`` are new to the user.
+    """
+    nth = F.row_number().over(Window.partitionBy("group").orderBy("item"))
+    popular = f"sequence(IF(nth = 1, 1, nth + {k}), nth + {k})"
+    offered = F.expr(f"concat(coalesce(partners, array()), array(item), {popular})")
+    evidence = _weighted(by_user.withColumn("nth", nth), offered, damping)
+    return evidence.withColumn("reviewed", F.expr("IF(partner = item, true, NULL)"))
+
+
+def _spread_evidence(members: DataFrame, model: DataFrame, k: int, damping: float) -> DataFrame:
+    """The same evidence in rows that any task can take, for users with too much for one."""
+    return union_all(
+        _weighted(lookup(members, model, "item"), F.col("partners"), damping),
         _popular_for_each_user(members, k),
         members.selectExpr("group", "item AS partner", "true AS reviewed"),
     )
+
+
+def _weighted(lists: DataFrame, offered: Column, damping: float) -> DataFrame:
+    """A row for each ``offered`` partner. Those beyond the ``counts`` have no ``weight``."""
+    each = lists.select("*", F.posexplode(offered).alias("index", "partner"))
+    weight = F.get("counts", F.col("index")) / (F.col("size") + damping)
+    return each.select("group", "item", "partner", weight.alias("weight"))
+
+
+def _best_unreviewed(evidence: DataFrame, k: int) -> DataFrame:
     scores = evidence.groupBy("group", "partner").agg(
         F.sum("weight").alias("score"), F.max("reviewed").alias("reviewed")
     )
     order = [F.desc_nulls_last("score"), "partner"]
     best = top_per_group(scores.where("reviewed IS NULL"), ["group"], order, k)
-    ids = popularity.selectExpr("item AS partner", "business_id")
-    named = lookup(materialize(best.select("group", "place", "partner")), ids, "partner")
-    return named.selectExpr("group AS user_id", "place", "business_id")
+    return best.select("group", "place", "partner")
 
 
 def _popular_for_each_user(members: DataFrame, k: int) -> DataFrame:
