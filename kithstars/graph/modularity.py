@@ -17,6 +17,8 @@ from kithstars.graph.friendships import FriendGraph
 from kithstars.operators.components import connected_components, final_names
 from kithstars.operators.hot_keys import HotKeys, hot_keys
 from kithstars.operators.joins import lookup
+from kithstars.operators.neighbourhoods import Neighbourhoods
+from kithstars.operators.relational import union_all
 from kithstars.sources.scratch import ScratchTable, materialize, tidy
 
 # The share of the nodes that may move in one sweep. Nodes that move at once can undo each other's
@@ -37,8 +39,7 @@ def modularity_communities(graph: FriendGraph, tolerance: float = 0.001) -> Data
         raise ValueError("the tolerance must be positive")
     inside = graph.friendships
     if graph.n_friendships:
-        named = _with_names(inside, _Search(graph, tolerance).run().rows, PAIR, graph.hot)
-        inside = materialize(named.where("user_a_name = user_b_name").select(*PAIR))
+        inside = _Search(graph, tolerance).friendships_inside()
     found = connected_components(graph.users, inside)
     return found.toDF("user_id", "community_id", "community_size")
 
@@ -52,35 +53,39 @@ class _Search:
         self._volume = 2.0 * graph.n_friendships
         self._sweeps = count()
 
-    def run(self) -> ScratchTable:
-        friendships = self._graph.neighbours.withColumn("weight", F.lit(1).cast("long"))
-        users = _each_alone(friendships)
+    def friendships_inside(self) -> DataFrame:
+        """The friendships whose two users end up in one community."""
+        arcs = self._graph.neighbours.withColumn("weight", F.lit(1).cast("long"))
+        users = _each_alone(arcs)
+        with _level(arcs, 2 * self._graph.n_friendships, users, self._graph.hot) as friendships:
+            named = _with_names(friendships, self._run(friendships, users))
+            inside = named.where("user_id < friend_id AND name = friend_name")
+            return materialize(inside.select(*ARC).toDF(*PAIR))
+
+    def _run(self, friendships: Neighbourhoods, users: ScratchTable) -> ScratchTable:
         while True:
-            arcs, hot = friendships, self._graph.hot
-            nodes, modularity = self._move_nodes(arcs, users, hot)
-            levels = [nodes]
+            nodes, modularity = self._move_nodes(friendships, users)
+            levels, arcs = [nodes], _merged(friendships, nodes)
             while True:
-                named = _with_names(arcs, nodes.rows, ARC, hot)
-                merged = named.groupBy("user_id_name", "friend_id_name").agg(F.sum("weight"))
-                arcs = materialize(merged.toDF(*ARC, "weight"))
-                hot, before = hot_keys(arcs, "user_id"), modularity
-                nodes, modularity = self._move_nodes(arcs, _each_alone(arcs), hot)
-                levels.append(nodes)
-                if modularity - before < self._tolerance:
-                    break
+                nodes, before = _each_alone(arcs.rows), modularity
+                hot = hot_keys(arcs.rows, "user_id")
+                with _level(arcs.rows, arcs.metrics["n"], nodes, hot) as level:
+                    nodes, modularity = self._move_nodes(level, nodes)
+                    levels.append(nodes)
+                    if modularity - before < self._tolerance:
+                        break
+                    arcs = _merged(level, nodes)
             renamed = levels[0].rows.drop("name").join(final_names(levels), "user_id")
             users = ScratchTable(renamed, n=F.count("*"))
             if len(levels) == 2:
                 return users
 
-    def _move_nodes(
-        self, arcs: DataFrame, nodes: ScratchTable, hot: HotKeys
-    ) -> tuple[ScratchTable, float]:
+    def _move_nodes(self, arcs: Neighbourhoods, nodes: ScratchTable) -> tuple[ScratchTable, float]:
         """One level: the best communities that sweeps have reached, and their modularity."""
         best, highest, share = None, -1.0, FIRST_MOVING_SHARE
         while True:
             moved = ScratchTable(
-                self._sweep(arcs, nodes, hot, share),
+                self._sweep(arcs, nodes, share),
                 n=F.count("*"),
                 modularity=F.sum("modularity"),
                 promised=F.sum("gain"),
@@ -96,7 +101,7 @@ class _Search:
                 return best, highest
             nodes = moved
 
-    def _sweep(self, arcs: DataFrame, nodes: ScratchTable, hot: HotKeys, share: float) -> DataFrame:
+    def _sweep(self, arcs: Neighbourhoods, nodes: ScratchTable, share: float) -> DataFrame:
         """Let a share of the nodes choose a community at once.
 
         ``modularity`` is each node's part of it before, and ``gain`` what its best move would add.
@@ -104,29 +109,9 @@ class _Search:
         n_nodes, sweep = nodes.metrics["n"], next(self._sweeps)
         current = nodes.rows.select("user_id", "strength", "name")
         totals = current.groupBy("name").agg(F.sum("strength").alias("total"))
-        placed = lookup(current, totals, "name", max_rows=n_nodes)
-        targets = placed.selectExpr("user_id AS friend_id", "name AS option", "total AS its_total")
-        pulls = (
-            lookup(arcs, targets, "friend_id", hot=hot, max_rows=n_nodes)
-            .groupBy("user_id", "option", "its_total")
-            .agg(
-                F.sum("weight").alias("weight"),
-                F.expr("sum(IF(user_id = friend_id, 0, weight)) AS pull"),
-            )
-        )
-
-        part = f"strength / {self._volume}D"
-        offer = f"""named_struct('value', pull - {part} * its_total,
-            'lot', xxhash64({sweep}, option), 'option', option, 'total', its_total)"""
-        choices = (
-            lookup(pulls, placed, "user_id", hot=hot, max_rows=n_nodes)
-            .groupBy(*placed.columns)
-            .agg(
-                F.expr(f"max(IF(option != name, {offer}, NULL)) AS best"),
-                F.expr(f"sum(IF(option = name, pull, 0)) - {part} * (total - strength) AS own"),
-                F.expr(f"sum(IF(option = name, weight, 0)) - {part} * total AS surplus"),
-            )
-        )
+        placed = lookup(current.drop("strength"), totals, "name", max_rows=n_nodes)
+        parts = arcs.with_both_ends(placed, n_nodes)
+        choices = union_all(*[self._choices(part, sweep) for part in parts])
 
         lot = hash_bucket(1 << 30, F.lit(sweep), "user_id") / (1 << 30)
         moves = F.expr("best.value > own") & (lot < share)
@@ -142,15 +127,44 @@ class _Search:
             (F.expr("2 * greatest(best.value - own, 0)") / self._volume).alias("gain"),
         )
 
+    def _choices(self, arcs: DataFrame, sweep: int) -> DataFrame:
+        """For each node, the ``best`` offer of another community and the value of its ``own``."""
+        node = ["user_id", "block", "strength", "name", "total"]
+        options = arcs.withColumnsRenamed({"friend_name": "option", "friend_total": "its_total"})
+        pulls = options.groupBy(*node, "option", "its_total").agg(
+            F.sum("weight").alias("weight"),
+            F.expr("sum(IF(user_id = friend_id, 0, weight)) AS pull"),
+        )
+        part = f"strength / {self._volume}D"
+        offer = f"""named_struct('value', pull - {part} * its_total,
+            'lot', xxhash64({sweep}, option), 'option', option, 'total', its_total)"""
+        return pulls.groupBy(*node).agg(
+            F.expr(f"max(IF(option != name, {offer}, NULL)) AS best"),
+            F.expr(f"sum(IF(option = name, pull, 0)) - {part} * (total - strength) AS own"),
+            F.expr(f"sum(IF(option = name, weight, 0)) - {part} * total AS surplus"),
+        )
+
 
 def _each_alone(arcs: DataFrame) -> ScratchTable:
     strengths = arcs.groupBy("user_id").agg(F.sum("weight").alias("strength"))
-    return ScratchTable(strengths.withColumn("name", F.col("user_id")), n=F.count("*"))
+    named = strengths.withColumn("name", F.make_valid_utf8("user_id"))
+    return ScratchTable(named, n=F.count("*"))
+
+
+def _level(arcs: DataFrame, n_arcs: int, nodes: ScratchTable, hot: HotKeys) -> Neighbourhoods:
+    """The arcs of a level, each with the ``strength`` of the node that it leaves."""
+    strengths = nodes.rows.select("user_id", "strength")
+    # Sweeps discard their tables of nodes, and a lost partition of arcs must outlive that.
+    kept = lookup(arcs, materialize(strengths), "user_id", hot=hot, max_rows=nodes.metrics["n"])
+    return Neighbourhoods(kept, n_arcs, hot)
+
+
+def _with_names(arcs: Neighbourhoods, nodes: ScratchTable) -> DataFrame:
+    """Add the community of each end, as ``name`` and ``friend_name``."""
+    return union_all(*arcs.with_both_ends(nodes.rows.select("user_id", "name"), nodes.metrics["n"]))
 
 
-def _with_names(edges: DataFrame, names: DataFrame, ends: list[str], hot: HotKeys) -> DataFrame:
-    """Add the community of each end as ``<end>_name``."""
-    for end in ends:
-        of_end = names.select("user_id", "name").toDF(end, f"{end}_name")
-        edges = lookup(edges, of_end, end, hot=hot)
-    return edges
+def _merged(arcs: Neighbourhoods, nodes: ScratchTable) -> ScratchTable:
+    """The arcs of the next level, whose nodes are the communities of this one."""
+    merged = _with_names(arcs, nodes).groupBy("name", "friend_name").agg(F.sum("weight"))
+    return ScratchTable(merged.toDF(*ARC, "weight"), n=F.count("*"))
