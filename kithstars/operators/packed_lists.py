@@ -9,6 +9,7 @@ only the long ones stay entries.
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -72,6 +73,14 @@ class PackedLists:
         entries = rows.select(owner, item).toDF("user_id", "friend_id")
         return cls(entries, entries.groupBy("user_id").count())
 
+    def filtered(self, keep: Callable[[Column], Column]) -> PackedLists:
+        """The same lists with only the ids to ``keep``. Nothing is shuffled."""
+        lists = copy(self)
+        lists.arrays = materialize(self.arrays.withColumn("friends", F.filter("friends", keep)))
+        if self.long_entries is not None:
+            lists.long_entries = self.long_entries.where(keep(F.col("friend_id")))
+        return lists
+
     def pieces(self) -> DataFrame:
         """``(user_id, friends)`` for all lists, with a long one spread over a row for each id."""
         if self.long_entries is None:

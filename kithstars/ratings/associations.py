@@ -3,7 +3,8 @@
 Frequent sets are grown one business at a time from the users who reviewed all of a set (Zaki,
 "Scalable Algorithms for Association Mining", TKDE 2000). Businesses are numbered from the rarest,
 and a set is extended only by higher numbers. A popular business thus comes last, and its own
-audience is never expanded.
+audience is never expanded. A user's possible extensions of a set stay together in one array, which
+shrinks as the set grows. Only users with very many reviews are tested row by row.
 """
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from kithstars.functions.lists import ITEM_SEPARATOR, join_items, ordered_list
 from kithstars.operators.cooccurrence import frequent_pairs, pairs_within
-from kithstars.operators.joins import lookup, semi_join, tiled_join
+from kithstars.operators.joins import lookup, tiled_join
 from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.relational import union_all
+from kithstars.operators.sizing import with_true_size
 from kithstars.ratings.audiences import number_businesses
 from kithstars.sources.scratch import ScratchTable, materialize, tidy
 
@@ -33,10 +35,10 @@ def association_rules(
         raise ValueError("least_support must be at least 1")
     listable = reviews.where(~F.col("business_id").contains(ITEM_SEPARATOR))
     numbers, reviewed = number_businesses(listable, F.asc("size"))
-    members = reviewed.entries().toDF("group", "item")
     n_users = reviewed.pieces().select("user_id").distinct().count()
     singles = numbers.where(F.col("size") >= least_support)
-    sets = _frequent_sets(materialize(semi_join(members, singles, "item")), least_support)
+    n_rare = numbers.where(F.col("size") < least_support).count()
+    sets = _frequent_sets(reviewed.filtered(lambda item: item > n_rare), least_support)
 
     supports = sets.union(singles.select(F.array("item"), "size")).toDF("given", "n_of_given")
     splits = sets.selectExpr("*", "explode(items) AS item").selectExpr(
@@ -60,18 +62,26 @@ def association_rules(
     )
 
 
-def _frequent_sets(members: DataFrame, least: int) -> DataFrame:
+def _frequent_sets(lists: PackedLists, least: int) -> DataFrame:
     """``(items, n)`` for every ascending array of two or more items with that much support."""
-    pairs = frequent_pairs(PackedLists.of_rows(members, "group", "item"), least)
+    pairs = frequent_pairs(lists, least)
     candidates = ScratchTable(pairs.selectExpr("array(item) AS items", "partner"), n=F.count("*"))
-    holders, levels = members.selectExpr("array(item) AS items", "group"), []
+    baskets = lists.arrays.selectExpr("slice(friends, 1, 0) AS items", "friends AS partners")
+    members, levels = None, []
+    if lists.long_entries is not None:
+        members = lists.long_entries.selectExpr("user_id AS group", "friend_id AS partner")
+        holders = members.selectExpr("array(partner) AS items", "group")
+    extended = F.array_append("items", F.col("partner")).alias("items")
     while not levels or candidates.metrics["n"]:
-        probes = tiled_join(holders, candidates.rows, "items")
-        held = lookup(probes, members.selectExpr("group", "item AS partner"), ["group", "partner"])
-        grown = materialize(held.selectExpr("array_append(items, partner) AS items", "group"))
-        supports = grown.groupBy("items").agg(F.count("*").alias("n"))
+        baskets = materialize(_grow_baskets(baskets, candidates.rows))
+        found = baskets.withColumn("partner", F.explode("partners")).select(extended)
+        if members is not None:
+            probes = tiled_join(holders, candidates.rows, "items")
+            held = lookup(probes, members, ["group", "partner"])
+            holders = materialize(held.select(extended, "group"))
+            found = found.union(holders.select("items"))
+        supports = found.groupBy("items").agg(F.count("*").alias("n"))
         levels.append(materialize(supports.where(F.col("n") >= least)))
-        holders = lookup(grown, levels[-1], "items", "left_semi")
 
         # A larger set is frequent only if both sets are that leave out one of its last two items.
         siblings = levels[-1].selectExpr(
@@ -80,3 +90,20 @@ def _frequent_sets(members: DataFrame, least: int) -> DataFrame:
         joined = pairs_within(siblings).selectExpr("array_append(group, item) AS items", "partner")
         candidates = candidates.replace(joined, n=F.count("*"))
     return union_all(*levels)
+
+
+def _grow_baskets(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add each partner to its set in turn, and keep the later ones that are candidates for that.
+
+    A basket is a set of ``items`` that one user holds, with the ascending ``partners`` by which
+    that user can extend it.
+    """
+    each = baskets.selectExpr("*", "posexplode(partners) AS (index, partner)")
+    grown = each.where("index + 1 < size(partners)").selectExpr(
+        "array_append(items, partner) AS items",
+        "slice(partners, index + 2, size(partners)) AS later",
+    )
+    allowed = candidates.groupBy("items").agg(F.collect_list("partner").alias("allowed"))
+    checked = lookup(grown, with_true_size(allowed), "items")
+    narrowed = checked.selectExpr("items", "array_intersect(later, allowed) AS partners")
+    return narrowed.where("size(partners) > 0")
