@@ -12,7 +12,6 @@ from kithstars.operators.components import connected_components
 from kithstars.operators.cooccurrence import pairs_within
 from kithstars.operators.hot_keys import HotKeys, hot_combinations, hot_keys
 from kithstars.operators.joins import lookup
-from kithstars.operators.messages import RETIRED_SHARE
 from kithstars.operators.relational import union_all
 from kithstars.operators.sizing import is_small
 from kithstars.sources.scratch import ScratchTable, materialize, tidy
@@ -85,40 +84,27 @@ def truss(graph: FriendGraph, least_support: int = 3) -> DataFrame:
     """The largest set of friendships in which each lies on ``least_support`` of its triangles.
 
     Triangles are found and counted once. Each pass then subtracts those that have just got a weak
-    side, until no more friendships turn weak. ``group_id`` is the smallest user that the set
-    connects a friendship to.
+    side, until no more friendships turn weak. While the weak are few, only they are written anew.
+    ``group_id`` is the smallest user that the set connects a friendship to.
     """
     if least_support < 1:
         raise ValueError("least_support must be at least 1")
-    is_weak = F.col("support") < least_support
-    progress = {
-        "n": F.count("*"),
-        "n_weak": F.count_if(is_weak),
-        "n_subtracted": F.count_if("subtracted"),
-    }
-    triangles = ScratchTable(find_triangles(graph))
+    n_weak = F.count_if(F.col("support") < least_support)
+    triangles = ScratchTable(find_triangles(graph).withColumn("broken", F.lit(False)))
     hot = hot_keys(_sides(triangles.rows), *PAIR)
-    counted = edge_support(triangles.rows).withColumn("subtracted", F.lit(False))
-    edges = ScratchTable(counted, **progress)
-    while (n_weak := edges.metrics["n_weak"]) > edges.metrics["n_subtracted"]:
-        marked = _mark_sides(triangles.rows, edges.rows.where(is_weak), hot, n_weak)
-        losses = edge_support(marked.where("NOT subtracted")).toDF(*PAIR, "loss")
-        updated = (
-            edges.rows.withColumn("subtracted", is_weak)
-            .join(losses, PAIR, "left")
-            .selectExpr(*PAIR, "support - zeroifnull(loss) AS support", "subtracted")
+    edges = ScratchTable(edge_support(triangles.rows), n_weak=n_weak)
+    while edges.metrics["n_weak"]:
+        standing = triangles.rows.where("NOT broken").select(*CORNERS)
+        weak = _falling(standing, edges.rows, least_support)
+        triangles = triangles.replace(_mark_broken(standing, weak, hot))
+        weak.discard()
+        updated = edges.rows.join(_losses(triangles.rows), PAIR, "left").selectExpr(
+            *PAIR, "support - zeroifnull(loss) AS support"
         )
-        if is_small(edges.rows, n_weak) and n_weak < RETIRED_SHARE * edges.metrics["n"]:
-            edges = edges.replace(updated, **progress)
-        else:
-            # Forgetting what has fallen shrinks the next passes, and lets them broadcast the weak.
-            standing = ScratchTable(marked.where("subtracted IS NULL").select(*CORNERS))
-            edges = edges.replace(updated.where("NOT subtracted"), **progress)
-            triangles.discard()
-            triangles = standing
+        edges = edges.replace(updated.where("support > 0"), n_weak=n_weak)
     triangles.discard()
 
-    kept = materialize(edges.rows.where(~is_weak).drop("subtracted"))
+    kept = edges.rows
     groups = connected_components(graph.users, kept).select("user_id", "component_id")
     return lookup(kept, groups.toDF("user_a", "group_id"), "user_a", hot=graph.hot)
 
@@ -137,13 +123,29 @@ def triangle_total(graph: FriendGraph) -> DataFrame:
     )
 
 
-def _mark_sides(triangles: DataFrame, weak: DataFrame, hot: HotKeys, n_weak: int) -> DataFrame:
-    """Add ``subtracted``: null without a weak side, else whether an earlier pass subtracted it."""
+def _falling(triangles: DataFrame, edges: DataFrame, least: int) -> ScratchTable:
+    """The weak friendships, and those they pull down for as long as all that fits a broadcast."""
+    weak = ScratchTable(edges.where(F.col("support") < least).select(*PAIR), n=F.count("*"))
+    n_before = 0
+    # A friendship falls with fewer than ``least`` triangles, each of which has two more sides.
+    while (n := weak.metrics["n"]) > n_before and is_small(edges, n * (2 * least - 1)):
+        losses = _losses(_mark_broken(triangles, weak, HotKeys()))
+        fallen = edges.join(F.broadcast(losses), PAIR).where(F.expr("support - loss") < least)
+        weak, n_before = weak.replace(fallen.select(*PAIR), n=F.count("*")), n
+    return weak
+
+
+def _mark_broken(triangles: DataFrame, weak: ScratchTable, hot: HotKeys) -> DataFrame:
+    """Add ``broken``: whether a triangle has one of the ``n`` ``weak`` friendships as a side."""
     marks = ["_".join(side) for side in SIDES]
     for side, mark in zip(SIDES, marks):
-        of_side = weak.select(*PAIR, "subtracted").toDF(*side, mark)
-        triangles = lookup(triangles, of_side, side, "left", hot=hot, max_rows=n_weak)
-    return triangles.select(*CORNERS, F.greatest(*marks).alias("subtracted"))
+        of_side = weak.rows.toDF(*side).withColumn(mark, F.lit(True))
+        triangles = lookup(triangles, of_side, side, "left", hot=hot, max_rows=weak.metrics["n"])
+    return triangles.select(*CORNERS, F.coalesce(*marks, F.lit(False)).alias("broken"))
+
+
+def _losses(marked: DataFrame) -> DataFrame:
+    return edge_support(marked.where("broken")).toDF(*PAIR, "loss")
 
 
 def _sides(triangles: DataFrame) -> DataFrame:
