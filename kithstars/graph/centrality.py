@@ -9,8 +9,12 @@ from kithstars.operators.hot_keys import HotKeys, hot_keys
 from kithstars.operators.joins import lookup
 from kithstars.operators.messages import BLOCK_EDGES, RETIRED_SHARE, EdgeBlocks
 from kithstars.operators.relational import union_all
+from kithstars.operators.sizing import is_small
 from kithstars.sources.scratch import ScratchTable, materialize, tidy
 
+# Partial passes may write this share of all active users between two passes that write them all.
+PARTIAL_SHARE = 0.5
+
 # The largest k such that k friends have a bound of at least k, from a sorted tally.
 H_INDEX = """
     aggregate(
@@ -75,10 +79,13 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
     less those who arrived at it, so tallies grow with the distinct bounds and not with the friends.
 
     No bound can fall below the lowest one that has just moved. Users at or below that are settled,
-    and later passes neither read nor rewrite them.
+    and later passes neither read nor rewrite them. Once few bounds move, a pass writes only the
+    users who have had news lately. They are merged with the rest when rewriting them has cost
+    about as much as that does, so a long cascade does not pay for all users in each of its steps.
     """
     moved = F.col("bound") < F.col("previous")
     progress = {
+        "n": F.count("*"),
         "n_moved": F.count_if(moved),
         "n_told": F.sum(F.when(moved, F.col("degree"))),
         "lowest_moved": F.min(F.when(moved, F.col("bound"))),
@@ -88,29 +95,61 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
     blocks = EdgeBlocks(graph.neighbours, graph.degrees, graph.hot)
     arrivals = blocks.send(graph.degrees.selectExpr("*", "degree AS bound", "-1L AS net_left"))
     start = graph.degrees.selectExpr("*", "degree AS bound", "array() AS tally")
-    state = ScratchTable(_lower_bounds(start.join(_news(arrivals), "user_id")), **progress)
-    settled = []
+    first_news = _news(_by_receiver(arrivals, graph.hot))
+    state = latest = ScratchTable(_lower_bounds(start.join(first_news, "user_id")), **progress)
+    active, n_partial, settled = _up_to_date(state, latest), 0, []
     with blocks.held_in_place():
-        while n_moved := state.metrics["n_moved"]:
-            n_told, active = state.metrics["n_told"], state.rows
-            sent = blocks.send(active.where(moved).drop("tally"), n_moved + n_told // BLOCK_EDGES)
-            moves = sent.selectExpr(
-                "user_id", "stack(2, previous, 1L, bound, -1L) AS (bound, net_left)"
-            )
-            if state.metrics["lowest_moved"] >= state.metrics["retiring_bound"]:
-                is_settled = F.col("bound") <= state.metrics["lowest_moved"]
+        while latest.metrics["n_moved"]:
+            n_told, lowest = latest.metrics["n_told"], latest.metrics["lowest_moved"]
+            is_partial = n_partial + n_told < PARTIAL_SHARE * state.metrics["n"]
+            if not is_partial and lowest >= state.metrics["retiring_bound"]:
+                is_settled = F.col("bound") <= lowest
                 settled.append(materialize(active.where(is_settled).drop("tally")))
                 active = active.where(~is_settled)
-            informed = lookup(
-                active, _news(moves), "user_id", "left", hot=HotKeys(), max_rows=2 * n_told
-            )
-            state = state.replace(_lower_bounds(informed), **progress)
-    final = union_all(*settled, state.rows)
+            news = _news(_moves(blocks, latest, graph.hot))
+            informed = lookup(active, news, "user_id", "left", hot=HotKeys(), max_rows=2 * n_told)
+            if is_partial:
+                informed = informed.where("recent OR news IS NOT NULL")
+            written = ScratchTable(_lower_bounds(informed.drop("recent")), **progress)
+            if latest is not state:
+                latest.discard()
+            if is_partial:
+                n_partial += written.metrics["n"]
+            else:
+                state.discard()
+                state, n_partial = written, 0
+            latest, active = written, _up_to_date(state, written)
+    final = union_all(*settled, active)
     return graph.for_all_users(
         final.selectExpr("user_id", "degree AS n_friends", "CAST(bound AS INT) AS core_number")
     )
 
 
+def _up_to_date(state: ScratchTable, latest: ScratchTable) -> DataFrame:
+    """The users of ``state``. Those that a partial pass has written since then are ``recent``."""
+    older = state.rows.withColumn("recent", F.lit(False))
+    if latest is state:
+        return older
+    replaced, n = latest.rows.select("user_id"), latest.metrics["n"]
+    older = lookup(older, replaced, "user_id", "left_anti", hot=HotKeys(), max_rows=n)
+    return union_all(older, latest.rows.withColumn("recent", F.lit(True)))
+
+
+def _moves(blocks: EdgeBlocks, latest: ScratchTable, hubs: HotKeys) -> DataFrame:
+    """The tally entries that tell of the bounds which moved in the latest pass."""
+    n_told, moved = latest.metrics["n_told"], latest.rows.where("bound < previous").drop("tally")
+    sent = blocks.send(moved, latest.metrics["n_moved"] + n_told // BLOCK_EDGES)
+    if is_small(sent, n_told):
+        sent = sent.coalesce(sent.sparkSession.sparkContext.defaultParallelism)
+    entries = "stack(2, previous, 1L, bound, -1L) AS (bound, net_left)"
+    return _by_receiver(sent, hubs).selectExpr("user_id", entries)
+
+
+def _by_receiver(sent: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Let one shuffle serve both steps of ``_news``, unless that sends a hub to a single task."""
+    return sent if hubs else sent.repartition("user_id")
+
+
 def _news(entries: DataFrame) -> DataFrame:
     netted = entries.groupBy("user_id", "bound").agg(F.sum("net_left").alias("net_left"))
     return netted.groupBy("user_id").agg(F.expr("collect_list(struct(bound, net_left)) AS news"))
