@@ -10,7 +10,8 @@ always land in the same one:
 3. Each shard gets a run-length index, whose matching statistics mark the long matches. Two copies
    of a passage stand for any number of them.
 4. A shard that is too large for one index becomes the input of the same steps, with longer seeds.
-   The last seeds are whole windows, and their shards hold a single distinct passage.
+   The last seeds are whole windows. A shard then holds only short passages of the windows in one
+   short stretch of text, so its size is bounded however many texts share them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -43,10 +44,17 @@ SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 
 class _Dealing(NamedTuple):
-    """How windows are dealt: the bytes of a seed, and the stretch of text that names one shard."""
+    """How windows are dealt.
+
+    Attributes:
+        seed_length: the bytes of a seed.
+        stretch: the windows of a text that name one shard.
+        passage_windows: the windows after which a passage is cut.
+    """
 
     seed_length: int
     stretch: int
+    passage_windows: int
 
 
 @tidy
@@ -65,10 +73,12 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 200) -> DataFram
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
+    third = -(-min_length // 3)
     dealings = [
-        _Dealing(-(-min_length // 3), PASSAGE_WINDOWS),
-        _Dealing(-(-2 * min_length // 3), 1),
-        _Dealing(min_length, 1),
+        _Dealing(third, PASSAGE_WINDOWS, PASSAGE_WINDOWS),
+        _Dealing(-(-2 * min_length // 3), 1, PASSAGE_WINDOWS),
+        # Neighbouring windows share a shard, or each would be cut out with all its bytes.
+        _Dealing(min_length, third, third),
     ]
     data = text_or_empty().cast("binary")
     matches = _long_matches(docs.select(*document_key(), data.alias("data")), min_length, dealings)
@@ -127,7 +137,7 @@ def _candidate_passages(texts: DataFrame, window: int, dealing: _Dealing) -> Dat
     so_far = F.sum("n_windows").over(Window.partitionBy(*KEY, "shard").orderBy("start"))
     stretches = (
         dealt.withColumn("skipped", F.col("start") + F.col("n_windows") - so_far)
-        .groupBy(*KEY, "shard", "skipped", F.floor(F.col("start") / PASSAGE_WINDOWS))
+        .groupBy(*KEY, "shard", "skipped", F.floor(F.col("start") / dealing.passage_windows))
         .agg(F.min("start").alias("start"), (F.sum("n_windows") + window - 1).alias("length"))
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("start", "length", "shard")).alias("wanted"))

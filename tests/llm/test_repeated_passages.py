@@ -19,6 +19,7 @@ from kithstars.llm.run_length_index import RunLengthIndex
 from kithstars.llm.suffix_arrays import suffix_array
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose, stored_rows
+from tests.writes import recorded_writes, rows_written
 
 STRINGS = st.lists(st.sampled_from(b"aab\x00\xff"), max_size=40).map(bytes)
 
@@ -64,6 +65,23 @@ def test_common_passages_near_copies_and_periods(spark, any_scale):
     assert_removes_exactly(documents(spark, texts), range(len(texts)), texts, 24)
 
 
+def test_a_very_common_passage_is_not_cut_out_window_by_window(spark, monkeypatch):
+    monkeypatch.setattr("kithstars.llm.repeated_passages.MAX_SHARD_BYTES", 5_000)
+    dice, common = random.Random(0), prose("common", 200)[:400]
+    texts = [f"{dice.randbytes(50).hex()}{common}{dice.randbytes(50).hex()}" for _ in range(100)]
+    with recorded_writes() as writes:
+        assert_removes_exactly(documents(spark, texts), range(len(texts)), texts, 200)
+    assert rows_written(writes, "start", "data") <= 20 * len(texts)
+
+
+def test_periodic_runs_of_many_lengths_are_not_cut_out_window_by_window(spark, monkeypatch):
+    monkeypatch.setattr("kithstars.llm.repeated_passages.MAX_SHARD_BYTES", 5_000)
+    texts = ["On again. " * n for n in range(100, 120)]
+    with recorded_writes() as writes:
+        assert_removes_exactly(documents(spark, texts), range(len(texts)), texts, 200)
+    assert rows_written(writes, "start", "data") <= 50 * len(texts)
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     found = remove_repeated_passages(documents(spark, ["aé-shared-èb", "cũ-shared-êd"]), 8)
     expected = [(b"a\xc3\xa8b", "ab"), (b"c\xc5\xaad", "cd")]
