simhash_near_dedup: anchor each half of a fingerprint

Symptom: The shuffle of near-duplicate grouping grew faster than the corpus: 70 MB at 0.10 GB and 458 MB at 0.51 GB, a power of 1.17.
Evidence: One exchange wrote 436 of those 458 MB. It copied each fingerprint about 153 times (36.2 million rows), and the copies compress less well as partitions are added.
Fix: Give each 32-bit half its own Golay anchors. A near pair has at most half of its differences in one half, so each half visits only the anchors within half the distance, and no link is lost.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 610 -> 526 s, shuffle 0.84 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 134 -> 68 MB; at 6 GB of input CPU 2932 -> 1562 s, shuffle 8.44 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 6.31 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 671 -> 134 MB; with hot keys, at 0.6 GB of input CPU 529 -> 455 s, shuffle 0.65 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 101 -> 68 MB.

@@ -1,10 +1,10 @@
-"""The anchors of 64-bit fingerprints: the words of a product of two Golay codes.
+"""The anchors of 64-bit fingerprints: for each half, the words of a Golay covering code.
 
 The binary Golay code is perfect: every 23-bit word lies within 3 bits of exactly one of its 4,096
-codewords. Two such blocks give every fingerprint one *home* among 16.7 million anchors. If two
-fingerprints differ in at most ``d`` bits, each lies within the covering radius plus ``d`` of the
-other's home, so they meet there (Afrati et al., "Fuzzy Joins Using MapReduce", ICDE 2012). The 18
-bits outside the blocks choose no anchor, and count only in the comparison.
+codewords. A half is one such block and 9 plain bits, which together give it one *home* among 2.1
+million anchors. If two halves differ in at most ``d`` bits, each lies within the covering radius
+plus ``d`` of the other's home, so they meet there (Afrati et al., "Fuzzy Joins Using MapReduce",
+ICDE 2012).
 """
 
 from functools import cache
@@ -13,18 +13,24 @@ import numpy as np
 
 from kithstars.llm.arrays import expand_ranges, offsets_of
 
+HALF_BITS = 32
 BLOCK_BITS = 23
 CHECK_BITS = 11
 MESSAGE_BITS = BLOCK_BITS - CHECK_BITS
 BLOCK_RADIUS = 3
-N_ANCHORS = 1 << 2 * MESSAGE_BITS
+PLAIN_BITS = HALF_BITS - BLOCK_BITS
+ANCHORS_PER_HALF = 1 << MESSAGE_BITS + PLAIN_BITS
+N_ANCHORS = 2 * ANCHORS_PER_HALF
 
 # The Golay code's generator polynomial, x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b110001110101
 
 
 class CoveringCode:
-    """Lists the anchors near fingerprints, from the error patterns of each Golay syndrome."""
+    """Lists the anchors near halves, from the error patterns of each Golay syndrome.
+
+    A half is given as the lowest ``HALF_BITS`` of a number. Its other bits are ignored.
+    """
 
     def __init__(self, max_distance: int):
         self._max_distance = max_distance
@@ -43,28 +49,29 @@ class CoveringCode:
         self._n_within = counts.cumsum(axis=1)
         self._first = offsets_of(self._n_within[:, -1])
 
-    def homes(self, fingerprints: np.ndarray) -> np.ndarray:
-        """The nearest anchor of each fingerprint."""
-        return self._anchors(fingerprints, 0)[1]
+        flips = np.array(sorted(range(1 << PLAIN_BITS), key=int.bit_count))
+        self._flips = flips << BLOCK_BITS
+        self._n_flips = np.bincount(np.bitwise_count(flips), minlength=max_distance + 1).cumsum()
+
+    def homes(self, halves: np.ndarray) -> np.ndarray:
+        """The nearest anchor of each half."""
+        return self._anchors(halves, 0)[1]
 
-    def nearby(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a fingerprint's index and an anchor that can be the home of a neighbour.
+    def nearby(self, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a half's index and an anchor that can be the home of a neighbour.
 
-        These are the anchors whose blocks exceed their radius by at most the distance in total.
+        At these anchors, the bits by which the block exceeds its radius and the plain bits that
+        differ are at most the distance in total.
         """
-        return self._anchors(fingerprints, self._max_distance)
-
-    def _anchors(self, fingerprints: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
-        owners = np.arange(len(fingerprints))
-        anchors, unspent = np.zeros_like(owners), np.full_like(owners, slack)
-        for shift in (0, BLOCK_BITS):
-            blocks = fingerprints[owners] >> shift & (1 << BLOCK_BITS) - 1
-            syndromes = self._syndromes(blocks)
-            row, pattern = expand_ranges(self._first[syndromes], self._n_within[syndromes, unspent])
-            messages = (blocks[row] ^ self._patterns[pattern]) >> CHECK_BITS
-            owners, anchors = owners[row], anchors[row] << MESSAGE_BITS | messages
-            unspent = unspent[row] - self._excess[pattern]
-        return owners, anchors
+        return self._anchors(halves, self._max_distance)
+
+    def _anchors(self, halves: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
+        syndromes = self._syndromes(halves & (1 << BLOCK_BITS) - 1)
+        owners, pattern = expand_ranges(self._first[syndromes], self._n_within[syndromes, slack])
+        unspent = slack - self._excess[pattern]
+        row, flip = expand_ranges(np.zeros_like(owners), self._n_flips[unspent])
+        words = halves[owners[row]] ^ self._patterns[pattern[row]] ^ self._flips[flip]
+        return owners[row], (words >> CHECK_BITS) % ANCHORS_PER_HALF
 
     def _syndromes(self, blocks: np.ndarray) -> np.ndarray:
         return (blocks & (1 << CHECK_BITS) - 1) ^ self._check_bits[blocks >> CHECK_BITS]

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from kithstars.functions.numbers import hash_bucket
 from kithstars.llm.arrays import expand_ranges, python_values, slices_within
 from kithstars.llm.batches import Columns, map_batches, whole_groups, with_computed
-from kithstars.llm.covering_code import N_ANCHORS, covering_code
+from kithstars.llm.covering_code import ANCHORS_PER_HALF, HALF_BITS, N_ANCHORS, covering_code
 from kithstars.llm.documents import KEY, document_key, text_or_empty
 from kithstars.llm.linking import LINK_SCHEMA, smallest_reachable, spanning_stars
 from kithstars.llm.tables import CompactTable
@@ -80,8 +80,9 @@ def drop_near_duplicates(
 def link_fingerprints(members: DataFrame, max_distance: int) -> DataFrame:
     """``(node, root)`` links that connect exactly the fingerprints that near pairs connect.
 
-    Each distinct ``fingerprint`` resides at its home anchor and visits the anchors near it. At an
-    anchor, visitors are compared with residents, and a spanning forest of the matches is emitted.
+    Each distinct ``fingerprint`` resides at the home anchors of its halves, and visits the anchors
+    near them. At an anchor, visitors are compared with residents in all 64 bits, and a spanning
+    forest of the matches is emitted.
     """
     width = shuffle_width(members.sparkSession)
     distinct = members.select("fingerprint").distinct().repartition(width)
@@ -131,21 +132,23 @@ def _count_bits(hashes: np.ndarray) -> np.ndarray:
 
 
 def _replicas(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Each fingerprint as a resident of its home, and as a visitor of the nearby anchors.
+    """Each fingerprint as a resident of each half's home, and as a visitor of the nearby anchors.
 
-    A pair needs to meet only once, so it does at the higher of its two homes.
+    A near pair has at most half of its differences in one of the halves, so no half looks further
+    than that. The pair needs to meet there only once, so it does at the higher of its two homes.
     """
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        code = covering_code(max_distance)
+        code = covering_code(max_distance // 2)
         for batch in batches:
             for start in range(0, len(batch), REPLICATED_AT_ONCE):
                 values = batch["fingerprint"].slice(start, REPLICATED_AT_ONCE).to_numpy()
-                owners, anchors = code.nearby(values)
-                homes = code.homes(values)
-                sent = anchors >= homes[owners]
-                yield homes, np.ones(len(values), bool), values
-                yield anchors[sent], np.zeros(sent.sum(), bool), values[owners[sent]]
+                for halves, first in ((values, 0), (values >> HALF_BITS, ANCHORS_PER_HALF)):
+                    owners, anchors = code.nearby(halves)
+                    homes = code.homes(halves)
+                    sent = anchors >= homes[owners]
+                    yield first + homes, np.ones(len(values), bool), values
+                    yield first + anchors[sent], np.zeros(sent.sum(), bool), values[owners[sent]]
 
     schema = "anchor BIGINT, is_resident BOOLEAN, fingerprint BIGINT"
     return map_batches(fingerprints, replicate, schema)

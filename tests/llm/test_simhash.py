@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from kithstars.llm import queries
+from kithstars.llm import queries, simhash
 from kithstars.llm.covering_code import covering_code
 from kithstars.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
 from tests.comparison import assert_same_rows, rows_of
@@ -63,6 +63,32 @@ def test_a_dense_cloud_and_sparse_pairs_lose_no_link(spark, any_scale):
     assert smallest_linked(values, links) == plain_groups({value: value for value in values})
 
 
+def test_a_fingerprint_is_shuffled_fewer_than_twenty_times(spark):
+    members = spark.range(2_000).selectExpr("xxhash64(id) AS fingerprint")
+    assert simhash._replicas(members, 3).count() < 20 * 2_000
+
+
+def test_no_choice_of_three_bits_parts_a_pair(spark):
+    dice = random.Random(2)
+    masks = [sum(1 << bit for bit in bits) for bits in combinations(range(64), 3)]
+    centres = [dice.getrandbits(64) for _ in masks]
+    pairs = [(value - 2**63, (value ^ mask) - 2**63) for value, mask in zip(centres, masks)]
+    rows = [(value,) for pair in pairs for value in pair]
+    links = rows_of(link_fingerprints(corpus.table(spark, rows, "fingerprint BIGINT"), 3))
+    assert set(links) == {(max(pair), min(pair)) for pair in pairs}
+
+
+@pytest.mark.parametrize("distance", [0, 1, 2, 4, 5])
+def test_other_distances_link_exactly_the_pairs_within_them(spark, distance):
+    dice = random.Random(distance)
+    centres = [flipped(0, 32, dice) for _ in range(600)]
+    near = [(value, flipped(value, distance, dice)) for value in centres[:400]]
+    far = [(value, flipped(value, distance + 1, dice)) for value in centres[400:]]
+    rows = [(value,) for pair in near + far + near for value in pair]
+    links = rows_of(link_fingerprints(corpus.table(spark, rows, "fingerprint BIGINT"), distance))
+    assert set(links) == {(max(a, b), min(a, b)) for a, b in near if a != b}
+
+
 def test_a_chain_of_edits_is_one_group(spark, any_scale):
     words = prose(0, 900).split()
     texts = [" ".join(words[start : start + 700]) for start in range(0, 80, 2)] + [prose(1)] * 40
