tie_strength: store friendships with their friend counts once

Symptom: On 6 MB of friend lists, tie_strength wrote 212 MB of shuffle and read 216 MB.
Evidence: Only the oriented pairs were stored, without the friend counts. So the two count lookups ran twice (26 MB), every user was counted again to find large groups (7 MB), and the self-join shuffled the same pairs twice (10 MB).
Fix: Store the friendships together with both counts, and derive every later step from that table. The counts rule out nearly all users as large groups, and both sides of the self-join share one exchange.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 660 -> 661 s, shuffle 2.09 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.68 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 419 -> 185 MB; at 6 GB of input CPU 2557 -> 2028 s, shuffle 13.26 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.19 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 689 -> 620 s, shuffle 2.09 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.68 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 419 -> 185 MB.

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from kithstars.functions.lists import PAIR
 from kithstars.functions.numbers import pairs_among, ratio_or_zero
 from kithstars.graph.friendships import FriendGraph
+from kithstars.operators import joins
 from kithstars.operators.components import connected_components
 from kithstars.operators.cooccurrence import pairs_within
 from kithstars.operators.hot_keys import HotKeys, hot_combinations, hot_keys
-from kithstars.operators.joins import lookup
+from kithstars.operators.joins import large_keys, lookup
 from kithstars.operators.relational import union_all
 from kithstars.operators.sizing import is_small
 from kithstars.sources.scratch import ScratchTable, materialize, tidy
@@ -20,21 +21,21 @@ CORNERS = ["first", "second", "third"]
 SIDES = list(combinations(CORNERS, 2))
 
 
-def find_triangles(graph: FriendGraph) -> DataFrame:
+def find_triangles(graph: FriendGraph, sized: DataFrame | None = None) -> DataFrame:
     """Each triangle once, as the ascending ids ``first``, ``second`` and ``third``.
 
     A triangle is found from its corner with the fewest friends (Suri and Vassilvitskii, WWW 2011).
     Among m friendships nobody has more than sqrt(2m) better-connected friends, so the lists of
-    hubs are never paired.
+    hubs are never paired. A caller that has stored the ``sized_friendships`` passes them as
+    ``sized``.
     """
-    upward = graph.sized_friendships.selectExpr(
-        "IF(size_a <= size_b, user_a, user_b) AS group",
-        "IF(size_a <= size_b, user_b, user_a) AS item",
-    )
-    wedges = pairs_within(materialize(upward))
+    sized = materialize(graph.sized_friendships) if sized is None else sized
+    # Only a user with enough friends to fill a tile can need tiles, so no others are counted.
+    busy = _upward(sized.where(F.least("size_a", "size_b") >= joins.TILE_ROWS))
+    wedges = pairs_within(_upward(sized), large_keys(busy, busy, "group"))
     ends = ["item", "partner"]
     between_hubs = hot_combinations(graph.friendships, dict.fromkeys(PAIR, graph.hot))
-    closed = lookup(wedges, graph.friendships.toDF(*ends), ends, "left_semi", hot=between_hubs)
+    closed = lookup(wedges, sized.select(*PAIR).toDF(*ends), ends, "left_semi", hot=between_hubs)
     return closed.selectExpr(
         "least(group, item) AS first",
         "greatest(item, least(group, partner)) AS second",
@@ -49,8 +50,9 @@ def edge_support(triangles: DataFrame) -> DataFrame:
 
 def counted_friendships(graph: FriendGraph) -> DataFrame:
     """The ``sized_friendships`` with ``mutual_count``: the triangles on each, so no list moves."""
-    support = edge_support(find_triangles(graph)).toDF(*PAIR, "mutual_count")
-    return graph.sized_friendships.join(support, PAIR, "left").fillna(0, ["mutual_count"])
+    sized = materialize(graph.sized_friendships)
+    support = edge_support(find_triangles(graph, sized)).toDF(*PAIR, "mutual_count")
+    return sized.join(support, PAIR, "left").fillna(0, ["mutual_count"])
 
 
 def tie_strength(graph: FriendGraph) -> DataFrame:
@@ -123,6 +125,14 @@ def triangle_total(graph: FriendGraph) -> DataFrame:
     )
 
 
+def _upward(sized: DataFrame) -> DataFrame:
+    """Each friendship from the end with fewer friends, ``group``, to the other, ``item``."""
+    return sized.selectExpr(
+        "IF(size_a <= size_b, user_a, user_b) AS group",
+        "IF(size_a <= size_b, user_b, user_a) AS item",
+    )
+
+
 def _falling(triangles: DataFrame, edges: DataFrame, least: int) -> ScratchTable:
     """The weak friendships, and those they pull down for as long as all that fits a broadcast."""
     weak = ScratchTable(edges.where(F.col("support") < least).select(*PAIR), n=F.count("*"))

@@ -36,12 +36,13 @@ def as_members(rows: DataFrame, group: str, item: str) -> DataFrame:
     return rows.select(group, item).toDF("group", "item")
 
 
-def pairs_within(members: DataFrame) -> DataFrame:
+def pairs_within(members: DataFrame, large: LargeKeys | None = None) -> DataFrame:
     """``(group, item, partner)`` for each two items of a group, the smaller first.
 
     The result is quadratic in group size. Large groups are expanded in tiles, by many tasks.
+    ``large`` saves the pass that finds them.
     """
-    return tiled_join(members, as_partners(members), "group").where("item < partner")
+    return tiled_join(members, as_partners(members), "group", large).where("item < partner")
 
 
 def count_pairs(lists: PackedLists, extra: DataFrame | None = None) -> DataFrame:
