@@ -76,10 +76,15 @@ def lookup(
     return salted.join(copied, [*key, "_salt"], how).drop("_salt", "_salts")
 
 
-def semi_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``others``. The key may be hot on either side."""
+def semi_join(
+    rows: DataFrame, others: DataFrame, key: str, *, hot: HotKeys | None = None
+) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``. The key may be hot on either side.
+
+    ``hot`` saves a pass over ``rows``, as in ``lookup``.
+    """
     keys = with_true_size(others.select(key).distinct())
-    return lookup(rows, keys, key, "left_semi").select(*rows.columns)
+    return lookup(rows, keys, key, "left_semi", hot=hot).select(*rows.columns)
 
 
 def large_keys(left: DataFrame, right: DataFrame, key: str) -> LargeKeys:

@@ -7,6 +7,7 @@ The *timeline* has a row for each stored version and each counted event of a rev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithstars.operators.hot_keys import hot_keys
 from kithstars.operators.joins import semi_join
 from kithstars.operators.ranking import number_rows, number_within
 from kithstars.operators.relational import union_all
@@ -30,8 +31,11 @@ def timeline_updates(timeline: DataFrame, events: DataFrame) -> DataFrame:
     Entries are ordered by a range sort and not by a window, so one review can span many tasks.
     """
     named = event_versions(events).withColumn("entry", F.col("event_id").cast("string"))
-    new = materialize(named.select(*FACTS).distinct().join(timeline, ENTRY, "left_anti"))
-    entries = semi_join(timeline.select(*FACTS), new, "review_id").union(new)
+    # Only events can come again or make a review hot, so those checks skip the stored versions.
+    applied = timeline.where("entry != 'stored'")
+    new = materialize(named.select(*FACTS).distinct().join(applied, ENTRY, "left_anti"))
+    hot = hot_keys(applied, "review_id")
+    entries = semi_join(timeline.select(*FACTS), new, "review_id", hot=hot).union(new)
     ordered = number_rows(entries, ["review_id", "event_at", "event_id"])
     following = ordered.selectExpr("review_id", "place - 1 AS place", "event_at AS valid_to")
     periods = materialize(ordered.join(following, ["review_id", "place"], "left").drop("place"))
