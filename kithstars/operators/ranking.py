review_history: number versions without a second range sort

Symptom: review_history still read 7.3 million rows in 35 stages, half of them repeated passes over the 0.2 million entries that change.
Fix: number_within accepts the known hot groups, keeps the range sort for those, and numbers all others in one shuffle. It now runs ahead of the sort for the periods, so that sort no longer repeats the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 870 -> 734 s, shuffle 4.58 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 3.03 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 2609 -> 2123 s, shuffle 27.62 -> 22.80 GB, spill 0.00 -> 0.00 GB, read 28.60 -> 18.28 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 775 -> 694 s, shuffle 4.28 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 2.81 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithstars.operators.hot_keys import HotKeys
 from kithstars.operators.joins import lookup
 from kithstars.operators.sizing import with_true_size
 from kithstars.sources.scratch import materialize
@@ -62,11 +63,22 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     return indexed.select(*rows.columns, place.alias("place"))
 
 
-def number_within(rows: DataFrame, group: str, order: Order) -> DataFrame:
-    """``number_rows`` from 1 in each non-null ``group``. A hot group spans many tasks."""
-    numbered = number_rows(rows, [group, *order])
-    firsts = with_true_size(numbered.groupBy(group).agg(F.min("place").alias("_first")))
-    return lookup(numbered, firsts, group).selectExpr(*rows.columns, "place - _first + 1 AS place")
+def number_within(
+    rows: DataFrame, group: str, order: Order, *, hot: HotKeys | None = None
+) -> DataFrame:
+    """``number_rows`` from 1 in each non-null ``group``. A hot group spans many tasks.
+
+    That takes several passes. A caller that knows the ``hot_keys`` among the groups passes them as
+    ``hot``, and all other groups are then numbered in a single shuffle.
+    """
+    if hot is None:
+        return _number_by_ranges(rows, group, order)
+    if not hot:
+        return _number_by_window(rows, group, order)
+    marked = materialize(hot.with_salts(rows, group))
+    ordinary = marked.where("_salts = 1").select(*rows.columns)
+    crowded = marked.where("_salts > 1").select(*rows.columns)
+    return _number_by_window(ordinary, group, order).union(_number_by_ranges(crowded, group, order))
 
 
 def rank_all(rows: DataFrame, score: str, ties: Order) -> DataFrame:
@@ -75,3 +87,14 @@ def rank_all(rows: DataFrame, score: str, ties: Order) -> DataFrame:
     firsts = numbered.groupBy(score).agg(F.min("place").alias("shared_place"))
     ranked = lookup(numbered, with_true_size(firsts), score)
     return ranked.select(*numbered.columns, "shared_place")
+
+
+def _number_by_ranges(rows: DataFrame, group: str, order: Order) -> DataFrame:
+    numbered = number_rows(rows, [group, *order])
+    firsts = with_true_size(numbered.groupBy(group).agg(F.min("place").alias("_first")))
+    return lookup(numbered, firsts, group).selectExpr(*rows.columns, "place - _first + 1 AS place")
+
+
+def _number_by_window(rows: DataFrame, group: str, order: Order) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.where(F.isnotnull(group)).withColumn("place", place.cast("long"))

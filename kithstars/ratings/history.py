@@ -15,7 +15,8 @@ from kithstars.ratings.events import REVIEW_VALUES, event_versions, initial_revi
 from kithstars.sources.scratch import materialize
 
 ENTRY = ["review_id", "entry"]
-FACTS = [*ENTRY, *REVIEW_VALUES, "removed", "event_at", "event_id"]
+IN_TIME = ["event_at", "event_id"]
+FACTS = [*ENTRY, *REVIEW_VALUES, "removed", *IN_TIME]
 
 
 def initial_timeline(reviews: DataFrame) -> DataFrame:
@@ -28,19 +29,20 @@ def initial_timeline(reviews: DataFrame) -> DataFrame:
 def timeline_updates(timeline: DataFrame, events: DataFrame) -> DataFrame:
     """The revised rows of each review for which ``events`` hold something new.
 
-    Entries are ordered by a range sort and not by a window, so one review can span many tasks.
+    A review with very many entries spans many tasks, both for its numbers and for its periods.
     """
     named = event_versions(events).withColumn("entry", F.col("event_id").cast("string"))
     # Only events can come again or make a review hot, so those checks skip the stored versions.
     applied = timeline.where("entry != 'stored'")
     new = materialize(named.select(*FACTS).distinct().join(applied, ENTRY, "left_anti"))
-    hot = hot_keys(applied, "review_id")
+    hot = hot_keys(union_all(applied, new), "review_id")
     entries = semi_join(timeline.select(*FACTS), new, "review_id", hot=hot).union(new)
-    ordered = number_rows(entries, ["review_id", "event_at", "event_id"])
+    # Deletes are placed last, so that they leave no gaps among the versions.
+    placed = number_within(entries, "review_id", ["removed", *IN_TIME], hot=hot)
+    numbered = placed.selectExpr(*FACTS, "IF(removed, NULL, place) AS version_no")
+    ordered = number_rows(numbered, ["review_id", *IN_TIME])
     following = ordered.selectExpr("review_id", "place - 1 AS place", "event_at AS valid_to")
-    periods = materialize(ordered.join(following, ["review_id", "place"], "left").drop("place"))
-    versions = number_within(periods.where("NOT removed"), "review_id", ["event_at", "event_id"])
-    return union_all(versions.withColumnRenamed("place", "version_no"), periods.where("removed"))
+    return ordered.join(following, ["review_id", "place"], "left").drop("place")
 
 
 def review_versions(timeline: DataFrame) -> DataFrame:

@@ -133,3 +133,12 @@ def test_the_greatest_row_is_taken_whole_with_nulls_lowest(spark):
     table = frame(spark, rows, "key STRING, x STRING, y STRING")
     expected = [("k", "b", None), ("j", "", None)]
     assert_same_rows(relational.one_row_per_key(table, ["key"]), expected)
+
+
+def test_a_known_hot_group_is_numbered_by_many_tasks(spark, huge, uncoalesced):
+    groups = [("hot", n) for n in range(400)] + [(f"cold{n % 40}", n // 40) for n in range(120)]
+    rows = frame(spark, [*groups, (None, 0)], "key STRING, n BIGINT")
+    numbered = ranking.number_within(rows, "key", ["n"], hot=hot_keys(rows, "key"))
+    placed = rows_of(numbered.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:3] for row in placed], [(key, n, n + 1) for key, n in groups])
+    assert len({task for key, *_, task in placed if key == "hot"}) > 1

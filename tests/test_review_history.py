@@ -5,8 +5,9 @@ import re
 import pytest
 
 from kithstars.jobs import merges
-from tests.comparison import assert_same_rows
-from tests.inputs import hour, parquet_file
+from kithstars.plans.merges import REVIEW_HISTORY_SQL
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.inputs import data_folder, hour, parquet_file
 from tests.plans import recorded_plans
 
 
@@ -35,6 +36,23 @@ def test_an_update_scans_the_stored_versions_once(huge, history_after):
     assert sum("Not(EqualTo(entry,stored))" not in scan for scan in of_store) == 1
 
 
+def test_ordinary_reviews_are_sorted_by_range_once(history_after):
+    with recorded_plans() as plans:
+        history_after([("r", "u", "b", 1.0)], [event(1, "edit", "r", 2, at=1)])
+    assert "".join(plans).count("rangepartitioning") == 1
+
+
+def test_late_events_and_deletes_of_a_hot_review(spark, tmp_path, huge, history_after):
+    stored = [("hot", "u", "b", 1.0), ("cold", "u", "b", 1.0), ("idle", "u", "b", 1.0)]
+    events = [event(n, "edit" if n % 4 else "delete", "hot", n, at=n % 7) for n in range(60)]
+    events += [event(60, "delete", "cold", None, at=1), event(61, "post", "cold", 2, at=2)]
+    versions = history_after(stored, events[::3], events)
+    tables = data_folder(tmp_path / "tables", reviews=stored, review_events=events)
+    assert_matches_sql(versions.toArrow(), REVIEW_HISTORY_SQL, tables)
+    deletes = merges.history_store(spark, str(tmp_path / "store")).read().where("removed")
+    assert_same_rows(deletes.select("version_no"), [(None,)] * 16)
+
+
 def test_nulls_repeats_and_an_empty_delivery(history_after):
     stored = [("r", "u", "b", float("nan")), ("r", None, "z", 5.0), (None, "u", "b", 1.0)]
     stored += [("", None, None, None)] * 2
