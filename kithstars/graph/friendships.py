tie_strength: count triangles over serial numbers, not text ids

Symptom: tie_strength still wrote 169 MB of shuffle for 6 MB of friend lists.
Evidence: 94 MB of it were friend pairs, wedges and triangle sides. They carried two or three text ids a row, although these steps only compare them.
Fix: Give each user a serial number in the lookup that already adds the friend counts, and count triangles over those. The join that closes wedges keeps the session's partition count unless it is salted, so narrower rows are not merged into larger tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 660 -> 661 s, shuffle 2.09 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.68 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 419 -> 185 MB; at 6 GB of input CPU 2557 -> 2028 s, shuffle 13.26 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.19 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 689 -> 620 s, shuffle 2.09 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.68 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 419 -> 185 MB.

@@ -14,7 +14,10 @@ from kithstars.operators.messages import EdgeBlocks
 from kithstars.operators.packed_lists import PackedLists
 from kithstars.operators.pairs import with_both_users
 from kithstars.operators.sizing import with_true_size
-from kithstars.sources.scratch import ScratchTable
+from kithstars.sources.scratch import ScratchTable, materialize
+
+# The serial numbers of a friendship's two users, which are cheaper to shuffle than their ids.
+SERIALS = ["serial_a", "serial_b"]
 
 
 def _kept(build: Callable) -> cached_property:
@@ -59,8 +62,17 @@ class FriendGraph:
 
     @_kept
     def sized_friendships(self) -> DataFrame:
-        """The friendships with ``size_a`` and ``size_b``, the two users' numbers of friends."""
-        return with_both_users(self.friendships, self.degrees.toDF("user_id", "size"), self.hot)
+        """The friendships with the users' friend counts ``size_a``, ``size_b`` and ``SERIALS``."""
+        # Stored, so that both lookups and any retried task see the same serial numbers.
+        users = materialize(self.degrees.withColumn("serial", F.monotonically_increasing_id()))
+        ends = users.selectExpr("user_id", "struct(degree, serial) AS end")
+        return with_both_users(self.friendships, ends, self.hot).selectExpr(
+            *PAIR,
+            "end_a.degree AS size_a",
+            "end_b.degree AS size_b",
+            "end_a.serial AS serial_a",
+            "end_b.serial AS serial_b",
+        )
 
     @_kept
     def closed_degrees(self) -> DataFrame:

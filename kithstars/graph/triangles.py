@@ -5,37 +5,47 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithstars.functions.lists import PAIR
+from kithstars.functions.lists import PAIR, canonical_pair
 from kithstars.functions.numbers import pairs_among, ratio_or_zero
-from kithstars.graph.friendships import FriendGraph
+from kithstars.graph.friendships import SERIALS, FriendGraph
 from kithstars.operators import joins
 from kithstars.operators.components import connected_components
 from kithstars.operators.cooccurrence import pairs_within
 from kithstars.operators.hot_keys import HotKeys, hot_combinations, hot_keys
 from kithstars.operators.joins import large_keys, lookup
+from kithstars.operators.pairs import hot_users
 from kithstars.operators.relational import union_all
-from kithstars.operators.sizing import is_small
+from kithstars.operators.sizing import is_small, shuffle_width
 from kithstars.sources.scratch import ScratchTable, materialize, tidy
 
 CORNERS = ["first", "second", "third"]
 SIDES = list(combinations(CORNERS, 2))
 
 
-def find_triangles(graph: FriendGraph, sized: DataFrame | None = None) -> DataFrame:
+def find_triangles(graph: FriendGraph, renamed: DataFrame | None = None) -> DataFrame:
     """Each triangle once, as the ascending ids ``first``, ``second`` and ``third``.
 
     A triangle is found from its corner with the fewest friends (Suri and Vassilvitskii, WWW 2011).
     Among m friendships nobody has more than sqrt(2m) better-connected friends, so the lists of
-    hubs are never paired. A caller that has stored the ``sized_friendships`` passes them as
-    ``sized``.
+    hubs are never paired.
+
+    ``renamed`` is a stored copy of the ``sized_friendships`` with other unique names in ``user_a``
+    and ``user_b``. If it is given, the triangles are found and returned under those names.
     """
-    sized = materialize(graph.sized_friendships) if sized is None else sized
+    sized = materialize(graph.sized_friendships.drop(*SERIALS)) if renamed is None else renamed
+    hot = graph.hot
+    if hot and renamed is not None:
+        hot = hot_users(renamed, *PAIR)
     # Only a user with enough friends to fill a tile can need tiles, so no others are counted.
     busy = _upward(sized.where(F.least("size_a", "size_b") >= joins.TILE_ROWS))
     wedges = pairs_within(_upward(sized), large_keys(busy, busy, "group"))
     ends = ["item", "partner"]
-    between_hubs = hot_combinations(graph.friendships, dict.fromkeys(PAIR, graph.hot))
-    closed = lookup(wedges, sized.select(*PAIR).toDF(*ends), ends, "left_semi", hot=between_hubs)
+    closing = sized.select(*canonical_pair(*PAIR)).toDF(*ends)
+    between_hubs = hot_combinations(closing, dict.fromkeys(ends, hot))
+    if not between_hubs and not is_small(closing):
+        # Wedges take far more memory than their shuffled bytes, so their tasks must not be merged.
+        closing = closing.repartition(shuffle_width(closing.sparkSession), *ends)
+    closed = lookup(wedges, closing, ends, "left_semi", hot=between_hubs)
     return closed.selectExpr(
         "least(group, item) AS first",
         "greatest(item, least(group, partner)) AS second",
@@ -49,10 +59,16 @@ def edge_support(triangles: DataFrame) -> DataFrame:
 
 
 def counted_friendships(graph: FriendGraph) -> DataFrame:
-    """The ``sized_friendships`` with ``mutual_count``: the triangles on each, so no list moves."""
+    """The friendships with both sizes and ``mutual_count``, the number of triangles on each.
+
+    No list moves, and the many wedges and triangle sides carry serial numbers in place of ids.
+    """
     sized = materialize(graph.sized_friendships)
-    support = edge_support(find_triangles(graph, sized)).toDF(*PAIR, "mutual_count")
-    return sized.join(support, PAIR, "left").fillna(0, ["mutual_count"])
+    renamed = sized.selectExpr("serial_a AS user_a", "serial_b AS user_b", "size_a", "size_b")
+    support = edge_support(find_triangles(graph, renamed)).toDF("low", "high", "mutual_count")
+    keyed = sized.withColumns({"low": F.least(*SERIALS), "high": F.greatest(*SERIALS)})
+    counted = keyed.join(support, ["low", "high"], "left").fillna(0, ["mutual_count"])
+    return counted.select(*PAIR, "size_a", "size_b", "mutual_count")
 
 
 def tie_strength(graph: FriendGraph) -> DataFrame:

@@ -1,5 +1,6 @@
 """What counting the triangles on each friendship shuffles, and what it makes of odd lists."""
 
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -32,6 +33,13 @@ def test_the_numbers_of_friends_are_looked_up_once(unbroadcast_plans):
     assert count_steps(unbroadcast_plans, "SortMergeJoin") == 5
 
 
+def test_wedges_and_sides_are_shuffled_as_numbers(unbroadcast_plans):
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", unbroadcast_plans[-1])
+    # A plan marks BIGINT columns with an L. Only the rows of the result need their ids.
+    with_ids = [row for row in moved if not all(name.endswith("L") for name in row.split(", "))]
+    assert len(with_ids) == 1 and "size_a" in with_ids[0]
+
+
 def test_a_clique_is_tiled_and_the_friendship_of_two_hubs_salted(spark, huge):
     pairs = CLIQUE + [(hub, f"fan{n}") for hub in "01" for n in range(100)]
     found = ties(spark, both_list(pairs))
